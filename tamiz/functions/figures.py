@@ -30,12 +30,12 @@ DEFAULT_TIERS = SizeTiers()
 
 
 def percent_text(part: Column, whole: Column) -> Column:
-    """`12.35%`, or `N/A` when `whole` is zero.
+    """`12.35%`, or null when `whole` is zero.
 
     `format_number` works half-even on the double's exact value, so 1 of 800 is `0.12%`, whereas
     `format_string` would print `0.13%`. Dividing before multiplying matters for the same reason.
     """
-    return F.when(whole > 0, F.concat(F.format_number(part / whole * 100, 2), F.lit("%"))).otherwise("N/A")
+    return F.when(whole > 0, F.concat(F.format_number(part / whole * 100, 2), F.lit("%")))
 
 
 def megabytes(size_in_bytes: Column) -> Column:
@@ -48,8 +48,8 @@ def megabytes_by_statistics(average_row_length: Column, rows: Column) -> Column:
 
 
 def column_state(nulls: Column, rows: Column) -> Column:
-    """A column is dead when its table has rows and none of them fills it."""
-    return F.when((rows > 0) & (nulls == rows), DEAD_COLUMN).otherwise(ACTIVE_COLUMN)
+    """A column is dead when no row fills it."""
+    return F.when(nulls == rows, DEAD_COLUMN).otherwise(ACTIVE_COLUMN)
 
 
 def yes_or_no(flag: Column) -> Column:

@@ -1,7 +1,7 @@
 """Literals of many values."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +10,7 @@ from pyspark.sql import functions as F
 def array_literal(values: Iterable[object], element_type: str) -> Column:
     """Like `lit(list)`, but sent to the JVM in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def map_literal(texts: Mapping[str, str]) -> Column:
+    return F.from_json(F.lit(json.dumps(texts)), "map<string, string>")

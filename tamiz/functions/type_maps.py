@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tamiz.functions.literals import map_literal
+
 # Families of the source dictionary's data types.
 BINARY_TYPES = ("BLOB", "RAW", "LONG RAW")
 WHOLE_NUMBER_TYPES = ("NUMBER", "INTEGER")
@@ -46,7 +48,7 @@ OTHER_VALUE_TYPE_TARGETS = ("VARCHAR", "MIXED / String")
 
 def _suggestions(key: Column, targets: Mapping[str, tuple[str, str]], other: tuple[str, str]) -> list[Column]:
     def suggestion(side: int) -> Column:
-        mapping = F.map_from_arrays(F.lit(list(targets)), F.lit([pair[side] for pair in targets.values()]))
+        mapping = map_literal({name: pair[side] for name, pair in targets.items()})
         return F.coalesce(F.try_element_at(mapping, key), F.lit(other[side]))
 
     return [suggestion(0).alias("sugerencia_postgres"), suggestion(1).alias("sugerencia_mongodb")]

@@ -12,83 +12,96 @@ from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
 # Fewer values than this say too little about what is usual.
-MIN_VALUES = 10
+MIN_VALUES = 5
 # A number is extreme beyond this many times the spread between the quartiles; a year beyond this many more years.
-FENCE_SPREADS, FENCE_YEARS = 100, 80
-# A format is rare up to this share of a column, provided that one format has at least the usual share.
-RARE_SHARE, USUAL_SHARE = 0.05, 0.9
-# A placeholder occurs at least this often in a column whose other values hardly ever repeat.
-MIN_REPEATS, MIN_DISTINCT_SHARE = 5, 0.95
+FENCE_SPREADS, FENCE_YEARS = 1000, 80
+# A format or a minus sign is rare up to this share of a column's values.
+RARE_SHARE = 0.1
+# A placeholder occurs at least this often and makes up this share of all repeats, among that many other values.
+MIN_REPEATS, MIN_SHARE_OF_REPEATS, MIN_OTHER_VALUES = 5, 0.9, 20
 
-
-def _format_of(value: Column) -> Column:
-    """The value with each run of digits as 9 and each run of words as A: `Calle Sur 12-30` is `A 9-9`."""
-    digits_folded = F.regexp_replace(value, r"[0-9]+", "9")
-    return F.regexp_replace(digits_folded, r"\p{L}[\p{L}\p{M}9 ._]*", "A")
-
-
-def _magnitude(value: Column, kind: Column) -> Column:
-    """A number's value or a date's year, however implausible; null for text."""
-    is_number = (kind == "number") & matches_whole(value, r"-?[0-9]*\.?[0-9]+")
-    year = F.regexp_extract(value, r"\A(-?[0-9]{4})-", 1)
-    return F.when(is_number, value).when(kind == "time", year).try_cast("double")
-
-
-def _learn_columns(values: DataFrame) -> DataFrame:
-    """A model of fixed size per column: its counts, the quartiles of its distinct values, its common formats."""
-    profile = values.groupBy(*COLUMN_KEY).agg(
-        F.sum("count").alias("total"),
-        F.count("*").alias("distinct"),
-        F.count_if(F.col("count") == 1).alias("unrepeated"),
-        F.percentile_approx("magnitude", [0.25, 0.75], 1000).alias("quartiles"),
-    )
-    formats = values.groupBy(*COLUMN_KEY, "format").agg(F.sum("count").alias("count"))
-    return (
-        lookup_join(formats, profile.where(F.col("total") >= MIN_VALUES), COLUMN_KEY)
-        .groupBy(*profile.columns)
-        .agg(
-            F.collect_list(F.when(F.col("count") > RARE_SHARE * F.col("total"), F.col("format"))).alias("formats"),
-            (F.max("count") >= USUAL_SHARE * F.col("total")).alias("is_regular"),
-        )
-    )
-
-
-def _verdict() -> Column:
-    low, high, magnitude = F.col("quartiles")[0], F.col("quartiles")[1], F.col("magnitude")
-    margin = F.when(F.col("kind") == "time", high - low + FENCE_YEARS).otherwise(FENCE_SPREADS * (high - low + 1))
-    others_are_distinct = F.col("unrepeated") >= F.greatest(MIN_DISTINCT_SHARE * F.col("distinct"), F.lit(MIN_VALUES))
-    return (
-        F.when(~magnitude.between(low - margin, high + margin), "VALOR_EXTREMO")
-        .when(F.col("is_regular") & ~F.array_contains("formats", F.col("format")), "FORMATO_RARO")
-        .when((F.col("count") >= MIN_REPEATS) & others_are_distinct, "VALOR_REPETIDO")
-    )
+_NUMBER, _TIME, _TEXT = range(3)
 
 
 def unusual_cells(schema: SourceSchema, rejected: DataFrame) -> DataFrame:
     """The suspect cells of the rows whose `row_id` is not among the `rejected`, each with its `motivo`.
 
     VALOR_EXTREMO is a number or year far outside the column's usual span, such as 999999999.
-    FORMATO_RARO breaks a pattern that nearly all other values follow. VALOR_REPETIDO keeps coming
-    back where values are otherwise unique, as a placeholder does. `frecuencia` is the value's share
-    of its column. Each distinct value is judged once, and the verdicts are joined back to the cells.
+    SIGNO_RARO is one of a few negative numbers, such as -1. FORMATO_RARO breaks a pattern that
+    nearly all other values follow. VALOR_REPETIDO keeps coming back where values are otherwise
+    unique, as a placeholder does. `frecuencia` is the value's share of its column.
+
+    Each distinct value is judged once, and only columns with a suspect value are read again.
     """
     data_type, value = F.col("data_type"), F.col("value")
-    kind = F.when(is_number_type(data_type), "number").when(is_time_type(data_type), "time").otherwise("text")
+    kind = F.when(is_number_type(data_type), _NUMBER).when(is_time_type(data_type), _TIME).otherwise(_TEXT)
     columns = kept_columns(schema).where(~is_binary_type(data_type)).withColumn("kind", kind)
-    cells = filled_cells_of(schema.rows, columns, "columna", "kind").where(~is_corrupt(value))
-    cleaned = strip_illegal(value)
-    values = materialize(
-        cells.groupBy(*COLUMN_KEY, "kind", "value")
-        .count()
-        .withColumns({"format": F.xxhash64(_format_of(cleaned)), "magnitude": _magnitude(cleaned, F.col("kind"))})
-    )
+    cells = filled_cells_of(schema.rows, columns, "kind").where(~is_corrupt(value))
+    values = materialize(_describe(cells.groupBy(*COLUMN_KEY, "kind", "value").count()))
     suspects = materialize(
         lookup_join(values, _learn_columns(values), COLUMN_KEY)
         .select(*COLUMN_KEY, value, _verdict().alias("motivo"), (F.col("count") / F.col("total")).alias("frecuencia"))
         .where(F.col("motivo").isNotNull())
     )
+    suspect_columns = schema.columns.join(suspects.select(*COLUMN_KEY).distinct(), COLUMN_KEY)
     return (
-        lookup_join(cells, suspects, [*COLUMN_KEY, "value"])
+        lookup_join(filled_cells_of(schema.rows, suspect_columns, "columna"), suspects, [*COLUMN_KEY, "value"])
         .join(rejected, "row_id", "anti")
         .select("row_id", *COLUMN_KEY, "columna", value.alias("valor"), "motivo", "frecuencia")
     )
+
+
+def _describe(values: DataFrame) -> DataFrame:
+    """Add `magnitude`, a number's value or a date's year however implausible, and a hash of the `format`.
+
+    In a format, each run of words is A and each run of digits 9, so `12-30 Sur` is `9-9 A`. All
+    values with a magnitude have the same format.
+    """
+    text, kind = F.col("text"), F.col("kind")
+    number = F.when(matches_whole(text, r"-?[0-9.]+(?:[eE][-+]?[0-9]+)?"), text)
+    year = F.regexp_extract(text, r"\A(-?[0-9]{4})-", 1)
+    pattern = F.regexp_replace(F.regexp_replace(text, r"\p{L}[\p{L}\p{M}0-9 ._]*", "A"), "[0-9]+", "9")
+    return (
+        values.withColumn("text", strip_illegal(F.col("value")))
+        .withColumn("magnitude", F.when(kind == _NUMBER, number).when(kind == _TIME, year).try_cast("double"))
+        .withColumn("format", F.xxhash64(F.when(F.col("magnitude").isNull(), pattern)))
+        .drop("text")
+    )
+
+
+def _learn_columns(values: DataFrame) -> DataFrame:
+    """A model of a few numbers per column: its counts, the quartiles of its distinct values, its usual format."""
+    rows = F.col("count")
+    profile = values.groupBy(*COLUMN_KEY).agg(
+        F.sum(rows).alias("total"),
+        F.count("*").alias("distinct"),
+        F.sum(F.when(F.col("magnitude") < 0, rows)).alias("negative"),
+    )
+    spreads = (
+        values.where(F.col("magnitude").isNotNull())
+        .groupBy(*COLUMN_KEY)
+        .agg(F.percentile_approx("magnitude", [0.25, 0.75], 1000).alias("quartiles"))
+    )
+    formats = (
+        values.groupBy(*COLUMN_KEY, "format")
+        .agg(F.sum(rows).alias("count"))
+        .groupBy(*COLUMN_KEY)
+        .agg(F.max_by("format", rows).alias("usual_format"), F.max(rows).alias("usual"))
+    )
+    return profile.where(F.col("total") >= MIN_VALUES).join(formats, COLUMN_KEY).join(spreads, COLUMN_KEY, "left")
+
+
+def _verdict() -> Column:
+    low, high, magnitude = F.col("quartiles")[0], F.col("quartiles")[1], F.col("magnitude")
+    margin = F.when(F.col("kind") == _TIME, high - low + FENCE_YEARS).otherwise(FENCE_SPREADS * (high - low + 1))
+    rows, total, distinct = F.col("count"), F.col("total"), F.col("distinct")
+    few = F.greatest(RARE_SHARE * total, F.lit(1))
+    is_placeholder = (
+        (rows >= MIN_REPEATS) & (distinct > MIN_OTHER_VALUES) & (rows - 1 >= MIN_SHARE_OF_REPEATS * (total - distinct))
+    )
+    return (
+        F.when(~magnitude.between(low - margin, high + margin), "VALOR_EXTREMO")
+        .when((magnitude < 0) & (F.col("negative") <= few), "SIGNO_RARO")
+        .when((F.col("format") != F.col("usual_format")) & (total - F.col("usual") <= few), "FORMATO_RARO")
+        .when(is_placeholder, "VALOR_REPETIDO")
+    )

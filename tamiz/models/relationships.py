@@ -1,20 +1,81 @@
-"""Discovering the foreign keys that the dictionary does not declare."""
+"""Discovering the foreign keys that the dictionary does not declare.
+
+A column is a candidate if it is named after a key, and a finding if its values lie in that key.
+Thousands of keys may share a name and the same small numbers, so a candidate is not paired with
+all of them: at most three parents are nominated for it, and only those are measured.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import captured
 from tamiz.operators.cells import COLUMN_KEY, filled_cells_of
-from tamiz.operators.constraints import FOREIGN, PRIMARY, UNIQUE, of_type
+from tamiz.operators.constraints import FOREIGN, PRIMARY, UNIQUE, local_foreign_keys, of_type, primary_keys
 from tamiz.operators.copies import BACKUP_NAME
 from tamiz.operators.joins import lookup_join
 from tamiz.runtime.scratch import materialize
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sources.schema import SourceSchema
 
-# A table's first column with at least this share of distinct values identifies its own rows.
-OWN_IDENTIFIER_SHARE = 0.8
 _CHILD = [*COLUMN_KEY, "columna"]
+_KEY = ["parent", "key_name"]
+
+
+def discover_foreign_keys(schema: SourceSchema, min_containment: float = 0.8) -> DataFrame:
+    """The likeliest parent of each column that behaves like a one-column foreign key.
+
+    `contencion` is the exact share of the column's filled rows that have a parent there. `evidencia`
+    is COPIA if the table is a backup whose original declares this relationship, PROPIA if the key
+    is the table's own, and VALORES if the parent was chosen by its values. In that last case
+    `alternativas` other keys may fit as well, and `confianza` is the containment shared among them.
+    """
+    keys = materialize(_referable_keys(schema))
+
+    def distinct_values(columns: DataFrame, *attributes: str) -> DataFrame:
+        cells = filled_cells_of(schema.rows, columns, "columna", *attributes)
+        return materialize(cells.groupBy(*_CHILD, *attributes, "value").count())
+
+    key_columns = schema.columns.join(keys.select(*_KEY).toDF("tabla", "columna"), ["tabla", "columna"], "semi")
+    child_values, key_values = run_concurrently(
+        keys.sparkSession,
+        lambda: distinct_values(_with_hint(_candidates(schema, keys), schema, keys), "key_name", "hint"),
+        lambda: distinct_values(key_columns).select("tabla", "columna", "value").toDF(*_KEY, "value"),
+    )
+    trials = lookup_join(child_values, _nominate(child_values, key_values), COLUMN_KEY)
+    measured = (
+        lookup_join(trials, key_values.withColumn("found", F.lit(1)), key_values.columns, "left")
+        .groupBy(*_CHILD, *_KEY, "hint", "alternativas")
+        .agg(
+            F.sum("count").alias("filas"),
+            (F.sum(F.col("count") * F.col("found")) / F.sum("count")).alias("contencion"),
+        )
+        .where(F.col("contencion") >= min_containment)
+    )
+    is_hinted = F.col("hint").eqNullSafe(F.col("parent"))
+    evidence = F.when(~is_hinted, "VALORES").when(F.col("parent") == F.col("tabla"), "PROPIA").otherwise("COPIA")
+    finding = F.struct(
+        F.col("parent").alias("tabla_padre"),
+        F.col("key_name").alias("columna_padre"),
+        "filas",
+        "contencion",
+        evidence.alias("evidencia"),
+        "alternativas",
+        (F.col("contencion") / F.when(is_hinted, 1).otherwise(F.col("alternativas") + 1)).alias("confianza"),
+    )
+    best = F.max_by(finding, F.struct(is_hinted, "contencion", "parent")).alias("best")
+    return measured.groupBy(*_CHILD).agg(best).select(*_CHILD, "best.*")
+
+
+def _referable_keys(schema: SourceSchema) -> DataFrame:
+    """`parent_key`, `parent` and `key_name` of the one-column keys that are primary or already referred to."""
+    referred = local_foreign_keys(schema).select(F.col("parent_key").alias("constraint_name")).distinct()
+    keys = of_type(schema, PRIMARY).unionByName(of_type(schema, UNIQUE).join(referred, "constraint_name", "semi"))
+    return (
+        keys.join(schema.constraint_columns, "constraint_name")
+        .groupBy(F.col("constraint_name").alias("parent_key"), F.col("tabla").alias("parent"))
+        .agg(F.when(F.count("*") == 1, F.min("columna")).alias("key_name"))
+        .dropna()
+    )
 
 
 def _word_runs(name: Column) -> Column:
@@ -29,109 +90,67 @@ def _word_runs(name: Column) -> Column:
     return F.flatten(F.transform(F.sequence(F.lit(1), count), runs_from))
 
 
-def _single_column_keys(schema: SourceSchema) -> DataFrame:
-    members = of_type(schema, PRIMARY, UNIQUE).join(schema.constraint_columns, "constraint_name")
-    keys = members.groupBy("constraint_name", "tabla").agg(F.min("columna").alias("columna"), F.count("*").alias("width"))
-    return keys.where(F.col("width") == 1).drop("width")
-
+def _candidates(schema: SourceSchema, keys: DataFrame) -> DataFrame:
+    """The columns whose name contains a key's name, the longest such being `key_name`.
 
-def _candidate_columns(schema: SourceSchema, keys: DataFrame) -> DataFrame:
-    """The columns outside declared foreign keys whose name contains a key's name, the longest being `key_name`.
-
-    `inherited` is the parent that the same column declares in the table of which this one is a backup.
+    Left out are the columns of declared foreign keys and each table's own identifier, which is its
+    one-column primary key or, if it declares no key, its first column.
     """
     declared = of_type(schema, FOREIGN).join(schema.constraint_columns, "constraint_name")
-    runs = schema.columns.join(declared, ["tabla", "columna"], "anti").select(
-        *_CHILD, F.explode(_word_runs(F.col("columna"))).alias("key_name")
+    is_identifier = F.coalesce(F.col("key_columns") == F.array("columna"), F.col("column_id") == 1)
+    runs = (
+        schema.columns.join(declared, ["tabla", "columna"], "anti")
+        .join(primary_keys(schema), "tabla", "left")
+        .where(~is_identifier)
+        .select(*_CHILD, F.explode(_word_runs(F.col("columna"))).alias("key_name"))
     )
-    named_after_keys = (
-        lookup_join(runs, keys.select(F.col("columna").alias("key_name")).distinct(), ["key_name"], "semi")
+    return (
+        lookup_join(runs, keys.select("key_name").distinct(), ["key_name"], "semi")
         .groupBy(*_CHILD)
         .agg(F.max_by("key_name", F.struct(F.length("key_name"), "key_name")).alias("key_name"))
     )
-    local = declared.where(F.col("r_owner") == schema.owner).select("r_constraint_name", "tabla", "columna")
+
+
+def _with_hint(candidates: DataFrame, schema: SourceSchema, keys: DataFrame) -> DataFrame:
+    """Add the parent that the dictionary suggests: the table itself, or what a backup's original declares."""
+    declared = local_foreign_keys(schema).join(schema.constraint_columns, "constraint_name")
     inherited = (
-        lookup_join(local, keys.toDF("r_constraint_name", "inherited", "key_name"), ["r_constraint_name"])
+        lookup_join(declared, keys, ["parent_key"])
         .groupBy(F.col("tabla").alias("original"), "columna", "key_name")
-        .agg(F.min("inherited").alias("inherited"))
+        .agg(F.min("parent").alias("inherited"))
+    )
+    own = keys.select(F.col("parent").alias("tabla"), "key_name", F.col("parent").alias("own")).distinct()
+    return (
+        candidates.withColumn("original", F.coalesce(captured(F.col("tabla"), BACKUP_NAME), "tabla"))
+        .join(inherited, ["original", "columna", "key_name"], "left")
+        .join(own, ["tabla", "key_name"], "left")
+        .select(*candidates.columns, F.coalesce("own", "inherited").alias("hint"))
     )
-    original = F.coalesce(captured(F.col("tabla"), BACKUP_NAME), "tabla")
-    return named_after_keys.withColumn("original", original).join(inherited, ["original", "columna", "key_name"], "left")
 
 
 def _nominate(child_values: DataFrame, key_values: DataFrame) -> DataFrame:
-    """Per column, the parents worth measuring, without pairing it with every key of its name.
+    """Per column, each `parent` worth measuring: its hint, and two that its values elect.
 
     Each value votes for the smallest key that holds it. The vote of the column's rarest value names
     the tightest key that can contain them all, and the most common vote the best one if some values
     are orphans. `alternativas` counts the other keys that hold the rarest value too.
     """
-    sizes = key_values.groupBy("parent", "key_name").agg(F.count("*").alias("size"))
+    sizes = key_values.groupBy(*_KEY).agg(F.count("*").alias("size"))
     holders = (
-        lookup_join(key_values, sizes, ["parent", "key_name"])
+        lookup_join(key_values, sizes, _KEY)
         .groupBy("key_name", "value")
         .agg(F.count("*").alias("holders"), F.min_by("parent", F.struct("size", "parent")).alias("vote"))
     )
-    has_vote = F.col("vote").isNotNull()
     nominees = F.array(
-        "inherited",
-        F.min_by("vote", F.when(has_vote, F.struct("holders", "vote"))),
-        F.max_by("vote", F.when(has_vote, F.struct("values", "vote"))),
+        "hint", F.min_by("vote", F.struct("holders", "vote")), F.max_by("vote", F.struct("votes", "vote"))
     )
     return (
-        lookup_join(child_values, holders, ["key_name", "value"], "left")
-        .groupBy(*COLUMN_KEY, "inherited", "vote")
-        .agg(F.count("*").alias("values"), F.sum("count").alias("rows"), F.min("holders").alias("holders"))
-        .groupBy(*COLUMN_KEY, "inherited")
-        .agg(
-            F.array_distinct(F.array_compact(nominees)).alias("nominees"),
-            (F.min("holders") - 1).alias("alternativas"),
-            (F.sum("values") / F.sum("rows")).alias("distinct_share"),
-        )
-        .where((F.col("column_id") > 1) | (F.col("distinct_share") < OWN_IDENTIFIER_SHARE))
-        .select(*COLUMN_KEY, "alternativas", F.explode("nominees").alias("parent"))
-    )
-
-
-def discover_foreign_keys(schema: SourceSchema, min_containment: float = 0.8) -> DataFrame:
-    """The likeliest parent of each column that is named after a key and whose values lie in that key.
-
-    `contencion` is the exact share of the column's filled rows that have a parent there. `evidencia`
-    is COPIA if the table is a backup whose original declares this relationship, else VALORES. Small
-    serial numbers lie in many keys, so the greater `alternativas`, the more it needs confirming.
-    """
-    keys = materialize(_single_column_keys(schema))
-
-    def distinct_values(columns: DataFrame, *attributes: str) -> DataFrame:
-        cells = filled_cells_of(schema.rows, columns, "columna", *attributes)
-        return materialize(cells.groupBy(*_CHILD, *attributes, "value").count())
-
-    child_values, key_values = run_concurrently(
-        keys.sparkSession,
-        lambda: distinct_values(_candidate_columns(schema, keys), "key_name", "inherited"),
-        lambda: distinct_values(schema.columns.join(keys, ["tabla", "columna"], "semi")),
-    )
-    key_values = key_values.select("tabla", "columna", "value").toDF("parent", "key_name", "value")
-    trials = lookup_join(child_values, _nominate(child_values, key_values), COLUMN_KEY).where(
-        (F.col("parent") != F.col("tabla")) | (F.col("key_name") != F.col("columna"))
-    )
-    measured = (
-        trials.transform(lookup_join, key_values.withColumn("found", F.lit(1)), key_values.columns, "left")
-        .groupBy(*_CHILD, "alternativas", "parent", "key_name", "inherited")
-        .agg(
-            F.sum("count").alias("filas"),
-            (F.sum(F.col("count") * F.col("found")) / F.sum("count")).alias("contencion"),
-        )
-        .where(F.col("contencion") >= min_containment)
+        lookup_join(child_values, holders, ["key_name", "value"])
+        .groupBy(*COLUMN_KEY, "hint", "vote")
+        .agg(F.count("*").alias("votes"), F.min("holders").alias("holders"))
+        .groupBy(*COLUMN_KEY, "hint")
+        .agg(nominees.alias("nominees"), (F.min("holders") - 1).alias("alternativas"))
+        # A first column often just numbers its own table's rows, so it counts only if a single key fits.
+        .where((F.col("column_id") > 1) | (F.col("alternativas") == 0))
+        .select(*COLUMN_KEY, "alternativas", F.explode(F.array_distinct(F.array_compact("nominees"))).alias("parent"))
     )
-    is_inherited = F.col("inherited").eqNullSafe(F.col("parent"))
-    finding = F.struct(
-        F.col("parent").alias("tabla_padre"),
-        F.col("key_name").alias("columna_padre"),
-        "filas",
-        "contencion",
-        F.when(is_inherited, "COPIA").otherwise("VALORES").alias("evidencia"),
-        "alternativas",
-    )
-    best = F.max_by(finding, F.struct(is_inherited, "contencion", "parent")).alias("best")
-    return measured.groupBy(*_CHILD).agg(best).select(*_CHILD, "best.*")

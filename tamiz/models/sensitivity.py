@@ -15,7 +15,8 @@ FEATURES = 2**14
 
 
 def _words(prefix: str, name: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.upper(name), F.lit(r"\p{L}+"), 0), lambda word: F.concat(F.lit(prefix), word))
+    words = F.regexp_extract_all(F.upper(name), F.lit(r"\p{L}+"), 0)
+    return F.transform(words, lambda word: F.concat(F.lit(prefix), word))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

@@ -28,10 +28,14 @@ def _in_key_order(field: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("col_position", "columna", F.col(field).alias("item"))))["item"]
 
 
+def primary_key_constraints(schema: SourceSchema) -> DataFrame:
+    """`tabla` and the `constraint_name` of its primary key; of several, the greatest."""
+    return of_type(schema, PRIMARY).groupBy("tabla").agg(F.max("constraint_name").alias("constraint_name"))
+
+
 def primary_keys(schema: SourceSchema) -> DataFrame:
-    """`tabla` and its `key_columns`; of several primary keys, the one with the greatest name."""
-    chosen = of_type(schema, PRIMARY).groupBy("tabla").agg(F.max("constraint_name").alias("constraint_name"))
-    members = chosen.join(schema.constraint_columns, "constraint_name")
+    """`tabla` and the `key_columns` of its primary key, in key order."""
+    members = primary_key_constraints(schema).join(schema.constraint_columns, "constraint_name")
     return members.groupBy("tabla").agg(_in_key_order("columna").alias("key_columns"))
 
 

@@ -1,10 +1,10 @@
 """Checks of cell contents that go beyond the row rules: blanks, encoding damage, dates, addresses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.names import is_email_name
-from tamiz.functions.text import ILLEGAL_CHARACTERS, is_corrupt, is_email, matches_whole, strip_illegal
+from tamiz.functions.text import has_illegal, is_corrupt, is_email, matches_whole, strip_illegal
 from tamiz.functions.times import leading_time
 from tamiz.functions.type_maps import is_binary_type, is_time_type
 from tamiz.operators.cells import COLUMN_KEY, cells_of, filled_cells, filled_cells_of, named
@@ -39,10 +39,34 @@ def mandatory_violations(schema: SourceSchema, entries: DataFrame) -> DataFrame:
     return mandatory.join(statistics.where(F.col("nulos") + F.col("en_blanco") > 0), COLUMN_KEY)
 
 
+def misshapen_rows(schema: SourceSchema) -> DataFrame:
+    """The tables with rows shorter (`cortas`) or longer (`largas`) than the dictionary says.
+
+    The audit reads a missing cell as null and ignores a surplus one, so it would not notice that a
+    table was altered during its extraction.
+    """
+    declared = schema.columns.groupBy("tabla").agg(F.max("column_id").alias("columnas"))
+    widths = schema.rows.groupBy("tabla", F.array_size("cells").alias("width")).count()
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    return (
+        widths.join(declared, "tabla")
+        .groupBy("tabla", "columnas")
+        .agg(
+            F.sum("count").alias("filas"),
+            rows_where(F.col("width") < F.col("columnas")).alias("cortas"),
+            rows_where(F.col("width") > F.col("columnas")).alias("largas"),
+        )
+        .where(F.col("cortas") + F.col("largas") > 0)
+    )
+
+
 def encoding_damage(schema: SourceSchema) -> DataFrame:
     """Per damaged non-binary column: what cleaning removes, and how many cells keep a question mark."""
     value, removed = F.col("value"), F.col("removed")
-    lost = F.when(value.rlike(ILLEGAL_CHARACTERS), F.length(value) - F.length(strip_illegal(value))).otherwise(0)
+    lost = F.when(has_illegal(value), F.length(value) - F.length(strip_illegal(value))).otherwise(0)
     statistics = (
         filled_cells(schema.rows)
         .withColumn("removed", lost)

@@ -157,7 +157,8 @@ def _candidate_pairs(layouts: DataFrame, threshold: Fraction) -> DataFrame:
     for place in range(max(_SIGNATURE_LENGTHS.values())):
         wanted, skipped = F.col("length") > place, F.col("skipped")
         signed = signed.withColumn("skipped", F.explode(F.sequence(skipped, F.when(wanted, spare).otherwise(skipped))))
-        signed = signed.withColumn("signature", F.xxhash64("signature", F.when(wanted, F.get("names", skipped + place))))
+        chosen_name = F.when(wanted, F.get("names", skipped + place))
+        signed = signed.withColumn("signature", F.xxhash64("signature", chosen_name))
     signatures = materialize(signed.select("signature", "layout"))
     met = lookup_join(signatures.toDF("signature", "layout_a"), signatures.toDF("signature", "layout_b"), ["signature"])
     return met.where(F.col("layout_a") < F.col("layout_b")).drop("signature").distinct()

@@ -150,7 +150,7 @@ def _keep_best(offers: DataFrame, best: Callable[[Column], Column]) -> DataFrame
 
 
 def _opened_gates(gates: DataFrame, state: DataFrame) -> DataFrame:
-    answers = state.where(~_is_link()).select(F.col("node").alias("parent"), F.struct("steps", "origin").alias("answer"))
+    answers = state.where(~_is_link()).select("node", F.struct("steps", "origin")).toDF("parent", "answer")
     return (
         lookup_join(gates, answers, ["parent"], "left")
         .groupBy("node")

@@ -27,7 +27,8 @@ def worst_tables(inventories: DataFrame, limit: int = 20) -> DataFrame:
     """
     rejected = F.col("filas_con_error")
     is_sensitive = F.col("analisis_tecnico.sensible").eqNullSafe("SI").alias("sensible")
-    tables = workbooks.latest_per_table(inventories, is_sensitive, "analisis_tecnico.filas_con_error").where(rejected > 0)
+    latest = workbooks.latest_per_table(inventories, is_sensitive, "analisis_tecnico.filas_con_error")
+    tables = latest.where(rejected > 0)
     all_rejected = F.sum(rejected.cast("decimal(38,0)"))
     worst_first = Window.partitionBy("sensible").orderBy(rejected.desc(), "tabla")
     # Spark applies this limit before the window's shuffle too, so each task sends `limit` rows per group.

@@ -10,7 +10,7 @@ from tamiz.functions.names import column
 from tamiz.functions.text import is_email, strip_illegal
 from tamiz.functions.type_maps import LARGE_OBJECT_TYPES
 from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_of, named
-from tamiz.operators.constraints import PRIMARY, UNIQUE, key_layouts, of_type
+from tamiz.operators.constraints import PRIMARY, UNIQUE, key_layouts, of_type, primary_key_constraints
 from tamiz.operators.graphs import connected_groups
 from tamiz.operators.joins import lookup_join
 from tamiz.sources.schema import SourceSchema
@@ -53,6 +53,27 @@ def declared_key_checks(schema: SourceSchema) -> DataFrame:
     return checked.withColumn("valida", holds)
 
 
+def falsely_repeated_keys(schema: SourceSchema) -> DataFrame:
+    """Per table with a composite primary key: the rows that the row audit rejects although their key is unique.
+
+    The audit compares only the key's last column. `rechazadas` counts the rows that repeat in it,
+    `repetidas` those that repeat in the whole key, and `falsas` the difference.
+    """
+    keys = key_layouts(schema, primary_key_constraints(schema)).where(F.array_size("column_ids") > 1)
+    rows = F.col("count")
+    repeated_rows = F.sum(F.when(rows > 1, rows).otherwise(0))
+    return (
+        key_values(schema.rows, keys)
+        .groupBy("tabla", F.transform("key", strip_illegal).alias("cleaned"))
+        .count()
+        .groupBy("tabla", F.element_at("cleaned", -1))
+        .agg(F.sum(rows).alias("count"), repeated_rows.alias("repetidas"))
+        .groupBy("tabla")
+        .agg(F.sum(rows).alias("filas"), repeated_rows.alias("rechazadas"), F.sum("repetidas").alias("repetidas"))
+        .withColumn("falsas", F.col("rechazadas") - F.col("repetidas"))
+    )
+
+
 def key_candidates(schema: SourceSchema) -> DataFrame:
     """The columns, in tables of two or more rows without a primary key, that are always filled and never repeat."""
     eligible = schema.columns.where(~F.col("data_type").isin(*LARGE_OBJECT_TYPES))

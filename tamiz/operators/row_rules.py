@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.functions.names import EMAIL_WORDS, HEAVY_WORDS, column, name_contains
-from tamiz.functions.text import is_corrupt, is_email
+from tamiz.functions.text import is_corrupt, is_email, strip_illegal
 from tamiz.operators.joins import flag_repeats
 from tamiz.operators.sanitize import auditable
 
+CLEAN, DIRTY = "CLEAN", "DIRTY"
+PART = "parte"
 REASON = "rejection_reason"
 REASON_END = " | "
 _REPEATED = "_repeated_key"
@@ -71,7 +73,12 @@ def _holds_text(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.StringType)
 
 
+def _as_cleaned(field: T.StructField) -> Column:
+    return strip_illegal(column(field.name)) if isinstance(field.dataType, T.StringType) else column(field.name)
+
+
 def _checks(schema: T.StructType, rules: TableRules) -> Iterator[_Check]:
+    """The checks on raw rows. Cleaning adds or removes neither a null nor a question mark, so those skip it."""
     if _REPEATED in schema.names:
         yield _Check(Rule.DUPLICADO_EN_PK, "+".join(rules.key), F.col(_REPEATED))
     for name in rules.mandatory:
@@ -80,31 +87,31 @@ def _checks(schema: T.StructType, rules: TableRules) -> Iterator[_Check]:
     for field in schema:
         if _holds_text(field.dataType):
             yield _Check(Rule.CARACTER_CORRUPTO, field.name, is_corrupt(column(field.name).cast("string")))
-    for name in schema.names:
-        if name_contains(name, EMAIL_WORDS):
-            yield _Check(Rule.FORMATO_EMAIL_INVALIDO, name, ~is_email(column(name).cast("string")))
+    for field in schema:
+        if name_contains(field.name, EMAIL_WORDS):
+            yield _Check(Rule.FORMATO_EMAIL_INVALIDO, field.name, ~is_email(_as_cleaned(field).cast("string")))
 
 
-def _prepare(table: DataFrame, rules: TableRules) -> DataFrame:
-    rows = auditable(table, rules.heavy_words)
-    if rules.key and set(rules.key) <= set(rows.columns):
-        return flag_repeats(rows, F.struct(*map(column, rules.key)), _REPEATED)
+def _with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    if key and set(key) <= set(rows.columns):
+        return flag_repeats(rows, F.struct(*[_as_cleaned(rows.schema[name]) for name in key]), _REPEATED)
     return rows
 
 
 def classify(table: DataFrame, rules: TableRules) -> DataFrame:
-    """The sanitized rows with their `rejection_reason`, which is empty for a clean row.
+    """The `auditable` rows, their text cleaned, with a `rejection_reason` that is empty for a clean row.
 
     Without a key every rule looks at one row only, so `table` may then be a stream.
     """
     if REASON in map(str.lower, table.columns):
         raise ValueError(f"The table already has a column {REASON}; rename or drop it before the audit.")
-    rows = _prepare(table, rules)
+    kept = auditable(table, rules.heavy_words)
+    rows = _with_repeated_keys(kept, rules.key)
     reasons = [
-        F.when(check.fails, check.rule.value + check.column_name + REASON_END)
-        for check in _checks(rows.schema, rules)
+        F.when(check.fails, check.rule.value + check.column_name + REASON_END) for check in _checks(rows.schema, rules)
     ]
-    return rows.withColumn(REASON, F.concat_ws("", *reasons)).drop(_REPEATED)
+    values = [_as_cleaned(field).alias(field.name) for field in kept.schema]
+    return rows.select(*values, F.concat_ws("", *reasons).alias(REASON))
 
 
 def clean_part(classified: DataFrame) -> DataFrame:
@@ -115,12 +122,20 @@ def dirty_part(classified: DataFrame) -> DataFrame:
     return classified.where(F.col(REASON) != "")
 
 
+def with_part(classified: DataFrame) -> DataFrame:
+    """For writing both parts in one pass: add `parte` (CLEAN or DIRTY), and leave a clean row's reason null."""
+    is_dirty = F.col(REASON) != ""
+    return classified.withColumns(
+        {PART: F.when(is_dirty, DIRTY).otherwise(CLEAN), REASON: F.when(is_dirty, F.col(REASON))}
+    )
+
+
 def batch_quality(table: DataFrame, rules: TableRules, batch_column: str) -> DataFrame:
     """Per load batch, the rows that break each rule and the quality index beside the previous batch's.
 
     Keys are compared across the whole table, and the rows without a batch form one of their own.
     """
-    rows = _prepare(table, rules)
+    rows = _with_repeated_keys(auditable(table, rules.heavy_words), rules.key)
     checks = list(_checks(rows.schema, rules))
     counters = dict(zip(("duplicadas", "con_nulo", "corruptas", "correo_invalido"), Rule, strict=True))
 

@@ -50,5 +50,5 @@ def extract_safely(table: DataFrame) -> DataFrame:
 
 
 def auditable(table: DataFrame, heavy_words: Sequence[str] = HEAVY_WORDS) -> DataFrame:
-    """The table as the row rules see it: without heavy columns, binaries or illegal characters."""
-    return clean_text(null_binaries(drop_heavy(table, heavy_words)))
+    """The part of a table that the row audit reads: heavy columns are dropped and binary ones null."""
+    return null_binaries(drop_heavy(table, heavy_words))

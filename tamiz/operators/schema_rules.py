@@ -105,6 +105,14 @@ def classify_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def count_verdicts(classified: DataFrame) -> DataFrame:
+    """`filas_limpias` and `filas_con_error` of each table in the result of `classify_rows`."""
+    is_clean = F.col(REASON) == ""
+    return classified.groupBy("tabla").agg(
+        F.count_if(is_clean).alias("filas_limpias"), F.count_if(~is_clean).alias("filas_con_error")
+    )
+
+
 def count_rejections(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The number of rows (`filas`) that break each rule (`regla`) in each column of each table.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.functions.figures import column_state, or_zero, percent_text
+from tamiz.functions.literals import array_literal
 from tamiz.functions.names import column
 from tamiz.functions.type_maps import (
     observed_value_type,
@@ -23,6 +24,7 @@ from tamiz.sources.tables import local_table
 # Wider aggregations than this lose whole-stage code generation (spark.sql.codegen.maxFields).
 COLUMNS_PER_SCAN = 90
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+_FIELD = "columna string, posicion int, data_type string, value_type string, nullable string"
 
 # The dictionary type that stands for a Spark type, for tables that have no dictionary.
 DICTIONARY_TYPES = {
@@ -59,19 +61,19 @@ def per_column(totals: DataFrame, fields: Sequence[T.StructField], first_positio
     The columns are `columna`, `posicion`, `filas`, `cantidad_nulos`, and the type as the dictionary
     would declare it (`data_type`) and as its values would have it without nulls (`value_type`).
     """
-
-    def of_field(values: Iterable[str]) -> Column:
-        return F.lit(list(values))[F.col("place")]
-
-    return totals.select("filas", F.posexplode("nulos").alias("place", "cantidad_nulos")).select(
-        of_field(field.name for field in fields).alias("columna"),
-        (F.col("place") + first_position).alias("posicion"),
-        "filas",
-        "cantidad_nulos",
-        of_field(_dictionary_type(field.dataType) for field in fields).alias("data_type"),
-        of_field(value_type_when_full(field.dataType) for field in fields).alias("value_type"),
-        of_field("Y" if field.nullable else "N" for field in fields).alias("nullable"),
-    )
+    described = [
+        {
+            "columna": field.name,
+            "posicion": position,
+            "data_type": _dictionary_type(field.dataType),
+            "value_type": value_type_when_full(field.dataType),
+            "nullable": "Y" if field.nullable else "N",
+        }
+        for position, field in enumerate(fields, first_position)
+    ]
+    field = array_literal(described, f"struct<{_FIELD}>")[F.col("place")].alias("field")
+    counts = totals.select("filas", F.posexplode("nulos").alias("place", "cantidad_nulos"))
+    return counts.select(field, "filas", "cantidad_nulos").select("field.*", "filas", "cantidad_nulos")
 
 
 def null_counts(table: DataFrame, nan_is_null: bool = True, columns_per_scan: int = COLUMNS_PER_SCAN) -> DataFrame:
@@ -86,12 +88,12 @@ def null_counts_of_tables(tables: Mapping[str, DataFrame], nan_is_null: bool = T
     return union_all(null_counts(table, nan_is_null).withColumn("tabla", F.lit(name)) for name, table in tables.items())
 
 
-def null_verdicts() -> list[Column]:
-    """`cantidad_nulos`, `porcentaje_nulos` and `estado_columna`, from `cantidad_nulos` and `filas`."""
-    nulls, rows = F.col("cantidad_nulos"), F.col("filas")
+def null_verdicts(rows: Column) -> list[Column]:
+    """`cantidad_nulos`, and what it means among so many `rows`: `porcentaje_nulos` and `estado_columna`."""
+    nulls = F.col("cantidad_nulos")
     return [
         nulls,
-        percent_text(nulls, rows).alias("porcentaje_nulos"),
+        F.coalesce(percent_text(nulls, rows), F.lit("N/A")).alias("porcentaje_nulos"),
         column_state(nulls, rows).alias("estado_columna"),
     ]
 
@@ -104,19 +106,27 @@ def detail_by_values(counts: DataFrame, *keys: str) -> DataFrame:
         "columna",
         "tipo_oracle_pandas",
         *suggestions_for_value_type(F.col("tipo_oracle_pandas")),
-        *null_verdicts(),
+        *null_verdicts(F.col("filas")),
     )
 
 
+def audited_detail(counts: DataFrame) -> DataFrame:
+    """`detail_by_values` for a typed table under the row audit, which takes times as text."""
+    return detail_by_values(counts.replace("datetime64", "object", "value_type"))
+
+
 def detail_by_declaration(counts: DataFrame, *keys: str) -> DataFrame:
-    """The metadata-only column sheet, whose suggestions follow from the declared types."""
+    """The metadata-only column sheet, whose suggestions follow from the declared types.
+
+    It also covers empty tables, whose columns it does not call dead.
+    """
     return counts.select(
         *keys,
         "columna",
         F.col("data_type").alias("tipo_oracle"),
         *suggestions_for_declared_type(F.col("data_type")),
         F.col("nullable").alias("nullable_oracle"),
-        *null_verdicts(),
+        *null_verdicts(F.nullifzero("filas")),
     )
 
 

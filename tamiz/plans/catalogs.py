@@ -37,16 +37,20 @@ class StoredCatalog:
         schema = f"{DECLARED_SCHEMAS['catalog_entries']}, esquema_origen string"
         return read_existing(self.versions.spark, self.versions.paths()[-1:], schema)
 
+    def labelled(self, entries: DataFrame) -> DataFrame:
+        """`entries` as entries of this catalog."""
+        return entries.withColumns({"catalog_name": F.lit(self.name), "esquema_origen": F.lit(self.owner)})
+
     def replace(self, entries: DataFrame) -> None:
-        labelled = entries.withColumns({"catalog_name": F.lit(self.name), "esquema_origen": F.lit(self.owner)})
         with self.versions.commit() as path:
-            labelled.to(self.read().schema).sortWithinPartitions("entry_id").write.parquet(path)
+            self.labelled(entries).to(self.read().schema).sortWithinPartitions("entry_id").write.parquet(path)
 
     def extend(self, existing: DataFrame, additions: DataFrame, order: str) -> None:
-        """Store the `existing` entries followed by the `additions`, which get their ids in `order`."""
+        """Store the `existing` entries followed by the `labelled` additions, which get their ids in `order`."""
         last_id = existing.agg(F.zeroifnull(F.max("entry_id"))).scalar()
-        numbered = number_rows(additions, [], [order], "entry_id").withColumn("entry_id", F.col("entry_id") + last_id)
-        self.replace(existing.unionByName(numbered, allowMissingColumns=True))
+        numbered = number_rows(additions, ["catalog_name"], [order], "entry_id")
+        appended = numbered.withColumn("entry_id", F.col("entry_id") + last_id)
+        self.replace(existing.unionByName(appended, allowMissingColumns=True))
 
 
 def build_catalog(table_lists: DataFrame, catalog: StoredCatalog) -> DataFrame:
@@ -54,9 +58,11 @@ def build_catalog(table_lists: DataFrame, catalog: StoredCatalog) -> DataFrame:
 
     A missing or empty listing changes nothing. Returns the stored catalog.
     """
-    listed, counts = materialize_counting(listed_tables(table_lists), tables=F.lit(True), sensitive=F.col("sensible"))
+    listed, counts = materialize_counting(
+        catalog.labelled(listed_tables(table_lists)), tables=F.lit(True), sensitive=F.col("sensible")
+    )
     if counts["tables"]:
-        numbered = number_rows(listed, [], ["first_line"], "entry_id")
+        numbered = number_rows(listed, ["catalog_name"], ["first_line"], "entry_id")
         catalog.replace(numbered.withColumn("descripcion", default_description()))
         log.info("Catalog %s has %d tables, %d of them sensitive.", catalog.name, counts["tables"], counts["sensitive"])
     else:
@@ -70,9 +76,8 @@ def refresh_catalog(table_lists: DataFrame, catalog: StoredCatalog) -> DataFrame
     No version is written if the listing neither adds a table nor fills a gap.
     """
     is_new = F.col("accion") == "NUEVA"
-    merged, counts = materialize_counting(
-        merge_listing(catalog.read(), table_lists), added=is_new, completed=F.col("accion") == "COMPLETADA"
-    )
+    merged = catalog.labelled(merge_listing(catalog.read(), table_lists))
+    merged, counts = materialize_counting(merged, added=is_new, completed=F.col("accion") == "COMPLETADA")
     if any(counts.values()):
         catalog.extend(merged.where(~is_new), merged.where(is_new), "first_line")
     log.info("Catalog %s: %d tables added, %d completed.", catalog.name, counts["added"], counts["completed"])
@@ -90,7 +95,7 @@ def adopt_massive_tables(lines: DataFrame, entries: DataFrame, massive: StoredCa
     flagged = massive_warnings(lines).join(known, "tabla", "left")
     is_new = ~F.col("ya_listada")
     flagged, counts = materialize_counting(
-        flagged.withColumn("ya_listada", F.col("catalog_name").eqNullSafe(MASSIVE)), added=is_new
+        massive.labelled(flagged.withColumn("ya_listada", F.col("catalog_name").eqNullSafe(MASSIVE))), added=is_new
     )
     if counts["added"]:
         additions = flagged.where(is_new).withColumn("descripcion", F.coalesce("descripcion", default_description()))

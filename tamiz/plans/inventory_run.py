@@ -10,30 +10,32 @@ number of tables, and one huge table is shared by all tasks. Below `output/<cata
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers, megabytes, megabytes_by_statistics, or_zero
 from tamiz.operators.catalog import MASSIVE, NORMAL
 from tamiz.operators.cells import COLUMN_KEY, row_counts
 from tamiz.operators.inventories import TYPE_MAPPING
-from tamiz.operators.row_rules import REASON
+from tamiz.operators.row_rules import CLEAN, DIRTY, PART, REASON, with_part
 from tamiz.operators.schema_profile import audited_null_counts, raw_null_counts
 from tamiz.operators.schema_rules import classify_rows, kept_columns, schema_rules
 from tamiz.operators.table_profile import detail_by_declaration, detail_by_values
 from tamiz.plans.master_report import REPORT_FOLDER, report_on_census, take_census
+from tamiz.plans.run_log import RUN_LOG_FOLDER
 from tamiz.plans.waves import isolate_failures, table_waves
 from tamiz.runtime.scratch import materialize, write_and_read
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing
 from tamiz.sinks.reports import export_table
-from tamiz.sinks.sheets import CLEAN, COLUMN_DETAIL, DIRTY, SUMMARY, column_totals, summary_sheet
+from tamiz.sinks.sheets import COLUMN_DETAIL, SUMMARY, column_totals, empty_part_notices, summary_sheet
 from tamiz.sources import workbooks
 from tamiz.sources.schema import SourceSchema
 from tamiz.sources.tables import COLUMN_SHEET, SUMMARY_SHEET, local_table
 
 log = logging.getLogger(__name__)
 
+AUDITED_TIERS = ("POCOS", "NORMAL")
 _ROWS = "row_id bigint, tabla string, cells array<string>"
 _COLUMN_DETAIL = (
     f"tabla string, column_id int, {COLUMN_SHEET}, nullable_oracle string, porcentaje_nulos string, "
@@ -56,10 +58,14 @@ class Inventories:
 
     def clean_rows(self) -> DataFrame:
         """`cells` holds the cleaned values of the columns in `column_details`, in their order."""
-        return self.commits.read_all(f"FILAS/parte={CLEAN}", _ROWS)
+        return self.commits.read_all(f"FILAS/{PART}={CLEAN}", _ROWS)
 
     def dirty_rows(self) -> DataFrame:
-        return self.commits.read_all(f"FILAS/parte={DIRTY}", f"{_ROWS}, {REASON} string")
+        return self.commits.read_all(f"FILAS/{PART}={DIRTY}", f"{_ROWS}, {REASON} string")
+
+    def notices(self) -> DataFrame:
+        """What stands in for each CLEAN or DIRTY without rows."""
+        return empty_part_notices(self.summaries())
 
 
 def run_inventory(
@@ -86,10 +92,10 @@ def run_inventory(
     inventories = Inventories(spark, output, catalog_name)
     earlier = None if earlier_files is None else workbooks.inventories(earlier_files, catalog_name)
     plan = materialize(_plan(schema, entries, catalog_name, tiers, _finished(inventories, earlier)))
-    pending = plan.where(F.col("estado").isin("POCOS", "NORMAL") & ~F.col("finished"))
+    pending = plan.where(F.col("estado").isin(*AUDITED_TIERS) & ~F.col("finished"))
     audit = _profile_metadata if catalog_name == MASSIVE else _audit_rows
 
-    def audit_wave(wave):
+    def audit_wave(wave: Column) -> None:
         with inventories.commits.commit() as path:
             audit(schema, pending.where(wave), schema.rows.where(wave), path)
 
@@ -97,7 +103,7 @@ def run_inventory(
     outcomes = _outcomes(plan, _finished(inventories, earlier), failures)
     run_log, _ = run_concurrently(
         spark,
-        lambda: export_table(outcomes, f"{output}/{catalog_name}/CORRIDAS"),
+        lambda: export_table(outcomes, f"{output}/{catalog_name}/{RUN_LOG_FOLDER}"),
         lambda: _report(f"{output}/{catalog_name}/{REPORT_FOLDER}", plan, inventories, earlier),
     )
     log.info("RESUMEN FINAL: catalog %s done, %d table(s) failed during the audit.", catalog_name, len(failures))
@@ -126,13 +132,13 @@ def _plan(
         columns, without_columns = schema.columns, "SIN_METADATOS"
     else:
         columns, without_columns = kept_columns(schema), "SIN_COLUMNAS"
-    tier = F.col("nivel")
+    nothing_to_audit = F.col("nivel").isin(*AUDITED_TIERS) & ~F.col("has_columns")
     return (
         take_census(schema, entries, catalog_name, tiers)
         .join(flag(columns, "has_columns"), "tabla", "left")
         .join(flag(finished, "finished"), "tabla", "left")
         .fillna(False, ["has_columns", "finished"])
-        .withColumn("estado", F.when(tier.isin("POCOS", "NORMAL") & ~F.col("has_columns"), without_columns).otherwise(tier))
+        .withColumn("estado", F.when(nothing_to_audit, without_columns).otherwise(F.col("nivel")))
     )
 
 
@@ -141,19 +147,16 @@ def _audit_rows(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path:
     spark = rows.sparkSession
 
     def write_rows() -> None:
-        is_dirty = F.col(REASON) != ""
-        classified = classify_rows(rows, schema_rules(schema, tables)).withColumns(
-            {"parte": F.when(is_dirty, DIRTY).otherwise(CLEAN), REASON: F.when(is_dirty, F.col(REASON))}
-        )
+        classified = with_part(classify_rows(rows, schema_rules(schema, tables)))
         # Sorting by table lets a reader skip the other tables without there being a folder for each.
-        classified.sortWithinPartitions("parte", "tabla").write.partitionBy("parte").parquet(f"{path}/FILAS")
+        classified.sortWithinPartitions(PART, "tabla").write.partitionBy(PART).parquet(f"{path}/FILAS")
 
     def write_column_detail() -> DataFrame:
         counts = audited_null_counts(rows, kept_columns(schema).join(tables, "tabla", "semi"))
         return write_and_read(detail_by_values(counts, *COLUMN_KEY, "bytes"), f"{path}/{COLUMN_DETAIL}")
 
     _, detail = run_concurrently(spark, write_rows, write_column_detail)
-    rejected = row_counts(read_existing(spark, [f"{path}/FILAS/parte={DIRTY}"], _ROWS), "rejected")
+    rejected = row_counts(read_existing(spark, [f"{path}/FILAS/{PART}={DIRTY}"], _ROWS), "rejected")
     totals = detail.groupBy("tabla").agg(*column_totals(), F.sum("bytes").alias("bytes"))
     figures = tables.join(totals, "tabla").join(rejected, "tabla", "left")
     summary_sheet(figures, megabytes(F.col("bytes")), or_zero("rejected")).write.parquet(f"{path}/{SUMMARY}")
@@ -171,15 +174,16 @@ def _profile_metadata(schema: SourceSchema, tables: DataFrame, rows: DataFrame,
 def _outcomes(plan: DataFrame, summaries: DataFrame, failures: dict[str, str]) -> DataFrame:
     records = [{"tabla": table, "failure": text} for table, text in failures.items()]
     state = F.when(F.col("failure").isNotNull(), "ERROR").otherwise(F.col("estado"))
-    result = F.when(F.col("finished"), "SKIP").when(state.isin("POCOS", "NORMAL"), "EXITOSO").otherwise(state)
+    result = F.when(F.col("finished"), "SKIP").when(state.isin(*AUDITED_TIERS), "EXITOSO").otherwise(state)
     error = F.when(result == "ERROR", F.coalesce("failure", F.lit("The dictionary does not list this table.")))
     rows = F.when(F.col("finished"), F.col("total_filas_oracle")).otherwise(F.col("filas"))
     return (
-        plan.select("tabla", "filas", "estado", "finished")
+        plan.select("entry_id", "tabla", "filas", "estado", "finished")
         .join(summaries, "tabla", "left")
         .join(local_table(plan.sparkSession, records, "tabla string, failure string"), "tabla", "left")
         .withColumns({"estado": state, "resultado": result, "error": error, "total_filas_oracle": rows})
-        .select("tabla", "estado", "resultado", "error", *summaries.drop("tabla").columns)
+        .select("entry_id", "tabla", "estado", "resultado", "error", *summaries.drop("tabla").columns)
+        .withColumn("registrado_en", F.localtimestamp())
     )
 
 

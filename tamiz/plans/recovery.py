@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions.literals import map_literal
 from tamiz.operators.catalog import NORMAL
 from tamiz.operators.logs import size_findings
 from tamiz.plans.master_report import (
@@ -50,6 +51,6 @@ def recover_report(
         folder = f"{output}/{catalog_name}/{RECOVERED_FOLDER}"
         write_report(folder, summaries, workbooks.type_mappings(selected), sizes, notes=notes)
 
-    from_logs = sizes.replace(SIZE_LISTS, subset=["nivel"]).select("nivel", "log_file", "line_no", "nombre", "registros")
+    from_logs = sizes.select(map_literal(SIZE_LISTS)[F.col("nivel")], "log_file", "line_no", "nombre", "registros")
     from_workbooks = summaries.select(F.lit(GENERAL_INVENTORY), "file_name", F.lit(0), "tabla", "total_filas_oracle")
     return from_logs.union(from_workbooks).toDF("parte", "origen", "linea", "nombre", "registros")

@@ -9,14 +9,15 @@ from pyspark.sql import types as T
 
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers, megabytes
 from tamiz.functions.names import column
-from tamiz.operators.row_rules import TableRules, classify, clean_part, dirty_part
-from tamiz.operators.sanitize import auditable, drop_heavy, times_as_text
-from tamiz.operators.table_profile import detail_by_declaration, detail_by_values, null_totals, per_column
+from tamiz.operators.row_rules import CLEAN, DIRTY, TableRules, classify, clean_part, dirty_part
+from tamiz.operators.sanitize import auditable, drop_heavy
+from tamiz.operators.table_profile import audited_detail, detail_by_declaration, null_totals, per_column
+from tamiz.plans.run_log import RUN_LOG_FOLDER
 from tamiz.plans.waves import JOB_FAILURES, failure_text
 from tamiz.runtime.threads import map_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing, write_parts
 from tamiz.sinks.reports import export_table
-from tamiz.sinks.sheets import CLEAN, COLUMN_DETAIL, DIRTY, EMPTY_NOTICES, SUMMARY, column_totals, summary_sheet
+from tamiz.sinks.sheets import COLUMN_DETAIL, EMPTY_NOTICES, SUMMARY, column_totals, summary_sheet
 from tamiz.sources.tables import SUMMARY_SHEET, local_table
 from tamiz.sources.workbooks import PREFIX
 
@@ -76,7 +77,7 @@ def audit_table(table: DataFrame, name: str, output: str, rules: TableRules, sen
         clean, dirty = map_concurrently(spark, write_measured, rows)
         nulls = [sum(pair) for pair in zip(clean["nulos"], dirty["nulos"], strict=True)]
         totals = local_table(spark, [{"filas": clean["filas"] + dirty["filas"], "nulos": nulls}], _TOTALS)
-        detail = detail_by_values(per_column(totals, times_as_text(kept).schema.fields))
+        detail = audited_detail(per_column(totals, kept.schema.fields))
         sheets = {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, [clean, dirty], dirty["filas"])}
         for part, measured in ((CLEAN, clean), (DIRTY, dirty)):
             if not measured["filas"]:
@@ -142,4 +143,4 @@ def run_lake_inventory(
     figures = {"total_filas_oracle": rows, "columnas_totales": F.coalesce("columnas_totales", "columns")}
     run_log = outcomes.join(read_existing(spark, written, SUMMARY_SHEET), "tabla", "left")
     run_log = run_log.withColumns({**figures, "nivel": tiers.of(rows)}).drop("rows", "columns")
-    return export_table(run_log, f"{output}/CORRIDAS")
+    return export_table(run_log, f"{output}/{RUN_LOG_FOLDER}")

@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 JOB_FAILURES = (Py4JJavaError, PySparkException)
 BYTES_PER_WAVE = 1024**4
 MAX_AUTOMATIC_WAVES = 8
+MAX_NAMES_IN_FILTER = 1000
 
 
 def table_waves(rows: DataFrame, waves: int | None = None) -> list[Column]:
@@ -63,17 +64,19 @@ def isolate_failures(
     waiting = waves[::-1]
     while waiting:
         wave = waiting.pop()
-        # Two names in the order of their hash: the greater is a random place to split, never the first.
-        names = [row.tabla for row in tables.where(wave).select("tabla").orderBy(F.xxhash64("tabla")).take(2)]
+        sample = tables.where(wave).select("tabla").orderBy(F.xxhash64("tabla")).take(MAX_NAMES_IN_FILTER + 1)
+        names = sorted({row.tabla for row in sample})
         if not names:
             continue
         try:
-            job(wave)
+            # Naming the tables, where they are few enough, lets the scan skip all others.
+            job(F.col("tabla").isin(names) if len(sample) <= MAX_NAMES_IN_FILTER else wave)
         except AnalysisException:
             raise
         except JOB_FAILURES as error:
-            if len(set(names)) > 1:
-                waiting += [wave & _names_between(max(names), None), wave & _names_between(None, max(names))]
+            if len(names) > 1:
+                middle = names[len(names) // 2]
+                waiting += [wave & _names_between(middle, None), wave & _names_between(None, middle)]
                 continue
             if len(failures) >= max_failures:
                 raise

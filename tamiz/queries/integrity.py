@@ -46,6 +46,27 @@ FROM marked GROUP BY 1, 2, 3
 """
 
 
+def false_key_rejections(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows the audit rejects only because it checks the last column of a composite key."""
+    return keys.falsely_repeated_keys(legacy_schema(spark, folder))
+
+
+FALSE_KEY_REJECTIONS_SQL = f"""
+WITH {sql.LEGACY},
+parts AS (
+    SELECT tabla, row_id, list({sql.cleaned("cells[column_id]")} ORDER BY place) AS k
+    FROM (SELECT tabla, unnest(pk_columns) AS columna, generate_subscripts(pk_columns, 1) AS place FROM pks)
+    LEFT JOIN cols USING (tabla, columna) JOIN source_rows ON table_name = tabla GROUP BY 1, 2 HAVING count(*) > 1),
+marked AS (
+    SELECT tabla, count(*) OVER (PARTITION BY tabla, k[-1]) > 1 AS rejected,
+        count(*) OVER (PARTITION BY tabla, k) > 1 AS repeated
+    FROM parts)
+SELECT tabla, count(*) AS filas, count(*) FILTER (rejected) AS rechazadas, count(*) FILTER (repeated) AS repetidas,
+    count(*) FILTER (rejected AND NOT repeated) AS falsas
+FROM marked GROUP BY 1
+"""
+
+
 def candidate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The columns that could be the primary key of a table that declares none."""
     return keys.key_candidates(legacy_schema(spark, folder))

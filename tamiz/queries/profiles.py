@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tamiz.operators import schema_profile, table_profile
 from tamiz.operators.catalog import MASSIVE, NORMAL
 from tamiz.operators.cells import COLUMN_KEY
-from tamiz.operators.sanitize import drop_heavy, extract_safely
+from tamiz.operators.sanitize import auditable
 from tamiz.operators.schema_rules import kept_columns
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import LAKE_TABLES, TYPED_OWNER, TYPED_TABLES, catalog_entries, legacy_schema, read_tables
@@ -24,8 +24,8 @@ MEASURES = {
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The column sheet of the applicants: value type, suggested types, nulls and dead columns."""
-    extracted = extract_safely(drop_heavy(read_table(spark, folder, "applicants")))
-    return table_profile.detail_by_values(table_profile.null_counts(extracted).where(F.col("filas") > 0))
+    kept = auditable(read_table(spark, folder, "applicants"))
+    return table_profile.audited_detail(table_profile.null_counts(kept).where(F.col("filas") > 0))
 
 
 COLUMN_PROFILE_SQL = f"""

@@ -8,6 +8,7 @@ from tamiz.operators.repair import propose_spellings
 from tamiz.operators.row_rules import batch_quality, classify, clean_part, dirty_part
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import APPLICATION_RULES, VACANCY_RULES, catalog_entries, legacy_schema
+from tamiz.sinks import sheets
 from tamiz.sources.tables import read_table
 
 
@@ -60,11 +61,40 @@ FROM (
 """
 
 
-def schema_dirty_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The rejected rows of all tables of the normal catalog, each with all its reasons."""
+def _classified(spark: SparkSession, folder: str) -> DataFrame:
     schema = legacy_schema(spark, folder)
     rules = schema_rules.schema_rules(schema, catalog_entries(spark, folder, NORMAL))
-    return dirty_part(schema_rules.classify_rows(schema.rows, rules)).drop("cells")
+    return schema_rules.classify_rows(schema.rows, rules)
+
+
+def schema_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the normal catalog that pass every rule, as the cleaned cells of their kept columns."""
+    return clean_part(_classified(spark, folder))
+
+
+SCHEMA_CLEAN_ROWS_SQL = f"""
+WITH {sql.AUDIT}
+SELECT row_id, tabla, list(v ORDER BY column_id) AS cells FROM audited ANTI JOIN broken USING (row_id) GROUP BY 1, 2
+"""
+
+
+def empty_part_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables of the normal catalog in which no row or every row passes, with the inventory's notice."""
+    return sheets.empty_part_notices(schema_rules.count_verdicts(_classified(spark, folder)))
+
+
+EMPTY_PART_NOTICES_SQL = f"""
+WITH {sql.AUDIT}
+SELECT tabla, 'CLEAN' AS parte, 'Sin registros que cumplan las reglas de integridad' AS info
+FROM audited GROUP BY 1 HAVING bool_and(row_id IN (SELECT row_id FROM broken))
+UNION SELECT tabla, 'DIRTY', 'No se detectaron errores de integridad ni caracteres corruptos'
+FROM audited ANTI JOIN broken USING (tabla)
+"""
+
+
+def schema_dirty_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The rejected rows of all tables of the normal catalog, each with all its reasons."""
+    return dirty_part(_classified(spark, folder)).drop("cells")
 
 
 SCHEMA_DIRTY_ROWS_SQL = f"""
@@ -129,6 +159,20 @@ WHERE por_diccionario OR por_catalogo
 """
 
 
+def row_width_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables whose extracted rows have fewer or more cells than the dictionary has columns."""
+    return content_checks.misshapen_rows(legacy_schema(spark, folder))
+
+
+ROW_WIDTH_MISMATCHES_SQL = f"""
+WITH {sql.LEGACY}
+SELECT tabla, columnas, count(*) AS filas, count(*) FILTER (len(cells) < columnas) AS cortas,
+    count(*) FILTER (len(cells) > columnas) AS largas
+FROM source_rows JOIN (SELECT tabla, max(column_id) AS columnas FROM cols GROUP BY 1) ON tabla = table_name
+GROUP BY 1, 2 HAVING cortas + largas > 0
+"""
+
+
 def illegal_character_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per damaged column, the characters that extraction strips and the question marks that remain."""
     return content_checks.encoding_damage(legacy_schema(spark, folder))

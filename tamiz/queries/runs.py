@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tamiz.operators.catalog import MASSIVE
 from tamiz.plans.inventory_run import run_inventory
-from tamiz.plans.table_inventory import audit_table, run_lake_inventory
+from tamiz.plans.table_inventory import audit_table, profile_table, run_lake_inventory
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import APPLICANT_RULES, LAKE_TABLES, catalog_entries, legacy_schema
 from tamiz.runtime.scratch import new_folder
@@ -143,6 +143,26 @@ FROM verdicts
 """
 
 
+def table_inventory_massive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the two-part inventory of the applications, which stores none of their rows, and return its summary."""
+    summary = profile_table(read_table(spark, folder, "applications"), "APPLICATIONS", new_folder(spark, "inventory"))
+    return summary.drop("filas_limpias", "filas_con_error")
+
+
+TABLE_INVENTORY_MASSIVE_SQL = f"""
+WITH {sql.typed_cells("applications")},
+counted AS (
+    SELECT count(missing) AS n, n > 0 AND count(v) = 0 AS dead,
+        if(column_type = 'VARCHAR', coalesce(sum(strlen(v)), 0), 8 * n) AS bytes
+    FROM fields LEFT JOIN typed USING (tabla, columna) GROUP BY columna, column_type)
+SELECT 'APPLICATIONS' AS tabla, max(n) AS total_filas_oracle,
+    printf('%.2f', sum(bytes) / 1048576)::DOUBLE AS peso_estimado_mb, count(*) AS columnas_totales,
+    count(*) FILTER (dead) AS columnas_muertas, 'NO' AS sensible,
+    {sql.percent("columnas_totales - columnas_muertas", "columnas_totales")} AS indice_calidad
+FROM counted
+"""
+
+
 def lake_inventory_run(spark: SparkSession, folder: str) -> DataFrame:
     """Inventory the lake tables, each by row or, if massive, by metadata; the index is an exact percentage."""
     run_log = run_lake_inventory(spark, partial(read_table, spark, folder), LAKE_TABLES, new_folder(spark, "lake"))

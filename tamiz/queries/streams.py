@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.operators.row_rules import REASON
+from tamiz.operators.row_rules import DIRTY, PART, REASON
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import APPLICANTS_SCHEMA, APPLICATION_RULES, APPLICATIONS_SCHEMA, legacy_schema
 from tamiz.runtime.scratch import new_folder
-from tamiz.sinks.sheets import DIRTY
 from tamiz.sources.schema import REPORT_NAMES
 from tamiz.sources.tables import stream_table
 from tamiz.streaming import monitors
@@ -25,7 +24,7 @@ def _output(spark: SparkSession, output: str | None) -> str:
 def stream_row_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Route arriving applications to CLEAN or DIRTY, and return the quarantined ones."""
     routed = monitors.route_rows(_applications(spark, folder), APPLICATION_RULES.mandatory, _output(spark, output))
-    return routed.catch_up().where(F.col("parte") == DIRTY).select("id_tramite", "fecha_carga", "lote", REASON)
+    return routed.catch_up().where(F.col(PART) == DIRTY).select("id_tramite", "fecha_carga", "lote", REASON)
 
 
 STREAM_ROW_QUARANTINE_SQL = f"""

@@ -5,6 +5,9 @@ stores) works here too. This is the only module that reaches into the JVM.
 """
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,6 +41,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new, uniquely named folder inside `parent`, and remove just that folder afterwards."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that `frame` reads, found without running a job.
 

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.runtime.filesystem import literal_path
+from tamiz.runtime.filesystem import literal_path, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_STEPS_FOLDER_SETTING = "spark.tamiz.stepsFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +43,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table has a known size and can be read column by column, so
     later joins are planned on facts rather than estimates.
     """
-    return write_and_read(frame, new_folder(frame.sparkSession, "step"))
+    spark = frame.sparkSession
+    steps = spark.conf.get(_STEPS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tamiz/steps"
+    return write_and_read(frame, f"{steps}/{uuid.uuid4().hex}")
 
 
 def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -48,3 +53,18 @@ def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFr
     observation = Observation()
     counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
     return materialize(frame.observe(observation, *counts)), observation.get
+
+
+@contextmanager
+def discarding_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that the session materialized inside it.
+
+    Use it once around a whole job, and write the results before the block ends. Without it these
+    tables stay, like checkpoints, because a returned DataFrame may still read them.
+    """
+    with temporary_folder(spark, f"{shared_folder(spark)}/tamiz") as folder:
+        spark.conf.set(_STEPS_FOLDER_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_STEPS_FOLDER_SETTING)

@@ -1,11 +1,13 @@
 """Exporting a table as numbered CSV files with a manifest, and loading such an export back."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tamiz.functions.literals import array_literal
 from tamiz.operators.sanitize import clean_text, columns_of_type
 from tamiz.runtime.filesystem import literal_path
 from tamiz.runtime.scratch import materialize
@@ -15,6 +17,8 @@ from tamiz.sinks.commits import CommitFolder
 MANIFEST = "fragmento bigint, archivo string, filas bigint, columnas int, sha256 string, escrito_en timestamp_ntz"
 _CHUNK = "fragmento"
 _ROWS_PER_PARTITION_ID = 2**33
+# A spelling for null that no cleaned text has. Readers need one to keep "" apart from null.
+_NULL = "\N{REPLACEMENT CHARACTER}"
 
 
 class ExportMismatch(Exception):
@@ -54,11 +58,8 @@ class CsvExport:
 
     def rows(self) -> DataFrame:
         """The exported rows with their types; a malformed line fails the read."""
-        # Only if null is given a spelling that no cleaned text has does Spark keep "" apart from null.
-        reader = self.spark.read.options(
-            **csv_options(self.separator), nullValue="\N{REPLACEMENT CHARACTER}", multiLine=True, mode="FAILFAST"
-        )
-        return reader.csv(literal_path(f"{self.path}/datos"), self.schema, recursiveFileLookup=True)
+        reader = self.spark.read.options(**csv_options(self.separator), nullValue=_NULL, multiLine=True)
+        return reader.csv(literal_path(f"{self.path}/datos"), self.schema, mode="FAILFAST", recursiveFileLookup=True)
 
     def describe_files(self) -> DataFrame:
         """The manifest of the files as they are now. A task holds one file, that is one chunk, at a time."""
@@ -92,7 +93,8 @@ class CsvExport:
 def export_csv(table: DataFrame, output: str, separator: str = ",", rows_per_file: int = 500_000) -> CsvExport:
     """Write the table, its text cleaned, as files of exactly `rows_per_file` rows and one with the rest.
 
-    A file must stay under 2 GB to be checksummed.
+    Null is an empty field and empty text `""`. In a table of one column null is U+FFFD instead, as
+    readers skip empty lines. A file must stay under 2 GB to be checksummed.
     """
     if unfit := columns_of_type(table, T.BinaryType, T.ArrayType, T.MapType, T.StructType):
         raise ValueError(f"CSV cannot hold these columns; drop or encode them first: {', '.join(unfit)}")
@@ -100,8 +102,9 @@ def export_csv(table: DataFrame, output: str, separator: str = ",", rows_per_fil
         raise ValueError(f"The column name {_CHUNK} is reserved for the number of the file.")
     spark = table.sparkSession
     chunked = _with_chunk_number(clean_text(table), rows_per_file).repartition(shuffle_partitions(spark), _CHUNK)
+    options = {**csv_options(separator), "nullValue": _NULL if len(table.columns) == 1 else ""}
     with CommitFolder(spark, output).commit() as path:
-        chunked.write.options(**csv_options(separator)).partitionBy(_CHUNK).csv(f"{path}/datos")
+        chunked.write.options(**options, maxRecordsPerFile=0).partitionBy(_CHUNK).csv(f"{path}/datos")
         export = CsvExport(spark, path, table.schema, separator)
         export.describe_files().write.json(f"{path}/manifiesto")
     return export
@@ -114,8 +117,8 @@ def _with_chunk_number(table: DataFrame, rows_per_chunk: int) -> DataFrame:
             {"_split": F.spark_partition_id(), "_place": F.monotonically_increasing_id() % _ROWS_PER_PARTITION_ID}
         )
     )
-    # One pair of numbers per task of the write above.
-    rows_before = F.sum("count").over(Window.partitionBy(F.col("_split") < 0).orderBy("_split")) - F.col("count")
-    offsets = F.broadcast(stored.groupBy("_split").count().select("_split", rows_before.alias("_before")))
-    chunk = F.expr(f"(_before + _place) div {int(rows_per_chunk)} + 1")
-    return stored.join(offsets, "_split").withColumn(_CHUNK, chunk).drop("_split", "_place", "_before")
+    # One number per task of the write above.
+    sizes = dict(stored.groupBy("_split").count().collect())
+    offsets = accumulate((sizes.get(split, 0) for split in range(max(sizes, default=0))), initial=0)
+    numbered = stored.withColumn("_place", F.col("_place") + array_literal(offsets, "bigint")[F.col("_split")])
+    return numbered.withColumn(_CHUNK, F.expr(f"_place div {int(rows_per_chunk)} + 1")).drop("_split", "_place")

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import DEAD_COLUMN, percent_text, yes_or_no
+from tamiz.operators.row_rules import CLEAN, DIRTY, PART
 
-SUMMARY, COLUMN_DETAIL, CLEAN, DIRTY = "ANALISIS_TECNICO", "DETALLE_COLUMNAS", "CLEAN", "DIRTY"
+SUMMARY, COLUMN_DETAIL = "ANALISIS_TECNICO", "DETALLE_COLUMNAS"
 # What stands in for a part without rows.
 EMPTY_NOTICES = {
     CLEAN: "Sin registros que cumplan las reglas de integridad",
@@ -44,3 +45,10 @@ def summary_sheet(tables: DataFrame, size_in_megabytes: Column, rejected_rows: C
         yes_or_no(F.col("sensible")).alias("sensible"),
         index.alias("indice_calidad"),
     )
+
+
+def empty_part_notices(summaries: DataFrame) -> DataFrame:
+    """`tabla`, `parte` and `info` for each CLEAN or DIRTY that `filas_limpias` or `filas_con_error` shows empty."""
+    sizes = summaries.select("tabla", F.col("filas_limpias").alias(CLEAN), F.col("filas_con_error").alias(DIRTY))
+    empty = sizes.unpivot("tabla", [CLEAN, DIRTY], PART, "filas").where(F.col("filas") == 0)
+    return empty.select("tabla", PART, F.col(PART).alias("info")).replace(EMPTY_NOTICES, subset=["info"])

@@ -52,8 +52,11 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the audit's own tables with its declared schema, or any other with the schema it has."""
-    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
-    return reader.parquet(literal_path(table_path(folder, name)))
+    path = literal_path(table_path(folder, name))
+    if name not in DECLARED_SCHEMAS:
+        return spark.read.parquet(path)
+    schema = T.StructType.fromDDL(DECLARED_SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def stream_table(

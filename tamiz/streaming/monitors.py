@@ -19,10 +19,9 @@ from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers
 from tamiz.functions.names import column
 from tamiz.functions.times import seconds_between
 from tamiz.operators.logs import run_progress
-from tamiz.operators.row_rules import REASON, TableRules, classify
+from tamiz.operators.row_rules import PART, REASON, TableRules, classify, with_part
 from tamiz.operators.table_profile import null_totals, null_verdicts, per_column
 from tamiz.sinks.keyed_table import KeyedTable
-from tamiz.sinks.sheets import CLEAN, DIRTY
 from tamiz.sources import workbooks
 from tamiz.sources.tables import local_table
 
@@ -73,11 +72,8 @@ def _classify_stream(rows: DataFrame, mandatory: Sequence[str]) -> DataFrame:
 
 def route_rows(rows: DataFrame, mandatory: Sequence[str], output: str) -> Monitor:
     """Append each row to the partition `parte=CLEAN` or, with its reasons, `parte=DIRTY`; keys are not checked."""
-    is_dirty = F.col(REASON) != ""
-    routed = _classify_stream(rows, mandatory).withColumns(
-        {"parte": F.when(is_dirty, DIRTY).otherwise(CLEAN), REASON: F.when(is_dirty, F.col(REASON))}
-    )
-    writer = routed.writeStream.format("parquet").partitionBy("parte")
+    routed = with_part(_classify_stream(rows, mandatory))
+    writer = routed.writeStream.format("parquet").partitionBy(PART)
     return Monitor(
         writer.options(path=f"{output}/table", checkpointLocation=f"{output}/checkpoint"),
         lambda: rows.sparkSession.read.schema(routed.schema).parquet(f"{output}/table"),
@@ -123,7 +119,7 @@ def track_column_nulls(rows: DataFrame, output: str) -> Monitor:
 
     def profile(totals: DataFrame) -> DataFrame:
         counts = per_column(totals.where(F.col("filas") > 0), rows.schema.fields)
-        return counts.select("columna", "filas", *null_verdicts())
+        return counts.select("columna", "filas", *null_verdicts(F.col("filas")))
 
     return _upserting(rows.agg(*null_totals(rows.schema, nan_is_null=False)), ["columna"], output, profile)
 
@@ -163,5 +159,6 @@ def track_runs(lines: DataFrame, output: str) -> Monitor:
 def track_general_inventory(files: DataFrame, output: str) -> Monitor:
     """Keep the latest summary per folder and table; stray and unreadable files are passed over."""
     figures = [f"analisis_tecnico.{name}" for name in ("total_filas_oracle", "filas_con_error", "indice_calidad")]
-    latest = workbooks.latest_per_table(workbooks.inventories(files), "file_name", "modified_at", *figures, per_folder=True)
+    inventories = workbooks.inventories(files)
+    latest = workbooks.latest_per_table(inventories, "file_name", "modified_at", *figures, per_folder=True)
     return _upserting(latest, ["folder", "tabla"], output)
