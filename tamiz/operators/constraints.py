@@ -7,7 +7,6 @@ from tamiz.operators.joins import lookup_join
 from tamiz.sources.schema import REPORT_NAMES, SourceSchema
 
 PRIMARY, FOREIGN, UNIQUE, CHECK = "P", "R", "U", "C"
-NONE_DECLARED = "N/A"
 
 # Constraint type -> its column in the per-table summary, and its label and description in the totals.
 CONSTRAINT_KINDS = {
@@ -71,7 +70,7 @@ def table_links(schema: SourceSchema) -> DataFrame:
 
 
 def with_constraint_summary(tables: DataFrame, constraints: DataFrame, constraint_columns: DataFrame) -> DataFrame:
-    """Add to `tables` (`owner_name`, `tabla`) one column name per kind of constraint, or N/A.
+    """Add to `tables` (`owner_name`, `tabla`) one column name per kind of constraint, or null.
 
     Of several, the last column of the constraint with the greatest name is shown. Columns are
     matched within the owner, so a same-named constraint of another schema never leaks in.
@@ -83,7 +82,12 @@ def with_constraint_summary(tables: DataFrame, constraints: DataFrame, constrain
         for kind, (name, _, _) in CONSTRAINT_KINDS.items()
     ]
     summary = members.groupBy("owner_name", "tabla").agg(*shown)
-    return tables.join(summary, ["owner_name", "tabla"], "left").fillna(NONE_DECLARED, SUMMARY_COLUMNS)
+    return tables.join(summary, ["owner_name", "tabla"], "left")
+
+
+def as_printed(summary: DataFrame) -> DataFrame:
+    """A constraint summary as the reports show it, with N/A where a table has no constraint of a kind."""
+    return summary.fillna("N/A", SUMMARY_COLUMNS)
 
 
 def with_declared_constraints(tables: DataFrame, schema: SourceSchema) -> DataFrame:
@@ -97,7 +101,7 @@ def integrity_totals(summary: DataFrame, *by: str) -> DataFrame:
     totals = [
         F.struct(
             F.lit(label).alias("tipo_restriccion"),
-            F.count_if(F.col(name) != NONE_DECLARED).alias("total_encontradas"),
+            F.count(name).alias("total_encontradas"),
             F.lit(description).alias("descripcion"),
         )
         for name, label, description in CONSTRAINT_KINDS.values()

@@ -14,20 +14,29 @@ from tamiz.runtime.session import broadcast_limit, shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether all that `lookup` reads is within the session's broadcast threshold."""
+    return input_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+
+
+def measured(lookup: DataFrame) -> DataFrame:
+    """`lookup`, written out if that is the only way to learn whether it `can_broadcast`.
+
+    Adaptive execution would learn the same, but only after it had begun to shuffle the other side.
+    """
+    is_decided = broadcast_limit(lookup.sparkSession) <= 0 or can_broadcast(lookup)
+    return lookup if is_decided else materialize(lookup)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `lookup` that is no larger than what it reads.
 
-    The lookup is broadcast only if it is known to be within the session's threshold: because its
-    inputs are, or else because it proves to be once it is written out. Measuring it first spares
-    the shuffle of `rows` that adaptive execution would start before it learnt the same. A larger
-    lookup goes through `salted_join`. `how` is inner, left, semi or anti.
+    The lookup is broadcast if its `measured` size allows, and goes through `salted_join` if not.
+    `how` is inner, left, semi or anti.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit > 0:
-        if input_bytes(lookup) > limit:
-            lookup = materialize(lookup)
-        if input_bytes(lookup) <= limit:
-            return rows.join(F.broadcast(lookup), list(on), how)
+    lookup = measured(lookup)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how)
 
 

@@ -9,7 +9,7 @@ from tamiz.functions.figures import or_zero
 from tamiz.functions.names import column
 from tamiz.operators.constraints import key_layouts, local_foreign_keys
 from tamiz.operators.graphs import nearest_source
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, measured
 from tamiz.operators.keys import has_null, key_values
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
@@ -49,16 +49,19 @@ def _checkable_foreign_keys(schema: SourceSchema) -> DataFrame:
     return materialize(lookup_join(key_layouts(schema, foreign_keys), parents, ["parent_key"]))
 
 
-def _child_keys(rows: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    return key_values(rows, foreign_keys.select("tabla", "constraint_name", "parent_key", "column_ids")).where(
-        ~has_null()
-    )
+def _both_ends(rows: DataFrame, foreign_keys: DataFrame) -> DataFrame:
+    """The null-free keys that rows refer to or hold, under the `parent_key` that they belong to; one scan.
+
+    A referring row names its foreign key in `constraint_name`. A holding row has null there, and
+    appears once however many foreign keys refer to its key.
+    """
+    referring = foreign_keys.select("tabla", "constraint_name", "parent_key", "column_ids")
+    holding = foreign_keys.select("tabla_padre", F.lit(None), "parent_key", "parent_ids").distinct()
+    return key_values(rows, referring.union(holding)).where(~has_null())
 
 
-def _parent_keys(rows: DataFrame, foreign_keys: DataFrame) -> DataFrame:
-    """A parent's rows once per referred key, however many foreign keys refer to it."""
-    layouts = foreign_keys.select("tabla_padre", "parent_key", "parent_ids").distinct()
-    return key_values(rows, layouts.toDF("tabla", "parent_key", "column_ids")).where(~has_null())
+def _refers() -> Column:
+    return F.col("constraint_name").isNotNull()
 
 
 def count_orphans(schema: SourceSchema) -> DataFrame:
@@ -67,8 +70,8 @@ def count_orphans(schema: SourceSchema) -> DataFrame:
     Both sides are reduced to distinct keys before they meet.
     """
     foreign_keys = _checkable_foreign_keys(schema)
-    used = _child_keys(schema.rows, foreign_keys).groupBy("constraint_name", "parent_key", "key").count()
-    present = _parent_keys(schema.rows, foreign_keys).select("parent_key", "key", F.lit(True).alias("found")).distinct()
+    keys = materialize(_both_ends(schema.rows, foreign_keys).groupBy("constraint_name", "parent_key", "key").count())
+    present = keys.where(~_refers()).select("parent_key", "key", F.lit(True).alias("found"))
     missing = F.col("found").isNull()
     counters = {
         "filas_revisadas": F.sum("count"),
@@ -76,7 +79,7 @@ def count_orphans(schema: SourceSchema) -> DataFrame:
         "claves_huerfanas": F.count_if(missing),
     }
     statistics = (
-        lookup_join(used, present, ["parent_key", "key"], "left")
+        lookup_join(keys.where(_refers()), present, ["parent_key", "key"], "left")
         .groupBy("constraint_name")
         .agg(*[counter.alias(name) for name, counter in counters.items()])
     )
@@ -96,12 +99,12 @@ def cascade_orphans(schema: SourceSchema) -> DataFrame:
     def node(row_id: str, shared_key: Column | None = None) -> Column:
         return F.struct(F.col(row_id).alias("row_id"), F.lit(shared_key).cast("string").alias("shared_key"))
 
-    foreign_keys = _checkable_foreign_keys(schema)
+    ends = materialize(_both_ends(schema.rows, _checkable_foreign_keys(schema)))
+    child_rows, parent_rows = ends.where(_refers()), ends.where(~_refers())
     key, shared = ["parent_key", "key"], F.col("holders") > 1
-    parent_rows = _parent_keys(schema.rows, foreign_keys)
-    holders = materialize(parent_rows.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("holders")))
+    holders = measured(parent_rows.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("holders")))
     holder = F.when(shared, node("first", F.col("parent_key"))).when(~shared, node("first"))
-    links = lookup_join(_child_keys(schema.rows, foreign_keys), holders, key, "left").select(
+    links = lookup_join(child_rows, holders, key, "left").select(
         node("row_id").alias("node"), holder.alias("parent")
     )
     gates = lookup_join(parent_rows, holders.where(shared), key).select(

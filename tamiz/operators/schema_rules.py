@@ -14,8 +14,9 @@ from tamiz.functions.text import is_corrupt, is_email, strip_illegal
 from tamiz.functions.type_maps import is_binary_type
 from tamiz.operators.cells import COLUMN_KEY, cell_at, in_column_order, row_counts
 from tamiz.operators.constraints import audited_key_columns, primary_keys
-from tamiz.operators.joins import flag_repeats, lookup_join
+from tamiz.operators.joins import can_broadcast, flag_repeats, lookup_join, measured
 from tamiz.operators.row_rules import REASON, REASON_END, Rule
+from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
 
@@ -90,18 +91,27 @@ def _reasons(rule: Rule, names: Column) -> Column:
     return F.transform(names, lambda name: _reason(rule, name))
 
 
-def classify_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
+def classify_rows(rows: DataFrame, rules: DataFrame, with_cells: bool = True) -> DataFrame:
     """`row_id`, `tabla`, the cleaned `cells` of the kept columns, and `rejection_reason` (empty if clean)."""
+    rules = measured(rules)
+    cleaned = F.transform("kept", lambda kept: strip_illegal(cell_at(kept.source))).alias("cleaned")
     checked = lookup_join(rows, rules, ["tabla"]).select(
         "row_id",
         "tabla",
-        F.transform("kept", lambda kept: strip_illegal(cell_at(kept.source))).alias("cleaned"),
-        F.when(F.col("key").isNotNull(), F.struct("tabla", "key.columna", _key_value().alias("value"))).alias("key"),
+        *([cleaned] if with_cells else []),
+        F.when(F.col("key").isNotNull(), F.struct("tabla", _key_value())).alias("key_value"),
+        F.col("key.columna").alias("key_name"),
         F.concat(*[_reasons(rule, names) for rule, names in _single_row_failures().items()]).alias("reasons"),
     )
-    repeated_key = F.when(F.col("repeated"), _reason(Rule.DUPLICADO_EN_PK, F.col("key.columna")))
-    return flag_repeats(checked, F.col("key"), "repeated").select(
-        "row_id", "tabla", F.col("cleaned").alias("cells"), F.concat_ws("", repeated_key, "reasons").alias(REASON)
+    if not can_broadcast(rules):
+        # Finding repeats reads these rows more than once, and each time would shuffle them to their rules.
+        checked = materialize(checked)
+    repeated_key = F.when(F.col("repeated"), _reason(Rule.DUPLICADO_EN_PK, F.col("key_name")))
+    return (
+        flag_repeats(checked, F.col("key_value"), "repeated")
+        .withColumn(REASON, F.concat_ws("", repeated_key, "reasons"))
+        .withColumnRenamed("cleaned", "cells")
+        .drop("key_value", "key_name", "reasons", "repeated")
     )
 
 
@@ -116,24 +126,25 @@ def count_verdicts(classified: DataFrame) -> DataFrame:
 def count_rejections(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """The number of rows (`filas`) that break each rule (`regla`) in each column of each table.
 
-    Repeated keys are counted from their groups, so nothing is joined back to the rows.
+    One scan yields each row's failures and its key value. Repeated keys are then counted from
+    their groups, so nothing is joined back to the rows.
     """
-    ruled = lookup_join(rows, rules, ["tabla"])
-    failures = [
-        F.struct(F.lit(rule.name).alias("regla"), F.array_distinct(names).alias("names"))
-        for rule, names in _single_row_failures().items()
-    ]
-    by_value = ruled.select("tabla", F.inline(F.array(*failures))).select(
-        "tabla", "regla", F.explode("names").alias("columna"), F.lit(1).alias("count")
-    )
-    by_key = (
-        ruled.where(F.col("key").isNotNull())
-        .groupBy("tabla", "key.columna", _key_value())
+
+    def findings(rule: Rule, names: Column, value: Column | None = None) -> Column:
+        fields = [F.lit(rule.name).alias("regla"), F.lit(value).cast("string").alias("value")]
+        return F.transform(names, lambda name: F.struct(name.alias("columna"), *fields))
+
+    of_key = findings(Rule.DUPLICADO_EN_PK, F.array_compact(F.array("key.columna")), _key_value())
+    of_cells = [findings(rule, F.array_distinct(names)) for rule, names in _single_row_failures().items()]
+    return (
+        lookup_join(rows, rules, ["tabla"])
+        .select("tabla", F.inline(F.concat(of_key, *of_cells)))
+        .groupBy("tabla", "regla", "columna", "value")
         .count()
-        .where(F.col("count") > 1)
-        .select("tabla", F.lit(Rule.DUPLICADO_EN_PK.name).alias("regla"), "columna", "count")
+        .where((F.col("regla") != Rule.DUPLICADO_EN_PK.name) | (F.col("count") > 1))
+        .groupBy("tabla", "regla", "columna")
+        .agg(F.sum("count").alias("filas"))
     )
-    return by_value.unionByName(by_key).groupBy("tabla", "regla", "columna").agg(F.sum("count").alias("filas"))
 
 
 def estimate_quality(schema: SourceSchema, catalog: DataFrame, sample_size: int = 1000) -> DataFrame:

@@ -214,16 +214,10 @@ def describe_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
         .withColumn("tabla", F.lit(name))
         for name, table in tables.items()
     ).where(F.abs(value) < float("inf"))
-    moments = values.groupBy(*key).agg(
-        F.avg(value).alias("media"),
-        F.stddev_samp(value).alias("desviacion"),
-        F.min(value).alias("minimo"),
-        F.max(value).alias("maximo"),
-    )
-    counts = materialize(values.groupBy(*key, "value").count())
+    counts, rows = materialize(values.groupBy(*key, "value").count()), F.col("count")
     # One row per measure, a number that the caller's schemas fix.
-    sizes = F.broadcast(counts.groupBy(*key).agg(F.sum("count").alias("n")))
-    ranked = running_total(counts, key, ["value"], F.col("count"), "up_to").join(sizes, key)
+    means = counts.groupBy(*key).agg(F.sum(rows).alias("n"), (F.sum(value * rows) / F.sum(rows)).alias("media"))
+    ranked = running_total(counts, key, ["value"], rows, "up_to").join(F.broadcast(means), key)
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("up_to") > position, value))
@@ -234,13 +228,15 @@ def describe_measures(tables: Mapping[str, DataFrame]) -> DataFrame:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
-    quartiles = ranked.groupBy(*key, "n").agg(*[percentile(at).alias(name) for name, at in QUARTILES.items()])
-    measures = [{"tabla": name, "columna": measure} for name, table in tables.items() for measure in table.columns]
-    return (
-        local_table(values.sparkSession, measures, "tabla string, columna string")
-        .join(moments.join(quartiles, key), key, "left")
-        .select(*key, or_zero("n"), "media", "desviacion", "minimo", *QUARTILES, "maximo")
+    statistics = ranked.groupBy(*key, "n", "media").agg(
+        F.sqrt(F.try_divide(F.sum(rows * (value - F.col("media")) ** 2), F.col("n") - 1)).alias("desviacion"),
+        F.min(value).alias("minimo"),
+        *[percentile(fraction).alias(name) for name, fraction in QUARTILES.items()],
+        F.max(value).alias("maximo"),
     )
+    measures = [{"tabla": name, "columna": measure} for name, table in tables.items() for measure in table.columns]
+    every_measure = local_table(values.sparkSession, measures, "tabla string, columna string")
+    return every_measure.join(statistics, key, "left").fillna(0, ["n"])
 
 
 def frequent_values(table: DataFrame, min_share: float) -> DataFrame:
@@ -257,5 +253,5 @@ def frequent_values(table: DataFrame, min_share: float) -> DataFrame:
         .join(F.broadcast(candidates), ["columna", "valor"], "semi")
         .groupBy("columna", "valor")
         .agg(F.count("*").alias("filas_aprox"))
-        .where(F.col("filas_aprox") >= F.floor(min_share * table.agg(F.count("*")).scalar()))
+        .where(F.col("filas_aprox") / table.agg(F.count("*")).scalar() >= min_share)
     )

@@ -10,7 +10,7 @@ number of tables, and one huge table is shared by all tasks. Below `output/<cata
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers, megabytes, megabytes_by_statistics, or_zero
@@ -143,21 +143,19 @@ def _plan(
 
 
 def _audit_rows(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path: str) -> None:
-    """Write the four-part inventories of `tables`."""
-    spark = rows.sparkSession
+    """Write the four-part inventories of `tables`; columns are profiled on the stored rows, which are far slimmer."""
+    classified = with_part(classify_rows(rows, schema_rules(schema, tables)))
+    # Sorting by table lets a reader skip the other tables without there being a folder for each.
+    classified.sortWithinPartitions(PART, "tabla").write.partitionBy(PART).parquet(f"{path}/FILAS")
+    stored = read_existing(rows.sparkSession, [f"{path}/FILAS"], classified.schema)
 
-    def write_rows() -> None:
-        classified = with_part(classify_rows(rows, schema_rules(schema, tables)))
-        # Sorting by table lets a reader skip the other tables without there being a folder for each.
-        classified.sortWithinPartitions(PART, "tabla").write.partitionBy(PART).parquet(f"{path}/FILAS")
+    place_among_kept = F.row_number().over(Window.partitionBy("tabla").orderBy("column_id"))
+    columns = kept_columns(schema).join(tables, "tabla", "semi").withColumn("place", place_among_kept)
+    counts = audited_null_counts(stored, columns, stored_at="place")
+    detail = write_and_read(detail_by_values(counts, *COLUMN_KEY, "bytes"), f"{path}/{COLUMN_DETAIL}")
 
-    def write_column_detail() -> DataFrame:
-        counts = audited_null_counts(rows, kept_columns(schema).join(tables, "tabla", "semi"))
-        return write_and_read(detail_by_values(counts, *COLUMN_KEY, "bytes"), f"{path}/{COLUMN_DETAIL}")
-
-    _, detail = run_concurrently(spark, write_rows, write_column_detail)
-    rejected = row_counts(read_existing(spark, [f"{path}/FILAS/{PART}={DIRTY}"], _ROWS), "rejected")
     totals = detail.groupBy("tabla").agg(*column_totals(), F.sum("bytes").alias("bytes"))
+    rejected = row_counts(stored.where(F.col(PART) == DIRTY), "rejected")
     figures = tables.join(totals, "tabla").join(rejected, "tabla", "left")
     summary_sheet(figures, megabytes(F.col("bytes")), or_zero("rejected")).write.parquet(f"{path}/{SUMMARY}")
 

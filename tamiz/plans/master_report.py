@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers
 from tamiz.operators.catalog import MASSIVE, entries_of
 from tamiz.operators.cells import with_row_count
-from tamiz.operators.constraints import SUMMARY_COLUMNS, integrity_totals, with_declared_constraints
+from tamiz.operators.constraints import SUMMARY_COLUMNS, as_printed, integrity_totals, with_declared_constraints
 from tamiz.operators.inventories import TYPE_MAPPING
 from tamiz.runtime.filesystem import list_names, literal_path
 from tamiz.runtime.scratch import materialize
@@ -95,7 +95,7 @@ def write_report(
     if not summaries.isEmpty():
         parts[GENERAL_INVENTORY] = summaries.orderBy("tabla", "file_name")
     if constraints is not None and not constraints.isEmpty():
-        detail = constraints.select(*SUMMARY_COLUMNS, "tabla")
+        detail = as_printed(constraints).select(*SUMMARY_COLUMNS, "tabla")
         parts[CONSTRAINT_DETAIL] = detail.toDF("pk", "fk", "unique", "check", "tabla")
         parts[INTEGRITY_SUMMARY] = integrity_totals(constraints)
     parts = {name: part.toDF(*map(str.upper, part.columns)) for name, part in parts.items()}

@@ -61,15 +61,15 @@ FROM (
 """
 
 
-def _classified(spark: SparkSession, folder: str) -> DataFrame:
+def _classified(spark: SparkSession, folder: str, with_cells: bool = False) -> DataFrame:
     schema = legacy_schema(spark, folder)
     rules = schema_rules.schema_rules(schema, catalog_entries(spark, folder, NORMAL))
-    return schema_rules.classify_rows(schema.rows, rules)
+    return schema_rules.classify_rows(schema.rows, rules, with_cells)
 
 
 def schema_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the normal catalog that pass every rule, as the cleaned cells of their kept columns."""
-    return clean_part(_classified(spark, folder))
+    return clean_part(_classified(spark, folder, with_cells=True))
 
 
 SCHEMA_CLEAN_ROWS_SQL = f"""
@@ -94,7 +94,7 @@ FROM audited ANTI JOIN broken USING (tabla)
 
 def schema_dirty_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected rows of all tables of the normal catalog, each with all its reasons."""
-    return dirty_part(_classified(spark, folder)).drop("cells")
+    return dirty_part(_classified(spark, folder))
 
 
 SCHEMA_DIRTY_ROWS_SQL = f"""

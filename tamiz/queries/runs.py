@@ -47,7 +47,7 @@ def inventory_run(spark: SparkSession, folder: str) -> DataFrame:
 
 INVENTORY_RUN_SQL = f"""
 WITH {_NORMAL_RUN},
-weights AS (SELECT tabla, sum(strlen(v)) AS bytes FROM cell WHERE NOT {sql.HEAVY} AND NOT {sql.BINARY} GROUP BY 1),
+weights AS (SELECT tabla, sum(strlen(v)) AS bytes FROM audited GROUP BY 1),
 summaries AS (
     SELECT tabla, n - dirty AS filas_limpias, dirty AS filas_con_error, total AS columnas_totales,
         dead AS columnas_muertas, if(sensible, 'SI', 'NO') AS sensible,

@@ -11,6 +11,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, and the code for a wide table easily exceeds it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A run has several hundred small stages, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression is slow for tables with many columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
