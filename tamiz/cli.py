@@ -9,20 +9,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tamiz.operators.catalog import LISTING, NORMAL, RELATED, SENSITIVE
+from tamiz.operators.catalog import LISTING, MASSIVE, NORMAL, RELATED, SENSITIVE
+from tamiz.operators.joins import union_all
 from tamiz.operators.row_rules import TableRules
-from tamiz.operators.table_profile import union_all
-from tamiz.plans.catalogs import StoredCatalog, build_catalog, refresh_catalog
-from tamiz.plans.inventory_run import run_inventory
+from tamiz.plans.catalogs import StoredCatalog, adopt_massive_tables, build_catalog, refresh_catalog
+from tamiz.plans.inventory_run import Inventories, run_inventory
 from tamiz.plans.landing import land_schema
 from tamiz.plans.log_ingest import ingest_logs
-from tamiz.plans.master_report import CONTENTS_NOTE, consolidate
+from tamiz.plans.master_report import CONTENTS_NOTE, REPORT_FOLDER, MasterReport, consolidate
 from tamiz.plans.recovery import recover_report
+from tamiz.plans.run_log import logged_lines
 from tamiz.plans.table_inventory import audit_table, run_lake_inventory
+from tamiz.queries.estate import LEGACY_OWNER, OWNER_SETTING
 from tamiz.queries.index import analyses
 from tamiz.runtime.scratch import discarding_steps, materialize
 from tamiz.runtime.session import build_session
 from tamiz.sinks.csv_chunks import csv_options, export_csv
+from tamiz.sinks.reports import export_sheets
 from tamiz.sources.catalog_file import read_yaml_catalog
 from tamiz.sources.jdbc import Database
 from tamiz.sources.schema import SourceSchema
@@ -34,10 +37,11 @@ CREDENTIALS = {"user": "TAMIZ_DB_USER", "password": "TAMIZ_DB_PASSWORD"}
 
 _OPTIONS = {
     "data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
-    "owner": {"required": True, "help": "owner (schema) of the audited tables"},
+    "owner": {"default": LEGACY_OWNER, "help": "owner (schema) of the audited tables; by default %(default)s"},
     "output": {"required": True, "help": "folder to write to; earlier results in it are kept"},
     "catalog": {"default": NORMAL, "help": "normal (row audit, the default) or masivas (metadata only)"},
     "catalogs": {"help": "output folder of build-catalog; by default catalog_entries of --data is used"},
+    "audit": {"required": True, "help": "output folder of the command inventory"},
     "earlier": {"action": "store_true", "help": "skip tables that have a workbook in inventory_files of --data"},
     "waves": {"type": int, "help": "commit this many times on the way; by default once per terabyte, up to 8"},
     "url": {"required": True, "help": f"JDBC URL; credentials come from {' and '.join(CREDENTIALS.values())}"},
@@ -47,7 +51,7 @@ _OPTIONS = {
     "yaml": {"required": True, "help": "catalog file"},
     "logs": {"required": True, "help": "a log file, or a folder of them"},
     "cutoff": {"required": True, "type": datetime.fromisoformat, "help": "use only inventories older than this"},
-    "table": {"required": True, "help": "name of a table in --data"},
+    "table": {"required": True, "help": "name of the table"},
     "tables": {"required": True, "nargs": "+", "help": "names of tables in --data"},
     "key": {"nargs": "+", "default": (), "help": "the columns of the primary key"},
     "mandatory": {"nargs": "+", "default": (), "help": "the columns that must not be null"},
@@ -97,9 +101,7 @@ def _output_catalog(spark: SparkSession, args: argparse.Namespace) -> StoredCata
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy an owner's dictionary and rows from a live database into a data folder."""
     credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
-    landing = land_schema(Database(spark, args.url, credentials), args.owner, args.output)
-    print(f"Data folder: {landing.folder}")
-    return landing.outcomes.groupBy("estado").count()
+    return land_schema(Database(spark, args.url, credentials), args.owner, args.output).groupBy("estado").count()
 
 
 @_command("build-catalog", "listing", "related", "sensitive", "owner", "catalog", "output")
@@ -133,6 +135,27 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_log.groupBy("resultado").count()
 
 
+@_command("adopt-massive", "audit", "owner", "output")
+def _adopt_massive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the tables that normal runs passed over for their size to the stored massive catalog."""
+    normal, massive = (StoredCatalog(spark, args.output, args.owner, name) for name in (NORMAL, MASSIVE))
+    return adopt_massive_tables(logged_lines(spark, args.audit), normal.read(), massive)
+
+
+@_command("export-report", "audit", "catalog", "separator", "output")
+def _export_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the current master report as CSV, one folder per part."""
+    report = MasterReport.current(spark, f"{args.audit}/{args.catalog}/{REPORT_FOLDER}")
+    print(export_sheets(spark, {name: report.part(name) for name in report.part_names()}, args.output, args.separator))
+
+
+@_command("export-inventory", "audit", "catalog", "table", "separator", "output")
+def _export_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write one table's inventory as CSV, one folder per part."""
+    sheets = Inventories(spark, args.audit, args.catalog).sheets(args.table)
+    print(export_sheets(spark, sheets, args.output, args.separator))
+
+
 @_command("report", "data", "owner", "catalog", "catalogs", "output")
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Consolidate the workbooks of earlier audits into a master report."""
@@ -174,9 +197,10 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_csv(table, args.output, args.separator, args.rows_per_file).manifest().orderBy("fragmento")
 
 
-@_command("query", "name", "data", "save", "format")
+@_command("query", "name", "data", "owner", "save", "format")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made analysis."""
+    spark.conf.set(OWNER_SETTING, args.owner)
     result = analyses()[args.name].run(spark, args.data)
     if args.save is None:
         return result

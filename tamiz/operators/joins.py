@@ -1,6 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Combining tables, with joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,14 @@ from tamiz.runtime.session import broadcast_limit, shuffle_partitions
 SLICES_PER_PARTITION = 4
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """A union by name, built in halves; adding one frame at a time would analyse the early ones again and again."""
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    return union_all(frames[: len(frames) // 2]).unionByName(union_all(frames[len(frames) // 2 :]))
+
+
 def can_broadcast(lookup: DataFrame) -> bool:
     """Whether all that `lookup` reads is within the session's broadcast threshold."""
     return input_bytes(lookup) <= broadcast_limit(lookup.sparkSession)

@@ -1,7 +1,6 @@
 """Column profiles of typed tables: nulls, suggested types, cardinality and descriptive statistics."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from tamiz.functions.type_maps import (
     suggestions_for_value_type,
     value_type_when_full,
 )
+from tamiz.operators.joins import union_all
 from tamiz.operators.ordering import running_total
 from tamiz.operators.row_rules import is_missing
 from tamiz.runtime.scratch import materialize
@@ -40,10 +40,6 @@ DICTIONARY_TYPES = {
 }
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 def _dictionary_type(data_type: T.DataType) -> str:
     known = (name for spark_type, name in DICTIONARY_TYPES.items() if isinstance(data_type, spark_type))
     return next(known, data_type.simpleString().upper())

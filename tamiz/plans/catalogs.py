@@ -33,7 +33,7 @@ class StoredCatalog:
         self.name = name
 
     def read(self) -> DataFrame:
-        """The entries, ordered by `entry_id`, with the owner as `esquema_origen`."""
+        """The entries, whose order is that of `entry_id`, with the owner as `esquema_origen`."""
         schema = f"{DECLARED_SCHEMAS['catalog_entries']}, esquema_origen string"
         return read_existing(self.versions.spark, self.versions.paths()[-1:], schema)
 
@@ -91,8 +91,8 @@ def adopt_massive_tables(lines: DataFrame, entries: DataFrame, massive: StoredCa
     whether it was listed before (`ya_listada`).
     """
     stored = massive.read()
-    known = preferred_entries(stored.drop("esquema_origen").unionByName(entries_of(entries, NORMAL)), MASSIVE, NORMAL)
-    flagged = massive_warnings(lines).join(known, "tabla", "left")
+    known = stored.unionByName(entries_of(entries, NORMAL), allowMissingColumns=True)
+    flagged = massive_warnings(lines).join(preferred_entries(known, MASSIVE, NORMAL), "tabla", "left")
     is_new = ~F.col("ya_listada")
     flagged, counts = materialize_counting(
         massive.labelled(flagged.withColumn("ya_listada", F.col("catalog_name").eqNullSafe(MASSIVE))), added=is_new

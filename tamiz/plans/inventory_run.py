@@ -28,7 +28,7 @@ from tamiz.runtime.scratch import materialize, write_and_read
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing
 from tamiz.sinks.reports import export_table
-from tamiz.sinks.sheets import COLUMN_DETAIL, SUMMARY, column_totals, empty_part_notices, summary_sheet
+from tamiz.sinks.sheets import COLUMN_DETAIL, SUMMARY, column_totals, empty_part_notices, notices_for, summary_sheet
 from tamiz.sources import workbooks
 from tamiz.sources.schema import SourceSchema
 from tamiz.sources.tables import COLUMN_SHEET, SUMMARY_SHEET, local_table
@@ -44,7 +44,7 @@ _COLUMN_DETAIL = (
 
 
 class Inventories:
-    """The finished inventories of one catalog. Filter on `tabla` to get those of one table."""
+    """The finished inventories of one catalog, part by part for all tables or as the `sheets` of one."""
 
     def __init__(self, spark: SparkSession, output: str, catalog_name: str = NORMAL):
         self.commits = CommitFolder(spark, f"{output}/{catalog_name}/INVENTARIOS")
@@ -67,6 +67,20 @@ class Inventories:
         """What stands in for each CLEAN or DIRTY without rows."""
         return empty_part_notices(self.summaries())
 
+    def sheets(self, table: str) -> dict[str, DataFrame]:
+        """One table's inventory by part, its rows under their column names and a notice in place of none."""
+        of_table = F.col("tabla") == table
+        summary, detail = self.summaries().where(of_table), self.column_details().where(of_table).orderBy("column_id")
+        if (figures := summary.first()) is None:
+            raise KeyError(f"There is no inventory of {table}.")
+        sheets = {SUMMARY: summary, COLUMN_DETAIL: detail.drop(*COLUMN_KEY)}
+        if figures.filas_con_error is None:
+            return sheets
+        values = [F.get("cells", place).alias(line.columna) for place, line in enumerate(detail.collect())]
+        sheets[CLEAN] = self.clean_rows().where(of_table).select(*values)
+        sheets[DIRTY] = self.dirty_rows().where(of_table).select(*values, REASON)
+        return sheets | notices_for(summary.sparkSession, figures.filas_limpias, figures.filas_con_error)
+
 
 def run_inventory(
     schema: SourceSchema,

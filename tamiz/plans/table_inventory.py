@@ -17,7 +17,7 @@ from tamiz.plans.waves import JOB_FAILURES, failure_text
 from tamiz.runtime.threads import map_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing, write_parts
 from tamiz.sinks.reports import export_table
-from tamiz.sinks.sheets import COLUMN_DETAIL, EMPTY_NOTICES, SUMMARY, column_totals, summary_sheet
+from tamiz.sinks.sheets import COLUMN_DETAIL, SUMMARY, column_totals, notices_for, summary_sheet
 from tamiz.sources.tables import SUMMARY_SHEET, local_table
 from tamiz.sources.workbooks import PREFIX
 
@@ -79,10 +79,8 @@ def audit_table(table: DataFrame, name: str, output: str, rules: TableRules, sen
         totals = local_table(spark, [{"filas": clean["filas"] + dirty["filas"], "nulos": nulls}], _TOTALS)
         detail = audited_detail(per_column(totals, kept.schema.fields))
         sheets = {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, [clean, dirty], dirty["filas"])}
-        for part, measured in ((CLEAN, clean), (DIRTY, dirty)):
-            if not measured["filas"]:
-                sheets[f"{part}_INFO"] = local_table(spark, [{"INFO": EMPTY_NOTICES[part]}], "INFO string")
-        write_parts(spark, path, sheets)
+        notices = notices_for(spark, clean["filas"], dirty["filas"])
+        write_parts(spark, path, sheets | {f"{part}_INFO": notice for part, notice in notices.items()})
     return read_existing(spark, [f"{path}/{SUMMARY}"], SUMMARY_SHEET)
 
 

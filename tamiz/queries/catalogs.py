@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tamiz.operators import catalog, sizing
 from tamiz.plans.catalogs import StoredCatalog, adopt_massive_tables, build_catalog, refresh_catalog
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import LEGACY_OWNER, catalog_entries, legacy_schema
+from tamiz.queries.estate import audited_owner, catalog_entries, legacy_schema
 from tamiz.runtime.scratch import new_folder
 from tamiz.sources.tables import read_table
 
@@ -23,14 +23,14 @@ listed AS (
 
 
 def _stored_copy(spark: SparkSession, folder: str, name: str) -> StoredCatalog:
-    stored = StoredCatalog(spark, new_folder(spark, "catalog"), LEGACY_OWNER, name)
+    stored = StoredCatalog(spark, new_folder(spark, "catalog"), audited_owner(spark), name)
     stored.replace(catalog_entries(spark, folder, name))
     return stored
 
 
 def catalog_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the pasted listing as a catalog, with a destination and a sensitivity flag for each table."""
-    stored = StoredCatalog(spark, new_folder(spark, "catalog"), LEGACY_OWNER)
+    stored = StoredCatalog(spark, new_folder(spark, "catalog"), audited_owner(spark))
     return build_catalog(read_table(spark, folder, "table_lists"), stored).select(
         "tabla", F.col("entry_id").alias("posicion"), "esquema_origen", "descripcion", *catalog.SETTINGS
     )

@@ -8,6 +8,7 @@ from tamiz.runtime.threads import map_concurrently
 from tamiz.sources.schema import SourceSchema
 from tamiz.sources.tables import read_table
 
+OWNER_SETTING = "spark.tamiz.owner"
 LEGACY_OWNER = "LEGADO"
 TYPED_OWNER = "EMPLEO"
 TYPED_TABLES = ("applicants", "vacancies", "applications")
@@ -47,8 +48,13 @@ APPLICANTS_SCHEMA = (
 ) + ", ".join(f"resp_{number:02d} int" for number in range(1, 31))
 
 
+def audited_owner(spark: SparkSession) -> str:
+    """The owner that the analyses speak of, unless the session names another in `spark.tamiz.owner`."""
+    return spark.conf.get(OWNER_SETTING, LEGACY_OWNER)
+
+
 def legacy_schema(spark: SparkSession, folder: str) -> SourceSchema:
-    return SourceSchema.from_folder(spark, folder, LEGACY_OWNER)
+    return SourceSchema.from_folder(spark, folder, audited_owner(spark))
 
 
 def catalog_entries(spark: SparkSession, folder: str, catalog_name: str | None = None) -> DataFrame:

@@ -41,6 +41,13 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give `source` the new name `target`, which must not exist."""
+    system, location = _resolve(spark, source)
+    if exists(spark, target) or not system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a new, uniquely named folder inside `parent`, and remove just that folder afterwards."""

@@ -1,10 +1,11 @@
 """The names and layouts of the datasets that make up an inventory."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import DEAD_COLUMN, percent_text, yes_or_no
 from tamiz.operators.row_rules import CLEAN, DIRTY, PART
+from tamiz.sources.tables import local_table
 
 SUMMARY, COLUMN_DETAIL = "ANALISIS_TECNICO", "DETALLE_COLUMNAS"
 # What stands in for a part without rows.
@@ -52,3 +53,9 @@ def empty_part_notices(summaries: DataFrame) -> DataFrame:
     sizes = summaries.select("tabla", F.col("filas_limpias").alias(CLEAN), F.col("filas_con_error").alias(DIRTY))
     empty = sizes.unpivot("tabla", [CLEAN, DIRTY], PART, "filas").where(F.col("filas") == 0)
     return empty.select("tabla", PART, F.col(PART).alias("info")).replace(EMPTY_NOTICES, subset=["info"])
+
+
+def notices_for(spark: SparkSession, clean_rows: int, dirty_rows: int) -> dict[str, DataFrame]:
+    """The one-row INFO sheet of each part that is empty in a table with these counts."""
+    empty = [part for part, rows in ((CLEAN, clean_rows), (DIRTY, dirty_rows)) if not rows]
+    return {part: local_table(spark, [{"INFO": EMPTY_NOTICES[part]}], "INFO string") for part in empty}

@@ -69,7 +69,8 @@ def stream_table(
     # The file source insists on a folder unless it is given a pattern, which may also match one file.
     pattern = literal_path(table_path(folder, name)).removesuffix("parquet") + "{parquet}"
     reader = spark.readStream.schema(schema or DECLARED_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    # By default a file that arrives dated a week before the newest one would be ignored.
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(pattern)
 
 
 def local_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: T.StructType | str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Every analysis with an exact result agrees with its SQL, on ordinary and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tamiz.queries.index import analyses
@@ -36,17 +38,30 @@ def check(spark, name, folder):
     assert_matches_sql(EXACT[name].run(spark, folder), EXACT[name].sql, folder)
 
 
-@pytest.mark.parametrize("data", ["small", "awkward"])
-@pytest.mark.parametrize("name", EXACT)
-def test_result_matches_its_sql(spark, name, data, request):
-    check(spark, name, request.getfixturevalue(data))
+@pytest.fixture(scope="class")
+def checks(spark, request):
+    """The selected cases of the class, started side by side: on so few rows, Spark mostly waits."""
+    cases = [item.callspec.params for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["data"]): pool.submit(check, spark, case["name"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+class TestAgainstSql:
+    @pytest.mark.parametrize("data", ["small", "awkward"])
+    @pytest.mark.parametrize("name", EXACT)
+    def test_result_matches(self, checks, name, data):
+        checks[name, data].result()
+
+    @pytest.mark.parametrize("data", ["empty"])
+    @pytest.mark.parametrize("name", WITH_GLOBAL_STEPS)
+    def test_result_matches_without_any_rows(self, checks, name, data):
+        checks[name, data].result()
 
 
 @pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, name, awkward, without_broadcast):
     check(spark, name, awkward)
-
-
-@pytest.mark.parametrize("name", WITH_GLOBAL_STEPS)
-def test_empty_tables_are_no_error(spark, name, empty):
-    check(spark, name, empty)

@@ -12,7 +12,7 @@ from tamiz.runtime.scratch import discarding_steps, materialize, shared_folder
 from tests.building import files_below, values_of
 
 
-def test_from_a_listing_to_an_inventory(spark, small, tmp_path, output, capsys):
+def test_from_a_listing_to_spreadsheets(spark, small, tmp_path, output, capsys):
     listing, catalogs = tmp_path / "tables.txt", str(tmp_path / "catalogs")
     table = legacy_schema(spark, small).rows.groupBy("tabla").count().orderBy("count", ascending=False).first().tabla
     listing.write_text(f"TABLE_NAME\n-----\n{table} | the largest\n", encoding="utf-8")
@@ -21,6 +21,11 @@ def test_from_a_listing_to_an_inventory(spark, small, tmp_path, output, capsys):
     assert "EXITOSO" in capsys.readouterr().out
     assert values_of(Inventories(spark, output).summaries(), "tabla") == [table]
 
+    main(["adopt-massive", "--audit", output, "--output", catalogs])
+    main(["export-report", "--audit", output, "--output", str(tmp_path / "csv")])
+    main(["export-inventory", "--audit", output, "--table", table, "--output", str(tmp_path / "csv")])
+    assert {"INVENTARIO_GENERAL", "CLEAN", "DIRTY"} < {path.parent.name for path in tmp_path.rglob("*.csv")}
+
 
 @pytest.mark.parametrize(
     ("arguments", "shown"),
@@ -36,6 +41,21 @@ def test_commands_show_what_they_did(spark, small, output, capsys, arguments, sh
     assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("arguments", "text", "shown"),
+    [
+        ("refresh-catalog --listing {file}", "A | new", "NUEVA"),
+        ("ingest-logs --logs {file}", "2026-03-01 10:00:00,000 [WARNING] x", "WARNING"),
+        ("recover --logs {file} --data {data} --cutoff 2030-01-01", "TABLA MASIVA: A (2 reg)", "TABLAS_MASIVAS"),
+    ],
+)
+def test_commands_read_text_files(spark, small, tmp_path, output, capsys, arguments, text, shown):
+    file = tmp_path / "input.txt"
+    file.write_text(text, encoding="utf-8")
+    main([*(word.format(file=file, data=small) for word in arguments.split()), "--output", output])
+    assert shown in capsys.readouterr().out
+
+
 def test_an_analysis_can_be_listed_and_saved(spark, small, output, capsys):
     main(["list"])
     assert "size_tiers" in capsys.readouterr().out

@@ -70,6 +70,14 @@ def test_all_four_parts_are_stored(spark, finished):
     assert as_dict(inventories.notices(), "tabla", "parte") == {"IX$A Ñ": "DIRTY"}
 
 
+def test_one_tables_sheets_have_its_column_names(spark, finished):
+    inventories = Inventories(spark, finished)
+    assert inventories.sheets("123")["CLEAN"].first().asDict() == {"ID": "1", "NAME": "a", "FOTO": None}
+    assert inventories.sheets("IX$A Ñ")["DIRTY"].columns == ["INFO"]
+    with pytest.raises(KeyError):
+        inventories.sheets("BIG")
+
+
 def test_a_rerun_rewrites_no_inventory_and_keeps_the_report_whole(spark, finished):
     before = files_below(Inventories(spark, finished).commits.root)
     assert run(spark, finished) == FIRST_OUTCOMES | {"123": "SKIP", "IX$A Ñ": "SKIP"}

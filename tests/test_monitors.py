@@ -1,5 +1,8 @@
 """A monitor's result depends neither on how its input is split and ordered nor on stops along the way."""
 
+import os
+import time
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,7 +40,11 @@ def test_three_arrivals_and_a_crash_give_the_batch_result(spark, awkward, tmp_pa
     pq.write_table(pq.read_table(f"{awkward}/dict_columns.parquet"), inbox / "dict_columns.parquet")
     analysis = analyses()[name]
     for arrival in range(3):
-        pq.write_table(rows.take(list(range(arrival, len(rows), 3))), inbox / f"{table}.parquet/{arrival}.parquet")
+        path = inbox / f"{table}.parquet/{arrival}.parquet"
+        pq.write_table(rows.take(list(range(arrival, len(rows), 3))), path)
+        # Each file is dated a month before the one that arrived ahead of it.
+        written = time.time() - arrival * timedelta(days=30).total_seconds()
+        os.utime(path, (written, written))
         result = analysis.run(spark, str(inbox), output)
         if arrival == 1:
             forget_last_batch(output)

@@ -37,37 +37,46 @@ INSERT INTO {OWNER}.BIG VALUES (NULL), (7), {", ".join(f"({number})" for number
 """
 
 
+def execute(spark, url, script):
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in script.split(";"):
+            connection.createStatement().execute(statement)
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     """Spark's bundled Derby, in memory and inside Spark's own process."""
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:test{uuid.uuid4().hex}"
-    with closing(java.sql.DriverManager.getConnection(f"{url};create=true")) as connection:
-        for statement in DATABASE.split(";"):
-            connection.createStatement().execute(statement)
+    execute(spark, f"{url};create=true", DATABASE)
     return Database(spark, url)
 
 
-@pytest.fixture(scope="module")
-def landing(database, tmp_path_factory):
-    return land_schema(database, OWNER, str(tmp_path_factory.mktemp("landing")), LandingLimits(3, rows_per_slice=8))
+def land(database, folder):
+    return land_schema(database, OWNER, folder, LandingLimits(tables_per_job=3, rows_per_slice=8))
 
 
-def test_landing_records_every_table(landing):
+def test_landing_records_every_table_and_later_fetches_only_what_is_missing(spark, database, output):
+    first = land(database, output)
     states = {'a "b"': "EXITOSO", "BIG": "EXITOSO", "EMPTY": "VACIA", "DROPPED": "ERROR"}
-    assert as_dict(landing.outcomes, "tabla", "estado") == states
-    assert as_dict(landing.outcomes, "tabla", "filas_extraidas") == {'a "b"': 2, "BIG": 30, "EMPTY": 0, "DROPPED": 0}
-    assert as_dict(landing.outcomes, "tabla", "columnas_omitidas")['a "b"'] == 1
+    assert as_dict(first, "tabla", "estado") == states
+    assert as_dict(first, "tabla", "columnas_omitidas")['a "b"'] == 1
+
+    execute(spark, database.url, f"CREATE VIEW {OWNER}.DROPPED (ID) AS VALUES 1")
+    second = land(database, output)
+    execute(spark, database.url, f"DROP VIEW {OWNER}.DROPPED")
+    assert as_dict(second, "tabla", "estado") == states | {'a "b"': "SKIP", "BIG": "SKIP", "DROPPED": "EXITOSO"}
+    assert as_dict(second, "tabla", "filas_extraidas") == {'a "b"': 2, "BIG": 30, "EMPTY": 0, "DROPPED": 1}
+    assert len(set(values_of(SourceSchema.from_folder(spark, output, OWNER).rows, "row_id"))) == 33
 
 
-def test_landed_rows_are_text_without_binaries_and_can_be_audited(spark, landing, output):
-    schema = SourceSchema.from_folder(spark, landing.folder, OWNER)
+def test_landed_rows_are_text_without_binaries_and_can_be_audited(spark, database, tmp_path, output):
+    land(database, str(tmp_path / "data"))
+    schema = SourceSchema.from_folder(spark, str(tmp_path / "data"), OWNER)
     assert values_of(schema.rows.where("tabla <> 'BIG'"), "cells") == [
         ["0.5", None, None, None, None],
         ["100", None, "2024-02-29 00:00:00", "2024-01-10 02:30:00.5", "año"],
     ]
-    assert len(set(values_of(schema.rows, "row_id"))) == 32
     assert run_inventory(schema, catalog_of(spark, 'a "b"'), output).first().indice_calidad == "100.00%"
 
 
