@@ -22,7 +22,7 @@ from tamiz.plans.run_log import logged_lines
 from tamiz.plans.table_inventory import audit_table, run_lake_inventory
 from tamiz.queries.estate import LEGACY_OWNER, OWNER_SETTING
 from tamiz.queries.index import analyses
-from tamiz.runtime.scratch import discarding_steps, materialize
+from tamiz.runtime.scratch import discarding_steps
 from tamiz.runtime.session import build_session
 from tamiz.sinks.csv_chunks import csv_options, export_csv
 from tamiz.sinks.reports import export_sheets
@@ -167,7 +167,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("recover", "data", "logs", "cutoff", "catalog", "output")
 def _recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild a lost master report from run logs and older workbooks."""
-    lines, files = materialize(read_logs(spark, args.logs)), read_table(spark, args.data, "inventory_files")
+    lines, files = read_logs(spark, args.logs), read_table(spark, args.data, "inventory_files")
     return recover_report(lines, files, args.cutoff, args.output, args.catalog).groupBy("parte").count()
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import can_broadcast, lookup_join, measured
 
 COLUMN_KEY = ["tabla", "column_id"]
 
@@ -39,19 +39,28 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def cells_of(rows: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
-    """Like `filled_cells`, but only for the dictionary rows in `columns`, and with the null cells.
+def cells_covering(rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The `filled_cells` of at least `columns`, again without a shuffle: join the aggregated result to `columns`.
 
-    `attributes` of a column are repeated on each of its cells.
+    Other cells are skipped only if the list can be broadcast. Aggregating them in vain costs less
+    than shuffling every row to its table's list.
     """
-    wanted = columns.groupBy("tabla").agg(in_column_order(*attributes).alias("wanted"))
-    cells = lookup_join(rows, wanted, ["tabla"]).select("row_id", "tabla", "cells", F.inline("wanted"))
-    return cells.withColumn("value", cell_at(F.col("column_id"))).drop("cells")
+    wanted = measured(_wanted_per_table(columns))
+    return _pick(rows, wanted) if can_broadcast(wanted) else filled_cells(rows)
 
 
 def filled_cells_of(rows: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
-    """The non-null `cells_of`."""
-    return cells_of(rows, columns, *attributes).where(F.col("value").isNotNull())
+    """The `filled_cells` of exactly `columns`, each with these `attributes` of its column."""
+    return _pick(rows, _wanted_per_table(columns, *attributes))
+
+
+def _wanted_per_table(columns: DataFrame, *attributes: str) -> DataFrame:
+    return columns.groupBy("tabla").agg(in_column_order(*attributes).alias("wanted"))
+
+
+def _pick(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    cells = lookup_join(rows, wanted, ["tabla"]).select("row_id", "tabla", "cells", F.inline("wanted"))
+    return cells.withColumn("value", cell_at(F.col("column_id"))).drop("cells").where(F.col("value").isNotNull())
 
 
 def named(statistics: DataFrame, columns: DataFrame, how: str = "inner") -> DataFrame:

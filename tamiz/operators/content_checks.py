@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tamiz.functions.figures import or_zero
 from tamiz.functions.names import is_email_name
 from tamiz.functions.text import has_illegal, is_corrupt, is_email, matches_whole, strip_illegal
 from tamiz.functions.times import leading_time
 from tamiz.functions.type_maps import is_binary_type, is_time_type
-from tamiz.operators.cells import COLUMN_KEY, cells_of, filled_cells, filled_cells_of, named
+from tamiz.operators.cells import COLUMN_KEY, cells_covering, filled_cells, named, row_counts
 from tamiz.sources.schema import SourceSchema
 
 # Text that holds nothing but blanks, control characters and replacement characters.
@@ -28,15 +29,16 @@ def mandatory_violations(schema: SourceSchema, entries: DataFrame) -> DataFrame:
         .where(F.col("por_diccionario") | F.col("por_catalogo"))
     )
     statistics = (
-        cells_of(schema.rows, mandatory)
+        cells_covering(schema.rows, mandatory)
         .groupBy(*COLUMN_KEY)
-        .agg(
-            F.count("*").alias("filas"),
-            F.count_if(F.col("value").isNull()).alias("nulos"),
-            F.count_if(matches_whole(F.col("value"), BLANK)).alias("en_blanco"),
-        )
+        .agg(F.count("*").alias("filled"), F.count_if(matches_whole(F.col("value"), BLANK)).alias("en_blanco"))
+    )
+    return (
+        mandatory.join(row_counts(schema.rows), "tabla")
+        .join(statistics, COLUMN_KEY, "left")
+        .select(*mandatory.columns, "filas", (F.col("filas") - or_zero("filled")).alias("nulos"), or_zero("en_blanco"))
+        .where(F.col("nulos") + F.col("en_blanco") > 0)
     )
-    return mandatory.join(statistics.where(F.col("nulos") + F.col("en_blanco") > 0), COLUMN_KEY)
 
 
 def misshapen_rows(schema: SourceSchema) -> DataFrame:
@@ -87,8 +89,9 @@ def invalid_dates(schema: SourceSchema, first_year: int = 1900, last_year: int =
     """Per date column: the malformed cells, those with an implausible year, and the span of the rest."""
     time = F.col("time")
     plausible = F.year(time).between(first_year, last_year)
+    columns = schema.columns.where(is_time_type(F.col("data_type")))
     statistics = (
-        filled_cells_of(schema.rows, schema.columns.where(is_time_type(F.col("data_type"))))
+        cells_covering(schema.rows, columns)
         .withColumn("time", leading_time(F.col("value")))
         .groupBy(*COLUMN_KEY)
         .agg(
@@ -99,7 +102,7 @@ def invalid_dates(schema: SourceSchema, first_year: int = 1900, last_year: int =
             F.max(F.when(plausible, time)).cast("string").alias("maxima"),
         )
     )
-    return named(statistics, schema.columns)
+    return named(statistics, columns)
 
 
 def address_columns(schema: SourceSchema, entries: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tamiz.functions.figures import or_zero
 from tamiz.functions.names import column
 from tamiz.functions.text import is_email, strip_illegal
 from tamiz.functions.type_maps import LARGE_OBJECT_TYPES
-from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_of, named
+from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_covering, named, row_counts
 from tamiz.operators.constraints import PRIMARY, UNIQUE, key_layouts, of_type, primary_key_constraints
 from tamiz.operators.graphs import connected_groups
 from tamiz.operators.joins import lookup_join
@@ -76,14 +76,16 @@ def falsely_repeated_keys(schema: SourceSchema) -> DataFrame:
 
 def key_candidates(schema: SourceSchema) -> DataFrame:
     """The columns, in tables of two or more rows without a primary key, that are always filled and never repeat."""
-    eligible = schema.columns.where(~F.col("data_type").isin(*LARGE_OBJECT_TYPES))
+    keyless = schema.columns.join(of_type(schema, PRIMARY), "tabla", "anti")
+    eligible = keyless.where(~F.col("data_type").isin(*LARGE_OBJECT_TYPES))
     unique = (
-        cells_of(schema.rows, eligible.join(of_type(schema, PRIMARY), "tabla", "anti"))
+        cells_covering(schema.rows, eligible)
         .groupBy(*COLUMN_KEY)
-        .agg(F.count("*").alias("filas"), F.count_distinct("value").alias("distinct"))
-        .where((F.col("filas") > 1) & (F.col("distinct") == F.col("filas")))
+        .agg(F.count_distinct("value").alias("filas"))
+        .where(F.col("filas") > 1)
+        .join(row_counts(schema.rows), ["tabla", "filas"])
     )
-    return named(unique.drop("distinct"), schema.columns)
+    return named(unique, eligible)
 
 
 def repeated_key_groups(table: DataFrame, key: Sequence[str], loaded_at: str) -> DataFrame:

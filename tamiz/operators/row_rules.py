@@ -79,8 +79,7 @@ def _as_cleaned(field: T.StructField) -> Column:
 
 def _checks(schema: T.StructType, rules: TableRules) -> Iterator[_Check]:
     """The checks on raw rows. Cleaning adds or removes neither a null nor a question mark, so those skip it."""
-    if _REPEATED in schema.names:
-        yield _Check(Rule.DUPLICADO_EN_PK, "+".join(rules.key), F.col(_REPEATED))
+    yield _Check(Rule.DUPLICADO_EN_PK, "+".join(rules.key), F.col(_REPEATED))
     for name in rules.mandatory:
         if name in schema.names:
             yield _Check(Rule.NULO_EN_CAMPO_OBLIGATORIO, name, is_missing(schema[name]))
@@ -95,7 +94,7 @@ def _checks(schema: T.StructType, rules: TableRules) -> Iterator[_Check]:
 def _with_repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     if key and set(key) <= set(rows.columns):
         return flag_repeats(rows, F.struct(*[_as_cleaned(rows.schema[name]) for name in key]), _REPEATED)
-    return rows
+    return rows.withColumn(_REPEATED, F.lit(False))
 
 
 def classify(table: DataFrame, rules: TableRules) -> DataFrame:
@@ -135,16 +134,24 @@ def batch_quality(table: DataFrame, rules: TableRules, batch_column: str) -> Dat
 
     Keys are compared across the whole table, and the rows without a batch form one of their own.
     """
-    rows = _with_repeated_keys(auditable(table, rules.heavy_words), rules.key)
+    rows, batch = auditable(table, rules.heavy_words), column(batch_column)
     checks = list(_checks(rows.schema, rules))
-    counters = dict(zip(("duplicadas", "con_nulo", "corruptas", "correo_invalido"), Rule, strict=True))
 
     def breaks(rule: Rule) -> Column:
         return reduce(or_, [check.fails for check in checks if check.rule is rule], F.lit(False)).eqNullSafe(True)
 
-    batch = column(batch_column)
+    # Evaluated before keys are compared, so that a shuffle carries these flags instead of the text.
+    flags = {
+        "con_nulo": breaks(Rule.NULO_EN_CAMPO_OBLIGATORIO),
+        "corruptas": breaks(Rule.CARACTER_CORRUPTO),
+        "correo_invalido": breaks(Rule.FORMATO_EMAIL_INVALIDO),
+    }
+    needed = {batch_column, *rules.key}
+    slim = rows.withColumns(flags).select(*[column(name) for name in rows.columns if name in needed], *flags)
+    counters = ["duplicadas", *flags]
     batches = (
-        rows.select(batch, *[breaks(rule).alias(name) for name, rule in counters.items()])
+        _with_repeated_keys(slim, rules.key)
+        .withColumnRenamed(_REPEATED, "duplicadas")
         .groupBy(batch)
         .agg(
             F.count("*").alias("filas"),

@@ -19,6 +19,8 @@ from tamiz.operators.row_rules import REASON, REASON_END, Rule
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
+_TABLES_THINNED_EARLY = 10_000
+
 
 def kept_columns(schema: SourceSchema) -> DataFrame:
     """The dictionary rows of the columns that the row audit keeps."""
@@ -154,16 +156,18 @@ def estimate_quality(schema: SourceSchema, catalog: DataFrame, sample_size: int
     replacement and the same on every run. Rows whose hash is far too great for that are dropped
     before the ranking, which therefore sees about twice the sample however large the table is.
     """
-    counts = row_counts(schema.rows).join(catalog, "tabla", "semi")
+    counts = row_counts(schema.rows).join(catalog.select("tabla").distinct(), "tabla")
+    tables = measured(counts.join(_layouts(schema), "tabla", "left"))
     draw = F.xxhash64("row_id") / 2.0**64 + 0.5
     # The chance that fewer than `sample_size` rows pass is below 1e-40 for any size.
     shortlisted = draw * F.col("filas") <= 2 * sample_size + 100
+    rows = schema.rows
+    if not can_broadcast(tables):
+        # The join below will shuffle the rows, so thin out the largest tables first.
+        largest = F.broadcast(tables.select("tabla", "filas").orderBy(F.desc("filas")).limit(_TABLES_THINNED_EARLY))
+        rows = rows.join(largest, "tabla", "left").where(F.col("filas").isNull() | shortlisted).drop("filas")
     fails = F.col("kept").isNotNull() & (F.array_size(F.concat(_corrupt_columns(), _bad_email_columns())) > 0)
-    shortlist = (
-        lookup_join(schema.rows, counts.join(_layouts(schema), "tabla", "left"), ["tabla"])
-        .where(shortlisted)
-        .select("tabla", "filas", "row_id", fails.alias("fails"))
-    )
+    shortlist = lookup_join(rows, tables, ["tabla"]).where(shortlisted).withColumn("fails", fails)
     place = F.row_number().over(Window.partitionBy("tabla").orderBy(draw, "row_id"))
     return (
         shortlist.withColumn("place", place)

@@ -4,26 +4,34 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import captured
+from tamiz.operators.joins import lookup_join
+from tamiz.runtime.scratch import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_path`, `line_no` (from 1) and `line_text` for a file or for all files below a folder.
 
     Empty lines count, and bytes that are not UTF-8 become U+FFFD. Lines are numbered inside each
-    split of a file and then moved up by the lines of the splits before it.
+    split of a file and then moved up by the lines of the splits before it, so none is sorted. They
+    are stored in between: a second scan could cut the files differently if executors came or went.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("arrival"),
-        F.make_valid_utf8("value").alias("line_text"),
+    lines = materialize(
+        spark.read.text(path, recursiveFileLookup=True).select(
+            "_metadata.file_path",
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("arrival"),
+            F.make_valid_utf8("value").alias("line_text"),
+        )
     )
     split = ["file_path", "file_block_start"]
-    lines_before = F.sum("count").over(Window.partitionBy("file_path").orderBy("file_block_start")) - F.col("count")
-    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("lines_before"))
-    place_in_split = F.row_number().over(Window.partitionBy(*split).orderBy("arrival"))
-    return lines.join(offsets, split).select(
-        "file_path", (F.col("lines_before") + place_in_split).alias("line_no"), "line_text"
+    lines_up_to_end = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    shifts = (
+        lines.groupBy(*split)
+        .agg(F.count("*").alias("lines"), F.max("arrival").alias("last_arrival"))
+        .select(*split, (lines_up_to_end - F.col("last_arrival")).alias("shift"))
+    )
+    return lookup_join(lines, shifts, split).select(
+        "file_path", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 

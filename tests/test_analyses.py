@@ -8,15 +8,20 @@ from tamiz.queries.index import analyses
 from tests.comparing import assert_matches_sql
 
 EXACT = {name: analysis for name, analysis in analyses().items() if analysis.sql}
-WITH_SKEWED_JOINS = [
+WITH_LOOKUPS = [
     "application_orphans",
     "backup_table_diff",
+    "candidate_keys",
     "clean_rows",
     "corrupt_text_repair",
     "foreign_key_orphans",
+    "invalid_date_report",
     "log_retry_list",
+    "mandatory_column_violations",
+    "narrowest_column_types",
     "schema_dirty_rows",
     "similar_table_layouts",
+    "top_values_per_column",
 ]
 WITH_GLOBAL_STEPS = [
     "catalog_build",
@@ -62,6 +67,6 @@ class TestAgainstSql:
         checks[name, data].result()
 
 
-@pytest.mark.parametrize("name", WITH_SKEWED_JOINS)
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
 def test_result_is_the_same_when_nothing_may_be_broadcast(spark, name, awkward, without_broadcast):
     check(spark, name, awkward)

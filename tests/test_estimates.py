@@ -82,6 +82,16 @@ def test_the_sample_is_unbiased_and_repeatable(spark):
     assert (first.filas, first.muestra, first.indice_estimado) == (LARGE, 1000, pytest.approx(70, abs=5))
 
 
+def test_estimates_are_the_same_when_nothing_may_be_broadcast(spark, awkward, request):
+    def estimates():
+        sampled = estimate_quality(large_table(spark, 3), catalog_of(spark, "T"))
+        return sampled.collect() + profiles.approx_numeric_quantiles(spark, awkward).collect()
+
+    with_broadcast = estimates()
+    request.getfixturevalue("without_broadcast")
+    assert_same_rows(estimates(), with_broadcast)
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_frequent_values_are_complete_and_exactly_counted(spark, data, request):
     folder = request.getfixturevalue(data)
