@@ -220,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one, and show an overview of what it did."""
     args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, analysis in analyses().items():

@@ -1,10 +1,12 @@
 """Cleaning and testing text values."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Control characters other than tab, LF and CR, and the replacement character of a failed decoding.
-ILLEGAL_CODE_POINTS = (*range(0x00, 0x09), 0x0B, 0x0C, *range(0x0E, 0x20), 0xFFFD)
+ILLEGAL_CHARACTERS = r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffd]"
 # What an accented letter becomes when it is stored in a character set that lacks it.
 CORRUPTION_MARK = "?"
 # The accepted form of an e-mail address; one trailing line feed is tolerated.
@@ -12,12 +14,13 @@ EMAIL_ADDRESS = r"[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\n?"
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 
-# Java tests a class of single characters with one table lookup, about twice as fast as several ranges.
-_ILLEGAL_CHARACTER = "[" + "".join(rf"\x{{{code:X}}}" for code in ILLEGAL_CODE_POINTS) + "]"
+# The same class with every character listed, which Java tests about twice as fast as ranges.
+_ILLEGAL_CODES = map(ord, re.findall(ILLEGAL_CHARACTERS, "".join(map(chr, range(0x10000)))))
+_ILLEGAL_LISTED = "[" + "".join(rf"\x{{{code:x}}}" for code in _ILLEGAL_CODES) + "]"
 
 
 def has_illegal(text: Column) -> Column:
-    return text.rlike(_ILLEGAL_CHARACTER)
+    return text.rlike(_ILLEGAL_LISTED)
 
 
 def strip_illegal(text: Column) -> Column:
@@ -25,7 +28,7 @@ def strip_illegal(text: Column) -> Column:
 
     Nearly all text is sound, and testing it first saves building a copy.
     """
-    return F.when(has_illegal(text), F.regexp_replace(text, _ILLEGAL_CHARACTER, "")).otherwise(text)
+    return F.when(has_illegal(text), F.regexp_replace(text, _ILLEGAL_LISTED, "")).otherwise(text)
 
 
 def trim_white_space(text: Column) -> Column:

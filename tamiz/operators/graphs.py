@@ -1,9 +1,10 @@
 """Graph algorithms as repeated joins over a table of links from `node` to `parent`.
 
 None of them limits the depth. Each pass replaces links by longer shortcuts without adding any, so
-a chain of n links takes about log2(n) passes. The state is stored after every pass, which keeps
-plans short and lets the job survive a lost executor. A hub costs no more than other nodes: its
-links are aggregated on the map side and joined through `lookup_join`.
+a chain of n links takes about log2(n) passes; only where every node has several unsettled parents
+do distances advance one level per pass. The state is stored after every pass, which keeps plans
+short and lets the job survive a lost executor. A hub costs no more than other nodes: its links are
+aggregated on the map side and joined through `lookup_join`.
 """
 
 from collections.abc import Callable

@@ -114,10 +114,12 @@ def classify(table: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def clean_part(classified: DataFrame) -> DataFrame:
+    """The rows that pass every rule, without the reason column."""
     return classified.where(F.col(REASON) == "").drop(REASON)
 
 
 def dirty_part(classified: DataFrame) -> DataFrame:
+    """The rejected rows, with their reasons."""
     return classified.where(F.col(REASON) != "")
 
 

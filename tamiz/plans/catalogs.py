@@ -42,6 +42,7 @@ class StoredCatalog:
         return entries.withColumns({"catalog_name": F.lit(self.name), "esquema_origen": F.lit(self.owner)})
 
     def replace(self, entries: DataFrame) -> None:
+        """Store `entries` as the new version; missing settings become null and other columns are left out."""
         with self.versions.commit() as path:
             self.labelled(entries).to(self.read().schema).sortWithinPartitions("entry_id").write.parquet(path)
 

@@ -49,12 +49,14 @@ class IncrementalLoad:
         return self._target.read()
 
     def quarantine(self) -> DataFrame:
+        """The rejected rows of all loads, with their reasons."""
         return self._target.commits.read_all("quarantine", self._classify(self._source).schema)
 
     def loaded_batches(self) -> DataFrame:
         return self._target.commits.read_all("batches", self._batches(self._source).schema)
 
     def pending_batches(self) -> DataFrame:
+        """The source's batches that are not loaded yet; the rows without a batch count as one."""
         return self._batches(self._source).subtract(self.loaded_batches())
 
     def load_pending(self, batches_per_load: int = 1) -> None:

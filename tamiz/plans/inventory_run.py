@@ -50,6 +50,7 @@ class Inventories:
         self.commits = CommitFolder(spark, f"{output}/{catalog_name}/INVENTARIOS")
 
     def summaries(self) -> DataFrame:
+        """One row per finished table."""
         return self.commits.read_all(SUMMARY, SUMMARY_SHEET)
 
     def column_details(self) -> DataFrame:
@@ -61,6 +62,7 @@ class Inventories:
         return self.commits.read_all(f"FILAS/{PART}={CLEAN}", _ROWS)
 
     def dirty_rows(self) -> DataFrame:
+        """Like `clean_rows`, with each row's `rejection_reason`."""
         return self.commits.read_all(f"FILAS/{PART}={DIRTY}", f"{_ROWS}, {REASON} string")
 
     def notices(self) -> DataFrame:
@@ -120,7 +122,8 @@ def run_inventory(
         lambda: export_table(outcomes, f"{output}/{catalog_name}/{RUN_LOG_FOLDER}"),
         lambda: _report(f"{output}/{catalog_name}/{REPORT_FOLDER}", plan, inventories, earlier),
     )
-    log.info("RESUMEN FINAL: catalog %s done, %d table(s) failed during the audit.", catalog_name, len(failures))
+    if log.isEnabledFor(logging.INFO):
+        log.info("RESUMEN FINAL: catalog %s, %s", catalog_name, dict(run_log.groupBy("resultado").count().collect()))
     return run_log
 
 

@@ -41,9 +41,11 @@ class MasterReport:
 
     @classmethod
     def current(cls, spark: SparkSession, folder: str) -> "MasterReport":
+        """The latest complete version in a report's folder."""
         return cls(spark, CommitFolder(spark, folder).latest())
 
     def part_names(self) -> list[str]:
+        """The parts that this version has, in the report's order."""
         written = list_names(self.spark, self.path)
         return [name for name in PARTS if name in written]
 

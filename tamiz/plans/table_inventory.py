@@ -28,6 +28,7 @@ _TOTALS = "filas bigint, nulos array<bigint>"
 
 
 def inventory_folder(spark: SparkSession, output: str, name: str) -> CommitFolder:
+    """Where a table's inventories are kept; the latest commit is the current one."""
     return CommitFolder(spark, f"{output}/{PREFIX}{name}")
 
 

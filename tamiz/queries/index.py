@@ -24,6 +24,8 @@ TOPICS = (runs, reports, catalogs, rows, profiles, integrity, migration, extract
 
 
 class Analysis(NamedTuple):
+    """A ready-made analysis and, if its result is exact, the same in DuckDB SQL."""
+
     run: Callable[[SparkSession, str], DataFrame]
     sql: str | None
 

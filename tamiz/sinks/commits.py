@@ -33,6 +33,7 @@ class CommitFolder:
         return [f"{self.root}/{name}" for name in filesystem.list_names(self.spark, f"{self.root}/_commits")]
 
     def latest(self) -> str:
+        """The newest finished commit."""
         if paths := self.paths():
             return paths[-1]
         raise FileNotFoundError(f"Nothing has been committed to {self.root}.")

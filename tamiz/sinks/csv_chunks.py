@@ -51,6 +51,7 @@ class CsvExport:
 
     @classmethod
     def latest(cls, spark: SparkSession, output: str, schema: T.StructType, separator: str = ",") -> "CsvExport":
+        """The newest export in `output`, to be read with the given schema."""
         return cls(spark, CommitFolder(spark, output).latest(), schema, separator)
 
     def manifest(self) -> DataFrame:

@@ -28,6 +28,7 @@ class KeyedTable:
         self._compact_every = compact_every
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         paths = self._live_paths()
         rows = self._stored(paths)
         return (self._latest(rows) if len(paths) > 1 else rows).drop("_commit")
