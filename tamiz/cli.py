@@ -1,6 +1,7 @@
 """Inventory and data-quality audit of a legacy database before its migration."""
 
 import argparse
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -59,6 +60,7 @@ _OPTIONS = {
     "separator": {"default": ",", "help": "field separator"},
     "rows-per-file": {"type": int, "default": 500_000, "help": "rows in each file but the last"},
     "name": {"required": True, "choices": analyses(), "metavar": "NAME", "help": "see the command list"},
+    "store-in": {"help": "folder for what the analysis itself writes, such as inventories or exports"},
     "save": {"help": "new folder for the whole result; without it the first rows are shown"},
     "format": {"choices": ("parquet", "csv", "json"), "default": "parquet", "help": "format for --save"},
 }
@@ -197,11 +199,13 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return export_csv(table, args.output, args.separator, args.rows_per_file).manifest().orderBy("fragmento")
 
 
-@_command("query", "name", "data", "owner", "save", "format")
+@_command("query", "name", "data", "owner", "store-in", "save", "format")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made analysis."""
     spark.conf.set(OWNER_SETTING, args.owner)
-    result = analyses()[args.name].run(spark, args.data)
+    run = analyses()[args.name].run
+    stores = "output" in inspect.signature(run).parameters
+    result = run(spark, args.data, output=args.store_in) if stores else run(spark, args.data)
     if args.save is None:
         return result
     result.write.save(args.save, args.format, **(csv_options(",") if args.format == "csv" else {}))

@@ -2,12 +2,13 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tamiz.functions.digests import digest
 from tamiz.functions.figures import or_zero
 from tamiz.functions.text import captured
-from tamiz.operators.cells import in_column_order
+from tamiz.operators.cells import in_column_order, row_counts
 from tamiz.operators.joins import lookup_join
 from tamiz.operators.keys import key_values
 from tamiz.runtime.scratch import materialize
@@ -42,7 +43,7 @@ def exact_copies(schema: SourceSchema) -> DataFrame:
         )
     )
     layouts = schema.columns.groupBy("tabla").agg(in_column_order("columna")["columna"].alias("layout"))
-    fingerprint = F.sha2(F.to_json(F.struct("layout", "filas", "content")), 256).alias("fingerprint")
+    fingerprint = digest(F.struct("layout", "filas", "content")).alias("fingerprint")
     tables = materialize(contents.join(layouts, "tabla").select("tabla", "filas", fingerprint))
     groups = (
         tables.groupBy("fingerprint")
@@ -72,27 +73,37 @@ def backup_differences(schema: SourceSchema) -> DataFrame:
     originals = tables.select(F.col("tabla").alias("original"), F.col("ids").alias("original_ids"))
     common = F.sort_array(F.array_intersect(F.map_keys("copia_ids"), F.map_keys("original_ids")))
     pairs = materialize(backups.join(originals, "original").withColumn("common", F.coalesce(common, F.array())))
+    shared = _shared_rows(schema.rows, pairs)
+    for side in ("original", "copia"):
+        pairs = pairs.join(row_counts(schema.rows).toDF(side, f"{side}_rows"), side, "left")
+    in_both = or_zero("en_ambas")
+    return pairs.join(shared, "copia", "left").select(
+        "copia",
+        "original",
+        F.array_size("common").cast("bigint").alias("columnas_comunes"),
+        in_both,
+        (or_zero("original_rows") - in_both).alias("solo_original"),
+        (or_zero("copia_rows") - in_both).alias("solo_copia"),
+    )
+
+
+def _shared_rows(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`en_ambas` per backup. An original is read once for all backups that share the same columns with it."""
 
-    def side(name: str) -> Column:
-        return F.struct(
+    def side(name: str, backup: Column | None) -> DataFrame:
+        return pairs.select(
             F.col(name).alias("tabla"),
-            F.lit(name == "copia").alias("is_backup"),
+            F.lit(backup).alias("copia"),
+            digest(F.struct("original", "common")).alias("comparison"),
             F.transform("common", lambda shared: F.col(f"{name}_ids")[shared]).alias("column_ids"),
         )
 
-    in_original, in_backup = F.col("in_original"), F.col("in_backup")
-    in_both = F.least(in_original, in_backup)
-    counters = {"en_ambas": in_both, "solo_original": in_original - in_both, "solo_copia": in_backup - in_both}
-    statistics = (
-        key_values(schema.rows, pairs.select("copia", F.inline(F.array(side("original"), side("copia")))))
-        .groupBy("copia", "key")
-        .agg(F.count_if(~F.col("is_backup")).alias("in_original"), F.count_if("is_backup").alias("in_backup"))
-        .groupBy("copia")
-        .agg(*[F.sum(counter).alias(name) for name, counter in counters.items()])
-    )
-    return pairs.join(statistics, "copia", "left").select(
-        "copia", "original", F.array_size("common").cast("bigint").alias("columnas_comunes"), *map(or_zero, counters)
-    )
+    sides = side("copia", F.col("copia")).unionByName(side("original", None).distinct())
+    counts = key_values(rows, sides).groupBy("copia", digest(F.struct("comparison", "key")).alias("row")).count()
+    # The window holds one count for the original and one for each of its backups.
+    in_original = F.sum(F.when(F.col("copia").isNull(), F.col("count")).otherwise(0)).over(Window.partitionBy("row"))
+    shared = counts.withColumn("shared", F.least("count", in_original))
+    return shared.groupBy("copia").agg(F.sum("shared").alias("en_ambas"))
 
 
 def similar_layouts(columns: DataFrame, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -107,7 +118,7 @@ def similar_layouts(columns: DataFrame, threshold: Fraction = Fraction(4, 5)) ->
         columns.groupBy("tabla")
         .agg(F.sort_array(F.collect_set("columna")).alias("names"))
         .where(F.array_size("names") >= MIN_LAYOUT_COLUMNS)
-        .withColumn("layout", F.unhex(F.sha2(F.to_json("names"), 256)))
+        .withColumn("layout", digest(F.col("names")))
     )
     layouts = tables.select("layout", "names").distinct()
     equal = layouts.select(F.col("layout").alias("layout_a"), F.col("layout").alias("layout_b"))

@@ -12,7 +12,7 @@ from tamiz.functions.type_maps import LARGE_OBJECT_TYPES
 from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_covering, named, row_counts
 from tamiz.operators.constraints import PRIMARY, UNIQUE, key_layouts, of_type, primary_key_constraints
 from tamiz.operators.graphs import connected_groups
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import flag_repeats, lookup_join
 from tamiz.sources.schema import SourceSchema
 
 
@@ -89,8 +89,12 @@ def key_candidates(schema: SourceSchema) -> DataFrame:
 
 
 def repeated_key_groups(table: DataFrame, key: Sequence[str], loaded_at: str) -> DataFrame:
-    """Each repeated key with its rows and its distinct `versiones`: a harmless COPIA or a CONFLICTO."""
-    versions = table.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
+    """Each repeated key with its rows and its distinct `versiones`: a harmless COPIA or a CONFLICTO.
+
+    Repeats are found on the key alone, so that only their rows are compared whole.
+    """
+    repeated = flag_repeats(table, F.struct(*map(column, key)), "_repeated").where(F.col("_repeated"))
+    versions = repeated.groupBy(*map(column, table.columns)).agg(F.count("*").alias("_copies"))
     return (
         versions.groupBy(*map(column, key))
         .agg(

@@ -1,7 +1,9 @@
 """Ready-made analyses of a data folder, each a function of `(spark, folder)` that returns a DataFrame.
 
 They bind the general operators and jobs to the audited estate described in `estate`. Those that
-store something do so in a new folder under the session's shared one. Beside a function stands,
-where its result can be stated exactly, the same result in plain DuckDB SQL (`<NAME>_SQL`), which
-the tests compare it with.
+store something also take an `output` folder, and continue from what an earlier call left there;
+by default it is a new folder under the session's shared one.
+
+Beside a function stands, where its result can be stated exactly, the same result in plain DuckDB
+SQL (`<NAME>_SQL`), which the tests compare it with.
 """

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tamiz.operators import catalog, sizing
 from tamiz.plans.catalogs import StoredCatalog, adopt_massive_tables, build_catalog, refresh_catalog
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import audited_owner, catalog_entries, legacy_schema
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import audited_owner, catalog_entries, legacy_schema, output_folder
 from tamiz.sources.tables import read_table
 
 _LISTED = f"""
@@ -22,15 +21,17 @@ listed AS (
     WHERE tabla <> '' AND NOT starts_with(line, '---') AND NOT starts_with(upper(line), 'TABLE_NAME') GROUP BY 1)"""
 
 
-def _stored_copy(spark: SparkSession, folder: str, name: str) -> StoredCatalog:
-    stored = StoredCatalog(spark, new_folder(spark, "catalog"), audited_owner(spark), name)
-    stored.replace(catalog_entries(spark, folder, name))
+def _stored_copy(spark: SparkSession, folder: str, name: str, output: str | None) -> StoredCatalog:
+    """The catalog stored in `output`, which starts as a copy of the data folder's."""
+    stored = StoredCatalog(spark, output_folder(spark, output), audited_owner(spark), name)
+    if not stored.versions.paths():
+        stored.replace(catalog_entries(spark, folder, name))
     return stored
 
 
-def catalog_build(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_build(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the pasted listing as a catalog, with a destination and a sensitivity flag for each table."""
-    stored = StoredCatalog(spark, new_folder(spark, "catalog"), audited_owner(spark))
+    stored = StoredCatalog(spark, output_folder(spark, output), audited_owner(spark))
     return build_catalog(read_table(spark, folder, "table_lists"), stored).select(
         "tabla", F.col("entry_id").alias("posicion"), "esquema_origen", "descripcion", *catalog.SETTINGS
     )
@@ -44,9 +45,10 @@ FROM listed
 """
 
 
-def catalog_refresh_merge(spark: SparkSession, folder: str) -> DataFrame:
+def catalog_refresh_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the listing into a stored copy of the normal catalog, keeping what was set by hand."""
-    merged = refresh_catalog(read_table(spark, folder, "table_lists"), _stored_copy(spark, folder, catalog.NORMAL))
+    stored = _stored_copy(spark, folder, catalog.NORMAL, output)
+    merged = refresh_catalog(read_table(spark, folder, "table_lists"), stored)
     return merged.select("tabla", *catalog.SETTINGS, "accion")
 
 
@@ -60,9 +62,9 @@ FROM listed FULL JOIN (SELECT * FROM catalog_entries WHERE catalog_name = 'norma
 """
 
 
-def massive_catalog_from_logs(spark: SparkSession, folder: str) -> DataFrame:
+def massive_catalog_from_logs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add the tables that runs skipped as massive to a stored copy of the massive catalog."""
-    stored = _stored_copy(spark, folder, catalog.MASSIVE)
+    stored = _stored_copy(spark, folder, catalog.MASSIVE, output)
     return adopt_massive_tables(read_table(spark, folder, "run_log"), catalog_entries(spark, folder), stored)
 
 

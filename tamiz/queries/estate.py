@@ -1,13 +1,18 @@
 """The audited estate: its owners, its typed tables and the rules that these must meet."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tamiz.operators.catalog import entries_of
 from tamiz.operators.row_rules import TableRules
+from tamiz.runtime.scratch import new_folder
 from tamiz.runtime.threads import map_concurrently
 from tamiz.sources.schema import SourceSchema
 from tamiz.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 OWNER_SETTING = "spark.tamiz.owner"
 LEGACY_OWNER = "LEGADO"
 TYPED_OWNER = "EMPLEO"
@@ -67,3 +72,10 @@ def read_tables(spark: SparkSession, folder: str, names: tuple[str, ...]) -> dic
     """Several tables by name, their schemas probed side by side."""
     tables = map_concurrently(spark, lambda name: read_table(spark, folder, name), names)
     return dict(zip(names, tables, strict=True))
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where an analysis stores its work: `output`, or else a new folder under the session's shared one."""
+    output = output or new_folder(spark, "output")
+    log.info("Writing to %s", output)
+    return output

@@ -9,8 +9,7 @@ from tamiz.operators.sanitize import extract_safely
 from tamiz.plans.incremental_load import IncrementalLoad, LoadRules
 from tamiz.plans.paged_extract import PagedExtract
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import APPLICATION_RULES, legacy_schema
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import APPLICATION_RULES, legacy_schema, output_folder
 from tamiz.sinks.csv_chunks import export_csv
 from tamiz.sources.slices import rows_between, rows_of_batches
 from tamiz.sources.tables import read_table
@@ -62,9 +61,9 @@ def read_by_batch(spark: SparkSession, folder: str, batch: int = 202506) -> Data
 READ_BY_BATCH_SQL = "SELECT * FROM applications WHERE lote = 202506"
 
 
-def paged_extract(spark: SparkSession, folder: str) -> DataFrame:
+def paged_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write every legacy table in pages of a thousand rows, and return the index of the pages."""
-    pages = PagedExtract(spark, new_folder(spark, "pages"))
+    pages = PagedExtract(spark, output_folder(spark, output))
     pages.extract(legacy_schema(spark, folder).rows)
     return pages.index().drop("archivos")
 
@@ -79,15 +78,16 @@ GROUP BY ALL
 """
 
 
-def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+def csv_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the applications as numbered CSV files of 5,000 rows, and return their manifest."""
     applications = read_table(spark, folder, "applications")
-    return export_csv(applications, new_folder(spark, "csv"), separator=";", rows_per_file=5000).manifest()
+    return export_csv(applications, output_folder(spark, output), separator=";", rows_per_file=5000).manifest()
 
 
-def csv_export_readback(spark: SparkSession, folder: str) -> DataFrame:
+def csv_export_readback(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the vacancies as CSV, verify the files against the manifest, and return what they load as."""
-    export = export_csv(read_table(spark, folder, "vacancies").drop("logo"), new_folder(spark, "csv"), separator=";")
+    vacancies = read_table(spark, folder, "vacancies").drop("logo")
+    export = export_csv(vacancies, output_folder(spark, output), separator=";")
     export.verify()
     return export.rows()
 
@@ -95,9 +95,9 @@ def csv_export_readback(spark: SparkSession, folder: str) -> DataFrame:
 CSV_EXPORT_READBACK_SQL = f"SELECT * EXCLUDE (logo) REPLACE ({_CLEANED_VACANCY}) FROM vacancies"
 
 
-def incremental_load_merge(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_load_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the older and then the newer half of the application batches, and return each id's latest version."""
-    load = IncrementalLoad(read_table(spark, folder, "applications"), APPLICATION_LOAD, new_folder(spark, "load"))
+    load = IncrementalLoad(read_table(spark, folder, "applications"), APPLICATION_LOAD, output_folder(spark, output))
     load.load_pending(min(math.ceil(load.pending_batches().count() / 2), MAX_BATCHES_PER_LOAD))
     return load.target().select(
         "id_tramite", "id_persona", "id_puesto", "estado", "fecha_evento", "fecha_carga", "versiones"

@@ -4,7 +4,7 @@ import inspect
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tamiz.queries import (
     catalogs,
@@ -26,7 +26,7 @@ TOPICS = (runs, reports, catalogs, rows, profiles, integrity, migration, extract
 class Analysis(NamedTuple):
     """A ready-made analysis and, if its result is exact, the same in DuckDB SQL."""
 
-    run: Callable[[SparkSession, str], DataFrame]
+    run: Callable[..., DataFrame]
     sql: str | None
 
 

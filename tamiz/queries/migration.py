@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.operators import copies, dependencies, targets
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import catalog_entries, legacy_schema
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import catalog_entries, legacy_schema, output_folder
 from tamiz.sinks.documents import export_documents, read_documents
 from tamiz.sinks.reports import export_script
 
@@ -18,10 +17,10 @@ links AS (
         AND c.tabla IN (SELECT tabla FROM tbls) AND p.tabla IN (SELECT tabla FROM tbls))"""
 
 
-def target_ddl(spark: SparkSession, folder: str) -> DataFrame:
+def target_ddl(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the CREATE TABLE script for the tables bound for PostgreSQL, and return its statements."""
     statements = targets.create_table_statements(legacy_schema(spark, folder), catalog_entries(spark, folder))
-    return export_script(statements, "ddl", new_folder(spark, "ddl"))
+    return export_script(statements, "ddl", output_folder(spark, output))
 
 
 TARGET_DDL_SQL = f"""
@@ -37,9 +36,9 @@ FROM bodies LEFT JOIN pks USING (tabla)
 """
 
 
-def document_export(spark: SparkSession, folder: str) -> DataFrame:
+def document_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the rows of the tables bound for MongoDB as JSON, and return the fields of each written document."""
-    output = new_folder(spark, "documents")
+    output = output_folder(spark, output)
     export_documents(targets.document_fields(legacy_schema(spark, folder), catalog_entries(spark, folder)), output)
     return read_documents(spark, output).select(
         F.col("_id").alias("row_id"),

@@ -9,8 +9,15 @@ from tamiz.operators.cells import COLUMN_KEY
 from tamiz.operators.sanitize import auditable
 from tamiz.operators.schema_rules import kept_columns
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import LAKE_TABLES, TYPED_OWNER, TYPED_TABLES, catalog_entries, legacy_schema, read_tables
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import (
+    LAKE_TABLES,
+    TYPED_OWNER,
+    TYPED_TABLES,
+    catalog_entries,
+    legacy_schema,
+    output_folder,
+    read_tables,
+)
 from tamiz.sinks.reports import export_report
 from tamiz.sources.schema import SourceSchema
 from tamiz.sources.tables import read_table
@@ -132,10 +139,10 @@ FROM fields LEFT JOIN typed USING (tabla, columna) GROUP BY tabla, columna, posi
 """
 
 
-def profile_export(spark: SparkSession, folder: str) -> DataFrame:
+def profile_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the nulls, cardinality and text lengths of the typed tables as CSV and JSON."""
     profile = table_profile.value_profile(read_tables(spark, folder, TYPED_TABLES))
-    return export_report(profile, new_folder(spark, "profile"))
+    return export_report(profile, output_folder(spark, output))
 
 
 PROFILE_EXPORT_SQL = f"""

@@ -9,8 +9,7 @@ from tamiz.operators.catalog import MASSIVE
 from tamiz.plans.inventory_run import run_inventory
 from tamiz.plans.table_inventory import audit_table, profile_table, run_lake_inventory
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import APPLICANT_RULES, LAKE_TABLES, catalog_entries, legacy_schema
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import APPLICANT_RULES, LAKE_TABLES, catalog_entries, legacy_schema, output_folder
 from tamiz.sources.tables import read_table
 
 _NORMAL_RUN = f"""{sql.AUDIT},
@@ -28,9 +27,9 @@ routed AS (
     FROM figures)"""
 
 
-def inventory_run(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Audit every table of the normal catalog row by row, and return each one's route and summary."""
-    run_log = run_inventory(legacy_schema(spark, folder), catalog_entries(spark, folder), new_folder(spark, "run"))
+    run_log = run_inventory(legacy_schema(spark, folder), catalog_entries(spark, folder), output_folder(spark, output))
     return run_log.select(
         "tabla",
         "total_filas_oracle",
@@ -58,9 +57,9 @@ SELECT * FROM (SELECT tabla, n AS total_filas_oracle, route AS estado FROM route
 """
 
 
-def inventory_run_massive(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_run_massive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Profile every table of the massive catalog from null counts and the dictionary, storing no rows."""
-    entries, output = catalog_entries(spark, folder), new_folder(spark, "run")
+    entries, output = catalog_entries(spark, folder), output_folder(spark, output)
     return run_inventory(legacy_schema(spark, folder), entries, output, MASSIVE).select(
         "tabla",
         "total_filas_oracle",
@@ -94,12 +93,12 @@ SELECT * FROM (SELECT tabla, total_filas_oracle, estado FROM routed) LEFT JOIN s
 """
 
 
-def inventory_run_resume(spark: SparkSession, folder: str) -> DataFrame:
+def inventory_run_resume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Finish a stopped normal run: skip the tables that have a workbook, audit the rest, report on all."""
     run_log = run_inventory(
         legacy_schema(spark, folder),
         catalog_entries(spark, folder),
-        new_folder(spark, "run"),
+        output_folder(spark, output),
         earlier_files=read_table(spark, folder, "inventory_files"),
     )
     return run_log.select("tabla", F.col("resultado").alias("estado"), "total_filas_oracle", "filas_con_error")
@@ -115,10 +114,10 @@ FROM routed LEFT JOIN (SELECT * FROM inventory_files WHERE folder = 'normal')
 """
 
 
-def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+def table_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the four-part inventory of the applicants and return its summary."""
     applicants = read_table(spark, folder, "applicants")
-    return audit_table(applicants, "APPLICANTS", new_folder(spark, "inventory"), APPLICANT_RULES, sensitive=True)
+    return audit_table(applicants, "APPLICANTS", output_folder(spark, output), APPLICANT_RULES, sensitive=True)
 
 
 TABLE_INVENTORY_SQL = f"""
@@ -143,9 +142,9 @@ FROM verdicts
 """
 
 
-def table_inventory_massive(spark: SparkSession, folder: str) -> DataFrame:
+def table_inventory_massive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the two-part inventory of the applications, which stores none of their rows, and return its summary."""
-    summary = profile_table(read_table(spark, folder, "applications"), "APPLICATIONS", new_folder(spark, "inventory"))
+    summary = profile_table(read_table(spark, folder, "applications"), "APPLICATIONS", output_folder(spark, output))
     return summary.drop("filas_limpias", "filas_con_error")
 
 
@@ -163,9 +162,9 @@ FROM counted
 """
 
 
-def lake_inventory_run(spark: SparkSession, folder: str) -> DataFrame:
+def lake_inventory_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Inventory the lake tables, each by row or, if massive, by metadata; the index is an exact percentage."""
-    run_log = run_lake_inventory(spark, partial(read_table, spark, folder), LAKE_TABLES, new_folder(spark, "lake"))
+    run_log = run_lake_inventory(spark, partial(read_table, spark, folder), LAKE_TABLES, output_folder(spark, output))
     rows, columns, dead = F.col("total_filas_oracle"), F.col("columnas_totales"), F.col("columnas_muertas")
     index = F.when(F.col("nivel") == "MASIVA", (columns - dead) / columns).when(rows > 0, F.col("filas_limpias") / rows)
     return run_log.select(

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.operators.row_rules import DIRTY, PART, REASON
 from tamiz.queries import sql_terms as sql
-from tamiz.queries.estate import APPLICANTS_SCHEMA, APPLICATION_RULES, APPLICATIONS_SCHEMA, legacy_schema
-from tamiz.runtime.scratch import new_folder
+from tamiz.queries.estate import APPLICANTS_SCHEMA, APPLICATIONS_SCHEMA, APPLICATION_RULES, legacy_schema, output_folder
 from tamiz.sources.schema import REPORT_NAMES
 from tamiz.sources.tables import stream_table
 from tamiz.streaming import monitors
@@ -16,14 +15,10 @@ def _applications(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "applications", APPLICATIONS_SCHEMA)
 
 
-def _output(spark: SparkSession, output: str | None) -> str:
-    """Naming the `output` of an earlier call continues that call with the files that have arrived since."""
-    return output or new_folder(spark, "monitor")
-
-
 def stream_row_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Route arriving applications to CLEAN or DIRTY, and return the quarantined ones."""
-    routed = monitors.route_rows(_applications(spark, folder), APPLICATION_RULES.mandatory, _output(spark, output))
+    rows = _applications(spark, folder)
+    routed = monitors.route_rows(rows, APPLICATION_RULES.mandatory, output_folder(spark, output))
     return routed.catch_up().where(F.col(PART) == DIRTY).select("id_tramite", "fecha_carga", "lote", REASON)
 
 
@@ -43,7 +38,8 @@ FROM checked WHERE incomplete OR corrupt OR bad_address
 def stream_duplicate_keys(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The application ids that have arrived more than once."""
     rows = _applications(spark, folder)
-    return monitors.watch_repeated_keys(rows, APPLICATION_RULES.key, "fecha_carga", _output(spark, output)).catch_up()
+    monitor = monitors.watch_repeated_keys(rows, APPLICATION_RULES.key, "fecha_carga", output_folder(spark, output))
+    return monitor.catch_up()
 
 
 STREAM_DUPLICATE_KEYS_SQL = """
@@ -60,7 +56,7 @@ def stream_daily_quality(spark: SparkSession, folder: str, output: str | None =
         happened_at="fecha_evento",
         loaded_at="fecha_carga",
         by=["canal"],
-        output=_output(spark, output),
+        output=output_folder(spark, output),
     ).catch_up()
 
 
@@ -77,7 +73,7 @@ FROM checked GROUP BY 1, 2
 def stream_column_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The nulls and dead columns of the applicants that have arrived."""
     applicants = stream_table(spark, folder, "applicants", APPLICANTS_SCHEMA)
-    return monitors.track_column_nulls(applicants, _output(spark, output)).catch_up()
+    return monitors.track_column_nulls(applicants, output_folder(spark, output)).catch_up()
 
 
 STREAM_COLUMN_PROFILE_SQL = f"""
@@ -92,7 +88,7 @@ FROM typed GROUP BY 1
 def stream_schema_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The rows, size tier and dead columns of every legacy table whose rows have arrived."""
     rows = stream_table(spark, folder, "source_rows").withColumnsRenamed(REPORT_NAMES)
-    return monitors.track_schema(rows, legacy_schema(spark, folder).columns, _output(spark, output)).catch_up()
+    return monitors.track_schema(rows, legacy_schema(spark, folder).columns, output_folder(spark, output)).catch_up()
 
 
 STREAM_SCHEMA_INVENTORY_SQL = f"""
@@ -106,7 +102,7 @@ FROM sizes LEFT JOIN (SELECT tabla, count(v) AS filled FROM cell GROUP BY tabla,
 
 def stream_log_progress(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How far each run is, by the log lines that have arrived."""
-    return monitors.track_runs(stream_table(spark, folder, "run_log"), _output(spark, output)).catch_up()
+    return monitors.track_runs(stream_table(spark, folder, "run_log"), output_folder(spark, output)).catch_up()
 
 
 STREAM_LOG_PROGRESS_SQL = f"""
@@ -128,7 +124,7 @@ FROM totals LEFT JOIN furthest USING (log_file)
 def stream_master_inventory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The latest summary of each table, by the workbooks that have arrived."""
     files = stream_table(spark, folder, "inventory_files")
-    return monitors.track_general_inventory(files, _output(spark, output)).catch_up()
+    return monitors.track_general_inventory(files, output_folder(spark, output)).catch_up()
 
 
 STREAM_MASTER_INVENTORY_SQL = f"""

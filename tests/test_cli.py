@@ -63,6 +63,11 @@ def test_an_analysis_can_be_listed_and_saved(spark, small, output, capsys):
     assert next(Path(output).glob("*.csv")).read_text(encoding="utf-8").startswith("nombre,registros")
 
 
+def test_an_analysis_stores_its_work_where_it_is_told(spark, small, output):
+    main(["query", "--name", "target_ddl", "--data", small, "--store-in", output])
+    assert list(Path(output).glob("*/script.sql/*.txt"))
+
+
 def test_only_the_steps_of_the_block_are_discarded(spark):
     kept = materialize(spark.range(2))
     before = files_below(shared_folder(spark))
