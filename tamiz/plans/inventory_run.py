@@ -23,7 +23,7 @@ from tamiz.operators.schema_rules import classify_rows, kept_columns, schema_rul
 from tamiz.operators.table_profile import detail_by_declaration, detail_by_values
 from tamiz.plans.master_report import REPORT_FOLDER, report_on_census, take_census
 from tamiz.plans.run_log import RUN_LOG_FOLDER
-from tamiz.plans.waves import isolate_failures, table_waves
+from tamiz.plans.waves import MAX_NAMES_IN_FILTER, isolate_failures, table_waves
 from tamiz.runtime.scratch import materialize, write_and_read
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing
@@ -107,15 +107,19 @@ def run_inventory(
     spark = entries.sparkSession
     inventories = Inventories(spark, output, catalog_name)
     earlier = None if earlier_files is None else workbooks.inventories(earlier_files, catalog_name)
-    plan = materialize(_plan(schema, entries, catalog_name, tiers, _finished(inventories, earlier)))
+    plan, rows = run_concurrently(
+        spark,
+        lambda: materialize(_plan(schema, entries, catalog_name, tiers, _finished(inventories, earlier))),
+        lambda: schema.rows if catalog_name == MASSIVE else _without_massive_tables(schema.rows, tiers),
+    )
     pending = plan.where(F.col("estado").isin(*AUDITED_TIERS) & ~F.col("finished"))
     audit = _profile_metadata if catalog_name == MASSIVE else _audit_rows
 
     def audit_wave(wave: Column) -> None:
         with inventories.commits.commit() as path:
-            audit(schema, pending.where(wave), schema.rows.where(wave), path)
+            audit(schema, pending.where(wave), rows.where(wave), path)
 
-    failures = isolate_failures(pending, table_waves(schema.rows, waves), audit_wave, max_failures)
+    failures = isolate_failures(pending, table_waves(rows, waves), audit_wave, max_failures)
     outcomes = _outcomes(plan, _finished(inventories, earlier), failures)
     run_log, _ = run_concurrently(
         spark,
@@ -159,6 +163,13 @@ def _plan(
     )
 
 
+def _without_massive_tables(rows: DataFrame, tiers: SizeTiers) -> DataFrame:
+    """Leave the largest tables out of the scan. Having no rules they would drop out anyway, but only later."""
+    massive = row_counts(rows).where(F.col("filas") > tiers.massive_above)
+    names = [table.tabla for table in massive.orderBy(F.desc("filas")).take(MAX_NAMES_IN_FILTER)]
+    return rows.where(~F.col("tabla").isin(names)) if names else rows
+
+
 def _audit_rows(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path: str) -> None:
     """Write the four-part inventories of `tables`; columns are profiled on the stored rows, which are far slimmer."""
     classified = with_part(classify_rows(rows, schema_rules(schema, tables)))
