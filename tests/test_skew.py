@@ -1,5 +1,8 @@
 """Joins and ordered calculations are exact, and no task gets a hot key's rows all to itself."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -73,3 +76,11 @@ def test_ordered_calculations_equal_their_windows(skewed, by):
 
 def test_numbering_spreads_a_hot_group(skewed, uncoalesced):
     assert largest_share(number_rows(skewed, ["key"], ["place"], "number").where("number > 0")) < 0.2
+
+
+def test_the_plan_holds_each_range_bound_once_per_scan(spark):
+    rows = spark.range(ROWS).select(F.format_string("key-%05d", "id").alias("name"), (F.col("id") % 2).alias("half"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "50"}):
+        bounds = Counter(re.findall(r"key-[0-9]{5}", plan_of(number_rows(rows, ["half"], ["name"], "number"))))
+    assert len(bounds) > 100
+    assert set(bounds.values()) == {2}
