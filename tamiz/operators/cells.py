@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import can_broadcast, lookup_join, measured
+from tamiz.operators.joins import Lookup, lookup_join
 
 COLUMN_KEY = ["tabla", "column_id"]
 
@@ -45,8 +45,8 @@ def cells_covering(rows: DataFrame, columns: DataFrame) -> DataFrame:
     Other cells are skipped only if the list can be broadcast. Aggregating them in vain costs less
     than shuffling every row to its table's list.
     """
-    wanted = measured(_wanted_per_table(columns))
-    return _pick(rows, wanted) if can_broadcast(wanted) else filled_cells(rows)
+    wanted = Lookup(_wanted_per_table(columns))
+    return _pick(rows, wanted) if wanted.can_broadcast else filled_cells(rows)
 
 
 def filled_cells_of(rows: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
@@ -58,7 +58,7 @@ def _wanted_per_table(columns: DataFrame, *attributes: str) -> DataFrame:
     return columns.groupBy("tabla").agg(in_column_order(*attributes).alias("wanted"))
 
 
-def _pick(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def _pick(rows: DataFrame, wanted: DataFrame | Lookup) -> DataFrame:
     cells = lookup_join(rows, wanted, ["tabla"]).select("row_id", "tabla", "cells", F.inline("wanted"))
     return cells.withColumn("value", cell_at(F.col("column_id"))).drop("cells").where(F.col("value").isNotNull())
 

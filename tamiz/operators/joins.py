@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.functions.names import column
-from tamiz.runtime.filesystem import input_bytes
-from tamiz.runtime.scratch import materialize
+from tamiz.functions.sizes import row_bytes
+from tamiz.runtime.scratch import materialize_observing
 from tamiz.runtime.session import broadcast_limit, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
+SLICE = "_salt"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -22,55 +23,73 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return union_all(frames[: len(frames) // 2]).unionByName(union_all(frames[len(frames) // 2 :]))
 
 
-def can_broadcast(lookup: DataFrame) -> bool:
-    """Whether all that `lookup` reads is within the session's broadcast threshold."""
-    return input_bytes(lookup) <= broadcast_limit(lookup.sparkSession)
+class Lookup:
+    """A table that others are joined to. It is stored once, and weighed on the way as the rows it is in memory.
 
-
-def measured(lookup: DataFrame) -> DataFrame:
-    """`lookup`, written out if that is the only way to learn whether it `can_broadcast`.
-
-    Adaptive execution would learn the same, but only after it had begun to shuffle the other side.
+    Adaptive execution would learn the same size, but only after it had begun to shuffle the other side.
     """
-    is_decided = broadcast_limit(lookup.sparkSession) <= 0 or can_broadcast(lookup)
-    return lookup if is_decided else materialize(lookup)
 
+    def __init__(self, rows: DataFrame):
+        self.rows, self.can_broadcast = rows, False
+        limit = broadcast_limit(rows.sparkSession)
+        if limit > 0:
+            self.rows, size = materialize_observing(rows, bytes=F.sum(row_bytes(rows.schema)))
+            self.can_broadcast = (size["bytes"] or 0) <= limit
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `lookup` that is no larger than what it reads.
 
-    The lookup is broadcast if its `measured` size allows, and goes through `salted_join` if not.
-    `how` is inner, left, semi or anti.
+def lookup_join(rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, whose keys may be skewed, to `lookup`.
+
+    The lookup is broadcast if its rows fit the session's threshold, and goes through `salted_join`
+    if not. `how` is inner, left, semi or anti.
     """
-    lookup = measured(lookup)
-    if can_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows, lookup, on, how)
+    lookup = lookup if isinstance(lookup, Lookup) else Lookup(lookup)
+    if lookup.can_broadcast:
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    return salted_join(rows, lookup.rows, on, how)
 
 
-def salted_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A shuffle join that cuts each hot key of `rows` into slices, in proportion to its share.
 
     Only the partners of hot keys are repeated, once per slice. `how` is inner, left, semi or anti.
+    A caller who has the `count` of rows per key saves a pass by handing it over as `key_counts`;
+    rare keys may be missing there.
+    """
+    return sliced_join(rows, other, on, how, key_counts).drop(SLICE)
+
+
+def sliced_join(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """`salted_join`, with the column `SLICE`: 0 for the keys that were not cut, from 1 for the others.
+
+    The result is partitioned by `on` and `SLICE`, so a window over those needs no further shuffle.
     """
     key_hash = F.xxhash64(*map(column, on))
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+    if key_counts is None:
+        counts = rows.groupBy(key_hash.alias("_key_hash")).count()
+    else:
+        counts = key_counts.select(key_hash.alias("_key_hash"), "count")
+    hot_keys = F.broadcast(_hot_keys(counts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sliced = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return sliced.withColumn("_salt", salt).drop("_key_hash", "_slices")
+        return sliced.withColumn(SLICE, salt).drop("_key_hash", "_slices")
 
-    slices = F.col("_slices")
-    one_slice = F.when(slices.isNotNull(), F.pmod(_scatter(rows), slices)).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(slices - 1, F.lit(0))))
-    return salted(rows, one_slice).join(salted(other, every_slice), [*on, "_salt"], how).drop("_salt")
+    slices, uncut = F.col("_slices"), F.lit(0).cast("bigint")
+    one_slice = F.when(slices.isNotNull(), F.pmod(_scatter(rows), slices) + 1).otherwise(uncut)
+    every_slice = F.explode(F.coalesce(F.sequence(uncut + 1, slices), F.array(uncut)))
+    # Without the hint Spark would judge `other` by its compressed files, and might broadcast it after all.
+    return salted(rows, one_slice).join(salted(other, every_slice).hint("merge"), [*on, SLICE], how)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys that fill more than one of n equal slices of `rows`: fewer than n pairs of numbers."""
-    all_slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
+def _hot_keys(counts: DataFrame) -> DataFrame:
+    """The keys that fill more than one of n equal slices of the rows: fewer than n pairs of numbers."""
+    all_slices = SLICES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
     sliced = counts.select("_key_hash", F.ceil(share * all_slices).alias("_slices"))
     return sliced.where(F.col("_slices") > 1).limit(all_slices)
 

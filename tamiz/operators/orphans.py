@@ -9,7 +9,7 @@ from tamiz.functions.figures import or_zero
 from tamiz.functions.names import column
 from tamiz.operators.constraints import key_layouts, local_foreign_keys
 from tamiz.operators.graphs import nearest_source
-from tamiz.operators.joins import lookup_join, measured
+from tamiz.operators.joins import Lookup, lookup_join
 from tamiz.operators.keys import has_null, key_values
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
@@ -102,12 +102,12 @@ def cascade_orphans(schema: SourceSchema) -> DataFrame:
     ends = materialize(_both_ends(schema.rows, _checkable_foreign_keys(schema)))
     child_rows, parent_rows = ends.where(_refers()), ends.where(~_refers())
     key, shared = ["parent_key", "key"], F.col("holders") > 1
-    holders = measured(parent_rows.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("holders")))
+    holders = Lookup(parent_rows.groupBy(*key).agg(F.min("row_id").alias("first"), F.count("*").alias("holders")))
     holder = F.when(shared, node("first", F.col("parent_key"))).when(~shared, node("first"))
     links = lookup_join(child_rows, holders, key, "left").select(
         node("row_id").alias("node"), holder.alias("parent")
     )
-    gates = lookup_join(parent_rows, holders.where(shared), key).select(
+    gates = lookup_join(parent_rows, holders.rows.where(shared), key).select(
         holder.alias("node"), node("row_id").alias("parent")
     )
     fallen = (

@@ -14,7 +14,7 @@ from tamiz.functions.text import is_corrupt, is_email, strip_illegal
 from tamiz.functions.type_maps import is_binary_type
 from tamiz.operators.cells import COLUMN_KEY, cell_at, in_column_order, row_counts
 from tamiz.operators.constraints import audited_key_columns, primary_keys
-from tamiz.operators.joins import can_broadcast, flag_repeats, lookup_join, measured
+from tamiz.operators.joins import Lookup, flag_repeats, lookup_join
 from tamiz.operators.row_rules import REASON, REASON_END, Rule
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
@@ -95,7 +95,7 @@ def _reasons(rule: Rule, names: Column) -> Column:
 
 def classify_rows(rows: DataFrame, rules: DataFrame, with_cells: bool = True) -> DataFrame:
     """`row_id`, `tabla`, the cleaned `cells` of the kept columns, and `rejection_reason` (empty if clean)."""
-    rules = measured(rules)
+    rules = Lookup(rules)
     cleaned = F.transform("kept", lambda kept: strip_illegal(cell_at(kept.source))).alias("cleaned")
     checked = lookup_join(rows, rules, ["tabla"]).select(
         "row_id",
@@ -105,7 +105,7 @@ def classify_rows(rows: DataFrame, rules: DataFrame, with_cells: bool = True) ->
         F.col("key.columna").alias("key_name"),
         F.concat(*[_reasons(rule, names) for rule, names in _single_row_failures().items()]).alias("reasons"),
     )
-    if not can_broadcast(rules):
+    if not rules.can_broadcast:
         # Finding repeats reads these rows more than once, and each time would shuffle them to their rules.
         checked = materialize(checked)
     repeated_key = F.when(F.col("repeated"), _reason(Rule.DUPLICADO_EN_PK, F.col("key_name")))
@@ -157,15 +157,15 @@ def estimate_quality(schema: SourceSchema, catalog: DataFrame, sample_size: int
     before the ranking, which therefore sees about twice the sample however large the table is.
     """
     counts = row_counts(schema.rows).join(catalog.select("tabla").distinct(), "tabla")
-    tables = measured(counts.join(_layouts(schema), "tabla", "left"))
+    tables = Lookup(counts.join(_layouts(schema), "tabla", "left"))
     draw = F.xxhash64("row_id") / 2.0**64 + 0.5
     # The chance that fewer than `sample_size` rows pass is below 1e-40 for any size.
     shortlisted = draw * F.col("filas") <= 2 * sample_size + 100
     rows = schema.rows
-    if not can_broadcast(tables):
+    if not tables.can_broadcast:
         # The join below will shuffle the rows, so thin out the largest tables first.
-        largest = F.broadcast(tables.select("tabla", "filas").orderBy(F.desc("filas")).limit(_TABLES_THINNED_EARLY))
-        rows = rows.join(largest, "tabla", "left").where(F.col("filas").isNull() | shortlisted).drop("filas")
+        largest = tables.rows.select("tabla", "filas").orderBy(F.desc("filas")).limit(_TABLES_THINNED_EARLY)
+        rows = rows.join(F.broadcast(largest), "tabla", "left").where(F.col("filas").isNull() | shortlisted).drop("filas")
     fails = F.col("kept").isNotNull() & (F.array_size(F.concat(_corrupt_columns(), _bad_email_columns())) > 0)
     shortlist = lookup_join(rows, tables, ["tabla"]).where(shortlisted).withColumn("fails", fails)
     place = F.row_number().over(Window.partitionBy("tabla").orderBy(draw, "row_id"))

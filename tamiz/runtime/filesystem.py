@@ -60,6 +60,14 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Let Spark remove now the shuffle files that nothing can read any more.
+
+    It learns of them from a garbage collection, which an idle JVM runs only every half hour.
+    """
+    spark._jvm.System.gc()
+
+
 def input_bytes(frame: DataFrame) -> int:
     """The stored size of everything that `frame` reads, found without running a job.
 

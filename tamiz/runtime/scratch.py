@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.runtime.filesystem import literal_path, temporary_folder
+from tamiz.runtime.filesystem import literal_path, release_shuffle_files, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STEPS_FOLDER_SETTING = "spark.tamiz.stepsFolder"
@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tamiz-"))
     return context.getCheckpointDir()
@@ -31,6 +31,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tamiz/{label}-{uuid.uuid4().hex}"
 
 
+def step_folder(spark: SparkSession) -> str:
+    """The path of a not yet existing folder for an intermediate result; see `discarding_steps`."""
+    steps = spark.conf.get(_STEPS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tamiz/steps"
+    return f"{steps}/{uuid.uuid4().hex}"
+
+
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
     """Write `frame` as Parquet to a new `path` and return the written table."""
     frame.write.parquet(path)
@@ -43,16 +49,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, a Parquet table has a known size and can be read column by column, so
     later joins are planned on facts rather than estimates.
     """
-    spark = frame.sparkSession
-    steps = spark.conf.get(_STEPS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tamiz/steps"
-    return write_and_read(frame, f"{steps}/{uuid.uuid4().hex}")
+    return write_and_read(frame, step_folder(frame.sparkSession))
+
+
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, also computing the named aggregates in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(frame.observe(observation, *named)), observation.get
 
 
 def materialize_counting(frame: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
     """`materialize`, also counting in the same pass the rows that meet each named condition."""
-    observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(frame.observe(observation, *counts)), observation.get
+    return materialize_observing(frame, **{name: F.count_if(condition) for name, condition in conditions.items()})
+
+
+def materialize_releasing(frame: DataFrame) -> DataFrame:
+    """`materialize` for a step with large shuffles, whose disk the following steps can then use."""
+    stored = materialize(frame)
+    release_shuffle_files(frame.sparkSession)
+    return stored
 
 
 @contextmanager

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tamiz.operators.joins import flag_repeats, lookup_join, salted_join
+from tamiz.operators.joins import Lookup, flag_repeats, lookup_join, salted_join
 from tamiz.operators.ordering import carry_forward, number_rows, running_total
+from tamiz.runtime.filesystem import input_bytes
 from tamiz.runtime.scratch import materialize
 from tests.building import plan_of, settings
 from tests.comparing import assert_same_rows
@@ -63,6 +64,22 @@ def test_a_lookup_is_broadcast_only_after_its_size_is_known(spark, skewed):
         assert "_salt" in plan_of(lookup_join(skewed, many, ["key"]))
 
 
+def test_a_lookup_that_is_small_only_on_disk_is_not_broadcast(spark, skewed):
+    nested = F.array(F.struct(F.create_map(F.lit("note"), F.repeat(F.lit("x"), 1000))))
+    lookup = materialize(spark.range(200, numPartitions=1).select(F.col("id").alias("key"), nested.alias("nested")))
+    assert input_bytes(lookup) < 16_000
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert not Lookup(lookup).can_broadcast
+        assert "SortMergeJoin" in plan_of(lookup_join(skewed, lookup, ["key"]))
+
+
+def test_known_counts_spread_a_hot_key_as_well(spark, skewed, without_broadcast, uncoalesced):
+    counts = materialize(skewed.groupBy("key").count().where("count > 1"))
+    joined = salted_join(skewed, spark.range(700).toDF("key"), ["key"], key_counts=counts)
+    assert joined.count() == skewed.where("key IS NOT NULL").count()
+    assert largest_share(joined) < 0.2
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_ordered_calculations_equal_their_windows(skewed, by):
     rare = F.when(F.col("id") % 501 == 0, F.col("id"))
