@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tamiz.operators.joins import Lookup, lookup_join
 
 COLUMN_KEY = ["tabla", "column_id"]
+# A filter of table names has this many words of 64 bits, however many names go into it.
+_FILTER_WORDS = 2**19
 
 
 def cell_at(column_id: Column) -> Column:
@@ -28,6 +30,18 @@ def with_row_count(tables: DataFrame, rows: DataFrame, name: str = "filas") -> D
     return tables.join(row_counts(rows, name), "tabla", "left").fillna(0, [name])
 
 
+def rows_covering(rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The rows of `tables`, and hardly any others, without a shuffle: join what is made of them to `tables`.
+
+    The names are broadcast as a bitmap of their hashes, so the plan is the same for any number of them.
+    A million names let three percent of the other tables through.
+    """
+    word = F.shiftrightunsigned(F.xxhash64("tabla"), 6) % _FILTER_WORDS
+    bit = F.expr("shiftleft(1L, int(xxhash64(tabla) & 63))")
+    bitmap = tables.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 def filled_cells(rows: DataFrame) -> DataFrame:
     """`row_id`, `tabla`, `column_id` and `value` of every non-null cell.
 

@@ -3,8 +3,8 @@
 None of them limits the depth. Each pass replaces links by longer shortcuts without adding any, so
 a chain of n links takes about log2(n) passes; only where every node has several unsettled parents
 do distances advance one level per pass. The state is stored after every pass, which keeps plans
-short and lets the job survive a lost executor. A hub costs no more than other nodes: its links are
-aggregated on the map side and joined through `lookup_join`.
+short and lets the job survive a lost executor; older states are removed. A hub costs no more than
+other nodes: its links are aggregated on the map side and joined through `lookup_join`.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.operators.joins import lookup_join
-from tamiz.runtime.scratch import materialize, materialize_counting
+from tamiz.runtime.scratch import Passes, materialize, materialize_counting
 
 # Shortcuts inside a cycle double in length on every pass; no real path comes near this ceiling.
 _LONGEST_SHORTCUT = 2**60
@@ -30,8 +30,10 @@ def connected_groups(links: DataFrame) -> DataFrame:
             F.greatest("node", "parent").alias("high"), F.least("node", "parent").alias("low")
         )
     )
+    passes = Passes(links.sparkSession)
     while True:
-        state, counts = materialize_counting(_small_star(_large_star(state)), moved=F.col("moved"))
+        with passes.next():
+            state, counts = materialize_counting(_small_star(_large_star(state)), moved=F.col("moved"))
         if not counts["moved"]:
             members = state.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("root"))
             return members.distinct()
@@ -69,10 +71,11 @@ def longest_chains(links: DataFrame) -> DataFrame:
     both = links.select("node", F.explode(F.array("parent", F.lit(None))).alias("parent"))
     at_least_one = _first_state(both).withColumn("steps", F.lit(1).cast("bigint"))
     state, counts = materialize_counting(at_least_one, open=_is_link())
-    open_before = None
+    open_before, passes = None, Passes(links.sparkSession)
     while counts["open"] not in (0, open_before):
         open_before = counts["open"]
-        state, counts = materialize_counting(_keep_best(_advance(state, F.max), F.max), open=_is_link())
+        with passes.next():
+            state, counts = materialize_counting(_keep_best(_advance(state, F.max), F.max), open=_is_link())
     return state.groupBy("node").agg(F.when(F.count("parent") == 0, F.max("steps")).alias("steps"))
 
 
@@ -91,11 +94,13 @@ def nearest_source(links: DataFrame, gates: DataFrame | None = None) -> DataFram
         loops = _first_state(gates.select("node", F.col("node").alias("parent")).distinct())
         state = state.unionByName(loops.withColumn("steps", F.lit(0)))
     state, counts = materialize_counting(state, **news)
+    passes = Passes(links.sparkSession)
     while counts["open"] and counts["improved"]:
-        offers = _advance(state, F.min)
-        if gates is not None:
-            offers = offers.unionByName(_opened_gates(gates, state), allowMissingColumns=True)
-        state, counts = materialize_counting(_keep_best(offers, F.min), **news)
+        with passes.next():
+            offers = _advance(state, F.min)
+            if gates is not None:
+                offers = offers.unionByName(_opened_gates(gates, state), allowMissingColumns=True)
+            state, counts = materialize_counting(_keep_best(offers, F.min), **news)
     return state.where(~_is_link()).groupBy("node").agg(F.min("steps").alias("steps"), F.min("origin").alias("origin"))
 
 

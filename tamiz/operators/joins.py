@@ -2,17 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.functions.names import column
 from tamiz.functions.sizes import row_bytes
-from tamiz.runtime.scratch import materialize_observing
+from tamiz.runtime.scratch import materialize, materialize_observing
 from tamiz.runtime.session import broadcast_limit, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
-SLICE = "_salt"
+_SLICE = "_salt"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -58,15 +58,15 @@ def salted_join(
     A caller who has the `count` of rows per key saves a pass by handing it over as `key_counts`;
     rare keys may be missing there.
     """
-    return sliced_join(rows, other, on, how, key_counts).drop(SLICE)
+    return _sliced_join(rows, other, on, how, key_counts).drop(_SLICE)
 
 
-def sliced_join(
+def _sliced_join(
     rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """`salted_join`, with the column `SLICE`: 0 for the keys that were not cut, from 1 for the others.
+    """`salted_join`, with the column `_SLICE`: 0 for the keys that were not cut, from 1 for the others.
 
-    The result is partitioned by `on` and `SLICE`, so a window over those needs no further shuffle.
+    The result is partitioned by `on` and `_SLICE`, so a window over those needs no further shuffle.
     """
     key_hash = F.xxhash64(*map(column, on))
     if key_counts is None:
@@ -77,13 +77,13 @@ def sliced_join(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sliced = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return sliced.withColumn(SLICE, salt).drop("_key_hash", "_slices")
+        return sliced.withColumn(_SLICE, salt).drop("_key_hash", "_slices")
 
     slices, uncut = F.col("_slices"), F.lit(0).cast("bigint")
     one_slice = F.when(slices.isNotNull(), F.pmod(_scatter(rows), slices) + 1).otherwise(uncut)
     every_slice = F.explode(F.coalesce(F.sequence(uncut + 1, slices), F.array(uncut)))
     # Without the hint Spark would judge `other` by its compressed files, and might broadcast it after all.
-    return salted(rows, one_slice).join(salted(other, every_slice).hint("merge"), [*on, SLICE], how)
+    return salted(rows, one_slice).join(salted(other, every_slice).hint("merge"), [*on, _SLICE], how)
 
 
 def _hot_keys(counts: DataFrame) -> DataFrame:
@@ -114,3 +114,32 @@ def flag_repeats(rows: DataFrame, key: Column, flag: str) -> DataFrame:
     counts = keyed.where(F.col("_key").isNotNull()).groupBy("_key").count()
     repeated = counts.where(F.col("count") > 1).select("_key", F.lit(True).alias(flag))
     return lookup_join(keyed, repeated, ["_key"], "left").withColumn(flag, F.col(flag).isNotNull()).drop("_key")
+
+
+def lookup_flagging_repeats(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    columns: Sequence[Column | str],
+    key: Column,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
+    """`on` and `columns` of a `lookup_join`, and `repeated`: whether another row has the same `on` and `key`.
+
+    `key` may refer to `columns` by name, and a null key repeats nothing. Where the join must shuffle,
+    it leaves every group but the hot ones whole in one task, so their repeats are found right there
+    and their rows are shuffled only once.
+    """
+    lookup = Lookup(lookup)
+    selected = [on, *columns, F.when(key.isNotNull(), F.struct(on, key.alias("key"))).alias("_identity")]
+
+    def by_counting(joined: DataFrame) -> DataFrame:
+        return flag_repeats(joined, F.col("_identity"), "repeated").drop("_identity")
+
+    if lookup.can_broadcast:
+        return by_counting(lookup_join(rows, lookup, [on]).select(*selected))
+    key_counts = materialize(rows.groupBy(on).count()) if key_counts is None else key_counts
+    joined = _sliced_join(rows, lookup.rows, [on], key_counts=key_counts).select(*selected, _SLICE)
+    is_repeated = F.count("_identity").over(Window.partitionBy(on, _SLICE, "_identity")) > 1
+    whole = joined.where(F.col(_SLICE) < 1).withColumn("repeated", is_repeated).drop(_SLICE, "_identity")
+    return whole.unionByName(by_counting(materialize(joined.where(F.col(_SLICE) >= 1).drop(_SLICE))))

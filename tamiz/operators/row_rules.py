@@ -123,11 +123,11 @@ def dirty_part(classified: DataFrame) -> DataFrame:
     return classified.where(F.col(REASON) != "")
 
 
-def with_part(classified: DataFrame) -> DataFrame:
-    """For writing both parts in one pass: add `parte` (CLEAN or DIRTY), and leave a clean row's reason null."""
+def with_part(classified: DataFrame, name: str = PART) -> DataFrame:
+    """For writing both parts in one pass: add `name` (CLEAN or DIRTY), and leave a clean row's reason null."""
     is_dirty = F.col(REASON) != ""
     return classified.withColumns(
-        {PART: F.when(is_dirty, DIRTY).otherwise(CLEAN), REASON: F.when(is_dirty, F.col(REASON))}
+        {name: F.when(is_dirty, DIRTY).otherwise(CLEAN), REASON: F.when(is_dirty, F.col(REASON))}
     )
 
 

@@ -14,9 +14,8 @@ from tamiz.functions.text import is_corrupt, is_email, strip_illegal
 from tamiz.functions.type_maps import is_binary_type
 from tamiz.operators.cells import COLUMN_KEY, cell_at, in_column_order, row_counts
 from tamiz.operators.constraints import audited_key_columns, primary_keys
-from tamiz.operators.joins import Lookup, flag_repeats, lookup_join
+from tamiz.operators.joins import Lookup, lookup_flagging_repeats, lookup_join
 from tamiz.operators.row_rules import REASON, REASON_END, Rule
-from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
 _TABLES_THINNED_EARLY = 10_000
@@ -56,6 +55,13 @@ def schema_rules(schema: SourceSchema, catalog: DataFrame) -> DataFrame:
     )
 
 
+def rules_of_every_table(schema: SourceSchema, entries: DataFrame) -> DataFrame:
+    """`schema_rules` for all tables, catalogued or not; a column is mandatory if any of the `entries` says so."""
+    mandatory = entries.groupBy("tabla").agg(F.array_distinct(F.flatten(F.collect_set("not_null"))).alias("not_null"))
+    tables = schema.columns.select("tabla").distinct().join(mandatory, "tabla", "left")
+    return schema_rules(schema, tables.withColumn("entry_id", F.lit(0)))
+
+
 def _failing(columns: str, fails: Callable[[Column], Column]) -> Column:
     """The names of the listed columns whose raw cell `fails`."""
     return F.filter(columns, lambda checked: fails(cell_at(checked.source)))["columna"]
@@ -93,28 +99,27 @@ def _reasons(rule: Rule, names: Column) -> Column:
     return F.transform(names, lambda name: _reason(rule, name))
 
 
-def classify_rows(rows: DataFrame, rules: DataFrame, with_cells: bool = True) -> DataFrame:
-    """`row_id`, `tabla`, the cleaned `cells` of the kept columns, and `rejection_reason` (empty if clean)."""
-    rules = Lookup(rules)
+def classify_rows(
+    rows: DataFrame, rules: DataFrame, with_cells: bool = True, counts: DataFrame | None = None
+) -> DataFrame:
+    """`row_id`, `tabla`, the cleaned `cells` of the kept columns, and `rejection_reason` (empty if clean).
+
+    `counts`, each `tabla` with its `filas`, save counting the rows to find the hot tables.
+    """
+    # Under the name `cells`, these would be what the rules beside them read.
     cleaned = F.transform("kept", lambda kept: strip_illegal(cell_at(kept.source))).alias("cleaned")
-    checked = lookup_join(rows, rules, ["tabla"]).select(
+    columns = [
         "row_id",
-        "tabla",
         *([cleaned] if with_cells else []),
-        F.when(F.col("key").isNotNull(), F.struct("tabla", _key_value())).alias("key_value"),
         F.col("key.columna").alias("key_name"),
         F.concat(*[_reasons(rule, names) for rule, names in _single_row_failures().items()]).alias("reasons"),
-    )
-    if not rules.can_broadcast:
-        # Finding repeats reads these rows more than once, and each time would shuffle them to their rules.
-        checked = materialize(checked)
+    ]
+    key = F.when(F.col("key").isNotNull(), F.struct(_key_value()))
+    key_counts = None if counts is None else counts.groupBy("tabla").agg(F.max("filas").alias("count"))
     repeated_key = F.when(F.col("repeated"), _reason(Rule.DUPLICADO_EN_PK, F.col("key_name")))
-    return (
-        flag_repeats(checked, F.col("key_value"), "repeated")
-        .withColumn(REASON, F.concat_ws("", repeated_key, "reasons"))
-        .withColumnRenamed("cleaned", "cells")
-        .drop("key_value", "key_name", "reasons", "repeated")
-    )
+    checked = lookup_flagging_repeats(rows, rules, "tabla", columns, key, key_counts)
+    cells = [F.col("cleaned").alias("cells")] if with_cells else []
+    return checked.select("row_id", "tabla", *cells, F.concat_ws("", repeated_key, "reasons").alias(REASON))
 
 
 def count_verdicts(classified: DataFrame) -> DataFrame:
@@ -165,7 +170,8 @@ def estimate_quality(schema: SourceSchema, catalog: DataFrame, sample_size: int
     if not tables.can_broadcast:
         # The join below will shuffle the rows, so thin out the largest tables first.
         largest = tables.rows.select("tabla", "filas").orderBy(F.desc("filas")).limit(_TABLES_THINNED_EARLY)
-        rows = rows.join(F.broadcast(largest), "tabla", "left").where(F.col("filas").isNull() | shortlisted).drop("filas")
+        rows = rows.join(F.broadcast(largest), "tabla", "left")
+        rows = rows.where(F.col("filas").isNull() | shortlisted).drop("filas")
     fails = F.col("kept").isNotNull() & (F.array_size(F.concat(_corrupt_columns(), _bad_email_columns())) > 0)
     shortlist = lookup_join(rows, tables, ["tabla"]).where(shortlisted).withColumn("fails", fails)
     place = F.row_number().over(Window.partitionBy("tabla").orderBy(draw, "row_id"))

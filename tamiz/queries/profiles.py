@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tamiz.operators import schema_profile, table_profile
 from tamiz.operators.catalog import MASSIVE, NORMAL
-from tamiz.operators.cells import COLUMN_KEY
+from tamiz.operators.cells import COLUMN_KEY, row_counts, rows_covering, with_row_count
 from tamiz.operators.sanitize import auditable
 from tamiz.operators.schema_rules import kept_columns
 from tamiz.queries import sql_terms as sql
@@ -53,9 +53,9 @@ FROM counted
 
 def schema_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The column sheets of all tables of the normal catalog, with types inferred from their values."""
-    schema = legacy_schema(spark, folder)
-    columns = kept_columns(schema).join(catalog_entries(spark, folder, NORMAL), "tabla", "semi")
-    counts = schema_profile.audited_null_counts(schema.rows, columns)
+    schema, catalog = legacy_schema(spark, folder), catalog_entries(spark, folder, NORMAL)
+    columns = kept_columns(schema).join(catalog, "tabla", "semi").join(row_counts(schema.rows), "tabla")
+    counts = schema_profile.audited_null_counts(rows_covering(schema.rows, catalog), columns)
     return table_profile.detail_by_values(counts, *COLUMN_KEY).drop("porcentaje_nulos")
 
 
@@ -74,9 +74,10 @@ FROM audited GROUP BY tabla, column_id, columna, data_type
 
 def massive_column_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The column sheets of all tables of the massive catalog, with suggestions from the declared types."""
-    schema = legacy_schema(spark, folder)
-    columns = schema.columns.join(catalog_entries(spark, folder, MASSIVE), "tabla", "semi")
-    return table_profile.detail_by_declaration(schema_profile.raw_null_counts(schema.rows, columns), *COLUMN_KEY)
+    schema, catalog = legacy_schema(spark, folder), catalog_entries(spark, folder, MASSIVE)
+    columns = with_row_count(schema.columns.join(catalog, "tabla", "semi"), schema.rows)
+    counts = schema_profile.raw_null_counts(rows_covering(schema.rows, catalog), columns)
+    return table_profile.detail_by_declaration(counts, *COLUMN_KEY)
 
 
 MASSIVE_COLUMN_DETAIL_SQL = f"""

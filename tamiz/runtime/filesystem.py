@@ -7,7 +7,6 @@ stores) works here too. This is the only module that reaches into the JVM.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +34,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """`path` from the root of its file system, without scheme or host."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().getPath()
+
+
+def files_with_content(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The `absolute_path` of every file that is not empty, at or below the paths that match `pattern`."""
+    system, location = _resolve(spark, pattern)
+    for match in system.globStatus(location) or []:
+        files = system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            if (status := files.next()).getLen():
+                yield status.getPath().toUri().getPath()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it exists."""
     system, location = _resolve(spark, path)
@@ -48,16 +63,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}.")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a new, uniquely named folder inside `parent`, and remove just that folder afterwards."""
-    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
-    system, location = _resolve(spark, folder)
-    system.mkdirs(location)
-    try:
-        yield folder
-    finally:
-        system.delete(location, True)
+class OwnFolder:
+    """A new, uniquely named folder inside `parent`. It is the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self._system, self._location = _resolve(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
 
 
 def release_shuffle_files(spark: SparkSession) -> None:

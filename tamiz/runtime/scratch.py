@@ -4,14 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.runtime.filesystem import literal_path, release_shuffle_files, temporary_folder
+from tamiz.runtime.filesystem import OwnFolder, literal_path, release_shuffle_files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _STEPS_FOLDER_SETTING = "spark.tamiz.stepsFolder"
+_PASS_FOLDER: ContextVar[str | None] = ContextVar("pass_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,8 +35,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def step_folder(spark: SparkSession) -> str:
     """The path of a not yet existing folder for an intermediate result; see `discarding_steps`."""
-    steps = spark.conf.get(_STEPS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tamiz/steps"
-    return f"{steps}/{uuid.uuid4().hex}"
+    return f"{_PASS_FOLDER.get() or _steps_folder(spark)}/{uuid.uuid4().hex}"
+
+
+def _steps_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_STEPS_FOLDER_SETTING, None) or f"{shared_folder(spark)}/tamiz/steps"
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
@@ -52,6 +57,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, step_folder(frame.sparkSession))
 
 
+def materialize_by(frame: DataFrame, partition: str) -> DataFrame:
+    """`materialize`, with a folder for each value of `partition`, so that a filter on it reads nothing else."""
+    folder = step_folder(frame.sparkSession)
+    frame.write.partitionBy(partition).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(literal_path(folder))
+
+
 def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also computing the named aggregates in the same pass."""
     observation = Observation()
@@ -78,9 +90,30 @@ def discarding_steps(spark: SparkSession) -> Iterator[None]:
     Use it once around a whole job, and write the results before the block ends. Without it these
     tables stay, like checkpoints, because a returned DataFrame may still read them.
     """
-    with temporary_folder(spark, f"{shared_folder(spark)}/tamiz") as folder:
-        spark.conf.set(_STEPS_FOLDER_SETTING, folder)
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/tamiz")
+    spark.conf.set(_STEPS_FOLDER_SETTING, folder.path)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STEPS_FOLDER_SETTING)
+        folder.remove()
+
+
+class Passes:
+    """The scratch space of an iteration in which each pass reads only the one before: two passes' worth."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._previous = spark, None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """What is materialized in this block is removed when the following block has ended."""
+        folder = OwnFolder(self._spark, _steps_folder(self._spark))
+        outside = _PASS_FOLDER.set(folder.path)
         try:
             yield
         finally:
-            spark.conf.unset(_STEPS_FOLDER_SETTING)
+            _PASS_FOLDER.reset(outside)
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder

@@ -5,7 +5,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.sources.schema import SourceSchema
@@ -64,6 +66,32 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def paths_to_scans(rows: DataFrame, *columns: str) -> list[list[str]]:
+    """For each scan in the physical plan that reads `columns`, the names of the operators from it up to the top."""
+
+    def below(node, above: list[str]) -> Iterator[list[str]]:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.initialPlan()]
+        if not children and set(columns) <= set(node.schema().fieldNames()):
+            yield above
+        for child in children:
+            yield from below(child, [node.nodeName(), *above])
+
+    return list(below(rows._jdf.queryExecution().executedPlan(), []))
+
+
+def counting_reads(rows: DataFrame, name: str) -> tuple[DataFrame, Accumulator]:
+    """`rows`, and a counter of how many values of the column `name` Spark has computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(name, F.udf(counted, rows.schema[name].dataType)(name)), reads
+
+
 def files_below(folder: str) -> dict[Path, int]:
     """Every file with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
