@@ -54,6 +54,16 @@ class StoredCatalog:
         self.replace(existing.unionByName(appended, allowMissingColumns=True))
 
 
+def owner_of(entries: DataFrame, given: str | None = None) -> str | None:
+    """The owner that the `entries` name as `esquema_origen`, or else the `given` one; ValueError if they disagree."""
+    owners = {given} - {None}
+    if "esquema_origen" in entries.columns:
+        owners |= {owner for (owner,) in entries.select("esquema_origen").dropna().distinct().take(2)}
+    if len(owners) > 1:
+        raise ValueError(f"A catalog lists the tables of one owner, not of both {' and '.join(sorted(owners))}.")
+    return min(owners, default=None)
+
+
 def build_catalog(table_lists: DataFrame, catalog: StoredCatalog) -> DataFrame:
     """Store the tables of the listing as a new catalog, numbered in the order of their first mention.
 

@@ -9,22 +9,27 @@ number of tables, and one huge table is shared by all tasks. Below `output/<cata
 """
 
 import logging
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers, megabytes, megabytes_by_statistics, or_zero
 from tamiz.operators.catalog import MASSIVE, NORMAL
-from tamiz.operators.cells import COLUMN_KEY, row_counts
+from tamiz.operators.cells import COLUMN_KEY, row_counts, rows_covering
 from tamiz.operators.inventories import TYPE_MAPPING
+from tamiz.operators.joins import union_all
 from tamiz.operators.row_rules import CLEAN, DIRTY, PART, REASON, with_part
 from tamiz.operators.schema_profile import audited_null_counts, raw_null_counts
 from tamiz.operators.schema_rules import classify_rows, kept_columns, schema_rules
 from tamiz.operators.table_profile import detail_by_declaration, detail_by_values
+from tamiz.plans.failures import JOB_FAILURES, failing_tables, unreadable_files
 from tamiz.plans.master_report import REPORT_FOLDER, report_on_census, take_census
 from tamiz.plans.run_log import RUN_LOG_FOLDER
-from tamiz.plans.waves import MAX_NAMES_IN_FILTER, isolate_failures, table_waves
-from tamiz.runtime.scratch import materialize, write_and_read
+from tamiz.plans.waves import ROWS_PER_WAVE, Waves
+from tamiz.runtime.scratch import materialize, materialize_observing, write_and_read
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing
 from tamiz.sinks.reports import export_table
@@ -41,6 +46,9 @@ _COLUMN_DETAIL = (
     f"tabla string, column_id int, {COLUMN_SHEET}, nullable_oracle string, porcentaje_nulos string, "
     "estado_columna string"
 )
+_FAILURE = "tabla string, failure string"
+# This many failures are held in memory before they are stored.
+_FAILURES_IN_MEMORY = 1000
 
 
 class Inventories:
@@ -92,35 +100,49 @@ def run_inventory(
     *,
     earlier_files: DataFrame | None = None,
     tiers: SizeTiers = DEFAULT_TIERS,
-    waves: int | None = None,
-    max_failures: int = 20,
+    rows_per_wave: int = ROWS_PER_WAVE,
 ) -> DataFrame:
     """Audit the tables of one catalog that have no inventory yet, then rebuild the master report.
 
     The massive catalog gets the metadata-only profile, which stores no rows; any other the row
     audit. A table is finished if `output` holds its inventory or `earlier_files` its workbook.
 
-    Returns the run's log, one row per entry. `estado` is how the table was routed (ERROR, VACIA,
-    MASIVA, SIN_COLUMNAS, SIN_METADATOS, POCOS or NORMAL), `resultado` what this run did (SKIP,
-    EXITOSO, or why nothing), `error` what went wrong, and the rest is its inventory's summary.
+    Inventories are committed after every `rows_per_wave` rows, at the end of a table. Any number of
+    tables may fail without holding up the others. Files of rows that cannot be read are left out,
+    and the tables that lack rows fail: those with fewer than their landing recorded or, without
+    such a record, those with none.
+
+    Returns the run's log, one row per entry and per unreadable file. `estado` is how the table was
+    routed (ERROR, VACIA, MASIVA, SIN_COLUMNAS, SIN_METADATOS, POCOS or NORMAL), `resultado` what
+    this run did (SKIP, EXITOSO, or why nothing), `error` what went wrong, and the rest is its
+    inventory's summary.
     """
     spark = entries.sparkSession
     inventories = Inventories(spark, output, catalog_name)
     earlier = None if earlier_files is None else workbooks.inventories(earlier_files, catalog_name)
-    plan, rows = run_concurrently(
-        spark,
-        lambda: materialize(_plan(schema, entries, catalog_name, tiers, _finished(inventories, earlier))),
-        lambda: schema.rows if catalog_name == MASSIVE else _without_massive_tables(schema.rows, tiers),
-    )
-    pending = plan.where(F.col("estado").isin(*AUDITED_TIERS) & ~F.col("finished"))
-    audit = _profile_metadata if catalog_name == MASSIVE else _audit_rows
-
-    def audit_wave(wave: Column) -> None:
+    is_pending = F.col("estado").isin(*AUDITED_TIERS) & ~F.col("finished")
+
+    def stored_plan(readable: SourceSchema, is_partial: bool) -> tuple[DataFrame, dict]:
+        plan = _plan(readable, entries, catalog_name, tiers, _finished(inventories, earlier))
+        plan = _failing_if_incomplete(plan, readable) if is_partial else plan
+        return materialize_observing(plan, pending_rows=F.sum(F.when(is_pending, F.col("filas"))))
+
+    try:
+        damaged, (plan, work) = {}, stored_plan(schema, is_partial=False)
+    except JOB_FAILURES:
+        if not (damaged := unreadable_files(spark, schema.rows.inputFiles())):
+            raise
+        schema = schema.without_files(damaged)
+        plan, work = stored_plan(schema, is_partial=True)
+
+    def audit(tables: DataFrame, rows: DataFrame, share: Column) -> None:
+        write = _profile_metadata if catalog_name == MASSIVE else _audit_rows
         with inventories.commits.commit() as path:
-            audit(schema, pending.where(wave), rows.where(wave), path)
+            write(schema, tables.where(share), rows.where(share), path)
 
-    failures = isolate_failures(pending, table_waves(rows, waves), audit_wave, max_failures)
-    outcomes = _outcomes(plan, _finished(inventories, earlier), failures)
+    pending = plan.where(is_pending)
+    failures = _stored(spark, _in_waves(pending, schema.rows, work["pending_rows"], rows_per_wave, audit))
+    outcomes = _outcomes(plan, _finished(inventories, earlier), failures, damaged)
     run_log, _ = run_concurrently(
         spark,
         lambda: export_table(outcomes, f"{output}/{catalog_name}/{RUN_LOG_FOLDER}"),
@@ -144,7 +166,7 @@ def _finished(inventories: Inventories, earlier: DataFrame | None) -> DataFrame:
 def _plan(
     schema: SourceSchema, entries: DataFrame, catalog_name: str, tiers: SizeTiers, finished: DataFrame
 ) -> DataFrame:
-    """The census with each table's `estado` and whether it is `finished`."""
+    """The census with each table's `estado`, the `problem` behind an ERROR, and whether it is `finished`."""
 
     def flag(tables: DataFrame, name: str) -> DataFrame:
         return tables.select("tabla", F.lit(True).alias(name)).distinct()
@@ -160,25 +182,58 @@ def _plan(
         .join(flag(finished, "finished"), "tabla", "left")
         .fillna(False, ["has_columns", "finished"])
         .withColumn("estado", F.when(nothing_to_audit, without_columns).otherwise(F.col("nivel")))
+        .withColumn("problem", F.when(F.col("nivel") == "ERROR", "The dictionary does not list this table."))
     )
 
 
-def _without_massive_tables(rows: DataFrame, tiers: SizeTiers) -> DataFrame:
-    """Leave the largest tables out of the scan. Having no rules they would drop out anyway, but only later."""
-    massive = row_counts(rows).where(F.col("filas") > tiers.massive_above)
-    names = [table.tabla for table in massive.orderBy(F.desc("filas")).take(MAX_NAMES_IN_FILTER)]
-    return rows.where(~F.col("tabla").isin(names)) if names else rows
+def _failing_if_incomplete(plan: DataFrame, schema: SourceSchema) -> DataFrame:
+    """The plan of a run without some files: a table that seems to lack rows is not taken for small or empty."""
+    if schema.landing_log is None:
+        plan = plan.withColumn("filas_extraidas", F.lit(1))
+    else:
+        plan = plan.join(schema.landing_log.select("tabla", "filas_extraidas"), "tabla", "left")
+    lacks_rows = F.col("problem").isNull() & (F.col("filas") < F.col("filas_extraidas"))
+    verdicts = {"nivel": "ERROR", "estado": "ERROR", "problem": "Rows of this table may lie in an unreadable file."}
+    changes = {name: F.when(lacks_rows, verdict).otherwise(F.col(name)) for name, verdict in verdicts.items()}
+    return plan.withColumns(changes).drop("filas_extraidas")
+
+
+def _in_waves(
+    pending: DataFrame,
+    rows: DataFrame,
+    pending_rows: int | None,
+    rows_per_wave: int,
+    audit: Callable[[DataFrame, DataFrame, Column], None],
+) -> Iterator[tuple[str, str]]:
+    """`audit` each wave of the `pending` tables, and yield those that fail with their errors."""
+    if not pending_rows:
+        return
+    waves, rows = Waves(pending, F.col("tabla"), pending_rows, rows_per_wave), rows_covering(rows, pending)
+    try:
+        shares = waves.staged(rows)
+    except JOB_FAILURES:
+        log.warning("Some rows cannot be read, so each wave will scan the source for its own.")
+        shares = waves.filtered(rows)
+    for tables, share in zip(waves.filtered(pending), shares, strict=True):
+        yield from failing_tables(tables, partial(audit, tables, share))
+
+
+def _stored(spark: SparkSession, failures: Iterable[tuple[str, str]]) -> DataFrame:
+    records = ({"tabla": name, "failure": text} for name, text in failures)
+    batches = [materialize(local_table(spark, batch, _FAILURE)) for batch in batched(records, _FAILURES_IN_MEMORY)]
+    return union_all([local_table(spark, [], _FAILURE), *batches])
 
 
 def _audit_rows(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path: str) -> None:
     """Write the four-part inventories of `tables`; columns are profiled on the stored rows, which are far slimmer."""
-    classified = with_part(classify_rows(rows, schema_rules(schema, tables)))
+    classified = with_part(classify_rows(rows, schema_rules(schema, tables), counts=tables))
     # Sorting by table lets a reader skip the other tables without there being a folder for each.
     classified.sortWithinPartitions(PART, "tabla").write.partitionBy(PART).parquet(f"{path}/FILAS")
     stored = read_existing(rows.sparkSession, [f"{path}/FILAS"], classified.schema)
 
     place_among_kept = F.row_number().over(Window.partitionBy("tabla").orderBy("column_id"))
-    columns = kept_columns(schema).join(tables, "tabla", "semi").withColumn("place", place_among_kept)
+    sizes = tables.select("tabla", "filas").distinct()
+    columns = kept_columns(schema).join(sizes, "tabla").withColumn("place", place_among_kept)
     counts = audited_null_counts(stored, columns, stored_at="place")
     detail = write_and_read(detail_by_values(counts, *COLUMN_KEY, "bytes"), f"{path}/{COLUMN_DETAIL}")
 
@@ -189,24 +244,25 @@ def _audit_rows(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path:
 
 
 def _profile_metadata(schema: SourceSchema, tables: DataFrame, rows: DataFrame, path: str) -> None:
-    """Write the two-part inventories of `tables`, from null counts and the dictionary."""
-    counts = raw_null_counts(rows, schema.columns.join(tables, "tabla", "semi"))
+    """Write the two-part inventories of `tables`, from the dictionary and null counts, here or at the source."""
+    counts = raw_null_counts(rows, schema.columns.join(tables.select("tabla", "filas", "nulos").distinct(), "tabla"))
+    counts = counts.withColumn("cantidad_nulos", F.coalesce(F.get("nulos", F.col("column_id") - 1), "cantidad_nulos"))
     detail = write_and_read(detail_by_declaration(counts, *COLUMN_KEY), f"{path}/{COLUMN_DETAIL}")
     figures = tables.join(detail.groupBy("tabla").agg(*column_totals()), "tabla")
     size = megabytes_by_statistics(F.col("avg_row_len"), F.col("filas"))
     summary_sheet(figures, size).write.parquet(f"{path}/{SUMMARY}")
 
 
-def _outcomes(plan: DataFrame, summaries: DataFrame, failures: dict[str, str]) -> DataFrame:
-    records = [{"tabla": table, "failure": text} for table, text in failures.items()]
+def _outcomes(plan: DataFrame, summaries: DataFrame, failures: DataFrame, damaged: Mapping[str, str]) -> DataFrame:
     state = F.when(F.col("failure").isNotNull(), "ERROR").otherwise(F.col("estado"))
     result = F.when(F.col("finished"), "SKIP").when(state.isin(*AUDITED_TIERS), "EXITOSO").otherwise(state)
-    error = F.when(result == "ERROR", F.coalesce("failure", F.lit("The dictionary does not list this table.")))
+    error = F.when(result == "ERROR", F.coalesce("failure", "problem"))
     rows = F.when(F.col("finished"), F.col("total_filas_oracle")).otherwise(F.col("filas"))
     return (
-        plan.select("entry_id", "tabla", "filas", "estado", "finished")
+        plan.select("entry_id", "tabla", "filas", "estado", "problem", "finished")
         .join(summaries, "tabla", "left")
-        .join(local_table(plan.sparkSession, records, "tabla string, failure string"), "tabla", "left")
+        .join(failures, "tabla", "left")
+        .unionByName(_stored(plan.sparkSession, damaged.items()), allowMissingColumns=True)
         .withColumns({"estado": state, "resultado": result, "error": error, "total_filas_oracle": rows})
         .select("entry_id", "tabla", "estado", "resultado", "error", *summaries.drop("tabla").columns)
         .withColumn("registrado_en", F.localtimestamp())

@@ -12,6 +12,7 @@ from tamiz.operators.catalog import MASSIVE, entries_of
 from tamiz.operators.cells import with_row_count
 from tamiz.operators.constraints import SUMMARY_COLUMNS, as_printed, integrity_totals, with_declared_constraints
 from tamiz.operators.inventories import TYPE_MAPPING
+from tamiz.plans.catalogs import owner_of
 from tamiz.runtime.filesystem import list_names, literal_path
 from tamiz.runtime.scratch import materialize
 from tamiz.runtime.threads import map_concurrently
@@ -67,18 +68,33 @@ def take_census(
     """Each table of a catalog with its `filas`, `avg_row_len`, constraints and size tier `nivel`.
 
     The tier is ERROR for a table that the dictionary lacks; the massive catalog has no upper limit.
+    A table whose rows were left at the source has the `filas` and `nulos` that were counted there,
+    and is MASIVA in any other catalog. The catalog of another owner raises ValueError.
     """
+    owner_of(entries_of(entries, catalog_name), schema.owner)
     catalog = entries_of(entries, catalog_name).select("entry_id", "tabla", "sensible", "not_null")
     known = schema.tables.select("tabla", "avg_row_len", F.lit(True).alias("known"))
-    tier = tiers.without_limit if catalog_name == MASSIVE else tiers.of
+    if catalog_name == MASSIVE:
+        tier = tiers.without_limit(F.col("filas"))
+    else:
+        tier = F.when(F.col("nulos").isNotNull(), "MASIVA").otherwise(tiers.of(F.col("filas")))
     return (
-        with_declared_constraints(with_row_count(catalog, schema.rows), schema)
+        with_declared_constraints(_with_counts(catalog, schema), schema)
         .join(known, "tabla", "left")
-        .withColumn("nivel", F.when(F.col("known"), tier(F.col("filas"))).otherwise("ERROR"))
+        .withColumn("nivel", F.when(F.col("known"), tier).otherwise("ERROR"))
         .drop("known")
     )
 
 
+def _with_counts(tables: DataFrame, schema: SourceSchema) -> DataFrame:
+    counted = with_row_count(tables, schema.rows)
+    if schema.landing_log is None:
+        return counted.withColumn("nulos", F.lit(None).cast("array<bigint>"))
+    at_source = schema.landing_log.where(F.col("nulos").isNotNull()).select("tabla", "filas_origen", "nulos")
+    joined = counted.join(at_source, "tabla", "left")
+    return joined.withColumn("filas", F.coalesce("filas_origen", "filas")).drop("filas_origen")
+
+
 def write_report(
     folder: str,
     summaries: DataFrame,

@@ -1,12 +1,10 @@
 """Extracting every table in numbered pages, so that a stopped extraction can continue."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.operators.cells import row_counts
-from tamiz.operators.joins import lookup_join
 from tamiz.operators.ordering import number_rows
-from tamiz.plans.waves import table_waves
+from tamiz.plans.waves import ROWS_PER_WAVE, Waves
 from tamiz.runtime.scratch import write_and_read
 from tamiz.sinks.commits import CommitFolder, read_existing
 
@@ -33,30 +31,46 @@ class PagedExtract:
         paths = [f"{self._commits.root}/{name}" for name in entry.archivos] if entry else []
         return read_existing(self._commits.spark, paths, _ROWS).where(wanted)
 
-    def extract(self, rows: DataFrame, waves: int | None = None) -> None:
-        """Write the pages of `rows` that are still missing, committing after each wave of tables."""
-        for wave in table_waves(rows, waves):
-            if not self._commits.paths():
-                self._write(self._paginate(rows.where(wave)))
-                continue
-            written = self.index().where(wave)
-            extracted = written.groupBy("tabla").agg(F.sum("filas").alias("filas"))
-            unfinished = row_counts(rows.where(wave)).join(extracted, ["tabla", "filas"], "anti").select("tabla")
-            if not unfinished.isEmpty():
-                pages = self._paginate(lookup_join(rows.where(wave), unfinished, ["tabla"], "semi"))
-                self._write(pages.join(written, _PAGE, "anti"))
-
-    def _paginate(self, rows: DataFrame) -> DataFrame:
-        numbered = number_rows(rows, ["tabla"], ["row_id"], "place")
+    def extract(self, rows: DataFrame, rows_per_wave: int = ROWS_PER_WAVE) -> None:
+        """Write the pages of `rows` that are still missing, with a commit after every `rows_per_wave` rows.
+
+        A wave ends with a page, even inside a table. Waves go in the order of table and `row_id`,
+        so what is missing is all that comes after the last written row.
+        """
+        last = _last_page(self.index()) if self._commits.paths() else None
+        if last:
+            in_same_table = (F.col("tabla") == last.tabla) & (F.col("row_id") > last.ultimo_row_id)
+            rows = rows.where(in_same_table | (F.col("tabla") > last.tabla))
+        for wave in self._waves(rows, rows_per_wave):
+            last = self._write(self._paginate(wave, last))
+
+    def _waves(self, rows: DataFrame, rows_per_wave: int) -> list[DataFrame]:
+        total = rows.count()
+        if total <= rows_per_wave:
+            return [rows] if total else []
+        pages = self._paginate(rows, None).groupBy(*_PAGE)
+        starts = pages.agg(F.min("row_id").alias("row_id"), F.count("*").alias("filas"))
+        return Waves(starts, F.struct("tabla", "row_id"), total, rows_per_wave).staged(rows)
+
+    def _paginate(self, rows: DataFrame, last: Row | None) -> DataFrame:
+        """Add `pagina` to rows that begin right after the page `last`."""
         page = F.expr(f"(place - 1) div {self._page_size} + 1")
+        if last:
+            page += F.when(F.col("tabla") == last.tabla, last.pagina).otherwise(0)
+        numbered = number_rows(rows, ["tabla"], ["row_id"], "place")
         return numbered.select("row_id", "tabla", "cells", page.alias("pagina"))
 
-    def _write(self, pages: DataFrame) -> None:
+    def _write(self, pages: DataFrame) -> Row:
+        """Commit `pages` with their index, and return the last of them."""
         with self._commits.commit() as path:
-            written = write_and_read(pages, f"{path}/FILAS")
-            written.groupBy(*_PAGE).agg(
+            index = write_and_read(pages, f"{path}/FILAS").groupBy(*_PAGE).agg(
                 F.count("*").alias("filas"),
                 F.min("row_id").alias("primer_row_id"),
                 F.max("row_id").alias("ultimo_row_id"),
                 F.collect_set(F.substring_index("_metadata.file_path", "/", -3)).alias("archivos"),
-            ).write.parquet(f"{path}/INDICE")
+            )
+            return _last_page(write_and_read(index, f"{path}/INDICE"))
+
+
+def _last_page(index: DataFrame) -> Row | None:
+    return index.select(*_PAGE, "ultimo_row_id").orderBy(*map(F.desc, _PAGE)).first()

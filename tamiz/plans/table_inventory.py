@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from tamiz.functions.figures import DEFAULT_TIERS, SizeTiers, megabytes
 from tamiz.functions.names import column
-from tamiz.operators.row_rules import CLEAN, DIRTY, TableRules, classify, clean_part, dirty_part
+from tamiz.operators.row_rules import CLEAN, DIRTY, REASON, TableRules, classify, with_part
 from tamiz.operators.sanitize import auditable, drop_heavy
 from tamiz.operators.table_profile import audited_detail, detail_by_declaration, null_totals, per_column
+from tamiz.plans.failures import JOB_FAILURES, failure_text
 from tamiz.plans.run_log import RUN_LOG_FOLDER
-from tamiz.plans.waves import JOB_FAILURES, failure_text
+from tamiz.runtime.filesystem import exists, literal_path
 from tamiz.runtime.threads import map_concurrently
 from tamiz.sinks.commits import CommitFolder, read_existing, write_parts
 from tamiz.sinks.reports import export_table
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 
 _BYTES_PER_FIXED_WIDTH_VALUE = 8
 _TOTALS = "filas bigint, nulos array<bigint>"
+# The folders of CLEAN and DIRTY rows go by a name that no audited table has among its columns.
+_PART_FOLDER = "parte_del_inventario"
 
 
 def inventory_folder(spark: SparkSession, output: str, name: str) -> CommitFolder:
@@ -32,6 +35,19 @@ def inventory_folder(spark: SparkSession, output: str, name: str) -> CommitFolde
     return CommitFolder(spark, f"{output}/{PREFIX}{name}")
 
 
+def read_inventory(spark: SparkSession, output: str, name: str) -> dict[str, DataFrame]:
+    """A table's current inventory by part: CLEAN has no reason column, and a notice stands in for an empty part."""
+    path = inventory_folder(spark, output, name).latest()
+    places = [(sheet, sheet) for sheet in (SUMMARY, COLUMN_DETAIL)]
+    places += [(part, folder) for part in (CLEAN, DIRTY) for folder in (f"FILAS/{_PART_FOLDER}={part}", f"{part}_INFO")]
+    parts = {
+        part: spark.read.parquet(literal_path(f"{path}/{folder}"))
+        for part, folder in places
+        if exists(spark, f"{path}/{folder}")
+    }
+    return {part: rows.drop(REASON) if part == CLEAN else rows for part, rows in parts.items()}
+
+
 def _logical_bytes(schema: T.StructType) -> Column:
     """Aggregate the size of the values: text and binaries by length, nested ones as JSON, others as eight bytes."""
 
@@ -45,42 +61,33 @@ def _logical_bytes(schema: T.StructType) -> Column:
     return F.array(*[F.sum(size(field)) for field in schema]).alias("bytes")
 
 
-def _summary(detail: DataFrame, name: str, sensitive: bool, totals: Sequence[dict], rejected: int | None) -> DataFrame:
-    rows = sum(part["filas"] for part in totals)
-    size = sum(sum(filter(None, part["bytes"])) for part in totals)
+def _summary(detail: DataFrame, name: str, sensitive: bool, totals: dict) -> DataFrame:
     figures = detail.agg(*column_totals()).withColumns(
-        {"tabla": F.lit(name), "filas": F.lit(rows).cast("bigint"), "sensible": F.lit(sensitive)}
+        {"tabla": F.lit(name), "filas": F.lit(totals["filas"]).cast("bigint"), "sensible": F.lit(sensitive)}
     )
-    return summary_sheet(figures, megabytes(F.lit(size)), None if rejected is None else F.lit(rejected))
+    rejected = F.lit(totals["rejected"]) if "rejected" in totals else None
+    return summary_sheet(figures, megabytes(F.lit(sum(filter(None, totals["bytes"])))), rejected)
 
 
 def audit_table(table: DataFrame, name: str, output: str, rules: TableRules, sensitive: bool = False) -> DataFrame:
     """Write the four-part inventory of a table to `output/INVENTARIO_<name>` and return its summary.
 
-    Nulls and sizes are measured while the rows are written, so profiling costs no further pass.
-    An empty CLEAN or DIRTY keeps its columns and gets a one-row notice in `<part>_INFO`.
+    One write yields both CLEAN and DIRTY, and measures nulls and sizes on the way. An empty part
+    gets a one-row notice. `read_inventory` reads the parts.
     """
     spark = table.sparkSession
     kept = auditable(table, rules.heavy_words)
     if not kept.columns:
         raise ValueError(f"Every column of {name} is heavy, which leaves nothing to audit.")
-    classified = classify(table, rules)
-    rows = {CLEAN: clean_part(classified), DIRTY: dirty_part(classified)}
-    measures = [*null_totals(kept.schema), _logical_bytes(kept.schema)]
+    observation, rejected = Observation(), F.count_if(F.col(REASON) != "").alias("rejected")
+    rows = classify(table, rules).observe(observation, *null_totals(kept.schema), _logical_bytes(kept.schema), rejected)
 
     with inventory_folder(spark, output, name).commit() as path:
-
-        def write_measured(part: str) -> dict:
-            observation = Observation()
-            rows[part].observe(observation, *measures).write.parquet(f"{path}/{part}")
-            return observation.get
-
-        clean, dirty = map_concurrently(spark, write_measured, rows)
-        nulls = [sum(pair) for pair in zip(clean["nulos"], dirty["nulos"], strict=True)]
-        totals = local_table(spark, [{"filas": clean["filas"] + dirty["filas"], "nulos": nulls}], _TOTALS)
-        detail = audited_detail(per_column(totals, kept.schema.fields))
-        sheets = {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, [clean, dirty], dirty["filas"])}
-        notices = notices_for(spark, clean["filas"], dirty["filas"])
+        with_part(rows, _PART_FOLDER).write.partitionBy(_PART_FOLDER).parquet(f"{path}/FILAS")
+        totals = observation.get
+        detail = audited_detail(per_column(local_table(spark, [totals], _TOTALS), kept.schema.fields))
+        sheets = {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, totals)}
+        notices = notices_for(spark, totals["filas"] - totals["rejected"], totals["rejected"])
         write_parts(spark, path, sheets | {f"{part}_INFO": notice for part, notice in notices.items()})
     return read_existing(spark, [f"{path}/{SUMMARY}"], SUMMARY_SHEET)
 
@@ -91,7 +98,7 @@ def profile_table(table: DataFrame, name: str, output: str, sensitive: bool = Fa
     measured = table.agg(*null_totals(table.schema, nan_is_null=False), _logical_bytes(table.schema)).first().asDict()
     detail = detail_by_declaration(per_column(local_table(spark, [measured], _TOTALS), table.schema.fields))
     with inventory_folder(spark, output, name).commit() as path:
-        write_parts(spark, path, {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, [measured], None)})
+        write_parts(spark, path, {COLUMN_DETAIL: detail, SUMMARY: _summary(detail, name, sensitive, measured)})
     return read_existing(spark, [f"{path}/{SUMMARY}"], SUMMARY_SHEET)
 
 

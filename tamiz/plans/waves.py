@@ -1,85 +1,44 @@
-"""Doing one job for many tables in a few waves, so that a stop or a bad table does not cost the whole run."""
+"""Doing one job for many rows in waves of bounded size, so that a stop costs at most one wave."""
 
-import logging
-import math
-from collections.abc import Callable
-from itertools import pairwise
+import json
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.operators.cells import row_counts
-from tamiz.operators.ordering import running_total
-from tamiz.runtime.filesystem import input_bytes
-from tamiz.runtime.scratch import materialize
+from tamiz.operators.ordering import running_total, with_range
+from tamiz.runtime.scratch import materialize, materialize_by
 
-log = logging.getLogger(__name__)
+# The work that a stop may cost: about 100 GB of typical rows.
+ROWS_PER_WAVE = 1_000_000_000
+_WAVE = "wave"
 
-JOB_FAILURES = (Py4JJavaError, PySparkException)
-BYTES_PER_WAVE = 1024**4
-MAX_AUTOMATIC_WAVES = 8
-MAX_NAMES_IN_FILTER = 1000
 
+class Waves:
+    """Consecutive ranges of `key`, each with about `rows_per_wave` of the `total_rows`.
 
-def table_waves(rows: DataFrame, waves: int | None = None) -> list[Column]:
-    """Conditions on `tabla` that cut the landed rows into up to `waves` shares of similar size.
-
-    They are ranges of names, so a wave's scan skips the files that hold only other tables. By
-    default there is one wave per terabyte, but few enough that rescanning stays affordable where
-    the tables lie interleaved.
+    `units` are the pieces that must stay whole, such as tables or pages: their first key and their `filas`.
     """
-    waves = waves or min(math.ceil(input_bytes(rows) / BYTES_PER_WAVE), MAX_AUTOMATIC_WAVES)
-    if waves <= 1:
-        return [F.lit(True)]
-    counts = materialize(row_counts(rows))
-    share_before = (F.col("up_to") - F.col("filas")) / counts.agg(F.sum("filas")).scalar()
-    numbered = running_total(counts, [], ["tabla"], F.col("filas"), "up_to")
-    starts = numbered.withColumn("wave", F.floor(share_before * waves)).groupBy("wave").agg(F.min("tabla"))
-    cuts = sorted(first_table for wave, first_table in starts.collect() if wave > 0)
-    return [_names_between(low, high) for low, high in pairwise([None, *cuts, None])]
-
-
-def _names_between(low: str | None, high: str | None) -> Column:
-    from_low = F.lit(True) if low is None else F.col("tabla") >= low
-    return from_low if high is None else from_low & (F.col("tabla") < high)
-
 
-def failure_text(error: Exception) -> str:
-    """The first line of what went wrong, without the stack trace."""
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]
-
-
-def isolate_failures(
-    tables: DataFrame, waves: list[Column], job: Callable[[Column], None], max_failures: int
-) -> dict[str, str]:
-    """Run `job` for each wave that holds one of `tables`, and return the error of each table that failed.
-
-    A failed wave is split in two and retried until the culprit stands alone, so the other tables
-    still get done. More than `max_failures` point to a general fault, and the error is raised.
-    """
-    failures: dict[str, str] = {}
-    waiting = waves[::-1]
-    while waiting:
-        wave = waiting.pop()
-        sample = tables.where(wave).select("tabla").orderBy(F.xxhash64("tabla")).take(MAX_NAMES_IN_FILTER + 1)
-        names = sorted({row.tabla for row in sample})
-        if not names:
-            continue
-        try:
-            # Naming the tables, where they are few enough, lets the scan skip all others.
-            job(F.col("tabla").isin(names) if len(sample) <= MAX_NAMES_IN_FILTER else wave)
-        except AnalysisException:
-            raise
-        except JOB_FAILURES as error:
-            if len(names) > 1:
-                middle = names[len(names) // 2]
-                waiting += [wave & _names_between(middle, None), wave & _names_between(None, middle)]
-                continue
-            if len(failures) >= max_failures:
-                raise
-            failures[names[0]] = failure_text(error)
-            log.error("ERROR en tabla %s: %s", names[0], failures[names[0]])
-    return failures
+    def __init__(self, units: DataFrame, key: Column, total_rows: int, rows_per_wave: int):
+        if rows_per_wave < 1:
+            raise ValueError("A wave needs at least one row.")
+        self._key, self._cuts = key, []
+        if total_rows > rows_per_wave:
+            sizes = materialize(units.groupBy(key.alias("key")).agg(F.max("filas").alias("filas")))
+            placed = running_total(sizes, [], ["key"], F.col("filas"), "up_to")
+            wave = F.floor((F.col("up_to") - F.col("filas")) / rows_per_wave)
+            starts = placed.groupBy(wave).agg(F.min("key").alias("key"))
+            self._cuts = json.loads(starts.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])[1:]
+
+    def filtered(self, rows: DataFrame) -> list[DataFrame]:
+        """The share of `rows` in each wave; each of them scans all of `rows`."""
+        return self._shares(with_range(rows, self._key, self._cuts, _WAVE))
+
+    def staged(self, rows: DataFrame) -> list[DataFrame]:
+        """The same shares, from one scan however many waves there are: it deals the rows out into a folder for each."""
+        if not self._cuts:
+            return [rows]
+        return self._shares(materialize_by(with_range(rows, self._key, self._cuts, _WAVE), _WAVE))
+
+    def _shares(self, numbered: DataFrame) -> list[DataFrame]:
+        return [numbered.where(F.col(_WAVE) == wave).drop(_WAVE) for wave in range(len(self._cuts) + 1)]

@@ -1,13 +1,21 @@
 """One owner's part of the source database: its landed rows and its dictionary."""
 
-from collections.abc import Callable
+import copy
+from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.sources.tables import read_table
+from tamiz.sinks.commits import CommitFolder, read_existing
+from tamiz.sources.tables import read_files, read_table
 
+LANDING_LOG_FOLDER = "EXTRACCIONES"
+# `nulos` holds the nulls by `column_id` of a table that was only counted at the source.
+LANDING_LOG = (
+    "tabla string, estado string, filas_origen bigint, columnas bigint, columnas_omitidas bigint, error string, "
+    "nulos array<bigint>, filas_extraidas bigint"
+)
 REPORT_NAMES = {"table_name": "tabla", "column_name": "columna"}
 
 
@@ -19,13 +27,27 @@ class SourceSchema:
     that all reports use. `load` returns a table of `tables.DECLARED_SCHEMAS` by name.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], owner: str):
+    def __init__(self, load: Callable[[str], DataFrame], owner: str, landings: CommitFolder | None = None):
         self._load = load
+        self._landings = landings
         self.owner = owner
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, owner: str) -> "SourceSchema":
-        return cls(partial(read_table, spark, folder), owner)
+        return cls(partial(read_table, spark, folder), owner, CommitFolder(spark, f"{folder}/{LANDING_LOG_FOLDER}"))
+
+    def without_files(self, files: Collection[str]) -> "SourceSchema":
+        """The same schema with the rows of all other files than these."""
+        rest = copy.copy(self)
+        others = [file for file in self.rows.inputFiles() if file not in files]
+        rest.rows = read_files(self.rows.sparkSession, others, "source_rows").withColumnsRenamed(REPORT_NAMES)
+        return rest
+
+    @cached_property
+    def landing_log(self) -> DataFrame | None:
+        """What the latest landing recorded of each table; None for data that came another way."""
+        paths = self._landings.paths() if self._landings else []
+        return read_existing(self._landings.spark, [f"{paths[-1]}/parquet"], LANDING_LOG) if paths else None
 
     def _owned(self, name: str) -> DataFrame:
         return self._load(name).where(F.col("owner_name") == self.owner).withColumnsRenamed(REPORT_NAMES)

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
+def read_files(spark: SparkSession, files: Sequence[str], name: str) -> DataFrame:
+    """Some of the files of one of the audit's own tables, named as `DataFrame.inputFiles` names them."""
+    return spark.read.schema(DECLARED_SCHEMAS[name]).parquet(*[literal_path(unquote(file)) for file in files])
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, schema: str | None = None, bytes_per_batch: int = 64 * 1024**3
 ) -> DataFrame:

@@ -1,19 +1,34 @@
 """What a run stores, and how it copes with reruns, stops and failures. The damaged text is made up."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tamiz.functions.figures import SizeTiers
 from tamiz.operators import logs
-from tamiz.plans import master_report
+from tamiz.operators.schema_rules import classify_rows, schema_rules
+from tamiz.plans import inventory_run, master_report
 from tamiz.plans.inventory_run import Inventories, run_inventory
 from tamiz.plans.master_report import MasterReport
 from tamiz.plans.run_log import logged_lines
-from tamiz.plans.waves import JOB_FAILURES, table_waves
+from tamiz.plans.waves import Waves
+from tamiz.queries import profiles
+from tamiz.queries.estate import catalog_entries, legacy_schema
+from tamiz.runtime.scratch import materialize, write_and_read
 from tamiz.sources.tables import DECLARED_SCHEMAS
-from tests.building import as_dict, catalog_of, files_below, frame, source_schema, undo_last_commit, values_of
+from tests.building import (
+    as_dict,
+    catalog_of,
+    counting_reads,
+    files_below,
+    frame,
+    paths_to_scans,
+    source_schema,
+    undo_last_commit,
+    values_of,
+)
 
 TIERS = SizeTiers(few_below=3, massive_above=5)
 TABLES = {
@@ -43,8 +58,8 @@ def current_report(spark, output, name="normal"):
     return MasterReport.current(spark, f"{output}/{name}/{master_report.REPORT_FOLDER}")
 
 
-def with_unreadable_rows(spark, *tables):
-    schema = source_schema(spark, TABLES)
+def with_unreadable_rows(spark, *tables, contents=TABLES):
+    schema = source_schema(spark, contents)
     cells = F.when(F.col("tabla").isin(*tables), F.raise_error("bad block")).otherwise(F.col("cells"))
     schema.rows = schema.rows.withColumn("cells", cells)
     return schema
@@ -70,6 +85,12 @@ def test_all_four_parts_are_stored(spark, finished):
     assert as_dict(inventories.notices(), "tabla", "parte") == {"IX$A Ñ": "DIRTY"}
 
 
+def test_a_column_behind_a_heavy_one_is_checked_in_its_own_cell(spark):
+    schema = source_schema(spark, {"T": ("XML NAME", [["?", "a"], ["b", "?"]])})
+    classified = classify_rows(schema.rows, schema_rules(schema, catalog_of(spark, "T")))
+    assert as_dict(classified, "rejection_reason", "cells") == {"": ["a"], "CARACTER_CORRUPTO_EN_NAME | ": ["?"]}
+
+
 def test_one_tables_sheets_have_its_column_names(spark, finished):
     inventories = Inventories(spark, finished)
     assert inventories.sheets("123")["CLEAN"].first().asDict() == {"ID": "1", "NAME": "a", "FOTO": None}
@@ -104,7 +125,7 @@ def test_the_log_analyses_understand_a_runs_own_log(spark, finished):
 
 
 def test_a_half_written_wave_does_not_count_as_finished(spark, output):
-    run(spark, output, waves=2)
+    run(spark, output, rows_per_wave=4)
     undo_last_commit(Inventories(spark, output).commits.root)
     assert run(spark, output) == FIRST_OUTCOMES | {"123": "SKIP"}
     assert values_of(Inventories(spark, output).clean_rows(), "row_id") == [1, 12, 13]
@@ -116,9 +137,42 @@ def test_a_failing_table_is_recorded_and_the_others_are_done(spark, output):
     assert logged_lines(spark, output).where(F.col("line_text").rlike("ERROR en tabla 123: .*bad block")).count() == 1
 
 
-def test_too_many_failures_stop_the_run(spark, output):
-    with pytest.raises(JOB_FAILURES, match="bad block"):
-        run(spark, output, with_unreadable_rows(spark, *TABLES), max_failures=0)
+def test_any_number_of_tables_may_fail(spark, output):
+    failing = [f"T{number:02d}" for number in range(25)]
+    contents = {name: ("ID", [["1"]]) for name in [*failing, "T12 SOUND"]}
+    schema = with_unreadable_rows(spark, *failing, contents=contents)
+    run_log = run_inventory(schema, catalog_of(spark, *contents, name="masivas"), output, "masivas", rows_per_wave=2)
+    assert as_dict(run_log, "tabla", "resultado") == dict.fromkeys(failing, "ERROR") | {"T12 SOUND": "EXITOSO"}
+    assert run_log.where(F.col("error").contains("bad block")).count() == 25
+    assert values_of(current_report(spark, output, "masivas").general_inventory(), "tabla") == ["T12 SOUND"]
+
+
+@pytest.mark.parametrize(
+    ("landed", "changes"),
+    [(None, {"IX$A Ñ": "ERROR", "EMPTY": "ERROR"}), ([("IX$A Ñ", 2), ("BIG", 7)], {"IX$A Ñ": "ERROR", "BIG": "ERROR"})],
+)
+def test_a_truncated_file_is_logged_and_no_table_passes_for_smaller(spark, tmp_path, output, landed, changes):
+    schema, folder = source_schema(spark, TABLES, {"123": "ID"}), tmp_path / "source rows"
+    rows, is_lost = schema.rows.withColumnRenamed("tabla", "table_name"), F.col("table_name") == "IX$A Ñ"
+    rows.where(is_lost).write.parquet(str(folder))
+    (damaged,) = folder.glob("*.parquet")
+    damaged.write_bytes(damaged.read_bytes()[:100])
+    rows.where(~is_lost).repartition(2).write.parquet(str(folder), "append")
+    schema.rows = spark.read.schema(rows.schema).parquet(str(folder)).withColumnRenamed("table_name", "tabla")
+    schema.landing_log = landed and frame(spark, "tabla string, filas_extraidas bigint", landed).withColumns(
+        {"filas_origen": F.col("filas_extraidas"), "nulos": F.lit(None).cast("array<bigint>")}
+    )
+
+    assert run(spark, output, schema) == FIRST_OUTCOMES | changes | {damaged.as_uri(): "ERROR"}
+    report = current_report(spark, output)
+    assert values_of(report.general_inventory(), "tabla") == ["123"]
+    assert "IX$A Ñ" not in values_of(report.part("TABLAS_VACIAS"), "nombre")
+
+
+def test_the_catalog_of_another_owner_is_refused(spark, output):
+    entries = catalog_of(spark, "123").withColumn("esquema_origen", F.lit("OTRO"))
+    with pytest.raises(ValueError, match="OTRO and TIENDA"):
+        run_inventory(source_schema(spark, TABLES), entries, output)
 
 
 def test_an_earlier_workbook_counts_even_if_unreadable(spark, output):
@@ -138,6 +192,38 @@ def test_the_massive_run_has_no_upper_limit_and_stores_no_rows(spark, output):
     assert values_of(types, "TIPO_ORACLE") == ["BLOB", "NUMBER", "VARCHAR2"]
 
 
-def test_waves_cover_every_row_once_in_similar_shares(spark):
-    rows = spark.range(3000).select(F.format_string("T%03d", F.col("id") % 300).alias("tabla"))
-    assert list(rows.agg(*map(F.count_if, table_waves(rows, 3))).first()) == [1000, 1000, 1000]
+def test_waves_cover_every_row_once_in_equal_shares_from_one_scan(spark):
+    rows = materialize(spark.range(3000).select("id", F.format_string("T%03d", F.col("id") % 300).alias("tabla")))
+    tables = rows.groupBy("tabla").agg(F.count("*").alias("filas"))
+    rows, reads = counting_reads(rows, "id")
+    shares = [values_of(share, "id") for share in Waves(tables, F.col("tabla"), 3000, 250).staged(rows)]
+    assert list(map(len, shares)) == [250] * 12 and sorted(sum(shares, [])) == list(range(3000))
+    assert reads.value == 3000
+
+
+def test_without_a_broadcast_the_cells_of_ordinary_tables_are_shuffled_once(spark, small, without_broadcast):
+    schema = legacy_schema(spark, small)
+    classified = classify_rows(schema.rows, schema_rules(schema, catalog_entries(spark, small, "normal")))
+    (path,) = paths_to_scans(classified, "table_name", "cells")
+    assert path.count("Exchange") == 1 and "Window" in path
+
+
+def test_rows_are_filtered_to_the_catalog_before_they_become_cells(spark, small, tmp_path, output, monkeypatch):
+    for table in Path(small).glob("[ds]*.parquet"):
+        (tmp_path / table.name).symlink_to(table)
+    unknown = spark.range(3000).selectExpr("-id", "'X' || id", "if(id < 1500, 'normal', 'masivas')")
+    entries = catalog_entries(spark, small).unionByName(unknown.toDF("entry_id", "tabla", "catalog_name"), True)
+    entries.write.parquet(str(tmp_path / "catalog_entries.parquet"))
+    analyses = (profiles.massive_column_detail, profiles.schema_column_profile)
+    profiled = [analysis(spark, str(tmp_path)) for analysis in analyses]
+
+    tables = {f"T{number}": ("ID", [["1"]]) for number in range(1200)}
+    schema = source_schema(spark, tables)
+    schema.rows = materialize(schema.rows)
+    monkeypatch.setattr(inventory_run, "write_and_read", writing := Mock(wraps=write_and_read))
+    run_log = run_inventory(schema, catalog_of(spark, *list(tables)[100:], name="masivas"), output, "masivas")
+    assert run_log.where("resultado = 'EXITOSO'").count() == 1100
+
+    for detail in [*profiled, writing.call_args.args[0]]:
+        (path,) = paths_to_scans(detail, "cells")
+        assert path.index("BroadcastHashJoin") < path.index("Generate") < path.index("Exchange")

@@ -1,39 +1,48 @@
 """Inventories of typed tables. The damaged text is made up for the tests."""
 
-from pathlib import Path
-
 from tamiz.functions.figures import SizeTiers
 from tamiz.operators.row_rules import TableRules
 from tamiz.operators.table_profile import null_counts
-from tamiz.plans.table_inventory import audit_table, inventory_folder, run_lake_inventory
+from tamiz.plans.table_inventory import audit_table, read_inventory, run_lake_inventory
 from tamiz.queries.profiles import column_profile
 from tamiz.sources.tables import read_table
-from tests.building import as_dict, files_below, frame
+from tests.building import as_dict, counting_reads, files_below, frame
 from tests.comparing import assert_same_rows
 
 
-def stored_parts(spark, output, name):
-    inventory = Path(inventory_folder(spark, output, name).latest())
-    return {path.name: spark.read.parquet(str(path)) for path in inventory.iterdir()}
-
-
-def test_every_row_lands_in_exactly_one_part(spark, awkward, output):
-    applicants = read_table(spark, awkward, "applicants")
+def test_every_row_lands_in_exactly_one_part(spark, small, output):
+    applicants = read_table(spark, small, "applicants")
     summary = audit_table(applicants, "T", output, TableRules(["id_persona"])).first()
-    parts = stored_parts(spark, output, "T")
+    parts = read_inventory(spark, output, "T")
     assert (parts["CLEAN"].count(), parts["DIRTY"].count()) == (summary.filas_limpias, summary.filas_con_error)
     stored_ids = parts["CLEAN"].select("id_persona").union(parts["DIRTY"].select("id_persona"))
     assert_same_rows(stored_ids.collect(), applicants.select("id_persona").collect())
     assert parts["DIRTY"].columns == [*parts["CLEAN"].columns, "rejection_reason"]
+    assert_same_rows(parts["DETALLE_COLUMNAS"].collect(), column_profile(spark, small).collect())
+
+
+def test_awkward_rows_are_all_stored_and_profiled(spark, awkward, output):
+    applicants = read_table(spark, awkward, "applicants")
+    audit_table(applicants, "T", output, TableRules(["id_persona"]))
+    parts = read_inventory(spark, output, "T")
+    assert_same_rows(parts["DIRTY"].select("id_persona").collect(), applicants.select("id_persona").collect())
     assert_same_rows(parts["DETALLE_COLUMNAS"].collect(), column_profile(spark, awkward).collect())
 
 
 def test_an_empty_part_gets_a_notice(spark, output):
     audit_table(frame(spark, "id int", [(1,)]), "SOUND", output, TableRules())
     audit_table(frame(spark, "name string", [("?",)]), "BROKEN", output, TableRules())
-    sound, broken = stored_parts(spark, output, "SOUND"), stored_parts(spark, output, "BROKEN")
-    assert sound["DIRTY_INFO"].count() == broken["CLEAN_INFO"].count() == 1
-    assert "CLEAN_INFO" not in sound and "DIRTY_INFO" not in broken
+    sound, broken = read_inventory(spark, output, "SOUND"), read_inventory(spark, output, "BROKEN")
+    assert sound["DIRTY"].columns == broken["CLEAN"].columns == ["INFO"]
+    assert sound["DIRTY"].count() == broken["CLEAN"].count() == 1
+    assert (sound["CLEAN"].columns, broken["DIRTY"].columns) == (["id"], ["name", "rejection_reason"])
+
+
+def test_both_parts_come_from_one_pass_over_the_rows(spark, output):
+    table, reads = counting_reads(spark.range(100).selectExpr("id % 90 AS id", "id AS parte"), "parte")
+    assert audit_table(table, "T", output, TableRules(["id"])).first().filas_con_error == 20
+    assert reads.value == 100
+    assert read_inventory(spark, output, "T")["CLEAN"].where("parte = id").count() == 80
 
 
 def test_a_lake_run_routes_records_failures_and_skips_finished_tables(spark, output):
@@ -50,7 +59,7 @@ def test_a_lake_run_routes_records_failures_and_skips_finished_tables(spark, out
     assert as_dict(first, "tabla", "resultado") == outcomes
     huge = first.where("tabla = 'huge'").first()
     assert (huge.nivel, huge.columnas_muertas, huge.filas_con_error) == ("MASIVA", 0, None)
-    assert set(stored_parts(spark, output, "huge")) == {"ANALISIS_TECNICO", "DETALLE_COLUMNAS"}
+    assert set(read_inventory(spark, output, "huge")) == {"ANALISIS_TECNICO", "DETALLE_COLUMNAS"}
 
     before = files_below(f"{output}/INVENTARIO_small")
     second = run()
