@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import math
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -13,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tamiz.operators.catalog import LISTING, MASSIVE, NORMAL, RELATED, SENSITIVE
 from tamiz.operators.joins import union_all
 from tamiz.operators.row_rules import TableRules
-from tamiz.plans.catalogs import StoredCatalog, adopt_massive_tables, build_catalog, refresh_catalog
+from tamiz.plans.catalogs import StoredCatalog, adopt_massive_tables, build_catalog, owner_of, refresh_catalog
 from tamiz.plans.inventory_run import Inventories, run_inventory
-from tamiz.plans.landing import land_schema
+from tamiz.plans.landing import LandingLimits, land_schema
 from tamiz.plans.log_ingest import ingest_logs
 from tamiz.plans.master_report import CONTENTS_NOTE, REPORT_FOLDER, MasterReport, consolidate
 from tamiz.plans.recovery import recover_report
 from tamiz.plans.run_log import logged_lines
 from tamiz.plans.table_inventory import audit_table, run_lake_inventory
+from tamiz.plans.waves import ROWS_PER_WAVE
 from tamiz.queries.estate import LEGACY_OWNER, OWNER_SETTING
 from tamiz.queries.index import analyses
 from tamiz.runtime.scratch import discarding_steps
@@ -38,13 +40,14 @@ CREDENTIALS = {"user": "TAMIZ_DB_USER", "password": "TAMIZ_DB_PASSWORD"}
 
 _OPTIONS = {
     "data": {"required": True, "help": "folder that holds the tables as <name>.parquet"},
-    "owner": {"default": LEGACY_OWNER, "help": "owner (schema) of the audited tables; by default %(default)s"},
+    "owner": {"help": f"owner (schema) of the audited tables; by default the catalog's, or else {LEGACY_OWNER}"},
     "output": {"required": True, "help": "folder to write to; earlier results in it are kept"},
     "catalog": {"default": NORMAL, "help": "normal (row audit, the default) or masivas (metadata only)"},
     "catalogs": {"help": "output folder of build-catalog; by default catalog_entries of --data is used"},
     "audit": {"required": True, "help": "output folder of the command inventory"},
     "earlier": {"action": "store_true", "help": "skip tables that have a workbook in inventory_files of --data"},
-    "waves": {"type": int, "help": "commit this many times on the way; by default once per terabyte, up to 8"},
+    "rows-per-wave": {"type": int, "default": ROWS_PER_WAVE, "help": "commit after so many rows; %(default)s"},
+    "count-only-above": {"type": int, "default": math.inf, "help": "only count the nulls of tables with more rows"},
     "url": {"required": True, "help": f"JDBC URL; credentials come from {' and '.join(CREDENTIALS.values())}"},
     "listing": {"required": True, "help": "text file that names the tables"},
     "related": {"help": "text file that names the tables with relations, one per line"},
@@ -77,17 +80,33 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-def _schema(spark: SparkSession, args: argparse.Namespace) -> SourceSchema:
-    return SourceSchema.from_folder(spark, args.data, args.owner)
+def _owner(args: argparse.Namespace, *catalogs: DataFrame) -> str:
+    """The owner that the command line and the `catalogs` agree on."""
+    owner = args.owner
+    try:
+        for entries in catalogs:
+            owner = owner_of(entries, owner)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    return owner or LEGACY_OWNER
 
 
-def _entries(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _stored_catalog(
+    spark: SparkSession, args: argparse.Namespace, folder: str, name: str, *related: DataFrame
+) -> StoredCatalog:
+    """The catalog `name` in `folder`, which keeps the owner that it or the `related` entries already have."""
+    catalog = StoredCatalog(spark, folder, _owner(args), name)
+    catalog.owner = _owner(args, catalog.read(), *related)
+    return catalog
+
+
+def _schema_and_entries(spark: SparkSession, args: argparse.Namespace) -> tuple[SourceSchema, DataFrame]:
     if args.catalogs is None:
-        return read_table(spark, args.data, "catalog_entries")
-    catalog = StoredCatalog(spark, args.catalogs, args.owner, args.catalog)
+        return SourceSchema.from_folder(spark, args.data, _owner(args)), read_table(spark, args.data, "catalog_entries")
+    catalog = _stored_catalog(spark, args, args.catalogs, args.catalog)
     if not catalog.versions.paths():
         raise SystemExit(f"{args.catalogs} holds no catalog {args.catalog}.")
-    return catalog.read()
+    return SourceSchema.from_folder(spark, args.data, catalog.owner), catalog.read()
 
 
 def _table_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,15 +114,16 @@ def _table_lists(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return union_all(read_table_list(spark, path, name) for name, path in paths.items() if path)
 
 
-def _output_catalog(spark: SparkSession, args: argparse.Namespace) -> StoredCatalog:
-    return StoredCatalog(spark, args.output, args.owner, args.catalog)
+def _output_catalog(spark: SparkSession, args: argparse.Namespace, *related: DataFrame) -> StoredCatalog:
+    return _stored_catalog(spark, args, args.output, args.catalog, *related)
 
 
-@_command("land", "url", "owner", "output")
+@_command("land", "url", "owner", "count-only-above", "output")
 def _land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy an owner's dictionary and rows from a live database into a data folder."""
     credentials = {name: os.environ[variable] for name, variable in CREDENTIALS.items() if variable in os.environ}
-    return land_schema(Database(spark, args.url, credentials), args.owner, args.output).groupBy("estado").count()
+    database, limits = Database(spark, args.url, credentials), LandingLimits(count_only_above=args.count_only_above)
+    return land_schema(database, _owner(args), args.output, limits).groupBy("estado").count()
 
 
 @_command("build-catalog", "listing", "related", "sensitive", "owner", "catalog", "output")
@@ -122,17 +142,19 @@ def _refresh_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 @_command("import-catalog", "yaml", "owner", "catalog", "output")
 def _import_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Store a hand-kept YAML catalog."""
-    catalog = _output_catalog(spark, args)
-    catalog.replace(read_yaml_catalog(spark, args.yaml, args.catalog))
+    entries = read_yaml_catalog(spark, args.yaml, args.catalog)
+    catalog = _output_catalog(spark, args, entries)
+    catalog.replace(entries)
     return catalog.read().groupBy("destino_sugerido", "sensible").count()
 
 
-@_command("inventory", "data", "owner", "catalog", "catalogs", "earlier", "waves", "output")
+@_command("inventory", "data", "owner", "catalog", "catalogs", "earlier", "rows-per-wave", "output")
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Audit a catalog's unfinished tables and rebuild its master report."""
     earlier = read_table(spark, args.data, "inventory_files") if args.earlier else None
+    schema, entries = _schema_and_entries(spark, args)
     run_log = run_inventory(
-        _schema(spark, args), _entries(spark, args), args.output, args.catalog, earlier_files=earlier, waves=args.waves
+        schema, entries, args.output, args.catalog, earlier_files=earlier, rows_per_wave=args.rows_per_wave
     )
     return run_log.groupBy("resultado").count()
 
@@ -140,8 +162,9 @@ def _inventory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("adopt-massive", "audit", "owner", "output")
 def _adopt_massive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the tables that normal runs passed over for their size to the stored massive catalog."""
-    normal, massive = (StoredCatalog(spark, args.output, args.owner, name) for name in (NORMAL, MASSIVE))
-    return adopt_massive_tables(logged_lines(spark, args.audit), normal.read(), massive)
+    normal = _stored_catalog(spark, args, args.output, NORMAL).read()
+    massive = _stored_catalog(spark, args, args.output, MASSIVE, normal)
+    return adopt_massive_tables(logged_lines(spark, args.audit), normal, massive)
 
 
 @_command("export-report", "audit", "catalog", "separator", "output")
@@ -162,7 +185,7 @@ def _export_inventory(spark: SparkSession, args: argparse.Namespace) -> None:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Consolidate the workbooks of earlier audits into a master report."""
     files = read_table(spark, args.data, "inventory_files")
-    report = consolidate(_schema(spark, args), _entries(spark, args), files, args.catalog, args.output)
+    report = consolidate(*_schema_and_entries(spark, args), files, args.catalog, args.output)
     return report.part(CONTENTS_NOTE)
 
 
@@ -202,7 +225,7 @@ def _export_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 @_command("query", "name", "data", "owner", "store-in", "save", "format")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a ready-made analysis."""
-    spark.conf.set(OWNER_SETTING, args.owner)
+    spark.conf.set(OWNER_SETTING, _owner(args))
     run = analyses()[args.name].run
     stores = "output" in inspect.signature(run).parameters
     result = run(spark, args.data, output=args.store_in) if stores else run(spark, args.data)

@@ -10,7 +10,10 @@ MAX_FILE_BYTES = 16 * 1024**2
 
 
 def read_yaml_catalog(spark: SparkSession, path: str, catalog_name: str) -> DataFrame:
-    """The file's `tablas`, a mapping from table name to settings, as `catalog_entries` in file order."""
+    """The file's `tablas`, a mapping from table name to settings, as `catalog_entries` in file order.
+
+    Each entry also has the owner that the file names as `esquema_origen`, if any.
+    """
     try:
         import yaml
     except ImportError as error:
@@ -20,9 +23,10 @@ def read_yaml_catalog(spark: SparkSession, path: str, catalog_name: str) -> Data
     if input_bytes(text) > MAX_FILE_BYTES:
         raise ValueError(f"{path} is too large for a settings file; store the catalog as Parquet instead.")
     document = text.first()
-    tables = (yaml.safe_load(document.value if document else "") or {}).get("tablas") or {}
+    content = yaml.safe_load(document.value if document else "") or {}
+    of_catalog = {"catalog_name": catalog_name, "esquema_origen": content.get("esquema_origen")}
     entries = [
-        {**(settings or {}), "entry_id": place, "catalog_name": catalog_name, "tabla": str(name)}
-        for place, (name, settings) in enumerate(tables.items(), 1)
+        {**(settings or {}), **of_catalog, "entry_id": place, "tabla": str(name)}
+        for place, (name, settings) in enumerate((content.get("tablas") or {}).items(), 1)
     ]
-    return local_table(spark, entries, DECLARED_SCHEMAS["catalog_entries"])
+    return local_table(spark, entries, f"{DECLARED_SCHEMAS['catalog_entries']}, esquema_origen string")

@@ -1,12 +1,21 @@
 """Reading text files as numbered lines, with large files split among many tasks."""
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tamiz.functions.text import captured
 from tamiz.operators.joins import lookup_join
+from tamiz.runtime.filesystem import absolute_path, files_with_content
 from tamiz.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# The names of files and folders that Spark's readers pass over.
+_HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_path`, `line_no` (from 1) and `line_text` for a file or for all files below a folder.
@@ -39,15 +48,30 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _fixed_part(spark: SparkSession, path: str) -> str:
+    """The absolute `path` up to the first name that is a pattern."""
+    return re.sub(r"/[^/]*[*?\[{].*", "", absolute_path(spark, path)).rstrip("/")
+
+
+def hidden_files(spark: SparkSession, path: str) -> list[str]:
+    """The files with content below `path` that Spark does not read, as a name starts with a dot or an underscore."""
+    root = _fixed_part(spark, path)
+    below_root = (file.removeprefix(root) or file[file.rindex("/") :] for file in files_with_content(spark, path))
+    return sorted(name[1:] for name in below_root if _HIDDEN.search(name))
+
+
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """Log files as a `run_log` table: `log_file`, `line_no` and `line_text`.
 
-    A log is named after its file, or after its folder if it lies alone in one called
-    `log_file=<name>`. Names must be distinct, as each stands for one run.
+    A log is named by its path below `path`, or after its folder if it lies alone in one called
+    `log_file=<name>`. Each of the `hidden_files` is warned of.
     """
-    file_path = _unescape(F.col("file_path"))
-    folder_name = _unescape(captured(file_path, r"/log_file=([^/]+)/[^/]+\z"))
-    log_file = F.coalesce(folder_name, F.substring_index(file_path, "/", -1))
+    for name in hidden_files(spark, path):
+        log.warning("The log %s is not read, because its name marks it as hidden.", name)
+    names = F.split(_unescape(F.regexp_replace("file_path", r"^[^/]*:(?://[^/]*)?", "")), "/")
+    first_own = F.least(F.lit(_fixed_part(spark, path).count("/") + 2), F.array_size(names))
+    relative = F.array_join(F.slice(names, first_own, F.array_size(names)), "/")
+    log_file = F.coalesce(_unescape(captured(relative, r"\Alog_file=([^/]+)/[^/]+\z")), relative)
     return read_lines(spark, path).select(log_file.alias("log_file"), "line_no", "line_text")
 
 

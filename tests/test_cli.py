@@ -6,9 +6,10 @@ from unittest.mock import Mock
 import pytest
 
 from tamiz.cli import main
+from tamiz.plans.catalogs import StoredCatalog
 from tamiz.plans.inventory_run import Inventories
 from tamiz.queries.estate import legacy_schema
-from tamiz.runtime.scratch import discarding_steps, materialize, shared_folder
+from tamiz.runtime.scratch import Passes, discarding_steps, materialize, shared_folder
 from tests.building import files_below, values_of
 
 
@@ -56,6 +57,19 @@ def test_commands_read_text_files(spark, small, tmp_path, output, capsys, argume
     assert shown in capsys.readouterr().out
 
 
+def test_a_catalog_brings_its_owner_and_refuses_another(spark, small, tmp_path, output, capsys):
+    pytest.importorskip("yaml")
+    file, catalogs = tmp_path / "catalog.yaml", str(tmp_path / "catalogs")
+    file.write_text("esquema_origen: EMPLEO\ntablas:\n  VACANCIES:\n", encoding="utf-8")
+    main(["import-catalog", "--yaml", str(file), "--output", catalogs])
+    assert values_of(StoredCatalog(spark, catalogs, "").read(), "esquema_origen") == ["EMPLEO"]
+    inventory = ["inventory", "--data", small, "--catalogs", catalogs, "--output", output]
+    main(inventory)
+    assert "VACIA" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="EMPLEO and LEGADO"):
+        main([*inventory, "--owner", "LEGADO"])
+
+
 def test_an_analysis_can_be_listed_and_saved(spark, small, output, capsys):
     main(["list"])
     assert "size_tiers" in capsys.readouterr().out
@@ -77,8 +91,17 @@ def test_only_the_steps_of_the_block_are_discarded(spark):
     assert kept.count() == 2
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_an_iteration_keeps_only_its_last_pass(spark):
+    passes, files = Passes(spark), [materialize(spark.range(1)).inputFiles()[0]]
+    for _ in range(3):
+        with passes.next():
+            files.append(materialize(spark.range(1)).inputFiles()[0])
+    assert [Path(file.removeprefix("file://")).exists() for file in files] == [True, False, False, True]
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)

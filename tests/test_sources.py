@@ -6,13 +6,13 @@ from contextlib import closing
 
 import pytest
 
-from tamiz.plans.inventory_run import run_inventory
+from tamiz.plans.inventory_run import Inventories, run_inventory
 from tamiz.plans.landing import LandingLimits, land_schema
 from tamiz.plans.log_ingest import ingest_logs
 from tamiz.queries import catalogs, extracts, rows
 from tamiz.sources.jdbc import Database
 from tamiz.sources.schema import SourceSchema
-from tamiz.sources.text_files import read_logs
+from tamiz.sources.text_files import hidden_files, read_logs
 from tests.building import OWNER, as_dict, catalog_of, plan_of, settings, values_of
 
 DATABASE = f"""
@@ -80,6 +80,25 @@ def test_landed_rows_are_text_without_binaries_and_can_be_audited(spark, databas
     assert run_inventory(schema, catalog_of(spark, 'a "b"'), output).first().indice_calidad == "100.00%"
 
 
+def test_a_large_table_is_profiled_without_moving_its_rows(spark, database, tmp_path, output):
+    data = str(tmp_path / "data")
+    outcomes = land_schema(database, OWNER, data, LandingLimits(count_only_above=1))
+    assert as_dict(outcomes, "tabla", "estado")['a "b"'] == "CONTADA"
+    schema = SourceSchema.from_folder(spark, data, OWNER)
+    assert schema.rows.isEmpty()
+    assert run_inventory(schema, catalog_of(spark, 'a "b"'), output).first().estado == "MASIVA"
+    massive_run = run_inventory(schema, catalog_of(spark, 'a "b"', name="masivas"), output, "masivas")
+    assert massive_run.first().total_filas_oracle == 2
+    nulls = as_dict(Inventories(spark, output, "masivas").column_details(), "columna", "cantidad_nulos")
+    assert nulls == {"PRICE": 0, "FOTO": 1, "SINCE": 1, "SEEN": 1, "n.x": 1}
+
+
+def test_a_table_that_changes_between_counting_and_reading_is_flagged(database, output, monkeypatch):
+    count_rows = Database.count_rows
+    monkeypatch.setattr(Database, "count_rows", lambda *arguments: count_rows(*arguments) | {"BIG": 31})
+    assert as_dict(land(database, output), "tabla", "estado")["BIG"] == "DESCUADRE"
+
+
 def test_slices_read_every_row_once(database):
     sliced = database.table(OWNER, "BIG", slices=4)
     assert sliced.selectExpr("spark_partition_id()").distinct().count() == 4
@@ -94,6 +113,17 @@ def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     assert [tuple(row) for row in read] == [("a b+%.log", *line) for line in enumerate(lines, 1)]
 
 
+def test_logs_of_the_same_name_stay_apart_and_hidden_ones_are_reported(spark, tmp_path, caplog):
+    for name in ("a/run.log", "b/run.log", "_old.log", "b/.trash/run.log"):
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name, encoding="utf-8")
+    for path in (str(tmp_path), f"{tmp_path.as_uri()}/*/run.log"):
+        logs = as_dict(read_logs(spark, path), "log_file", "line_text")
+        assert logs == {name: name for name in ("a/run.log", "b/run.log")}
+    assert values_of(read_logs(spark, str(tmp_path / "a/run.log")), "log_file") == ["run.log"]
+    assert hidden_files(spark, str(tmp_path)) == ["_old.log", "b/.trash/run.log"] and "_old.log" in caplog.text
+
+
 def test_undecodable_bytes_are_replaced(spark, tmp_path, output):
     log = tmp_path / "run.log"
     log.write_bytes(b"2026-03-01 10:00:00,000 [INFO]  PROCESANDO 1/1: A\xd1O\r\nVAC\xcdA")
