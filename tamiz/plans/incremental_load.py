@@ -3,18 +3,23 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.functions.names import column
-from tamiz.operators.joins import lookup_join
 from tamiz.operators.row_rules import TableRules, classify, clean_part, dirty_part
+from tamiz.runtime.scratch import materialize_by
 from tamiz.sinks.keyed_table import KeyedTable
 from tamiz.sources.slices import rows_of_batches
 
 log = logging.getLogger(__name__)
 
+# One scan of the source prepares the rows of this many loads.
+LOADS_PER_SCAN = 100
+_LOAD, _PLACE = "load_number", "batch_place"
+
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -41,7 +46,7 @@ class IncrementalLoad:
     def __init__(self, source: DataFrame, rules: LoadRules, output: str):
         self._source = source
         self._rules = rules
-        target_schema = self._latest_versions(self._accepted(source)).schema
+        target_schema = self._latest_versions(self._accepted(self._classify(source))).schema
         self._target = KeyedTable(source.sparkSession, output, target_schema, rules.key)
 
     def target(self) -> DataFrame:
@@ -61,25 +66,35 @@ class IncrementalLoad:
 
     def load_pending(self, batches_per_load: int = 1) -> None:
         """Load every batch that is not loaded yet, oldest first, `batches_per_load` in each commit."""
-        while batches := self.pending_batches().orderBy(column(self._rules.batch_column)).take(batches_per_load):
-            self._load([batch for (batch,) in batches])
-
-    def load(self, *batches: object) -> None:
-        """Load the given batches in one commit, passing over those that were loaded before."""
-        loaded = rows_of_batches(self.loaded_batches(), self._rules.batch_column, *batches).take(len(batches))
-        if new := set(batches) - {batch for (batch,) in loaded}:
-            self._load(list(new))
-
-    def _load(self, batches: Sequence[object]) -> None:
-        rows = rows_of_batches(self._source, self._rules.batch_column, *batches)
-        versions = self._accepted(rows)
-        if self._target.commits.paths():
-            touched = rows.select(*map(column, self._rules.key)).distinct()
-            versions = versions.unionByName(lookup_join(self.target(), touched, self._rules.key, "semi"))
-        self._target.upsert(
-            self._latest_versions(versions), quarantine=dirty_part(self._classify(rows)), batches=self._batches(rows)
-        )
-        log.info("Loaded batches %s.", batches)
+        pending = self.pending_batches().orderBy(column(self._rules.batch_column))
+        self.load(*(batch for (batch,) in pending.collect()), batches_per_load=batches_per_load)
+
+    def load(self, *batches: object, batches_per_load: int | None = None) -> None:
+        """Load the given batches, by default in one commit, passing over those that were loaded before."""
+        loaded = rows_of_batches(self.loaded_batches(), self._rules.batch_column, *batches).collect()
+        done = {batch for (batch,) in loaded}
+        if new := [batch for batch in dict.fromkeys(batches) if batch not in done]:
+            size = batches_per_load or len(new)
+            for of_one_scan in batched(new, size * LOADS_PER_SCAN):
+                self._load_from_one_scan(of_one_scan, size)
+
+    def _load_from_one_scan(self, batches: Sequence[object], batches_per_load: int) -> None:
+        """Read and classify the rows of `batches` once, into a folder for each load, and commit load by load."""
+        name = self._rules.batch_column
+        # Classifying cleans text, so a row remembers its batch by its place in this list.
+        listed = F.array(*[F.lit(batch).cast(self._source.schema[name].dataType) for batch in batches])
+        place = F.coalesce(F.array_position(listed, column(name)) - 1, F.lit([*batches, None].index(None))).cast("int")
+        rows = rows_of_batches(self._source, name, *batches).withColumn(_PLACE, place)
+        rows = materialize_by(self._classify(rows).withColumn(_LOAD, F.floor(F.col(_PLACE) / batches_per_load)), _LOAD)
+        for number, of_load in enumerate(batched(batches, batches_per_load)):
+            classified = rows.where(F.col(_LOAD) == number)
+            versions = self._accepted(classified)
+            self._target.upsert(
+                self._latest_versions(versions.unionByName(self._target.read(keys=versions))),
+                quarantine=dirty_part(classified).drop(_LOAD, _PLACE),
+                batches=classified.select(F.get(listed, F.col(_PLACE)).alias(name)).distinct(),
+            )
+            log.info("Loaded batches %s.", of_load)
 
     def _batches(self, rows: DataFrame) -> DataFrame:
         return rows.select(column(self._rules.batch_column)).distinct()
@@ -87,9 +102,9 @@ class IncrementalLoad:
     def _classify(self, rows: DataFrame) -> DataFrame:
         return classify(rows, TableRules(mandatory=(*self._rules.key, *self._rules.mandatory)))
 
-    def _accepted(self, rows: DataFrame) -> DataFrame:
+    def _accepted(self, classified: DataFrame) -> DataFrame:
         kept = (*self._rules.key, *self._rules.version_order, *self._rules.payload)
-        return clean_part(self._classify(rows)).select(*map(column, kept), F.lit(1).alias("versiones"))
+        return clean_part(classified).select(*map(column, kept), F.lit(1).alias("versiones"))
 
     def _latest_versions(self, versions: DataFrame) -> DataFrame:
         """Both aggregates are associative, which is why the order of the batches cannot matter."""

@@ -98,7 +98,8 @@ CSV_EXPORT_READBACK_SQL = f"SELECT * EXCLUDE (logo) REPLACE ({_CLEANED_VACANCY})
 def incremental_load_merge(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the older and then the newer half of the application batches, and return each id's latest version."""
     load = IncrementalLoad(read_table(spark, folder, "applications"), APPLICATION_LOAD, output_folder(spark, output))
-    load.load_pending(min(math.ceil(load.pending_batches().count() / 2), MAX_BATCHES_PER_LOAD))
+    batches = [batch for (batch,) in load.pending_batches().orderBy(APPLICATION_LOAD.batch_column).collect()]
+    load.load(*batches, batches_per_load=min(math.ceil(len(batches) / 2), MAX_BATCHES_PER_LOAD))
     return load.target().select(
         "id_tramite", "id_persona", "id_puesto", "estado", "fecha_evento", "fecha_carga", "versiones"
     )

@@ -38,9 +38,12 @@ class CommitFolder:
             return paths[-1]
         raise FileNotFoundError(f"Nothing has been committed to {self.root}.")
 
+    def number_of(self, path: str) -> int:
+        return int(path.removeprefix(f"{self.root}/").partition("-")[0])
+
     def next_number(self) -> int:
         paths = self.paths()
-        return int(paths[-1].removeprefix(f"{self.root}/").partition("-")[0]) + 1 if paths else 0
+        return self.number_of(paths[-1]) + 1 if paths else 0
 
     @contextmanager
     def commit(self, number: int | None = None, suffix: str = "") -> Iterator[str]:

@@ -1,12 +1,14 @@
 """Upserts into plain Parquet, at a cost that follows the size of the change."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tamiz.functions.names import column
+from tamiz.operators.joins import lookup_join
 from tamiz.sinks.commits import CommitFolder, read_existing, write_parts
 
 _COMPLETE = "-complete"
@@ -16,7 +18,8 @@ class KeyedTable:
     """One row per key, where the row of the latest upsert wins; null is a key like any other.
 
     An upsert stores only its own rows. Every `compact_every`-th one stores the whole table instead,
-    so that a reader never merges more commits than that.
+    so that a reader never merges more commits than that. As the only writer, an instance lists the
+    commits once and then keeps track of them, so an upsert does not get slower with the table's age.
     """
 
     def __init__(
@@ -27,21 +30,33 @@ class KeyedTable:
         self._key = list(key)
         self._compact_every = compact_every
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the non-null `keys`, whose versions are then the only ones merged."""
         paths = self._live_paths()
         rows = self._stored(paths)
+        if keys is not None and paths:
+            rows = lookup_join(rows, keys.select(*map(column, self._key)).distinct(), self._key, "semi")
         return (self._latest(rows) if len(paths) > 1 else rows).drop("_commit")
 
+    def next_number(self) -> int:
+        """The number that follows the latest upsert's."""
+        return self.commits.number_of(self._written[-1]) + 1 if self._written else 0
+
     def upsert(self, rows: DataFrame, number: int | None = None, **other_parts: DataFrame) -> None:
         """Store `rows`, which hold each key at most once, in one commit with any `other_parts`."""
-        number = self.commits.next_number() if number is None else number
-        rows, suffix = rows.withColumn("_commit", F.lit(number).cast("bigint")), ""
-        paths = self._live_paths()
-        if len(paths) >= self._compact_every:
-            rows, suffix = self._latest(self._stored(paths).unionByName(rows)), _COMPLETE
+        number = self.next_number() if number is None else number
+        rows, suffix, live = rows.withColumn("_commit", F.lit(number).cast("bigint")), "", self._written
+        if len(live) >= self._compact_every:
+            rows, suffix, live = self._latest(self._stored(live).unionByName(rows)), _COMPLETE, []
+        # Should the commit fail, its outcome is unknown, and the next upsert lists the commits anew.
+        del self._written
         with self.commits.commit(number, suffix) as path:
             write_parts(self.commits.spark, path, {"rows": rows, **other_parts})
+        self._written = [*live, path]
+
+    @cached_property
+    def _written(self) -> list[str]:
+        return self._live_paths()
 
     def _live_paths(self) -> list[str]:
         paths = self.commits.paths()

@@ -2,16 +2,18 @@
 
 Their aggregates do not depend on the order of arrival and are combined on the map side before they
 reach the state store, so a hot key costs one update per task. No watermark is set: a repeat or a
-late row counts however late it is. State therefore grows with the number of keys; for
-`watch_repeated_keys` on a large table, use the RocksDB state store.
+late row counts however late it is. State therefore grows with the number of keys, and
+`watch_repeated_keys`, which has as many as the table has rows, keeps it on disk in RocksDB.
 
 Starting a monitor again on the same `output` continues where it stopped, counting each row once.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,6 +28,8 @@ from tamiz.sources import workbooks
 from tamiz.sources.tables import local_table
 
 SECONDS_PER_HOUR = 3600
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -34,16 +38,35 @@ class Monitor:
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    settings: Callable[[], AbstractContextManager] = nullcontext
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep running, looking for new data at the given interval."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _start(self, **trigger: object) -> StreamingQuery:
+        """A query copies the session's settings when it starts, so they need to hold only until then."""
+        with self.settings():
+            return self.writer.trigger(**trigger).start()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Select RocksDB for the length of the block, unless the session has chosen a state store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
 
 def _upserting(
     aggregate: DataFrame,
@@ -56,7 +79,7 @@ def _upserting(
     table = KeyedTable(spark, f"{output}/table", finish(local_table(spark, [], aggregate.schema)).schema, key)
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        if batch_id >= table.commits.next_number():
+        if batch_id >= table.next_number():
             table.upsert(finish(changed), batch_id)
         else:
             # Stored just before a stop. It must run all the same, for the state store to advance.
@@ -87,7 +110,8 @@ def watch_repeated_keys(rows: DataFrame, key: Sequence[str], loaded_at: str, out
         F.min(column(loaded_at)).alias("primera_carga"),
         F.max(column(loaded_at)).alias("ultima_carga"),
     )
-    return _upserting(seen.where(F.col("filas") > 1), key, output)
+    monitor = _upserting(seen.where(F.col("filas") > 1), key, output)
+    return replace(monitor, settings=partial(_state_on_disk, rows.sparkSession))
 
 
 def track_daily_quality(

@@ -1,11 +1,14 @@
 """Upserts, and the load that is built on them. The damaged text is made up for the tests."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tamiz.plans.incremental_load import IncrementalLoad, LoadRules
+from tamiz.runtime import filesystem
 from tamiz.sinks.commits import CommitFolder
 from tamiz.sinks.keyed_table import KeyedTable
-from tests.building import as_dict, files_below, frame, undo_last_commit, values_of
+from tests.building import as_dict, counting_reads, files_below, frame, undo_last_commit, values_of
 from tests.comparing import assert_same_rows
 
 RULES = LoadRules(key=["id"], batch_column="batch", version_order=["version"], payload=["state"])
@@ -62,3 +65,25 @@ def test_neither_order_nor_repetition_of_batches_matters(load, output):
     load.load(1, None)
     load.load_pending()
     assert files_below(output) == before
+
+
+def test_the_source_is_classified_once_however_many_loads_there_are(spark, output):
+    source, reads = counting_reads(frame(spark, "id int, version int, state string, batch int", ROWS), "version")
+    load = IncrementalLoad(source, RULES, output)
+    load.load_pending()
+    assert len(CommitFolder(spark, output).paths()) == 3 and reads.value == len(ROWS)
+
+
+def test_a_batch_is_recorded_as_the_source_spells_it_and_only_if_it_has_rows(spark, output):
+    source = frame(spark, "id int, version int, state string, batch string", [(1, 1, "new", "a\x01")])
+    load = IncrementalLoad(source, RULES, output)
+    load.load("a\x01", "not yet there")
+    assert values_of(load.loaded_batches(), "batch") == ["a\x01"]
+
+
+def test_a_writer_lists_its_commits_only_once(spark, output, monkeypatch):
+    monkeypatch.setattr(filesystem, "list_names", listing := Mock(wraps=filesystem.list_names))
+    table = KeyedTable(spark, output, spark.range(1).schema, ["id"], compact_every=2)
+    for _ in range(4):
+        table.upsert(spark.range(1))
+    assert (table.next_number(), listing.call_count) == (4, 1)

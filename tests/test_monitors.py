@@ -10,7 +10,7 @@ import pytest
 
 from tamiz.queries.index import analyses
 from tamiz.sources.tables import stream_table
-from tamiz.streaming.monitors import track_runs
+from tamiz.streaming.monitors import ROCKSDB, STATE_STORE_SETTING, track_runs
 from tests.comparing import assert_matches_sql
 
 STREAMED_TABLES = {
@@ -60,3 +60,13 @@ def test_a_started_monitor_keeps_running(spark, small, output):
         assert not monitor.read().isEmpty()
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize("chosen", [None, ROCKSDB.replace("RocksDB", "HDFSBacked")])
+def test_repeated_keys_are_kept_in_rocksdb_unless_the_session_chose_otherwise(spark, small, output, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(STATE_STORE_SETTING, chosen)
+    analyses()["stream_duplicate_keys"].run(session, small, output)
+    assert (chosen or ROCKSDB) in Path(output, "checkpoint", "offsets", "0").read_text(encoding="utf-8")
+    assert session.conf.get(STATE_STORE_SETTING, None) == chosen
