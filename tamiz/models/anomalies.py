@@ -1,13 +1,14 @@
 """Values that pass the row rules yet look wrong, found by learning what is usual in each column."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tamiz.functions.text import is_corrupt, matches_whole, strip_illegal
-from tamiz.functions.type_maps import is_binary_type, is_number_type, is_time_type
-from tamiz.operators.cells import COLUMN_KEY, filled_cells_of
+from tamiz.functions.text import matches_whole
+from tamiz.functions.type_maps import is_number_type, is_time_type
+from tamiz.operators.cells import COLUMN_KEY, filled_cells
 from tamiz.operators.joins import lookup_join
-from tamiz.operators.schema_rules import kept_columns
+from tamiz.operators.row_rules import clean_part
+from tamiz.operators.schema_rules import classify_rows, kept_columns, rules_of_every_table
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
@@ -15,58 +16,71 @@ from tamiz.sources.schema import SourceSchema
 MIN_VALUES = 5
 # A number is extreme beyond this many times the spread between the quartiles; a year beyond this many more years.
 FENCE_SPREADS, FENCE_YEARS = 1000, 80
-# A format or a minus sign is rare up to this share of a column's values.
-RARE_SHARE = 0.1
+# A format is rare up to the first share of a column's values, and a minus sign up to the second.
+RARE_SHARE, RARE_SIGN_SHARE = 0.1, 0.02
 # A placeholder occurs at least this often and makes up this share of all repeats, among that many other values.
 MIN_REPEATS, MIN_SHARE_OF_REPEATS, MIN_OTHER_VALUES = 5, 0.9, 20
+# A value that is odd in at least this many columns, and in this share of those that can judge it, is odd anywhere.
+MIN_COLUMNS, MIN_SHARE_OF_COLUMNS = 3, 0.25
 
 _NUMBER, _TIME, _TEXT = range(3)
+_DATE_AS_TEXT = r"\A(-?[0-9]{4})-[0-9]{2}-[0-9]{2}(?: |\z)"
 
 
-def unusual_cells(schema: SourceSchema, rejected: DataFrame) -> DataFrame:
-    """The suspect cells of the rows whose `row_id` is not among the `rejected`, each with its `motivo`.
+def unusual_cells(schema: SourceSchema, entries: DataFrame) -> DataFrame:
+    """The suspect cells of the rows that pass the four rules, each with its cleaned `valor` and its `motivo`.
 
     VALOR_EXTREMO is a number or year far outside the column's usual span, such as 999999999.
-    SIGNO_RARO is one of a few negative numbers, such as -1. FORMATO_RARO breaks a pattern that
-    nearly all other values follow. VALOR_REPETIDO keeps coming back where values are otherwise
-    unique, as a placeholder does. `frecuencia` is the value's share of its column.
+    SIGNO_RARO is the one negative among many numbers, such as -1. FORMATO_RARO breaks a pattern
+    that nearly all other values follow. VALOR_REPETIDO keeps coming back where values are otherwise
+    unique, as a placeholder does. CENTINELA is a value that many other columns find extreme or of
+    a rare format, in a column too small or too wide to tell. `puntaje` grows with the value's
+    rarity in its column and its distance from the usual span.
 
-    Each distinct value is judged once, and only columns with a suspect value are read again.
+    All tables are covered; the catalog `entries` only add mandatory columns. Each distinct value
+    of a column is judged once.
     """
-    data_type, value = F.col("data_type"), F.col("value")
+    passing = materialize(clean_part(classify_rows(schema.rows, rules_of_every_table(schema, entries))))
+    # The cells of audited rows are those of the kept columns only.
+    cells = filled_cells(passing).withColumnRenamed("column_id", "place")
+    data_type, place = F.col("data_type"), F.row_number().over(Window.partitionBy("tabla").orderBy("column_id"))
     kind = F.when(is_number_type(data_type), _NUMBER).when(is_time_type(data_type), _TIME).otherwise(_TEXT)
-    columns = kept_columns(schema).where(~is_binary_type(data_type)).withColumn("kind", kind)
-    cells = filled_cells_of(schema.rows, columns, "kind").where(~is_corrupt(value))
-    values = materialize(_describe(cells.groupBy(*COLUMN_KEY, "kind", "value").count()))
-    suspects = materialize(
-        lookup_join(values, _learn_columns(values), COLUMN_KEY)
-        .select(*COLUMN_KEY, value, _verdict().alias("motivo"), (F.col("count") / F.col("total")).alias("frecuencia"))
-        .where(F.col("motivo").isNotNull())
+    columns = kept_columns(schema).select(*COLUMN_KEY, place.alias("place"), kind.alias("kind"))
+
+    counts = materialize(cells.groupBy("tabla", "place", "value").count())
+    values = materialize(_describe(lookup_join(counts, columns, ["tabla", "place"])))
+    judged = materialize(
+        lookup_join(values, _learn_columns(values), COLUMN_KEY).select(
+            *COLUMN_KEY,
+            "place",
+            "kind",
+            "value",
+            (F.col("total") >= MIN_VALUES).alias("can_judge"),
+            F.when(F.col("can_judge"), _verdict()).alias("motivo"),
+            _oddness().alias("puntaje"),
+        )
     )
-    suspect_columns = schema.columns.join(suspects.select(*COLUMN_KEY).distinct(), COLUMN_KEY)
-    return (
-        lookup_join(filled_cells_of(schema.rows, suspect_columns, "columna"), suspects, [*COLUMN_KEY, "value"])
-        .join(rejected, "row_id", "anti")
-        .select("row_id", *COLUMN_KEY, "columna", value.alias("valor"), "motivo", "frecuencia")
+    suspects = (
+        lookup_join(judged, _learn_sentinels(judged), ["kind", "value"], "left")
+        .select(*COLUMN_KEY, "place", "value", F.coalesce("motivo", "elsewhere").alias("motivo"), "puntaje")
+        .where(F.col("motivo").isNotNull())
     )
+    flagged = lookup_join(cells, suspects, ["tabla", "place", "value"])
+    return flagged.select("row_id", *COLUMN_KEY, F.col("value").alias("valor"), "motivo", "puntaje")
 
 
 def _describe(values: DataFrame) -> DataFrame:
     """Add `magnitude`, a number's value or a date's year however implausible, and a hash of the `format`.
 
     In a format, each run of words is A and each run of digits 9, so `12-30 Sur` is `9-9 A`. All
-    values with a magnitude have the same format.
+    values with a magnitude have the same format. Dates count as such in text columns too.
     """
-    text, kind = F.col("text"), F.col("kind")
-    number = F.when(matches_whole(text, r"-?[0-9.]+(?:[eE][-+]?[0-9]+)?"), text)
-    year = F.regexp_extract(text, r"\A(-?[0-9]{4})-", 1)
+    text = F.col("value")
+    number = F.when(matches_whole(text, r"-?[0-9.]{1,150}(?:[eE][-+]?[0-9]{1,2})?"), text)
+    magnitude = F.when(F.col("kind") == _NUMBER, number).otherwise(F.regexp_extract(text, _DATE_AS_TEXT, 1))
     pattern = F.regexp_replace(F.regexp_replace(text, r"\p{L}[\p{L}\p{M}0-9 ._]*", "A"), "[0-9]+", "9")
-    return (
-        values.withColumn("text", strip_illegal(F.col("value")))
-        .withColumn("magnitude", F.when(kind == _NUMBER, number).when(kind == _TIME, year).try_cast("double"))
-        .withColumn("format", F.xxhash64(F.when(F.col("magnitude").isNull(), pattern)))
-        .drop("text")
-    )
+    described = values.withColumn("magnitude", magnitude.try_cast("double"))
+    return described.withColumn("format", F.xxhash64(F.when(F.col("magnitude").isNull(), pattern)))
 
 
 def _learn_columns(values: DataFrame) -> DataFrame:
@@ -86,14 +100,27 @@ def _learn_columns(values: DataFrame) -> DataFrame:
         values.groupBy(*COLUMN_KEY, "format")
         .agg(F.sum(rows).alias("count"))
         .groupBy(*COLUMN_KEY)
-        .agg(F.max_by("format", rows).alias("usual_format"), F.max(rows).alias("usual"))
+        .agg(F.max_by("format", F.struct(rows, "format")).alias("usual_format"), F.max(rows).alias("usual"))
     )
-    return profile.where(F.col("total") >= MIN_VALUES).join(formats, COLUMN_KEY).join(spreads, COLUMN_KEY, "left")
+    return profile.join(formats, COLUMN_KEY).join(spreads, COLUMN_KEY, "left")
+
+
+def _learn_sentinels(judged: DataFrame) -> DataFrame:
+    """The values that columns of one kind agree to find odd."""
+    odd_in = F.count_if(F.col("motivo").isin("VALOR_EXTREMO", "FORMATO_RARO"))
+    is_sentinel = (odd_in >= MIN_COLUMNS) & (odd_in >= MIN_SHARE_OF_COLUMNS * F.count_if("can_judge"))
+    return judged.groupBy("kind", "value").agg(F.when(is_sentinel, "CENTINELA").alias("elsewhere")).dropna()
+
+
+def _oddness() -> Column:
+    low, high, magnitude = F.col("quartiles")[0], F.col("quartiles")[1], F.col("magnitude")
+    spreads_outside = F.greatest((low - magnitude) / (high - low + 1), (magnitude - high) / (high - low + 1), F.lit(0))
+    return F.log1p(F.col("total") / F.col("count")) + F.log1p(spreads_outside)
 
 
 def _verdict() -> Column:
     low, high, magnitude = F.col("quartiles")[0], F.col("quartiles")[1], F.col("magnitude")
-    margin = F.when(F.col("kind") == _TIME, high - low + FENCE_YEARS).otherwise(FENCE_SPREADS * (high - low + 1))
+    margin = F.when(F.col("kind") == _NUMBER, FENCE_SPREADS * (high - low + 1)).otherwise(high - low + FENCE_YEARS)
     rows, total, distinct = F.col("count"), F.col("total"), F.col("distinct")
     few = F.greatest(RARE_SHARE * total, F.lit(1))
     is_placeholder = (
@@ -101,7 +128,7 @@ def _verdict() -> Column:
     )
     return (
         F.when(~magnitude.between(low - margin, high + margin), "VALOR_EXTREMO")
-        .when((magnitude < 0) & (F.col("negative") <= few), "SIGNO_RARO")
+        .when((magnitude < 0) & (rows == F.col("negative")) & (rows <= RARE_SIGN_SHARE * total), "SIGNO_RARO")
         .when((F.col("format") != F.col("usual_format")) & (total - F.col("usual") <= few), "FORMATO_RARO")
         .when(is_placeholder, "VALOR_REPETIDO")
     )

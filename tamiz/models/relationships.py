@@ -1,8 +1,7 @@
 """Discovering the foreign keys that the dictionary does not declare.
 
-A column is a candidate if it is named after a key, and a finding if its values lie in that key.
-Thousands of keys may share a name and the same small numbers, so a candidate is not paired with
-all of them: at most three parents are nominated for it, and only those are measured.
+A column is a candidate if it is named after a key, and a finding if its values lie in that key. All
+keys that hold them are found. Many keys count 1, 2, 3, ..., so names then choose among those.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,70 +10,62 @@ from pyspark.sql import functions as F
 from tamiz.functions.text import captured
 from tamiz.operators.cells import COLUMN_KEY, filled_cells_of
 from tamiz.operators.constraints import FOREIGN, PRIMARY, UNIQUE, local_foreign_keys, of_type, primary_keys
+from tamiz.operators.containment import CLASS, KEY, find_containments
 from tamiz.operators.copies import BACKUP_NAME
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_join, union_all
+from tamiz.operators.ordering import carry_forward
 from tamiz.runtime.scratch import materialize
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sources.schema import SourceSchema
 
+# The serial number at the end of a table's name, or of its original's.
+SERIAL = r"_([0-9]{1,18})(?:_BK[0-9]{4})?\z"
+# Tables whose serial numbers are at most this far apart were probably designed together.
+MAX_SERIAL_GAP = 50
+
 _CHILD = [*COLUMN_KEY, "columna"]
-_KEY = ["parent", "key_name"]
+_FIT = [*_CHILD, "key_name", "filas", "contencion"]
+# The kinds of evidence, weakest first.
+_EVIDENCE = ("VALORES", "NOMBRE", "SERIE", "COPIA", "PROPIA")
 
 
 def discover_foreign_keys(schema: SourceSchema, min_containment: float = 0.8) -> DataFrame:
-    """The likeliest parent of each column that behaves like a one-column foreign key.
-
-    `contencion` is the exact share of the column's filled rows that have a parent there. `evidencia`
-    is COPIA if the table is a backup whose original declares this relationship, PROPIA if the key
-    is the table's own, and VALORES if the parent was chosen by its values. In that last case
-    `alternativas` other keys may fit as well, and `confianza` is the containment shared among them.
+    """The likeliest parent of each column that behaves like a foreign key, or like the first column of one.
+
+    `contencion` is the exact share of the column's filled rows that have a parent there, and
+    `alternativas` the number of other keys that reach `min_containment` too. The `evidencia` that
+    chose among them is, strongest first: PROPIA, the table's own key; COPIA, what the original of a
+    backup declares; SERIE, the nearest earlier serial number; NOMBRE, a table named like its key;
+    VALORES, none. Containment and then the smaller key settle the rest. If parents still tie, the
+    finding is `ambigua` and names the first of them. `confianza` is the containment shared among the
+    keys that are as well supported.
     """
     keys = materialize(_referable_keys(schema))
+    children = materialize(_with_hint(_candidates(schema, keys), schema, keys))
 
-    def distinct_values(columns: DataFrame, *attributes: str) -> DataFrame:
-        cells = filled_cells_of(schema.rows, columns, "columna", *attributes)
-        return materialize(cells.groupBy(*_CHILD, *attributes, "value").count())
+    def distinct_values(columns: DataFrame) -> DataFrame:
+        cells = filled_cells_of(schema.rows, columns, "key_name")
+        return materialize(cells.groupBy(*COLUMN_KEY, "key_name", "value").count())
 
-    key_columns = schema.columns.join(keys.select(*_KEY).toDF("tabla", "columna"), ["tabla", "columna"], "semi")
+    key_columns = schema.columns.join(keys.select(*KEY).toDF("tabla", "columna"), ["tabla", "columna"], "semi")
     child_values, key_values = run_concurrently(
         keys.sparkSession,
-        lambda: distinct_values(_with_hint(_candidates(schema, keys), schema, keys), "key_name", "hint"),
-        lambda: distinct_values(key_columns).select("tabla", "columna", "value").toDF(*_KEY, "value"),
-    )
-    trials = lookup_join(child_values, _nominate(child_values, key_values), COLUMN_KEY)
-    measured = (
-        lookup_join(trials, key_values.withColumn("found", F.lit(1)), key_values.columns, "left")
-        .groupBy(*_CHILD, *_KEY, "hint", "alternativas")
-        .agg(
-            F.sum("count").alias("filas"),
-            (F.sum(F.col("count") * F.col("found")) / F.sum("count")).alias("contencion"),
-        )
-        .where(F.col("contencion") >= min_containment)
+        lambda: distinct_values(children),
+        lambda: distinct_values(key_columns.withColumn("key_name", F.col("columna"))),
     )
-    is_hinted = F.col("hint").eqNullSafe(F.col("parent"))
-    evidence = F.when(~is_hinted, "VALORES").when(F.col("parent") == F.col("tabla"), "PROPIA").otherwise("COPIA")
-    finding = F.struct(
-        F.col("parent").alias("tabla_padre"),
-        F.col("key_name").alias("columna_padre"),
-        "filas",
-        "contencion",
-        evidence.alias("evidencia"),
-        "alternativas",
-        (F.col("contencion") / F.when(is_hinted, 1).otherwise(F.col("alternativas") + 1)).alias("confianza"),
-    )
-    best = F.max_by(finding, F.struct(is_hinted, "contencion", "parent")).alias("best")
-    return measured.groupBy(*_CHILD).agg(best).select(*_CHILD, "best.*")
+    key_values = key_values.select(F.col("tabla").alias("parent"), "key_name", "value")
+    members, fits = find_containments(child_values, key_values, min_containment)
+    return _best(materialize(_proposals(materialize(fits.join(children, [*COLUMN_KEY, "key_name"])), members)))
 
 
 def _referable_keys(schema: SourceSchema) -> DataFrame:
-    """`parent_key`, `parent` and `key_name` of the one-column keys that are primary or already referred to."""
+    """`parent_key`, `parent` and `key_name`, the first column, of the keys that are primary or already referred to."""
     referred = local_foreign_keys(schema).select(F.col("parent_key").alias("constraint_name")).distinct()
     keys = of_type(schema, PRIMARY).unionByName(of_type(schema, UNIQUE).join(referred, "constraint_name", "semi"))
     return (
         keys.join(schema.constraint_columns, "constraint_name")
         .groupBy(F.col("constraint_name").alias("parent_key"), F.col("tabla").alias("parent"))
-        .agg(F.when(F.count("*") == 1, F.min("columna")).alias("key_name"))
-        .dropna()
+        .agg(F.min_by("columna", F.struct("col_position", "columna")).alias("key_name"))
     )
 
 
@@ -128,29 +119,67 @@ def _with_hint(candidates: DataFrame, schema: SourceSchema, keys: DataFrame) ->
     )
 
 
-def _nominate(child_values: DataFrame, key_values: DataFrame) -> DataFrame:
-    """Per column, each `parent` worth measuring: its hint, and two that its values elect.
+def _proposals(fits: DataFrame, members: DataFrame) -> DataFrame:
+    """For each column and fitting class, the member that each kind of evidence speaks for.
 
-    Each value votes for the smallest key that holds it. The vote of the column's rarest value names
-    the tightest key that can contain them all, and the most common vote the best one if some values
-    are orphans. `alternativas` counts the other keys that hold the rarest value too.
+    A proposal stands for `equals` members. The one by values alone stands for all of its class.
     """
-    sizes = key_values.groupBy(*_KEY).agg(F.count("*").alias("size"))
-    holders = (
-        lookup_join(key_values, sizes, _KEY)
-        .groupBy("key_name", "value")
-        .agg(F.count("*").alias("holders"), F.min_by("parent", F.struct("size", "parent")).alias("vote"))
-    )
-    nominees = F.array(
-        "hint", F.min_by("vote", F.struct("holders", "vote")), F.max_by("vote", F.struct("votes", "vote"))
-    )
+    stem = F.regexp_replace("key_name", r"\AID_|_ID\z", "")
+    is_namesake = F.concat(F.lit("_"), "parent", F.lit("_")).contains(F.concat(F.lit("_"), stem, F.lit("_")))
+    originals = members.where(~F.col("parent").rlike(BACKUP_NAME))
+
+    def of_whole_class(some_members: DataFrame, evidence: str) -> DataFrame:
+        first = some_members.groupBy(*CLASS, "size").agg(F.min("parent").alias("parent"), F.count("*").alias("equals"))
+        return first.withColumns({"evidencia": F.lit(evidence), "gap": F.lit(0)})
+
+    def of_one_member(chosen: DataFrame, evidence: Column) -> DataFrame:
+        return chosen.withColumns({"equals": F.lit(1), "evidencia": evidence})
+
+    by_class = of_whole_class(members, "VALORES").unionByName(of_whole_class(originals.where(is_namesake), "NOMBRE"))
+    with_hint = fits.where(F.col("hint").isNotNull()).withColumns({"parent": F.col("hint"), "gap": F.lit(0)})
+    hinted = lookup_join(with_hint, members, [*KEY, "class"])
+    proposals = [
+        lookup_join(fits, by_class, CLASS),
+        of_one_member(_nearest_earlier(fits, originals), F.lit("SERIE")),
+        of_one_member(hinted, F.when(F.col("parent") == F.col("tabla"), "PROPIA").otherwise("COPIA")),
+    ]
+    return union_all(kind.select(*_FIT, "parent", "size", "gap", "equals", "evidencia") for kind in proposals)
+
+
+def _nearest_earlier(fits: DataFrame, members: DataFrame) -> DataFrame:
+    """`fits` with the member of their class whose serial number precedes their table's by a small `gap`."""
+
+    def numbered(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn("serial", captured(F.col(name), SERIAL).cast("bigint")).dropna(subset="serial")
+
+    # Members have no `tabla`, which sorts them before the columns with the same number.
+    merged = numbered(fits, "tabla").unionByName(numbered(members, "parent"), allowMissingColumns=True)
+    member = F.when(F.col("parent").isNotNull(), F.struct("parent", "size", "serial"))
+    preceded = carry_forward(merged, CLASS, ["serial", *COLUMN_KEY, "parent"], member, "member")
+    gap = F.col("serial") - F.col("member.serial")
+    is_close = F.col("tabla").isNotNull() & (gap <= MAX_SERIAL_GAP)
+    return preceded.where(is_close).select(*_FIT, "member.parent", "member.size", gap.alias("gap"))
+
+
+def _best(proposals: DataFrame) -> DataFrame:
+    strength = F.array_position(F.lit(list(_EVIDENCE)), F.col("evidencia"))
+    finding, merit = F.struct("parent", "contencion", "tied"), F.struct(-F.col("gap"), "contencion", -F.col("size"))
     return (
-        lookup_join(child_values, holders, ["key_name", "value"])
-        .groupBy(*COLUMN_KEY, "hint", "vote")
-        .agg(F.count("*").alias("votes"), F.min("holders").alias("holders"))
-        .groupBy(*COLUMN_KEY, "hint")
-        .agg(nominees.alias("nominees"), (F.min("holders") - 1).alias("alternativas"))
-        # A first column often just numbers its own table's rows, so it counts only if a single key fits.
-        .where((F.col("column_id") > 1) | (F.col("alternativas") == 0))
-        .select(*COLUMN_KEY, "alternativas", F.explode(F.array_distinct(F.array_compact("nominees"))).alias("parent"))
+        proposals.groupBy(*_FIT, "evidencia", "gap", "size")
+        .agg(F.min("parent").alias("parent"), F.sum("equals").alias("tied"))
+        .groupBy(*_CHILD, "key_name", "filas", "evidencia")
+        .agg(F.max_by(finding, merit).alias("best"), F.sum("tied").alias("rivals"))
+        .groupBy(*_CHILD, "key_name", "filas")
+        .agg(F.max_by(F.struct("best.*", "evidencia", "rivals"), strength).alias("best"), F.max("rivals").alias("all"))
+        .select(
+            *_CHILD,
+            F.col("best.parent").alias("tabla_padre"),
+            F.col("key_name").alias("columna_padre"),
+            "filas",
+            "best.contencion",
+            "best.evidencia",
+            (F.col("all") - 1).alias("alternativas"),
+            (F.col("best.tied") > 1).alias("ambigua"),
+            (F.col("best.contencion") / F.col("best.rivals")).alias("confianza"),
+        )
     )

@@ -2,17 +2,33 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tamiz.models.anomalies import unusual_cells
 from tamiz.models.relationships import discover_foreign_keys
 from tamiz.models.sensitivity import score_sensitivity
 from tamiz.models.type_family import predict_type_families
+from tamiz.operators.containment import CLASS, find_containments
 from tamiz.queries import learning
+from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import catalog_entries, legacy_schema
-from tamiz.queries.rows import schema_dirty_rows
 from tests.building import as_dict, catalog_of, frame, source_schema, values_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, connect
+
+# The sentinels and placeholders that the sample data holds.
+SENTINELS = "9{9}|9{22}|N/A|S/N|NO TIENE|ninguno|-|(9999-12-31|0000-00-00|-4712).*"
+PASSING_CELLS = f"""
+WITH {sql.AUDIT},
+failing AS (
+    SELECT row_id FROM kept JOIN pks USING (tabla) WHERE columna = pk_columns[-1]
+    QUALIFY count(*) OVER (PARTITION BY tabla, v) > 1
+    UNION SELECT row_id FROM kept JOIN catalog_entries USING (tabla)
+    WHERE v IS NULL AND list_contains(not_null, columna)
+    UNION SELECT row_id FROM kept WHERE contains(v, '?') OR ({sql.EMAIL_NAME} AND NOT {sql.is_address("v")}))
+SELECT row_id, column_id, regexp_full_match(v, '{SENTINELS}')
+FROM kept ANTI JOIN failing USING (row_id) WHERE v IS NOT NULL
+"""
 
 
 def test_sensitivity_ranks_held_out_tables_without_seeing_their_labels(spark, medium):
@@ -61,14 +77,81 @@ def test_planted_anomalies_are_found_and_nothing_else(spark):
     }
     for row_id, place, value in [*planted, (7, 0, "999999999")]:
         rows[row_id - 1][place] = value
+    rows[6][3] = "?"
     schema = source_schema(spark, {"T": ("AGE:NUMBER SINCE:DATE CODE FLAG", [*rows, [], [None] * 5])})
-    found = unusual_cells(schema, rejected=frame(spark, "row_id bigint", [(7,)]))
+    found = unusual_cells(schema, catalog_of(spark, "T"))
     assert {(row.row_id, row.column_id - 1, row.valor): row.motivo for row in found.collect()} == planted
 
 
-def test_anomalies_lie_only_in_rows_that_pass_the_rules(spark, small):
-    flagged = set(values_of(learning.anomalous_values(spark, small), "row_id"))
-    assert flagged and flagged.isdisjoint(values_of(schema_dirty_rows(spark, small), "row_id"))
+def test_rows_that_break_a_rule_are_not_flagged_in_any_table(spark):
+    sound = [[str(place), str(20 + place), "x", "a@b.org"] for place in range(30)]
+    broken = [["0", "x", "a@b.org"], ["31", None, "a@b.org"], ["32", "?", "a@b.org"], ["33", "x", "nobody"]]
+    content = ("ID AGE:NUMBER NAME EMAIL", [[key, "999999999", *rest] for key, *rest in broken + [["34", "x"]]] + sound)
+    schema = source_schema(spark, {"MASSIVE": content, "UNLISTED": content}, {"MASSIVE": "ID", "UNLISTED": "ID"})
+    entries = catalog_of(spark, "MASSIVE", name="masivas").withColumn("not_null", F.lit(["NAME"]))
+    # Only the catalog makes NAME mandatory, so the unlisted table's second row passes.
+    assert values_of(unusual_cells(schema, entries), "row_id") == [5, 35 + 2, 35 + 5]
+
+
+@pytest.mark.parametrize("digit", ["9", "8"])
+def test_the_samples_sentinels_are_found_however_they_are_spelled(spark, medium, digit):
+    def respelled(cell):
+        return F.when(cell.rlike(f"^({SENTINELS})$"), F.translate(cell, "9", digit)).otherwise(cell)
+
+    schema = legacy_schema(spark, medium)
+    schema.rows = schema.rows.withColumn("cells", F.transform("cells", respelled))
+    flagged = unusual_cells(schema, catalog_entries(spark, medium)).collect()
+    with connect(medium) as connection:
+        is_sentinel = {cell[:2]: cell[2] for cell in connection.sql(PASSING_CELLS).fetchall()}
+    hits = sum(is_sentinel[cell.row_id, cell.column_id] for cell in flagged)
+    assert hits > 0.9 * sum(is_sentinel.values()) and hits > 0.35 * len(flagged)
+    assert all(0 < cell.puntaje < float("inf") for cell in flagged)
+
+
+def test_no_key_that_holds_a_column_is_skipped(spark):
+    rng = random.Random(1)
+    keys = {f"K{number}": set(rng.sample(range(12), rng.randint(8, 12))) for number in range(40)}
+    columns = {f"C{number}": {value: rng.randint(1, 4) for value in rng.sample(range(14), 5)} for number in range(60)}
+    child_values = [(name, 1, "ID", str(value), count) for name in columns for value, count in columns[name].items()]
+    key_values = [(key, "ID", str(value)) for key in keys for value in keys[key]]
+    members, fits = find_containments(
+        frame(spark, "tabla string, column_id int, key_name string, value string, count bigint", child_values),
+        frame(spark, "parent string, key_name string, value string", key_values),
+        0.8,
+    )
+    shares = [
+        (name, key, sum(count for value, count in counts.items() if value in values) / sum(counts.values()))
+        for name, counts in columns.items()
+        for key, values in keys.items()
+    ]
+    found = fits.join(members, CLASS).select("tabla", "parent", "contencion").collect()
+    assert_same_rows(found, [share for share in shares if share[2] >= 0.8])
+    assert 0.8 in {row.contencion for row in found} and members.select("class").distinct().count() < len(keys)
+
+
+def test_small_keys_do_not_hide_the_parent_and_ties_are_marked(spark):
+    def key(name, values):
+        return name, [[str(value)] for value in values]
+
+    tables = {
+        "SHOP": key("ID_SHOP", range(30)),
+        "A": key("ID_SHOP", range(5)),
+        "B": key("ID_SHOP", range(5, 10)),
+        "X": key("ID_TAX", range(3)),
+        "Y": key("ID_TAX", range(3)),
+        **{f"ZONE_{serial}": key("ID_ZONE", range(3)) for serial in (7, 410, 418, 421)},
+        "SALE_420": ("ID ID_SHOP ID_TAX ID_ZONE", [[str(number), str(number), "1", "2"] for number in range(10)]),
+    }
+    first_columns = {name: layout.split()[0] for name, (layout, _) in tables.items()}
+    found = discover_foreign_keys(source_schema(spark, tables, first_columns))
+    assert_same_rows(
+        found.select("columna", "tabla_padre", "evidencia", "alternativas", "ambigua", "confianza").collect(),
+        [
+            ("ID_SHOP", "SHOP", "NOMBRE", 0, False, 1.0),
+            ("ID_TAX", "X", "VALORES", 1, True, 0.5),
+            ("ID_ZONE", "ZONE_418", "SERIE", 3, False, 1.0),
+        ],
+    )
 
 
 def test_planted_relationships_are_found_and_nothing_else(spark):
@@ -89,7 +172,7 @@ def test_planted_relationships_are_found_and_nothing_else(spark):
     assert_same_rows(
         found.select("tabla", "columna", "tabla_padre", "contencion", "evidencia").collect(),
         [
-            ("SALE", "FK_ID_SHOP", "SHOP", 0.9, "VALORES"),
+            ("SALE", "FK_ID_SHOP", "SHOP", 0.9, "NOMBRE"),
             ("KIOSK", "ID_SHOP_MAIN", "KIOSK", 1.0, "PROPIA"),
             ("STOCK_BK2025", "ID_SHOP", "SHOP", 1.0, "COPIA"),
         ],
@@ -105,4 +188,4 @@ def test_most_hidden_foreign_keys_are_rediscovered(spark, medium):
     found = {(row.tabla, row.columna): row.tabla_padre for row in discover_foreign_keys(schema).collect()}
     rediscovered = truth.keys() & found.keys()
     assert len(rediscovered) > 0.7 * len(truth)
-    assert sum(truth[column] == found[column] for column in rediscovered) > 0.6 * len(rediscovered)
+    assert sum(truth[column] == found[column] for column in rediscovered) > 0.8 * len(rediscovered)
