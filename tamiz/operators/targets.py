@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tamiz.functions.text import strip_illegal
+from tamiz.functions.text import matches_whole, strip_illegal
+from tamiz.functions.times import leading_time
 from tamiz.functions.type_maps import is_binary_type, postgres_type
 from tamiz.operators.catalog import MONGODB, POSTGRESQL, bound_for
-from tamiz.operators.cells import cell_at, in_column_order
+from tamiz.operators.cells import cell_at, in_column_order, rows_covering
 from tamiz.operators.constraints import primary_keys
-from tamiz.operators.joins import lookup_join
+from tamiz.operators.joins import lookup_flagging_repeats, lookup_join
 from tamiz.sources.schema import SourceSchema
 
 
@@ -35,6 +36,53 @@ def create_table_statements(schema: SourceSchema, entries: DataFrame) -> DataFra
     return tables.join(primary_keys(schema), "tabla", "left").select("tabla", "columnas", statement.alias("ddl"))
 
 
+def _refusal(value: Column, target: Column) -> Column:
+    """NULO or TIPO if the `target` column would refuse the cleaned `value`, else null."""
+    fits = (
+        F.when(target.type == "NUMERIC", matches_whole(value, r"-?[0-9]+(?:\.[0-9]+)?"))
+        .when(target.type == "BIGINT", matches_whole(value, r"-?[0-9]+") & value.try_cast("bigint").isNotNull())
+        .when(target.type == "TIMESTAMP", leading_time(value).isNotNull())
+    )
+    return F.when(value.isNull(), F.when(target.mandatory, "NULO")).when(~fits, "TIPO")
+
+
+def relational_rows(schema: SourceSchema, entries: DataFrame) -> DataFrame:
+    """Each row of a table bound for PostgreSQL as its cleaned `cells`, and why the target would refuse it.
+
+    `motivo` and `columna` give the first column that lacks a mandatory value (NULO) or holds one
+    that its type cannot (TIPO). Among the other rows, all that share their whole primary key are
+    DUPLICADO. The rest can be loaded and have no `motivo`. Lengths are not checked.
+    """
+    tables = bound_for(entries, POSTGRESQL)
+    in_key = F.array_contains("key_columns", F.col("columna")).eqNullSafe(True)
+    target = [postgres_type(F.col("data_type")).alias("type"), (in_key | (F.col("nullable") == "N")).alias("mandatory")]
+    # A key column that the dictionary lacks is null in every row, and so tells no two rows apart.
+    key_ids = F.when(F.count("key_columns") > 0, F.sort_array(F.collect_list(F.when(in_key, F.col("column_id")))))
+    layouts = (
+        schema.columns.join(tables, "tabla", "semi")
+        .join(primary_keys(schema), "tabla", "left")
+        .groupBy("tabla")
+        .agg(in_column_order("columna", *target).alias("layout"), key_ids.alias("key_ids"))
+    )
+
+    def cleaned(column_id: Column) -> Column:
+        return strip_illegal(cell_at(column_id))
+
+    def verdict(target: Column) -> Column:
+        return F.struct(_refusal(cleaned(target.column_id), target).alias("motivo"), target.columna.alias("columna"))
+
+    failure = F.get(F.filter(F.transform("layout", verdict), lambda found: found.motivo.isNotNull()), 0)
+    columns = ["row_id", F.transform("layout.column_id", cleaned).alias("cleaned"), failure.alias("failure")]
+    key = F.when(F.col("failure").isNull(), F.transform("key_ids", cleaned))
+    return lookup_flagging_repeats(rows_covering(schema.rows, tables), layouts, "tabla", columns, key).select(
+        "row_id",
+        "tabla",
+        F.when(F.col("repeated"), "DUPLICADO").otherwise(F.col("failure.motivo")).alias("motivo"),
+        "failure.columna",
+        F.col("cleaned").alias("cells"),
+    )
+
+
 def document_fields(schema: SourceSchema, entries: DataFrame) -> DataFrame:
     """Each row of a table bound for MongoDB as field names (`campos`) and cleaned values (`valores`).
 

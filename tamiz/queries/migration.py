@@ -7,6 +7,7 @@ from tamiz.operators import copies, dependencies, targets
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import catalog_entries, legacy_schema, output_folder
 from tamiz.sinks.documents import export_documents, read_documents
+from tamiz.sinks.load_files import export_load_files, read_load_files, read_quarantine
 from tamiz.sinks.reports import export_script
 
 _LINKS = f"""{sql.LEGACY},
@@ -36,6 +37,38 @@ FROM bodies LEFT JOIN pks USING (tabla)
 """
 
 
+def relational_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write load files for the tables bound for PostgreSQL, and return each row as loaded or as quarantined."""
+    output = output_folder(spark, output)
+    export_load_files(targets.relational_rows(legacy_schema(spark, folder), catalog_entries(spark, folder)), output)
+    refused = read_quarantine(spark, output).drop("cells")
+    return refused.unionByName(read_load_files(spark, output), allowMissingColumns=True)
+
+
+RELATIONAL_EXPORT_SQL = rf"""
+WITH {sql.LEGACY},
+exported AS (
+    SELECT * REPLACE ({sql.cleaned("v")} AS v), list_contains(pk_columns, columna) AS in_key
+    FROM cell LEFT JOIN pks USING (tabla)
+    WHERE tabla IN (SELECT tabla FROM catalog_entries WHERE destino_sugerido = 'POSTGRESQL')),
+checked AS (
+    SELECT *, CASE WHEN v IS NULL THEN if(in_key OR nullable = 'N', 'NULO', NULL) WHEN NOT CASE {sql.POSTGRES_TYPE}
+        WHEN 'NUMERIC' THEN regexp_full_match(v, '-?[0-9]+(\.[0-9]+)?')
+        WHEN 'BIGINT' THEN regexp_full_match(v, '-?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL
+        WHEN 'TIMESTAMP' THEN {sql.real_time("v[:19]", "%Y-%m-%d %H:%M:%S")} IS NOT NULL END THEN 'TIPO' END AS failure
+    FROM exported),
+whole AS (
+    SELECT row_id, tabla, arg_min(failure, column_id) FILTER (failure IS NOT NULL) AS failure,
+        arg_min(columna, column_id) FILTER (failure IS NOT NULL) AS columna, list(v ORDER BY column_id) AS texts,
+        count(pk_columns) > 0 AS has_key, list(v ORDER BY column_id) FILTER (in_key) AS key
+    FROM checked GROUP BY row_id, tabla),
+judged AS (
+    SELECT *, coalesce(failure, if(has_key AND count(*) OVER (PARTITION BY tabla, failure, key) > 1, 'DUPLICADO', NULL))
+        AS motivo FROM whole)
+SELECT row_id, tabla, motivo, columna, if(motivo IS NULL, texts, NULL) AS valores FROM judged
+"""
+
+
 def document_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the rows of the tables bound for MongoDB as JSON, and return the fields of each written document."""
     output = output_folder(spark, output)

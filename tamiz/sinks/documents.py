@@ -1,43 +1,24 @@
 """Exporting rows as JSON documents that can be fetched by collection."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.runtime.filesystem import literal_path
-from tamiz.runtime.session import shuffle_partitions
-from tamiz.sinks.commits import CommitFolder
+from tamiz.sinks.shards import latest_export, new_export
 
 DOCUMENT = "_id bigint, coleccion string, documento map<string,string>, shard int"
-_SHARDS = "-shards-"
-
-
-def _shard_of(collection: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(collection), F.lit(shards)).cast("int")
 
 
 def export_documents(fields: DataFrame, output: str) -> None:
-    """Write one JSON line per row of `document_fields`, replacing any earlier export in `output`.
-
-    A schema has thousands of tiny collections, so they share folders by the hash of their name
-    instead of getting a folder each. Rebalancing spreads a huge collection over many files.
-    """
-    spark = fields.sparkSession
-    shards = shuffle_partitions(spark)
+    """Write one JSON line per row of `document_fields`, replacing any earlier export in `output`."""
     documents = fields.select(
-        F.col("row_id").alias("_id"),
-        "coleccion",
-        F.map_from_arrays("campos", "valores").alias("documento"),
-        _shard_of(F.col("coleccion"), shards).alias("shard"),
+        F.col("row_id").alias("_id"), "coleccion", F.map_from_arrays("campos", "valores").alias("documento")
     )
-    with CommitFolder(spark, output).commit(suffix=f"{_SHARDS}{shards}") as path:
-        documents.hint("rebalance", "shard").write.partitionBy("shard").json(path)
+    with new_export(fields.sparkSession, output) as export:
+        export.writer(documents, "coleccion", "_id").json(export.path)
 
 
 def read_documents(spark: SparkSession, output: str, collection: str | None = None) -> DataFrame:
     """`_id`, `coleccion` and `documento` of the latest export; for one collection only its folder is read."""
-    path = CommitFolder(spark, output).latest()
-    documents = spark.read.json(literal_path(path), DOCUMENT, mode="FAILFAST")
-    if collection is not None:
-        shard = _shard_of(F.lit(collection), int(path.rpartition(_SHARDS)[2]))
-        documents = documents.where((F.col("shard") == shard) & (F.col("coleccion") == collection))
-    return documents.drop("shard")
+    export = latest_export(spark, output)
+    return export.only(spark.read.json(literal_path(export.path), DOCUMENT, mode="FAILFAST"), "coleccion", collection)

@@ -19,6 +19,7 @@ WITH_LOOKUPS = [
     "log_retry_list",
     "mandatory_column_violations",
     "narrowest_column_types",
+    "relational_export",
     "schema_dirty_rows",
     "similar_table_layouts",
     "top_values_per_column",
@@ -32,7 +33,9 @@ WITH_GLOBAL_STEPS = [
     "migration_volume",
     "numeric_statistics",
     "orphan_cascade",
+    "paged_extract",
     "profile_export",
+    "relational_export",
     "run_time_model",
     "stream_column_profile",
     "table_inventory",

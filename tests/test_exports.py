@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tamiz.operators.sanitize import clean_text
-from tamiz.operators.targets import create_table_statements, document_fields
+from tamiz.operators.targets import create_table_statements, document_fields, relational_rows
 from tamiz.plans.paged_extract import PagedExtract
 from tamiz.queries.estate import catalog_entries, legacy_schema
 from tamiz.queries.extracts import csv_export
+from tamiz.sinks.commits import CommitFolder
 from tamiz.sinks.csv_chunks import CsvExport, ExportMismatch, export_csv
 from tamiz.sinks.documents import export_documents, read_documents
+from tamiz.sinks.load_files import export_load_files, read_load_files, read_quarantine
 from tamiz.sinks.reports import export_report, export_script
 from tamiz.sources.tables import read_table
 from tests.building import catalog_of, files_below, frame, source_schema, undo_last_commit, values_of
@@ -89,6 +91,17 @@ def test_a_rerun_replaces_the_documents(spark, output):
     assert values_of(read_documents(spark, output, "B/1"), "_id") == [3]
 
 
+def test_a_rerun_replaces_the_load_files_and_the_quarantine(spark, output):
+    schema = source_schema(spark, {"A": ("N:NUMBER T", [["1", ""], ["2"], ["x", "y"]]), "B/1": ("X", [["x"]])})
+    checked = relational_rows(schema, catalog_of(spark, "A", "B/1").withColumn("destino_sugerido", F.lit("POSTGRESQL")))
+    export_load_files(checked, output)
+    lines = sorted(map(json.loads, text_of(output, "*.json").splitlines()), key=lambda line: line["row_id"])
+    assert [line["valores"] for line in lines] == [["1", ""], ["2", None], ["x"]]
+    export_load_files(checked, output)
+    assert values_of(read_load_files(spark, output, "A"), "row_id") == [1, 2]
+    assert_same_rows(read_quarantine(spark, output).collect(), [(3, "A", "TIPO", "N", ["x", "y"])])
+
+
 def test_a_report_is_written_as_csv_and_json(spark, output):
     export_report(frame(spark, "columna string, nulos bigint", [("a,b", None)]), output)
     assert text_of(output, "*.csv") == 'columna,nulos\n"a,b",\n'
@@ -105,7 +118,7 @@ def test_a_stopped_paged_extract_writes_only_the_missing_pages(spark, output):
     table = F.when(F.col("id") % 2 == 0, "A").otherwise("B $")
     rows = spark.range(50).select(F.col("id").alias("row_id"), table.alias("tabla"), F.lit(["x"]).alias("cells"))
     pages, folder = PagedExtract(spark, output, page_size=10), f"{output}/paginas_de_10"
-    pages.extract(rows, waves=2)
+    pages.extract(rows, rows_per_wave=25)
     undo_last_commit(folder)
     assert values_of(pages.index(), "tabla") == ["A"] * 3
 
@@ -118,3 +131,17 @@ def test_a_stopped_paged_extract_writes_only_the_missing_pages(spark, output):
     assert pages.read_page("A", 4).isEmpty()
     pages.extract(rows)
     assert files_below(folder) == after
+
+
+def test_a_stop_inside_one_table_costs_only_its_missing_pages(spark, output):
+    rows = spark.range(95).selectExpr("3 * id AS row_id", "'A' AS tabla", "array('x') AS cells")
+    pages, commits = PagedExtract(spark, output, page_size=10), CommitFolder(spark, f"{output}/paginas_de_10")
+    pages.extract(rows, rows_per_wave=35)
+    undo_last_commit(commits.root)
+    assert values_of(pages.index(), "pagina") == list(range(1, 8))
+
+    for _ in range(2):
+        pages.extract(rows)
+    assert values_of(spark.read.parquet(f"{commits.latest()}/INDICE"), "pagina") == [8, 9, 10]
+    expected = [(page + 1, 30 * page, min(30 * page + 27, 282)) for page in range(10)]
+    assert_same_rows(pages.index().select("pagina", "primer_row_id", "ultimo_row_id").collect(), expected)
