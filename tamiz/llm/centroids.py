@@ -46,7 +46,7 @@ def _bisect(points: np.ndarray, count: int, random: np.random.Generator) -> list
 
 
 class CentroidGraph:
-    """Each centroid is linked to its nearest, and to those 1, 2, 4, ... places on, which connects all by short paths."""
+    """Each centroid is linked to its nearest, and to those 1, 2, 4, ... places on: all paths are short."""
 
     def __init__(self, centroids: np.ndarray):
         self.centroids, count = centroids, len(centroids)
@@ -60,7 +60,7 @@ class CentroidGraph:
         self._entries = np.arange(0, count, -(-count // _ENTRY_POINTS))
 
     def search(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each vector, the `beam` nearest centroids that a best-first walk finds, and their distances, ascending."""
+        """Per vector, the `beam` nearest centroids that a best-first walk finds, and their ascending distances."""
         beam = min(beam, len(self.centroids))
         stride = -(-beam // 8)
         cells = max(stride * self._links.shape[1] * vectors.shape[1], len(self.centroids))

@@ -39,6 +39,8 @@ from tamiz.runtime.scratch import materialize, materialize_counting, materialize
 _BLOCK_ROWS = 1024
 # Probing this many times the share 1 - t of all columns finds enough private n-grams in an ordinary text.
 _PROBE_MARGIN = 2
+_DOCUMENTS = "doc_id bigint, variant bigint, size bigint, digest binary"
+_PROBES = "doc_id bigint, grams array<bigint>"
 _FOREST = "node bigint, parent bigint, links bigint"
 
 
@@ -57,8 +59,7 @@ class JaccardJoin:
         self._width, self._block_cells = width, block_cells
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         texts = keyed_texts(docs)
-        described = map_texts(texts, partial(_describe, width), "doc_id bigint, variant bigint, size bigint, digest binary")
-        self._documents = materialize(described)
+        self._documents = materialize(map_texts(texts, partial(_describe, width), _DOCUMENTS))
         self._sets = materialize_releasing(self._linkable_sets(texts))
         self._rows = materialize_releasing(self._matrix_rows(texts))
         self._prefixes = materialize_releasing(self._prefix_cells())
@@ -94,7 +95,7 @@ class JaccardJoin:
         )
 
     def links(self) -> DataFrame:
-        """Every link between different sets: the representatives `left_id` <= `right_id`, `overlap` and `similarity`."""
+        """Every link between different sets: representatives `left_id` <= `right_id`, `overlap` and `similarity`."""
         tiles = self._with_rows(self._tiles(self._place(self._leaders())[0]))
         pairs = "left_id bigint, right_id bigint, overlap bigint, similarity double"
         threshold = self._threshold
@@ -112,7 +113,7 @@ class JaccardJoin:
         all that it takes to rule a set out, for a fraction of the shuffle.
         """
         share = min(_PROBE_MARGIN * (1 - self._threshold), 1)
-        probed = map_texts(texts.drop("variant"), partial(_probe, self._width, share), "doc_id bigint, grams array<bigint>")
+        probed = map_texts(texts.drop("variant"), partial(_probe, self._width, share), _PROBES)
         private = (
             probed.select("doc_id", F.explode("grams").alias("gram"))
             .groupBy("gram")

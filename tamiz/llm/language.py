@@ -170,7 +170,7 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
 
 
 def _evidence(pages: DataFrame, model: TextModel) -> DataFrame:
-    """Per page, its `host`, its declaration, its log-likelihoods, and those as `votes`: shares, or all 0 without text."""
+    """Per page, its `host`, declaration and log-likelihoods, and those as `votes`: shares, or all 0 without text."""
     shared_model = per_worker(pages.sparkSession, lambda: model)
     html = or_empty("html")
     scores = per_text(

@@ -39,7 +39,8 @@ class LexiconTrie:
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = [node_of[prefix[:-1]] for prefix in prefixes[1:]]
         self._first_child = np.searchsorted(parents, np.arange(len(prefixes) + 1)) + 1
-        self._alphabet, self._letter = np.unique([-1, *(ord(prefix[-1]) for prefix in prefixes[1:])], return_inverse=True)
+        last_letters = [-1, *(ord(prefix[-1]) for prefix in prefixes[1:])]
+        self._alphabet, self._letter = np.unique(last_letters, return_inverse=True)
 
         # Of the terms at or below a node: the most edits allowed, and as bits the lengths of word that may match.
         self._budget = np.zeros(len(prefixes), np.intp)

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.documents import ASCII_WHITESPACE, ROW_KEY, annotate, keyed_texts, or_empty
 from tamiz.operators.joins import union_all
-from tamiz.runtime.filesystem import literal_path
-from tamiz.runtime.scratch import step_folder
+from tamiz.runtime.scratch import materialize_by, step_folder
 from tamiz.runtime.session import shuffle_partitions
 from tamiz.sinks.commits import CommitFolder, read_existing
 
@@ -85,7 +84,7 @@ class LineIndex:
             raise ValueError(f"Batch {batch} comes after batch {live[-1].last_batch}.")
         fresh = lines.groupBy(*_HASH).agg(F.min("doc_id").alias("doc_id")).repartition(self.buckets, *_HASH)
         for run in live:
-            fresh = fresh.join(self._open(run).select(*_HASH).hint("merge"), _HASH, "anti")
+            fresh = fresh.join(self.open(run).select(*_HASH).hint("merge"), _HASH, "anti")
         added = self._write(fresh, 0, batch, batch)
         self._compact()
         return added
@@ -102,9 +101,16 @@ class LineIndex:
         """Each hash of `runs` with the `doc_id` that owns it."""
         return read_existing(self.spark, [run.path for run in runs], _RUN_SCHEMA)
 
+    def open(self, run: Run) -> DataFrame:
+        """A run as a table that Spark knows to be bucketed and sorted."""
+        layout = f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {run.buckets} BUCKETS"
+        with self._table_name() as name:
+            self.spark.sql(f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION {{at}}", at=run.path)
+            return self.spark.table(name)
+
     def _history(self) -> list[Run]:
-        described = (re.search(r"-level(\d+)-batches(\d+)to(\d+)-buckets(\d+)$", path) for path in self._commits.paths())
-        return [Run(match.string, *map(int, match.groups())) for match in described]
+        description = re.compile(r"-level(\d+)-batches(\d+)to(\d+)-buckets(\d+)$")
+        return [Run(path, *map(int, description.search(path).groups())) for path in self._commits.paths()]
 
     def _compact(self) -> None:
         level = 0
@@ -120,13 +126,6 @@ class LineIndex:
             writer.saveAsTable(name, format="parquet", path=path)
         return Run(path, level, first_batch, last_batch, self.buckets)
 
-    def _open(self, run: Run) -> DataFrame:
-        """A run as a table that Spark knows to be bucketed and sorted."""
-        layout = f"CLUSTERED BY (high, low) SORTED BY (high, low) INTO {run.buckets} BUCKETS"
-        with self._table_name() as name:
-            self.spark.sql(f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION {{at}}", at=run.path)
-            return self.spark.table(name)
-
     @contextmanager
     def _table_name(self) -> Iterator[str]:
         """Bucketing needs a name in the catalog. Forgetting the name of an external table leaves its files."""
@@ -150,9 +149,7 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, batches
     last_ids = docs.agg(F.percentile_approx(F.col("doc_id").cast("bigint"), shares)).first()[0] or []
     batch = sum(((F.col("doc_id") > last_id).cast("int") for last_id in last_ids[:-1]), F.lit(first_batch))
 
-    batched, folder = _line_hashes(docs, index.min_length).withColumn("batch", batch), step_folder(spark)
-    batched.write.partitionBy("batch").parquet(folder)
-    lines = spark.read.schema(batched.schema).parquet(literal_path(folder))
+    lines = materialize_by(_line_hashes(docs, index.min_length).withColumn("batch", batch), "batch")
     numbers = range(first_batch, first_batch + len(last_ids))
     runs = [index.add(lines.where(F.col("batch") == number), number) for number in numbers]
     return _keep_owned(docs, lines, index.owners(runs))

@@ -56,7 +56,7 @@ class IndexSettings:
 
 
 class Pruning(NamedTuple):
-    """Of the `beam` nearest centroids, a query reads those within `ratio` of the nearest; that gave `recall` in tuning."""
+    """Of its `beam` nearest centroids, a query reads those within `ratio` of the first; tuning measured `recall`."""
 
     beam: int
     ratio: float
@@ -160,7 +160,8 @@ class PostingIndex:
             for batch in batches:
                 vectors, ids = ragged.to_matrix(batch["vector"]), batch["vec_id"].to_numpy()
                 query, row, score = nearest(queries, query_ids, vectors, ids, k)
-                yield pa.record_batch({"query": query, "vec_id": ids[row], "score": score, "lists": batch["lists"].take(row)})
+                lists = batch["lists"].take(row)
+                yield pa.record_batch({"query": query, "vec_id": ids[row], "score": score, "lists": lists})
 
         exact = self.vectors.mapInArrow(brute_force, "query bigint, vec_id bigint, score double, lists array<int>")
         rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
@@ -171,7 +172,7 @@ class PostingIndex:
         while True:
             nodes, distances = self.graph.search(queries, beam)
             ratios = _ratios(distances)
-            needed = np.array([ratios[query][np.isin(nodes[query], lists)].min(initial=np.inf) for query, lists in truth])
+            needed = np.array([ratios[row][np.isin(nodes[row], lists)].min(initial=np.inf) for row, lists in truth])
             if np.isfinite(needed).mean() >= reachable or beam == n_lists:
                 ratio = float(np.quantile(needed, self.settings.recall, method="higher"))
                 return Pruning(beam, ratio, float((needed <= ratio).mean()))
@@ -190,11 +191,12 @@ class PostingIndex:
             lists = nodes[query, place]
             first = starts[lists] // shard_size
             spanned = (starts[lists] + sizes[lists] - 1) // shard_size - first + 1
-            visits = {"row": query.repeat(spanned), "shard": ragged.ranges(first, spanned), "list": lists.repeat(spanned)}
-            grouped = pa.table(visits).group_by(["row", "shard"], use_threads=False).aggregate([("list", "list")])
+            columns = [query.repeat(spanned), ragged.ranges(first, spanned), lists.repeat(spanned)]
+            visits = pa.table(columns, ["row", "shard", "list"])
+            grouped = visits.group_by(["row", "shard"], use_threads=False).aggregate([("list", "list")])
             row, shard, wanted = (grouped[name].combine_chunks() for name in ("row", "shard", "list_list"))
-            asking = batch.take(row)
-            return pa.record_batch({"query_id": asking["vec_id"], "query": asking["vector"], "shard": shard, "lists": wanted})
+            ids, vectors = batch["vec_id"].take(row), batch["vector"].take(row)
+            return pa.record_batch({"query_id": ids, "query": vectors, "shard": shard, "lists": wanted})
 
         def probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             most_shards = int(np.sort(sizes)[-pruning.beam :].sum()) // shard_size + 2 * pruning.beam

@@ -73,7 +73,7 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
 
 
 class _Sentences:
-    """Sentence s has the words `word_bounds[s]:word_bounds[s + 1]`; text t has the sentences `bounds[t]:bounds[t + 1]`."""
+    """Sentence s has the words `word_bounds[s]:word_bounds[s + 1]`; text t the sentences `bounds[t]:bounds[t + 1]`."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words(texts)

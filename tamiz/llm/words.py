@@ -50,7 +50,8 @@ class Words:
         """A 64-bit hash of each run of words `first:stop`, equal wherever the same words follow each other."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-        powers, inverses = (np.cumprod(np.full(len(self.codes), pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1))
+        factors = (_BASE, pow(_BASE, -1, 2**64))
+        powers, inverses = (np.cumprod(np.full(len(self.codes), factor, np.uint64)) for factor in factors)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes[self.codes] * powers)])
         return ((sums[stops] - sums[firsts]) * inverses[firsts]).view(np.int64)
 
