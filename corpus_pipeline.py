@@ -2,8 +2,13 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the side tables, and works
 on all that the stage before it kept. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py --data FOLDER --output NEW_FOLDER
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +19,8 @@ from tamiz.llm.jaccard import drop_near_duplicates
 from tamiz.llm.line_dedup import drop_repeated_lines
 from tamiz.llm.quality import fit_quality_model, text_statistics
 from tamiz.llm.queries import BYTE_TOKENIZER, DECISION_THRESHOLD, tokenizer_file
-from tamiz.runtime.scratch import materialize_releasing
+from tamiz.runtime.scratch import discarding_steps, materialize_releasing
+from tamiz.runtime.session import build_session
 from tamiz.sources.tables import read_table
 
 
@@ -69,3 +75,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_releasing(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, write its result, and remove the tables made on the way."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and tokenize a corpus.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as <name>.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the token ids")
+    args = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    with discarding_steps(spark):
+        run(spark, args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
