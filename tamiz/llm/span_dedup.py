@@ -2,7 +2,9 @@
 
 A sentence ends with a line or with a word that ends in sentence punctuation. From every sentence a
 span of the following ones is hashed, ignoring white space and the case of A-Z. Of equal spans the
-first stays, in the order of `doc_id` and then of position; the sentences of all others go.
+first stays, in the order of `doc_id` and then of position; the sentences of all others go. Text that
+runs on without punctuation, as transcripts do, is given sentences that end with about one word in
+eight, chosen by its spelling so that all copies are cut alike.
 
 Only hashes and sentence numbers meet across the cluster. Counting is aggregated on the map side, and
 a span that a third of all documents hold is joined back in slices. Texts are shuffled once.
@@ -25,6 +27,8 @@ from tamiz.operators.joins import salted_join
 from tamiz.runtime.scratch import materialize, materialize_releasing
 
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
+# From this many words on, a sentence counts as running on.
+RUN_ON_WORDS = 50
 _SPANS = "doc_id bigint, variant bigint, hash bigint, first int, stop int, again boolean"
 _RESULT = "text string, n_sentences bigint, n_removed bigint, removed array<struct<start: bigint, stop: bigint>>"
 
@@ -79,7 +83,13 @@ class _Sentences:
         self.words = Words(texts)
         ends_line = self.words.ends_line()
         has_stop = np.asarray(pc.match_substring_regex(self.words.vocabulary, SENTENCE_END), bool)
-        last_words = np.flatnonzero(has_stop[self.words.codes] | ends_line)
+        ends_sentence = has_stop[self.words.codes] | ends_line
+        lengths = np.diff(np.flatnonzero(ends_sentence), prepend=-1)
+        running_on = np.flatnonzero(np.repeat(lengths >= RUN_ON_WORDS, lengths))
+        # The case of an ASCII letter does not show in its three lowest bits.
+        starts, ends = self.words.starts[running_on], self.words.ends[running_on]
+        ends_sentence[running_on] |= (ends - starts + self.words.data[starts] + self.words.data[ends - 1]) % 8 == 0
+        last_words = np.flatnonzero(ends_sentence)
         self.ends_line = ends_line[last_words]
         self.word_bounds = np.append(0, last_words + 1)
         self.bounds = np.searchsorted(self.word_bounds, self.words.bounds)

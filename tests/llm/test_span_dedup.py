@@ -4,20 +4,32 @@ import random
 import re
 
 from tamiz.llm import queries
-from tamiz.llm.span_dedup import SENTENCE_END, SpanRule, drop_repeated_spans
+from tamiz.llm.span_dedup import RUN_ON_WORDS, SENTENCE_END, SpanRule, drop_repeated_spans
 from tests.building import as_dict
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_other_columns_are_untouched, documents, odd_rows, prose, sample_rows, words
 
 
+def cut_after(found, is_last):
+    parts = [[]]
+    for word in found:
+        parts[-1].append(word)
+        if is_last(word):
+            parts.append([])
+    return list(filter(None, parts))
+
+
 def sentences_of(text):
-    sentences = []
-    for line in (text or "").split("\n"):
-        sentences.append([])
-        for word in re.findall(r"[^ \t-\r]+", line):
-            sentences[-1].append(word)
-            sentences += [[]] if re.search(SENTENCE_END, word) else []
-    return list(filter(None, sentences))
+    def ends_run_on(word):
+        spelling = word.encode()
+        return (len(spelling) + spelling[0] + spelling[-1]) % 8 == 0
+
+    return [
+        part
+        for line in (text or "").split("\n")
+        for sentence in cut_after(re.findall(r"[^ \t-\r]+", line), re.compile(SENTENCE_END).search)
+        for part in (cut_after(sentence, ends_run_on) if len(sentence) >= RUN_ON_WORDS else [sentence])
+    ]
 
 
 def spans_of(sentences, rule=SpanRule()):
@@ -65,11 +77,11 @@ def test_odd_and_empty_tables(spark, without_broadcast):
 
 def test_a_planted_passage_stays_only_in_its_first_document_and_clean_ones_stay_whole(spark):
     rng = random.Random(2)
-    passage, endless_sentence = prose(rng, 7), " ".join(words(rng, 55)) + "."
+    passage, unpunctuated = prose(rng, 7), " ".join(words(rng, 55))
     clean = {number: f"{prose(rng, 9)} Yes. No. Maybe. {prose(rng, 3)}" for number in range(40)}
     pasted = {number: f"{prose(rng, 4)} Mid sentence{number} {passage} {prose(rng, 4)}" for number in range(40, 60)}
-    long_lined = {number: f"{prose(rng, 2)}\n{endless_sentence}" for number in (60, 61)}
-    texts = clean | pasted | long_lined
+    running_on = {number: f"{prose(rng, 2)} {number} {unpunctuated} {prose(rng, 2)}" for number in (60, 61)}
+    texts = clean | pasted | running_on
     left = as_dict(drop_repeated_spans(documents(spark, list(texts.items()))), "doc_id", "text")
     assert {number for number in texts if left[number] != texts[number]} == {*range(41, 60), 61}
     assert [number for number in pasted if passage[-60:] in left[number]] == [40]
