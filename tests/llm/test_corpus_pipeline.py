@@ -75,5 +75,7 @@ def test_odd_rows_are_tokenized_without_loss(spark, small):
     assert tokens.where("lossless").count() == len(odd_rows())
 
 
-def test_empty_tables_run_through(spark, empty):
-    assert corpus_pipeline.run(spark, empty).collect() == []
+def test_empty_tables_run_through_from_the_command_line(spark, empty, output):
+    corpus_pipeline.main(["--data", empty, "--output", output])
+    written = spark.read.parquet(output)
+    assert written.columns == ["doc_id", "n_tokens", "ids", "lossless"] and written.isEmpty()
