@@ -1,7 +1,9 @@
 """From raw documents to token ids: quality filter, line dedup, near-duplicate removal, decontamination, BPE.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with the side tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given.
+on all that the stage before it kept. All but the last return the columns that they were given, whatever
+their names and nulls. Texts of any length are read whole, and an empty table gives an empty one. A row that
+is repeated, id and all, is one document: its copies stay or go together.
 
     spark-submit corpus_pipeline.py --data FOLDER --output NEW_FOLDER
 """
@@ -25,7 +27,10 @@ from tamiz.sources.tables import read_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` rejects, and those without words."""
+    """Drop the documents that a classifier trained on `labels` rejects, and null and blank texts.
+
+    A score equal to the threshold passes. Without any usable label, every text with words stays.
+    """
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality_model(docs.select("doc_id", text_statistics("text").alias("statistics")), labels)
     # Measuring the texts again costs less than shuffling them to their scores.
@@ -33,24 +38,33 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line to the first document that holds it, update `n_chars`, and drop documents left blank by that."""
+    """Leave each line to the smallest id that holds it, update `n_chars`, and drop documents left blank by that.
+
+    A null text becomes empty, and a row without an id keeps all its lines.
+    """
     kept = drop_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others")))
     kept = kept.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")).select("others.*", "text")
     return kept.withColumn("n_chars", F.char_length("text")).to(docs.schema.toNullable())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 over 5-word shingles."""
+    """Keep the smallest id of each group linked by a Jaccard similarity of 0.8 over 5-word shingles.
+
+    Null and blank texts and rows without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of `benchmark`."""
+    """Drop the documents that hold an item of `benchmark`, with or without an id; null and empty texts hold none."""
     return without(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `ids` and their number, and whether they decode to exactly its text (`lossless`)."""
+    """Each document's `ids` and their number, and whether they decode to exactly its text (`lossless`).
+
+    A null or empty text has no ids.
+    """
     trip = BpeTokenizer(spark, tokenizer_file(BYTE_TOKENIZER)).round_trip("text")
     return docs.select(
         "doc_id",
