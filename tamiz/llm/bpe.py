@@ -33,7 +33,8 @@ class BpeTokenizer:
 
     Results equal those of the tokenizers library without added special tokens, truncation or
     padding; a special token spelled out in a text gets its id. Texts of any length are encoded
-    whole, and a null text is an empty one. Raises ValueError for another kind of tokenizer.
+    whole, a null text is an empty one, and no row depends on another row or column.
+    Raises ValueError for another kind of tokenizer.
     """
 
     def __init__(self, spark: SparkSession, path: str | Path):

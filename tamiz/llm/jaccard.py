@@ -49,8 +49,9 @@ class JaccardJoin:
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words
     is one shingle. A null or blank text, and a row without an id, links with nothing. Each row counts
-    as a document, even if its id is repeated. Shingles are compared by 64-bit hashes, whole sets by
-    128-bit ones, and the threshold as an exact decimal. A block has about `block_cells` n-grams.
+    as a document, even if its id is repeated; other columns are ignored, and an empty table gives
+    no rows. Shingles are compared by 64-bit hashes, whole sets by 128-bit ones, and the threshold as
+    an exact decimal. A block has about `block_cells` n-grams, or those of one very long text.
     """
 
     def __init__(self, docs: DataFrame, width: int = 5, threshold: float = 0.8, block_cells: int = 2**17):

@@ -136,7 +136,8 @@ def identify_languages(pages: DataFrame, model: TextModel, beliefs: Beliefs = Be
     That is `text_language`, `declared_language` and `host`, each null where the page has none. Missing
     evidence, and a declared language that the model does not know, count for nothing, so a page of
     nulls gets the corpus's main language. Ties go to the language that sorts first. Repeated rows
-    count, and are returned, as often as they occur.
+    count, and are returned, as often as they occur. Pages of any length are read whole, other columns
+    are ignored, and an empty table gives an empty one.
     """
     languages = array_literal(model.languages, "string")
     evidence = materialize(_evidence(pages, model))

@@ -141,6 +141,8 @@ def drop_repeated_lines(docs: DataFrame, index: LineIndex | None = None, batches
 
     The table enters `index` (by default a new one) in `batches` ascending ranges of `doc_id`, so the
     smallest id keeps a line however many batches there are. The texts are read twice and shuffled once.
+    Repeated rows are returned as often as they occur, and an empty table gives an empty one. Other columns
+    pass through, unless they are named like a result.
     """
     spark = docs.sparkSession
     index = index or LineIndex(spark, step_folder(spark), fanout=2)

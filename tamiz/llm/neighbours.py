@@ -67,7 +67,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `vector` of the rows that take part.
 
     Left out are rows without an id, and embeddings that are null, zero, or hold a null or a value
-    that is not finite. Of several rows with one id, that with the least vector counts.
+    that is not finite. Of several rows with one id, that with the least vector counts. Other columns
+    are ignored.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     valid = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)

@@ -134,7 +134,8 @@ def fit_quality_model(
     """Learn from the `doc_id` and `statistics` of `measured`, and the `doc_id` and 0/1 `label` of `labels`.
 
     `bandwidth` is the kernel's, in standard deviations. Documents without a label, an id or words
-    teach nothing; with no example at all, every text with words scores 0.5.
+    teach nothing; with no example at all, every text with words scores 0.5. Each row of a repeated
+    id is an example, under the mean of that id's labels. Other columns are ignored.
     """
     statistic = [F.col("statistics")[place] for place in range(len(STATISTICS))]
     labelled = measured.select("doc_id", "statistics").join(label_per_document(labels), "doc_id")

@@ -56,8 +56,9 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     Adds `n_sentences` (before), `n_removed`, and the byte ranges `removed` from the original text.
     Repeats inside a document count too. A null text is an empty one, and a text shorter than a span
     stays whole. Rows with the same `doc_id` take nothing from each other, and rows without one lose
-    only their own repeats. Spans are compared by 64-bit hashes, so among a trillion of them about
-    one in forty million is taken for a repeat by chance.
+    only their own repeats. An empty table gives an empty one, and other columns pass through unless
+    they are named like a result. Spans are compared by 64-bit hashes, so among a trillion of them
+    about one in forty million is taken for a repeat by chance.
     """
     spans = materialize(map_texts(keyed_texts(docs), partial(_hash_spans, rule=rule), _SPANS))
     firsts = spans.where(~F.col("again"))

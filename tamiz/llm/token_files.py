@@ -72,7 +72,8 @@ class TokenFiles:
 
         A null or empty text is just the end id. Rows without an id come first, and rows with the
         same id follow each other in the order of their texts' hashes. There are as many shards as
-        shuffle partitions. An empty table gives an empty stream.
+        shuffle partitions. A very long text makes a longer chunk, other columns are ignored, and an
+        empty table gives an empty stream.
         """
         definition = Path(tokenizer_path).read_text(encoding="utf-8")
         encoder = per_worker(self.spark, partial(LibraryEncoder, definition))
