@@ -54,6 +54,8 @@ _LEAST_HIT, _LEAST_TERM = 0.05, 0.5
 # The logistic weights before any label is seen: intercept, then amount, density and strongest of the evidence.
 _PRIOR_WEIGHTS = (-4.0, 2.0, 1.0, 1.0)
 _NEWTON_STEPS = 30
+# Copies among the examples are recognised by their few least hashes of shingles of some words.
+_SKETCH_HASHES, _SKETCH_WORDS = 9, 5
 
 
 def _logit(probability: np.ndarray | float) -> np.ndarray:
@@ -182,13 +184,17 @@ def fit_toxicity_model(
 
     The model's size is bounded too: the trie takes the lower-case `seeds` and the `max_terms` most
     telling words, and counts are kept for `max_counted_words` suspects and as many near misses.
-    Rows without a label or an id teach nothing; with no example at all, the seeds decide alone.
+    Rows without a label, an id or words teach nothing, nor do copies of an example; with no example
+    at all, the seeds decide alone.
     """
-    sample, seen = materialize_observing(
-        bounded_sample(label_per_document(labels), "doc_id", max_examples), toxic=F.sum("label"), all=F.count("*")
-    )
-    base_rate = min(((seen["toxic"] or 0) + 1) / (seen["all"] + 10), 0.5)
-    examples = keyed_texts(docs).join(F.broadcast(sample), "doc_id").select("text", "label")
+
+    def with_texts(sample: DataFrame) -> DataFrame:
+        return keyed_texts(docs).join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label")
+
+    sampled = materialize(bounded_sample(label_per_document(labels), "doc_id", max_examples))
+    originals = sampled.join(_originals(with_texts(sampled)), "doc_id", "semi")
+    originals, seen = materialize_observing(originals, toxic=F.sum("label"), all=F.count("*"))
+    examples, base_rate = with_texts(originals), min(((seen["toxic"] or 0) + 1) / (seen["all"] + 10), 0.5)
     per_batch = map_texts(examples, _count_documents, "word string, toxic double, clean double")
     counts = materialize(per_batch.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
@@ -211,6 +217,24 @@ def fit_toxicity_model(
     return ToxicityModel(terms, lexicon, _fit_logistic(cases.agg(F.sum("label"), F.count("*")).collect()))
 
 
+def _originals(examples: DataFrame) -> DataFrame:
+    """The `doc_id` of the examples that are mostly new, going by a sketch of their shingles.
+
+    Were a toxic text's thousand near copies all counted, each of its rarer words would pass for abusive.
+    """
+
+    def sketch(rows: pa.RecordBatch) -> dict:
+        hashes, bounds = Words(rows["text"]).shingle_sets(_SKETCH_WORDS)
+        sizes = np.minimum(np.diff(bounds), _SKETCH_HASHES)
+        owners = ragged.owners(ragged.bounds_of(sizes))
+        least = hashes[ragged.ranges(bounds[:-1], sizes)]
+        return {"doc_id": rows["doc_id"].take(owners), "hash": least, "share": 1 / sizes[owners]}
+
+    sketches = map_texts(examples, sketch, "doc_id bigint, hash bigint, share double")
+    firsts = sketches.groupBy("hash").agg(F.min("doc_id").alias("doc_id"), F.min_by("share", "doc_id").alias("share"))
+    return firsts.groupBy("doc_id").agg(F.sum("share").alias("new")).where(F.col("new") > 0.5)
+
+
 def _count_documents(rows: pa.RecordBatch) -> dict:
     """The numbers of toxic and of clean documents that hold each word."""
     spellings = _Spellings(rows["text"])
