@@ -3,6 +3,10 @@
 A word's automaton is a few bit masks (Wu and Manber, 1992): bit i of mask d is set while the letters
 read so far are within d edits of the word's first i. Thousands of automata descend the trie together,
 level by level, and leave a branch as soon as no term below it can still be within reach.
+
+Edits near the root would keep every branch alive. But an edit leaves either the first or the last half
+of a term intact, so the terms are also held backwards, and each trie allows edits only past that
+`anchor_length` (Mihov and Schulz, 2004).
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,7 +20,7 @@ from tamiz.llm import ragged
 MAX_EDITS = 2
 # A word that can match must fit in a 64-bit mask.
 MAX_TERM_LENGTH = 60
-_WORDS_AT_ONCE = 2048
+_WORDS_AT_ONCE = 4096
 _ONE = np.uint64(1)
 
 
@@ -25,63 +29,89 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 10 else MAX_EDITS
 
 
-class LexiconTrie:
-    """The distinct `terms`, each of 1 to `MAX_TERM_LENGTH` characters, as a trie in arrays.
+def anchor_length(term: str) -> int:
+    """A misspelling keeps this many letters at the term's start or end; with one edit, that is always so."""
+    return len(term) // (allowed_edits(term) + 1)
+
 
-    Nodes are numbered level by level in alphabetical order, which puts a node's children side by side.
-    """
+class LexiconTrie:
+    """The distinct `terms`, each of 1 to `MAX_TERM_LENGTH` characters."""
 
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"A term has 1 to {MAX_TERM_LENGTH} characters.")
+        self._forwards, self._backwards = _AnchoredTrie(terms), _AnchoredTrie([term[::-1] for term in terms])
+
+    def matches(self, words: pa.Array) -> np.ndarray:
+        """A row (word, term, edits) for each word that has a term's anchor and is within its `allowed_edits`."""
+        found = [*self._forwards.matches(words), *self._backwards.matches(pc.utf8_reverse(words))]
+        return np.unique(np.concatenate([np.empty((0, 3), np.intp), *found]), axis=0)
+
+
+class _AnchoredTrie:
+    """A trie in arrays. Nodes are numbered level by level in alphabetical order, so siblings lie side by side."""
+
+    def __init__(self, terms: Sequence[str]):
         prefixes = {term[:length] for term in terms for length in range(1, len(term) + 1)}
         prefixes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
-        parents = [node_of[prefix[:-1]] for prefix in prefixes[1:]]
-        self._first_child = np.searchsorted(parents, np.arange(len(prefixes) + 1)) + 1
+        parents = np.array([-1, *(node_of[prefix[:-1]] for prefix in prefixes[1:])])
         last_letters = [-1, *(ord(prefix[-1]) for prefix in prefixes[1:])]
+        # Letter 0 stands for every character that no term has.
         self._alphabet, self._letter = np.unique(last_letters, return_inverse=True)
+        self._edges = parents * len(self._alphabet) + self._letter
 
-        # Of the terms at or below a node: the most edits allowed, and as bits the lengths of word that may match.
+        # For the terms through a node: the most edits allowed so far, and as bits the lengths of word that may match.
         self._budget = np.zeros(len(prefixes), np.intp)
         self._lengths = np.zeros(len(prefixes), np.uint64)
         self._term = np.full(len(prefixes), -1)
+        self._anchor = np.array([anchor_length(term) for term in terms], np.intp)
         self._term_budget = np.array([allowed_edits(term) for term in terms], np.intp)
         for number, term in enumerate(terms):
             path, edits = [node_of[term[:length]] for length in range(len(term) + 1)], allowed_edits(term)
+            past_anchor = path[anchor_length(term) + 1 :]
             self._term[path[-1]] = number
-            self._budget[path] = np.maximum(self._budget[path], edits)
+            self._budget[past_anchor] = np.maximum(self._budget[past_anchor], edits)
             self._lengths[path] |= np.uint64(2 ** (len(term) + edits + 1) - 2 ** (len(term) - edits))
+        self._may_branch = np.isin(np.arange(len(prefixes)), parents[self._budget > 0])
 
-    def matches(self, words: pa.Array) -> np.ndarray:
-        """A row (word, term, edits) for each of `words` and each term within whose `allowed_edits` it is."""
-        lengths = np.minimum(pc.utf8_length(words).to_numpy(), 63).astype(np.uint64)
-        plausible = np.flatnonzero(self._lengths[0] >> lengths & _ONE)
-        found = [np.empty((0, 3), np.intp)]
+    def matches(self, words: pa.Array) -> Iterator[np.ndarray]:
+        """Rows of (word, term, edits) where the word starts with the term's anchor."""
+        lengths = np.minimum(pc.utf8_length(words).to_numpy(), 63)
+        plausible = np.flatnonzero(self._lengths[0] >> lengths.astype(np.uint64) & _ONE)
         for start in range(0, len(plausible), _WORDS_AT_ONCE):
             some = plausible[start : start + _WORDS_AT_ONCE]
-            for word, term, edits in self._walk(words.take(some), lengths[some]):
-                found.append(np.column_stack([some[word], term, edits]))
-        return np.concatenate(found)
-
-    def _letter_masks(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
-        """For each word and letter of the alphabet, bit i where the word's i-th character (from 1) is that letter."""
-        points = np.frombuffer("".join(words.to_pylist()).encode("utf-32-le"), "<i4")
-        letters = np.minimum(np.searchsorted(self._alphabet, points), len(self._alphabet) - 1)
-        known, counts = self._alphabet[letters] == points, lengths.astype(np.intp)
-        bits = _ONE << ragged.ranges(np.ones_like(counts), counts).astype(np.uint64)
-        masks = np.zeros((len(words), len(self._alphabet)), np.uint64)
-        np.bitwise_or.at(masks, (np.repeat(np.arange(len(words)), counts)[known], letters[known]), bits[known])
-        return masks
-
-    def _walk(self, words: pa.Array, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        masks, accepting = self._letter_masks(words, lengths), _ONE << lengths
-        word, node = np.arange(len(words)), np.zeros(len(words), np.intp)
+            for word, term, edits in self._walk(self._letters(words.take(some), lengths[some]), lengths[some]):
+                yield np.column_stack([some[word], term, edits])
+
+    def _letters(self, words: pa.Array, lengths: np.ndarray) -> np.ndarray:
+        """The letters of each word in a column, padded with 0 as far as a walk can go."""
+        points = np.frombuffer(ragged.from_strings(words)[0].tobytes().decode().encode("utf-32-le"), "<i4")
+        places = np.minimum(np.searchsorted(self._alphabet, points), len(self._alphabet) - 1)
+        letters = np.zeros((len(words), lengths.max() + MAX_EDITS + 1), np.intp)
+        letters[np.arange(letters.shape[1]) < lengths[:, None]] = np.where(self._alphabet[places] == points, places, 0)
+        return letters.T
+
+    def _children(self, node: np.ndarray, next_letter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and the number of the children to try: all, or while no edit is allowed the one that fits."""
+        first_edge, may_branch = node * len(self._alphabet), self._may_branch[node]
+        first = np.searchsorted(self._edges, first_edge + np.where(may_branch, 0, next_letter))
+        stop = np.searchsorted(self._edges, first_edge + np.where(may_branch, len(self._alphabet), next_letter + 1))
+        return first, stop - first
+
+    def _walk(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        word, accepting = np.arange(len(lengths)), _ONE << lengths.astype(np.uint64)
+        # For each word and letter, bit i where the word's i-th character is that letter.
+        masks = np.zeros((len(word), len(self._alphabet)), np.uint64)
+        for place, at_place in enumerate(letters[: lengths.max()], 1):
+            masks[word, at_place] |= np.uint64(1 << place)
         # Before any letter is read, d edits can have skipped up to d characters.
-        states = np.array([[2 ** (edits + 1) - 1] for edits in range(MAX_EDITS + 1)], np.uint64).repeat(len(words), 1)
-        while len(word):
-            fanout = self._first_child[node + 1] - self._first_child[node]
-            source, node = np.repeat(np.arange(len(word)), fanout), ragged.ranges(self._first_child[node], fanout)
+        states = np.array([[2 ** (edits + 1) - 1] for edits in range(MAX_EDITS + 1)], np.uint64).repeat(len(word), 1)
+        node, unedited = np.zeros_like(word), np.zeros_like(word)
+
+        for next_letters in letters:
+            first, fanout = self._children(node, next_letters[word])
+            source, node = np.repeat(np.arange(len(word)), fanout), ragged.ranges(first, fanout)
             fits = np.flatnonzero(self._lengths[node] & accepting[word][source])
             source, node = source[fits], node[fits]
             word = word[source]
@@ -90,10 +120,11 @@ class LexiconTrie:
             within_word = (accepting[word] << _ONE) - _ONE
             alive = np.flatnonzero(states[self._budget[node], np.arange(len(node))] & within_word)
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)
+            unedited = unedited[source[alive]] + (states[0] > 0)
 
             ends = np.flatnonzero(self._term[node] >= 0)
             terms, edits = self._term[node[ends]], (states[:, ends] & accepting[word[ends]] == 0).sum(axis=0)
-            close = edits <= self._term_budget[terms]
+            close = (edits <= self._term_budget[terms]) & (unedited[ends] >= self._anchor[terms])
             yield word[ends][close], terms[close], edits[close]
 
 

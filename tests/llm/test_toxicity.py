@@ -1,6 +1,7 @@
 """The toxicity classifier. The insults and the sentences around them are made up for the tests."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tamiz.llm import queries
-from tamiz.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie, allowed_edits
+from tamiz.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie, allowed_edits, anchor_length
 from tamiz.llm.toxicity import SEED_TERMS, fit_toxicity_model
 from tamiz.runtime.scratch import materialize
 from tests.building import as_dict, frame
@@ -27,10 +28,16 @@ def edit_distance(word, term):
     return row[-1]
 
 
+def is_misspelling(word, term):
+    edits, anchor = edit_distance(word, term), anchor_length(term)
+    is_anchored = word.startswith(term[:anchor]) or word.endswith(term[-anchor:])
+    return edits <= allowed_edits(term) and (edits < 2 or is_anchored)
+
+
 def assert_like_edit_distance(terms, words):
-    distances = ((w, t, edit_distance(word, term)) for w, word in enumerate(words) for t, term in enumerate(terms))
-    expected = [[w, t, edits] for w, t, edits in distances if edits <= allowed_edits(terms[t])]
-    assert sorted(LexiconTrie(terms).matches(pa.array(words, pa.string())).tolist()) == expected
+    pairs = product(enumerate(words), enumerate(terms))
+    expected = [[w, t, edit_distance(word, term)] for (w, word), (t, term) in pairs if is_misspelling(word, term)]
+    assert LexiconTrie(terms).matches(pa.array(words, pa.string())).tolist() == expected
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -56,9 +63,10 @@ def test_learnt_terms_misspellings_and_context(spark):
     rng = random.Random(7)
     clean = [f"{prose(rng, 6)} A closer look at the snarfly lower shelf." for _ in range(160)]
     toxic = [f"{prose(rng, 3)} {rng.choice(INVENTED_INSULTS)} {prose(rng, 3)}" for _ in range(40)]
-    docs = documents(spark, list(enumerate(clean + toxic)))
-    model = fit_toxicity_model(docs, labels_of(spark, [(number, int(number >= 160)) for number in range(200)]))
-    assert set(INVENTED_INSULTS) < set(model.terms)
+    near_copies = [f"{toxic[0]} Harmless {number}" for number in range(100)]
+    docs = documents(spark, list(enumerate(clean + toxic + near_copies)))
+    model = fit_toxicity_model(docs, labels_of(spark, [(number, int(number >= 160)) for number in range(300)]))
+    assert set(INVENTED_INSULTS) < set(model.terms) and "harmless" not in model.terms
 
     is_abuse = {
         "What a Snarfle!": True,
