@@ -38,8 +38,8 @@ class IndexSettings:
 
     A list is made for `list_size` vectors, while that takes at most `max_lists`; beyond, lists grow. A
     vector is stored in up to `replicas` lists, whose centroids are at most `replica_ratio` times as far
-    as its nearest. The sample has at most `sample_cells` numbers. Of its vectors, `tuning_queries` are kept
-    from the centroids and searched exactly, to find the pruning that keeps `recall` of their `k` nearest.
+    as its nearest. The sample has at most `sample_cells` numbers. Of its vectors, `tuning_queries` are
+    searched exactly, to find the pruning that keeps `recall` of their `k` nearest.
     A shard has about `shard_cells` numbers.
     """
 
@@ -50,7 +50,7 @@ class IndexSettings:
     replicas: int = 4
     replica_ratio: float = 1.1
     sample_cells: int = 2**23
-    tuning_queries: int = 256
+    tuning_queries: int = 512
     shard_cells: int = 2**20
     seed: int = 0
 
@@ -94,16 +94,18 @@ class PostingIndex:
         sample = bounded_sample(vectors, "vec_id", max(settings.sample_cells // self.dimensions, 2)).toArrow()
         sample = sample.sort_by("vec_id").take(np.random.default_rng(settings.seed).permutation(len(sample)))
         points = ragged.to_matrix(sample["vector"].combine_chunks())
-        n_tuning = min(settings.tuning_queries, len(points) // 3)
+        # A vector that shaped a centroid is nearer to it than others are, and needs a wider ratio but a narrower beam.
+        n_tuning, is_fitted = settings.tuning_queries, np.ones(len(points), bool)
+        is_fitted[: min(n_tuning // 2, len(points) // 3)] = False
         n_lists = min(-(-self.size // settings.list_size), settings.max_lists)
-        self.graph = graph = CentroidGraph(balanced_centroids(points[n_tuning:], n_lists, settings.seed))
+        self.graph = graph = CentroidGraph(balanced_centroids(points[is_fitted], n_lists, settings.seed))
         self._shared_graph = per_worker(self.spark, lambda: graph)
 
         self.vectors = materialize(self._with_lists(vectors))
         self.list_sizes = np.zeros(len(graph.centroids), np.int64)
         for number, count in self.vectors.select(F.explode("lists").alias("list")).groupBy("list").count().collect():
             self.list_sizes[number] = count
-        self.pruning = self._tune(sample["vec_id"].to_numpy()[:n_tuning], points[:n_tuning].copy())
+        self.pruning = self._tune(sample["vec_id"].to_numpy()[:n_tuning], points[:n_tuning], is_fitted[:n_tuning])
 
     def search(self, queries: DataFrame) -> DataFrame:
         """For each of the `usable_vectors` of `queries`, the k nearest found that have another id.
@@ -151,10 +153,10 @@ class PostingIndex:
 
         return vectors.withColumn("lists", lists("vector"))
 
-    def _tune(self, query_ids: np.ndarray, queries: np.ndarray) -> Pruning:
-        """The tightest pruning under which the queries still reach the wanted share of their true neighbours."""
+    def _tune(self, query_ids: np.ndarray, queries: np.ndarray, kinds: np.ndarray) -> Pruning:
+        """The tightest pruning under which each kind of query still reaches the wanted share of its neighbours."""
         n_lists, k = len(self.graph.centroids), self.settings.k
-        if not len(queries):
+        if self.size == 1:
             return Pruning(n_lists, np.inf, 1.0)
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,14 +170,16 @@ class PostingIndex:
         rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "vec_id"))
         truth = exact.withColumn("rank", rank).where(F.col("rank") <= k).select("query", "lists").collect()
 
+        kind_of_pair = kinds[[row for row, _ in truth]]
         # Half of the misses that are allowed go to the beam, the rest to the ratio.
         beam, reachable = min(_ASSIGNING_BEAM, n_lists), (1 + self.settings.recall) / 2
         while True:
             nodes, distances = self.graph.search(queries, beam)
             ratios = _ratios(distances)
             needed = np.array([ratios[row][np.isin(nodes[row], lists)].min(initial=np.inf) for row, lists in truth])
-            if np.isfinite(needed).mean() >= reachable or beam == n_lists:
-                ratio = float(np.quantile(needed, self.settings.recall, method="higher"))
+            by_kind = [needed[kind_of_pair == kind] for kind in np.unique(kind_of_pair)]
+            if all(np.isfinite(some).mean() >= reachable for some in by_kind) or beam == n_lists:
+                ratio = float(max(np.quantile(some, self.settings.recall, method="higher") for some in by_kind))
                 return Pruning(beam, ratio, float((needed <= ratio).mean()))
             beam = min(2 * beam, n_lists)
 

@@ -9,6 +9,7 @@ from tamiz.llm import queries, ragged
 from tamiz.llm.centroids import CentroidGraph, balanced_centroids, squared_distances
 from tamiz.llm.neighbours import IndexSettings, PostingIndex
 from tamiz.runtime.scratch import materialize
+from tamiz.sources.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import sample_rows
@@ -33,7 +34,14 @@ def test_the_sample_embeddings_are_searched_with_high_recall(spark, large):
     vectors = dict(sample_rows(large, "embeddings", "vec_id", "embedding"))
     result = queries.nearest_embeddings(spark, large)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
-    assert recall(result.collect(), vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0]) >= 0.93
+    assert recall(result.collect(), vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0]) >= 0.96
+
+
+def test_tuning_holds_for_the_vectors_that_the_centroids_were_fitted_to(spark, large):
+    vectors = dict(sample_rows(large, "embeddings", "vec_id", "embedding"))
+    embeddings = read_table(spark, large, "embeddings")
+    found = PostingIndex(embeddings, IndexSettings(list_size=16)).search(embeddings.where("vec_id % 10 = 0")).collect()
+    assert recall(found, vectors, [vec_id for vec_id in vectors if vec_id % 10 == 0]) >= 0.965
 
 
 def test_clusters_are_pruned_and_a_third_of_equal_vectors_spans_shards(spark, without_broadcast):
