@@ -116,12 +116,18 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def calibrated(lists: pa.Array) -> pa.Array:
-            rows = ragged.to_matrix(lists)
-            scores = np.interp(self.base_rate + self.features(rows) @ self.weights, self.knots, self.probabilities)
-            return pa.array(np.where(rows[:, STATISTICS.index("log_words")] > 0, scores, 0.0))
+            return self._calibrated(ragged.to_matrix(lists))
 
         return calibrated(statistics)
 
+    def score_text(self, text: Column | str) -> Column:
+        """`score(text_statistics(text))`, by one Python worker per task instead of two."""
+        return per_text(lambda texts: self._calibrated(measure(texts)), "double", text)
+
+    def _calibrated(self, rows: np.ndarray) -> pa.Array:
+        scores = np.interp(self.base_rate + self.features(rows) @ self.weights, self.knots, self.probabilities)
+        return pa.array(np.where(rows[:, STATISTICS.index("log_words")] > 0, scores, 0.0))
+
 
 def fit_quality_model(
     measured: DataFrame,

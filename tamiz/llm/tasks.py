@@ -12,8 +12,24 @@ from pyspark.sql import functions as F
 
 from tamiz.llm.documents import or_empty
 
-# Working arrays take some twenty times the text that they describe.
-BATCH_BYTES = 4 * 1024**2
+# Working arrays take some thirty times the text that they describe.
+BATCH_BYTES = 2 * 1024**2
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches that need no cutting, unless the session has chosen their size.
+
+    Its own batches of documents take tens of megabytes, on both sides and outside the executor's heap.
+    """
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, BATCH_BYTES * 15 // 16)
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker lives on after its task, idle, beside those of other kinds."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def text_batches(texts: pa.Array) -> Iterator[slice]:
@@ -32,7 +48,9 @@ def per_text(compute: Callable[..., pa.Array], returns: str, text: Column | str,
             columns = rows.flatten()
             for batch in text_batches(columns[0]):
                 yield compute(*(values[batch] for values in columns))
+        release_memory()
 
+    limit_transfers(SparkSession.active())
     return in_batches(F.struct(or_empty(text), *others))
 
 
@@ -43,7 +61,9 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], Mapping[str,
         for records in batches:
             for batch in text_batches(records["text"]):
                 yield pa.record_batch(dict(compute(records[batch])))
+        release_memory()
 
+    limit_transfers(rows.sparkSession)
     return rows.mapInArrow(in_batches, schema)
 
 

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tamiz.llm import planes, ragged
 from tamiz.llm.documents import ROW_KEY, keyed_texts
 from tamiz.llm.library_encoder import LibraryEncoder
-from tamiz.llm.tasks import per_worker, text_batches
+from tamiz.llm.tasks import limit_transfers, per_worker, release_memory, text_batches
 from tamiz.runtime.filesystem import literal_path
 from tamiz.runtime.session import shuffle_partitions
 
@@ -85,7 +85,9 @@ class TokenFiles:
                 chunk = _packed(documents, layout)
                 yield pa.RecordBatch.from_pylist([{"shard": shard, "offset": offset, **chunk}], schema)
                 offset += chunk["n_tokens"]
+            release_memory()
 
+        limit_transfers(self.spark)
         # The split that a row came from spreads even endless repeats of one row over several ranges.
         ordered = (
             keyed_texts(docs)

@@ -11,7 +11,7 @@ import corpus_pipeline
 from tamiz.llm import queries
 from tamiz.runtime.scratch import materialize
 from tamiz.sources.tables import read_table
-from tests.building import as_dict, frame
+from tests.building import as_dict, frame, plan_of
 from tests.llm.corpus import assert_other_columns_are_untouched, documents, odd_rows, prose, sample_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -68,6 +68,7 @@ def test_odd_rows_in_each_filtering_stage(spark, small, output, name, doc_ids):
     rows = kept.collect()
     assert kept.dtypes == docs.dtypes and sorted((row.doc_id for row in rows), key=str) == sorted(doc_ids, key=str)
     assert_other_columns_are_untouched(rows)
+    assert plan_of(kept).count(") ArrowEvalPython") <= 1
 
 
 def test_odd_rows_are_tokenized_without_loss(spark, small):
