@@ -34,7 +34,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = fit_quality_model(docs.select("doc_id", text_statistics("text").alias("statistics")), labels)
     # Measuring the texts again costs less than shuffling them to their scores.
-    return docs.where(model.score(text_statistics("text")) >= DECISION_THRESHOLD)
+    return docs.where(model.score_text("text") >= DECISION_THRESHOLD)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
