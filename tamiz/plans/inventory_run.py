@@ -49,6 +49,8 @@ _COLUMN_DETAIL = (
 _FAILURE = "tabla string, failure string"
 # This many failures are held in memory before they are stored.
 _FAILURES_IN_MEMORY = 1000
+# Fewer than a thousand tables can each have more than this share of the rows.
+_GIANT_SHARE = 0.001
 
 
 class Inventories:
@@ -125,7 +127,8 @@ def run_inventory(
     def stored_plan(readable: SourceSchema, is_partial: bool) -> tuple[DataFrame, dict]:
         plan = _plan(readable, entries, catalog_name, tiers, _finished(inventories, earlier))
         plan = _failing_if_incomplete(plan, readable) if is_partial else plan
-        return materialize_observing(plan, pending_rows=F.sum(F.when(is_pending, F.col("filas"))))
+        pending_rows = F.sum(F.when(is_pending, F.col("filas")))
+        return materialize_observing(plan, pending_rows=pending_rows, all_rows=F.sum("filas"), most_rows=F.max("filas"))
 
     try:
         damaged, (plan, work) = {}, stored_plan(schema, is_partial=False)
@@ -140,8 +143,10 @@ def run_inventory(
         with inventories.commits.commit() as path:
             write(schema, tables.where(share), rows.where(share), path)
 
-    pending = plan.where(is_pending)
-    failures = _stored(spark, _in_waves(pending, schema.rows, work["pending_rows"], rows_per_wave, audit))
+    rows = schema.rows
+    if (work["most_rows"] or 0) > tiers.massive_above:
+        rows = _without_giants(rows, plan.where(~is_pending), work["all_rows"])
+    failures = _stored(spark, _in_waves(plan.where(is_pending), rows, work["pending_rows"], rows_per_wave, audit))
     outcomes = _outcomes(plan, _finished(inventories, earlier), failures, damaged)
     run_log, _ = run_concurrently(
         spark,
@@ -198,6 +203,15 @@ def _failing_if_incomplete(plan: DataFrame, schema: SourceSchema) -> DataFrame:
     return plan.withColumns(changes).drop("filas_extraidas")
 
 
+def _without_giants(rows: DataFrame, skipped: DataFrame, all_rows: int) -> DataFrame:
+    """Name the `skipped` tables that hold a giant's share of the rows, so that the scan passes over their files.
+
+    The rows of the other skipped tables are dropped right after the scan.
+    """
+    giants = skipped.where(F.col("filas") > _GIANT_SHARE * all_rows).select("tabla")
+    return rows.where(~F.col("tabla").isin([name for (name,) in giants.collect()]))
+
+
 def _in_waves(
     pending: DataFrame,
     rows: DataFrame,
