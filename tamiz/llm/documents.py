@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 # `variant` tells apart the different texts of rows whose id is repeated or null.
 ROW_KEY = ("doc_id", "variant")
 ASCII_WHITESPACE = " \t\n\v\f\r"
+# Column names that no caller has.
+_FINDING, _VARIANT = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("finding", "variant"))
 
 
 def or_empty(text: Column | str = "text") -> Column:
@@ -32,21 +34,22 @@ def annotate(docs: DataFrame, findings: DataFrame, results: Callable[[Column], M
 
     `findings` has at most one row per `ROW_KEY`; `results` gets it as a struct, null where there is none.
     """
-    joined, name = _join_findings(docs, findings, "left")
-    return joined.withColumns(dict(results(F.col(name)))).drop(name)
+    joined = _join_findings(docs, findings, "left")
+    return joined.withColumns(dict(results(F.col(_FINDING)))).drop(_FINDING)
 
 
 def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of `docs` whose `ROW_KEY` is not among `findings`."""
-    return _join_findings(docs, findings.select(*ROW_KEY), "anti")[0]
+    return _join_findings(docs, findings.select(*ROW_KEY), "anti")
 
 
-def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """The join, and the name, which no caller uses, of its struct of findings."""
-    name = f"finding_{uuid.uuid4().hex[:8]}"
-    same_row = F.col("doc_id").eqNullSafe(F.col(name).doc_id) & (F.xxhash64("text") == F.col(name).variant)
+def _join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The variant is taken before the shuffle, so the texts stay behind if the caller does not ask for them."""
+    found = F.col(_FINDING)
+    same_row = F.col("doc_id").eqNullSafe(found.doc_id) & (F.col(_VARIANT) == found.variant)
     # Findings compress so well that Spark would broadcast far more of them than its threshold means.
-    return docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_row, how), name
+    packed = findings.select(F.struct("*").alias(_FINDING)).hint("merge")
+    return docs.withColumn(_VARIANT, F.xxhash64("text")).join(packed, same_row, how).drop(_VARIANT)
 
 
 def label_per_document(labels: DataFrame) -> DataFrame:
