@@ -197,9 +197,12 @@ def _consistent_occurrences(hits: DataFrame, rule: MatchRule) -> DataFrame:
         )
 
     shift = (F.col("doc_place") - F.col("item_place")).alias("shift")
-    # An occurrence has at most as many windows as its item.
-    tokens = F.array_distinct(F.flatten(F.collect_set(F.transform("values", aligned))))
-    occurrences = hits.groupBy(*ROW_KEY, "item_id", "form", "item_tokens", shift).agg(tokens.alias("tokens"))
+    # An occurrence has at most as many tokens as its item.
+    occurrences = (
+        hits.withColumn("token", F.explode(F.transform("values", aligned)))
+        .groupBy(*ROW_KEY, "item_id", "form", "item_tokens", shift)
+        .agg(F.collect_set("token").alias("tokens"))
+    )
 
     fillings = F.filter("tokens", lambda token: token.is_slot).filling
     n_asked = F.array_size(F.array_distinct(fillings.asked))
