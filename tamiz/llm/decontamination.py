@@ -1,7 +1,8 @@
 """Finding benchmark questions in a corpus, even where their names, numbers and units were changed.
 
 1. Texts become templates: words in lower case, punctuation dropped, and a typed placeholder for each
-   number, unit and name. A name is a capitalised word that is not a function word.
+   number, unit and name. A name is a run of capitalised words that are not function words. "Mary Ann",
+   "twenty-five" and "square feet" fill one slot each, so they line up with "Tom", "3" and "acres".
 2. Every window of a document's template is hashed and joined with the windows of the benchmark.
 3. The windows that match at one alignment are one occurrence. Its slots must be consistent: where the
    item repeats a value, the document must repeat its own. "Tom has 3 pens. Tom sells 2" is thus found
@@ -21,8 +22,6 @@ from tamiz.llm.documents import ROW_KEY, annotate, keyed_texts, or_empty
 from tamiz.operators.joins import lookup_join
 from tamiz.runtime.scratch import materialize, materialize_observing
 
-# A word, or a number with its decimal and thousands marks.
-TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+"
 # English numerals.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
@@ -30,13 +29,15 @@ NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven t
 # Units of length, mass, volume, time, money and the like; those with a plural in -s, then the others.
 REGULAR_UNITS = """millimeter centimeter meter kilometer millimetre centimetre metre kilometre yard mile gram
     kilogram ounce pound ton milliliter liter millilitre litre gallon second minute hour day week month year
-    cent dollar euro peso rupee degree""".split()
+    cent dollar euro peso rupee degree acre hectare""".split()
 OTHER_UNITS = "mm cm m km inch inches foot feet ft mg g kg oz lb lbs ml l mph kph usd eur yen percent".split()
+UNIT_POWERS = ["square", "cubic"]
 # English words that are capitalised only because they open a sentence.
 FUNCTION_WORDS = """a an the this that these those each every all some no i you he she it we they his her its their
     there what which who whom whose when where why how if then and but or so as at by for from in of on to with
     after before is are was were do does did has have can will find calculate compute given let suppose""".split()
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
+_UNITS = [*REGULAR_UNITS, *(f"{unit}s" for unit in REGULAR_UNITS), *OTHER_UNITS]
 
 # The bitmap has 2**26 bits: at most 2**20 rows of two numbers, whatever the benchmark's size.
 _BITMAP_WORDS = 2**20
@@ -94,18 +95,28 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     return annotate(docs, findings, results)
 
 
+def _any_word(words: list[str]) -> str:
+    return rf"(?i:{'|'.join(words)})(?![\p{{L}}\p{{M}}])"
+
+
 def _tokens(text: Column | str) -> Column:
-    return F.regexp_extract_all(text, F.lit(TOKEN), 0)
+    """The words and numbers of a text. The parts of one number, unit or name stay together."""
+    numeral, rest_of_word = _any_word(NUMBER_WORDS), r"[\p{L}\p{M}]*+"
+    number = rf"(?:[0-9]++(?:[.,/:][0-9]++)*+|{numeral})(?:[ -]{numeral})*+"
+    unit = f"{_any_word(UNIT_POWERS)} {_any_word(_UNITS)}"
+    capitalised = rf"(?=\p{{Lu}}\p{{Ll}})(?!{_any_word(FUNCTION_WORDS + NUMBER_WORDS)}){rest_of_word}"
+    name = f"{capitalised}(?:[ -]{capitalised})*+"
+    return F.regexp_extract_all(text, F.lit(rf"(?=[\p{{L}}0-9])(?:{number}|{unit}|{name}|{rest_of_word})"), 0)
 
 
 def _template(tokens: Column | str, values: Column | str) -> Column:
     """The tokens with placeholders; `values` are the same tokens in lower case."""
-    units = [*REGULAR_UNITS, *(f"{unit}s" for unit in REGULAR_UNITS), *OTHER_UNITS]
+    units = [*_UNITS, *(f"{power} {unit}" for power in UNIT_POWERS for unit in _UNITS)]
 
     def canonical(token: Column, value: Column) -> Column:
         is_name = (token != value) & (token != F.upper(token)) & ~value.isin(FUNCTION_WORDS)
         # Tokens start with a digit or a letter, and digits sort first.
-        is_number = (value < "a") | value.isin(NUMBER_WORDS)
+        is_number = (value < "a") | F.substring_index(value, " ", 1).isin(NUMBER_WORDS)
         return F.when(is_number, NUMBER).when(value.isin(units), UNIT).when(is_name, NAME).otherwise(value)
 
     return F.zip_with(tokens, values, canonical)
@@ -114,7 +125,7 @@ def _template(tokens: Column | str, values: Column | str) -> Column:
 def _with_template(rows: DataFrame) -> DataFrame:
     """Add to rows of `tokens` their `values`, their `template`, and its hashes, the `codes`."""
     return (
-        rows.withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
+        rows.withColumn("values", F.transform("tokens", lambda token: F.replace(F.lower(token), F.lit("-"), F.lit(" "))))
         .withColumn("template", _template("tokens", "values"))
         .withColumn("codes", F.transform("template", lambda token: F.xxhash64(token)))
     )
@@ -190,10 +201,15 @@ def _consistent_occurrences(hits: DataFrame, rule: MatchRule) -> DataFrame:
     """Per occurrence whose slots agree, the `places` of the item's tokens that it covers, and if it `changed` one."""
 
     def aligned(value: Column, step: Column) -> Column:
+        place, asked = F.col("item_place") + step, F.col("item_values")[step]
+        # The item's first and last slot may have run together with the words around it, as in "Quiz Tom has".
+        joined_before = (place == 0) & value.endswith(F.concat(F.lit(" "), asked))
+        joined_after = (place == F.col("item_tokens") - 1) & value.startswith(F.concat(asked, F.lit(" ")))
+        found = F.when(joined_before | joined_after, asked).otherwise(value)
         return F.struct(
-            (F.col("item_place") + step).alias("place"),
+            place.alias("place"),
             F.col("item_template")[step].isin(NUMBER, UNIT, NAME).alias("is_slot"),
-            F.struct(F.col("item_values")[step].alias("asked"), value.alias("found")).alias("filling"),
+            F.struct(asked.alias("asked"), found.alias("found")).alias("filling"),
         )
 
     shift = (F.col("doc_place") - F.col("item_place")).alias("shift")

@@ -52,6 +52,20 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, questi
     assert dict(zip(cases, verdicts(spark, questions, texts), strict=True)) == cases
 
 
+def test_a_slot_may_be_filled_with_several_words(spark):
+    plot = "{0} ploughs {1} {2} before noon. Later {3} sows {4} {2} with barley for {5}"
+    asked = plot.format("Tom", 3, "acres", "Tom", "one hundred", "Tom")
+    cases = {
+        plot.format("Mary Ann", "twenty-five", "square feet", "Mary Ann", "1/2", "Mary Ann"): ([1], True),
+        "If " + plot.format("Jean-Luc", "2 million", "hectares", "Jean Luc", 7, "Jean-Luc"): ([1], True),
+        plot.format("Mary Ann", 3, "square feet", "Mary Jane", 4, "Lou Ann"): ([], False),
+        f"Weekly Quiz {asked} Next Page": ([1], False),
+        "Name " * 50_000 + "nine-" * 50_000: ([], False),
+    }
+    items = frame(spark, "item_id bigint, text string", [(1, asked)])
+    assert verdicts(spark, items, cases) == list(cases.values())
+
+
 def test_two_variants_in_one_document_do_not_contradict_each_other(spark, questions):
     variants = [WALK.format(a, 1, "km", b, 2, a, "3 days", a, b) for a, b in (("Eva", "Jon"), ("Kim", "Lou"))]
     assert verdicts(spark, questions, [" ".join(variants)]) == [([1], True)]
