@@ -4,12 +4,12 @@ A word's automaton is a few bit masks (Wu and Manber, 1992): bit i of mask d is
 read so far are within d edits of the word's first i. Thousands of automata descend the trie together,
 level by level, and leave a branch as soon as no term below it can still be within reach.
 
-Edits near the root would keep every branch alive. But an edit leaves either the first or the last half
-of a term intact, so the terms are also held backwards, and each trie allows edits only past that
-`anchor_length` (Mihov and Schulz, 2004).
+Edits near the root would keep every branch alive. But either a term's first half has at most half of
+the allowed edits, or its last half has none. So the terms are also held backwards, and each trie allows
+all edits only past their middle (Mihov and Schulz, 2004). No match is lost that way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +29,34 @@ def allowed_edits(term: str) -> int:
     return 0 if len(term) < 5 else 1 if len(term) < 10 else MAX_EDITS
 
 
-def anchor_length(term: str) -> int:
-    """A misspelling keeps this many letters at the term's start or end; with one edit, that is always so."""
-    return len(term) // (allowed_edits(term) + 1)
-
-
 class LexiconTrie:
     """The distinct `terms`, each of 1 to `MAX_TERM_LENGTH` characters."""
 
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LENGTH for term in terms):
             raise ValueError(f"A term has 1 to {MAX_TERM_LENGTH} characters.")
-        self._forwards, self._backwards = _AnchoredTrie(terms), _AnchoredTrie([term[::-1] for term in terms])
+        numbered = list(enumerate(terms))
+        self._forwards = [
+            _Trie({number: term for number, term in numbered if allowed_edits(term) // 2 == early}, early)
+            for early in range(MAX_EDITS // 2 + 1)
+        ]
+        self._backwards = _Trie({number: term[::-1] for number, term in numbered if allowed_edits(term)}, 0)
 
     def matches(self, words: pa.Array) -> np.ndarray:
-        """A row (word, term, edits) for each word that has a term's anchor and is within its `allowed_edits`."""
-        found = [*self._forwards.matches(words), *self._backwards.matches(pc.utf8_reverse(words))]
+        """A row (word, term, edits) for each word that is within a term's `allowed_edits`."""
+        found = [rows for trie in self._forwards for rows in trie.matches(words)]
+        found += self._backwards.matches(pc.utf8_reverse(words))
         return np.unique(np.concatenate([np.empty((0, 3), np.intp), *found]), axis=0)
 
 
-class _AnchoredTrie:
-    """A trie in arrays. Nodes are numbered level by level in alphabetical order, so siblings lie side by side."""
+class _Trie:
+    """A trie in arrays of numbered `terms`, whose first halves may have `early_edits`.
 
-    def __init__(self, terms: Sequence[str]):
-        prefixes = {term[:length] for term in terms for length in range(1, len(term) + 1)}
+    Nodes are numbered level by level in alphabetical order, so siblings lie side by side.
+    """
+
+    def __init__(self, terms: Mapping[int, str], early_edits: int):
+        prefixes = {term[:length] for term in terms.values() for length in range(1, len(term) + 1)}
         prefixes = ["", *sorted(prefixes, key=lambda prefix: (len(prefix), prefix))]
         node_of = {prefix: node for node, prefix in enumerate(prefixes)}
         parents = np.array([-1, *(node_of[prefix[:-1]] for prefix in prefixes[1:])])
@@ -62,21 +66,19 @@ class _AnchoredTrie:
         self._edges = parents * len(self._alphabet) + self._letter
 
         # For the terms through a node: the most edits allowed so far, and as bits the lengths of word that may match.
-        self._budget = np.zeros(len(prefixes), np.intp)
+        self._budget = np.full(len(prefixes), early_edits)
         self._lengths = np.zeros(len(prefixes), np.uint64)
-        self._term = np.full(len(prefixes), -1)
-        self._anchor = np.array([anchor_length(term) for term in terms], np.intp)
-        self._term_budget = np.array([allowed_edits(term) for term in terms], np.intp)
-        for number, term in enumerate(terms):
+        self._term, self._term_budget = np.full((2, len(prefixes)), -1)
+        for number, term in terms.items():
             path, edits = [node_of[term[:length]] for length in range(len(term) + 1)], allowed_edits(term)
-            past_anchor = path[anchor_length(term) + 1 :]
-            self._term[path[-1]] = number
-            self._budget[past_anchor] = np.maximum(self._budget[past_anchor], edits)
+            last_half = path[len(term) // 2 + 1 :]
+            self._term[path[-1]], self._term_budget[path[-1]] = number, edits
+            self._budget[last_half] = np.maximum(self._budget[last_half], edits)
             self._lengths[path] |= np.uint64(2 ** (len(term) + edits + 1) - 2 ** (len(term) - edits))
         self._may_branch = np.isin(np.arange(len(prefixes)), parents[self._budget > 0])
 
     def matches(self, words: pa.Array) -> Iterator[np.ndarray]:
-        """Rows of (word, term, edits) where the word starts with the term's anchor."""
+        """Rows of (word, term, edits): all matches whose edits come late enough, and perhaps some others."""
         lengths = np.minimum(pc.utf8_length(words).to_numpy(), 63)
         plausible = np.flatnonzero(self._lengths[0] >> lengths.astype(np.uint64) & _ONE)
         for start in range(0, len(plausible), _WORDS_AT_ONCE):
@@ -107,7 +109,7 @@ class _AnchoredTrie:
             masks[word, at_place] |= np.uint64(1 << place)
         # Before any letter is read, d edits can have skipped up to d characters.
         states = np.array([[2 ** (edits + 1) - 1] for edits in range(MAX_EDITS + 1)], np.uint64).repeat(len(word), 1)
-        node, unedited = np.zeros_like(word), np.zeros_like(word)
+        node = np.zeros_like(word)
 
         for next_letters in letters:
             first, fanout = self._children(node, next_letters[word])
@@ -120,12 +122,11 @@ class _AnchoredTrie:
             within_word = (accepting[word] << _ONE) - _ONE
             alive = np.flatnonzero(states[self._budget[node], np.arange(len(node))] & within_word)
             word, node, states = word[alive], node[alive], states.take(alive, axis=1)
-            unedited = unedited[source[alive]] + (states[0] > 0)
 
             ends = np.flatnonzero(self._term[node] >= 0)
-            terms, edits = self._term[node[ends]], (states[:, ends] & accepting[word[ends]] == 0).sum(axis=0)
-            close = (edits <= self._term_budget[terms]) & (unedited[ends] >= self._anchor[terms])
-            yield word[ends][close], terms[close], edits[close]
+            edits = (states[:, ends] & accepting[word[ends]] == 0).sum(axis=0)
+            close = edits <= self._term_budget[node[ends]]
+            yield word[ends[close]], self._term[node[ends[close]]], edits[close]
 
 
 def _read_letter(states: np.ndarray, masks: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tamiz.llm import queries
-from tamiz.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie, allowed_edits, anchor_length
+from tamiz.llm.lexicon import MAX_TERM_LENGTH, LexiconTrie, allowed_edits
 from tamiz.llm.toxicity import SEED_TERMS, fit_toxicity_model
 from tamiz.runtime.scratch import materialize
 from tests.building import as_dict, frame
@@ -29,9 +29,7 @@ def edit_distance(word, term):
 
 
 def is_misspelling(word, term):
-    edits, anchor = edit_distance(word, term), anchor_length(term)
-    is_anchored = word.startswith(term[:anchor]) or word.endswith(term[-anchor:])
-    return edits <= allowed_edits(term) and (edits < 2 or is_anchored)
+    return edit_distance(word, term) <= allowed_edits(term)
 
 
 def assert_like_edit_distance(terms, words):
@@ -46,6 +44,14 @@ def test_automata_find_what_edit_distance_finds(terms, words):
     assert_like_edit_distance(sorted(terms), words)
 
 
+def test_two_edits_are_found_wherever_they_fall():
+    def edited_once(words):
+        changes = [("", 1), ("x", 0), ("x", 1)]
+        return {word[:at] + new + word[at + cut :] for word in words for at in range(13) for new, cut in changes}
+
+    assert_like_edit_distance(INVENTED_INSULTS, sorted(edited_once(edited_once(INVENTED_INSULTS))))
+
+
 def test_the_longest_term_and_longer_words():
     assert_like_edit_distance(["x" * MAX_TERM_LENGTH], ["x" * length for length in (0, 57, 58, 60, 62, 63, 64, 5000)])
 
