@@ -110,7 +110,7 @@ def _tokens(text: Column | str) -> Column:
 
 
 def _template(tokens: Column | str, values: Column | str) -> Column:
-    """The tokens with placeholders; `values` are the same tokens in lower case."""
+    """The tokens with placeholders; `values` are the same tokens in lower case, with blanks for hyphens."""
     units = [*_UNITS, *(f"{power} {unit}" for power in UNIT_POWERS for unit in _UNITS)]
 
     def canonical(token: Column, value: Column) -> Column:
@@ -124,8 +124,9 @@ def _template(tokens: Column | str, values: Column | str) -> Column:
 
 def _with_template(rows: DataFrame) -> DataFrame:
     """Add to rows of `tokens` their `values`, their `template`, and its hashes, the `codes`."""
+    values = F.transform("tokens", lambda token: F.replace(F.lower(token), F.lit("-"), F.lit(" ")))
     return (
-        rows.withColumn("values", F.transform("tokens", lambda token: F.replace(F.lower(token), F.lit("-"), F.lit(" "))))
+        rows.withColumn("values", values)
         .withColumn("template", _template("tokens", "values"))
         .withColumn("codes", F.transform("template", lambda token: F.xxhash64(token)))
     )
