@@ -13,6 +13,7 @@ from tamiz.runtime.filesystem import literal_path
 from tamiz.runtime.scratch import materialize
 from tamiz.runtime.session import shuffle_partitions
 from tamiz.sinks.commits import CommitFolder
+from tamiz.sources.checksums import file_checksums
 
 MANIFEST = "fragmento bigint, archivo string, filas bigint, columnas int, sha256 string, escrito_en timestamp_ntz"
 _CHUNK = "fragmento"
@@ -63,13 +64,12 @@ class CsvExport:
         return reader.csv(literal_path(f"{self.path}/datos"), self.schema, mode="FAILFAST", recursiveFileLookup=True)
 
     def describe_files(self) -> DataFrame:
-        """The manifest of the files as they are now. A task holds one file, that is one chunk, at a time."""
+        """The manifest of the files as they are now. Each file streams through a task, so it may have any size."""
 
         def name_of(file_path: str) -> Column:
             return F.substring_index(file_path, "/", -2).alias("archivo")
 
-        files = self.spark.read.load(literal_path(f"{self.path}/datos"), "binaryFile", recursiveFileLookup=True)
-        digests = files.select(name_of("path"), F.sha2("content", 256).alias("sha256"), "modificationTime")
+        digests = file_checksums(self.spark, f"{self.path}/datos").select(name_of("path"), "sha256", "modified")
         counts = self.rows().groupBy(name_of("_metadata.file_path")).count()
         return digests.join(counts, "archivo", "left").select(
             F.regexp_extract("archivo", f"{_CHUNK}=([0-9]+)/", 1).try_cast("bigint").alias("fragmento"),
@@ -77,14 +77,14 @@ class CsvExport:
             F.coalesce("count", F.lit(0)).alias("filas"),
             F.lit(len(self.schema)).alias("columnas"),
             "sha256",
-            F.col("modificationTime").cast("timestamp_ntz").alias("escrito_en"),
+            F.col("modified").cast("timestamp_ntz").alias("escrito_en"),
         )
 
     def verify(self) -> None:
         """Raise `ExportMismatch` if a file is missing, unlisted, or differs in checksum or row count."""
         facts = F.struct("sha256", "filas")
         listed = self.manifest().select("archivo", facts.alias("listed"))
-        found = self.describe_files().select("archivo", facts.alias("found"))
+        found = self.describe_files().fillna("unknown", "sha256").select("archivo", facts.alias("found"))
         differing = listed.join(found, "archivo", "full").where(~F.col("listed").eqNullSafe(F.col("found")))
         count, example = differing.agg(F.count("*"), F.min("archivo")).first()
         if count:
@@ -95,7 +95,7 @@ def export_csv(table: DataFrame, output: str, separator: str = ",", rows_per_fil
     """Write the table, its text cleaned, as files of exactly `rows_per_file` rows and one with the rest.
 
     Null is an empty field and empty text `""`. In a table of one column null is U+FFFD instead, as
-    readers skip empty lines. A file must stay under 2 GB to be checksummed.
+    readers skip empty lines.
     """
     if unfit := columns_of_type(table, T.BinaryType, T.ArrayType, T.MapType, T.StructType):
         raise ValueError(f"CSV cannot hold these columns; drop or encode them first: {', '.join(unfit)}")

@@ -8,8 +8,8 @@ late row counts however late it is. State therefore grows with the number of key
 Starting a monitor again on the same `output` continues where it stopped, counting each row once.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,6 +23,7 @@ from tamiz.functions.times import seconds_between
 from tamiz.operators.logs import run_progress
 from tamiz.operators.row_rules import PART, REASON, TableRules, classify, with_part
 from tamiz.operators.table_profile import null_totals, null_verdicts, per_column
+from tamiz.runtime.session import overriding
 from tamiz.sinks.keyed_table import KeyedTable
 from tamiz.sources import workbooks
 from tamiz.sources.tables import local_table
@@ -55,17 +56,9 @@ class Monitor:
             return self.writer.trigger(**trigger).start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Select RocksDB for the length of the block, unless the session has chosen a state store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    return overriding(spark, {STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, None) or ROCKSDB})
 
 
 def _upserting(

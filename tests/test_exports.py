@@ -18,8 +18,9 @@ from tamiz.sinks.csv_chunks import CsvExport, ExportMismatch, export_csv
 from tamiz.sinks.documents import export_documents, read_documents
 from tamiz.sinks.load_files import export_load_files, read_load_files, read_quarantine
 from tamiz.sinks.reports import export_report, export_script
+from tamiz.sources.checksums import file_checksums
 from tamiz.sources.tables import read_table
-from tests.building import catalog_of, files_below, frame, source_schema, undo_last_commit, values_of
+from tests.building import catalog_of, files_below, frame, settings, source_schema, undo_last_commit, values_of
 from tests.comparing import assert_same_rows
 
 
@@ -70,6 +71,22 @@ def test_verification_notices_damage(spark, output, damage):
         export.verify()
 
 
+def test_checksums_cover_every_byte_of_files_that_span_many_splits_and_batches(spark, tmp_path):
+    # Made up for the test, the broken UTF-8 included.
+    contents = {
+        "long": b"".join(b"%d;a\n" % number for number in range(50_000)),
+        "line_ends": b"\n\na\r\nb\r\r\n\n",
+        "unfinished": b"a\nb",
+        "broken": b"\xff\x00\xc3\n\xc3",
+    }
+    for name, content in (contents | {"marked": "a\n".encode("utf-8-sig")}).items():
+        (tmp_path / name).write_bytes(content)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = {Path(row.path).name: row.sha256 for row in file_checksums(spark, str(tmp_path)).collect()}
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
+    assert found == {name: hashlib.sha256(content).hexdigest() for name, content in contents.items()} | {"marked": None}
+
+
 def test_a_single_column_keeps_its_null_rows(spark, output):
     table = frame(spark, "name string", [("a",), (None,), ("",), (" ",)])
     assert_same_rows(export_csv(table, output).rows().collect(), table.collect())
