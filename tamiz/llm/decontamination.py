@@ -96,7 +96,9 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 
 def _any_word(words: list[str]) -> str:
-    return rf"(?i:{'|'.join(words)})(?![\p{{L}}\p{{M}}])"
+    """A pattern for one of `words` in any case. A look at the first letters spares most words the alternatives."""
+    opening = "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words, strict=False))
+    return rf"(?i:(?={opening})(?:{'|'.join(words)}))(?![\p{{L}}\p{{M}}])"
 
 
 def _tokens(text: Column | str) -> Column:
