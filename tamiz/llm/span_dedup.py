@@ -6,8 +6,14 @@ first stays, in the order of `doc_id` and then of position; the sentences of all
 runs on without punctuation, as transcripts do, is given sentences that end with about one word in
 eight, chosen by its spelling so that all copies are cut alike.
 
-Only hashes and sentence numbers meet across the cluster. Counting is aggregated on the map side, and
-a span that a third of all documents hold is joined back in slices. Texts are shuffled once.
+A passage may begin and end inside a sentence, so the words of every window of 50 that occurred before
+go too. Few windows need to be compared for that. A window's anchor is its run of half as many words
+with the least hash, and neighbouring windows with the same anchor form a stretch. Equal windows have
+equal anchors. Where all stretches with an anchor are equal, they are treated like spans; where they
+differ, each of their windows is hashed. No repeat is lost that way.
+
+Only hashes and word numbers meet across the cluster. Counting is aggregated on the map side, and
+a span that a third of all documents hold is joined back in slices. Texts are shuffled twice.
 """
 
 from dataclasses import dataclass
@@ -20,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tamiz.llm import ragged
-from tamiz.llm.documents import ROW_KEY, annotate, keyed_texts
+from tamiz.llm.documents import ROW_KEY, annotate, keyed_texts, or_empty
 from tamiz.llm.tasks import map_texts, per_text
 from tamiz.llm.words import Words
 from tamiz.operators.joins import salted_join
@@ -29,7 +35,8 @@ from tamiz.runtime.scratch import materialize, materialize_releasing
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 # From this many words on, a sentence counts as running on.
 RUN_ON_WORDS = 50
-_SPANS = "doc_id bigint, variant bigint, hash bigint, first int, stop int, again boolean"
+# A stretch goes by the `hash` of its anchor, and is the only kind of span with a hash of its `content` besides.
+_SPANS = "doc_id bigint, variant bigint, hash bigint, content bigint, first int, stop int, again boolean"
 _RESULT = "text string, n_sentences bigint, n_removed bigint, removed array<struct<start: bigint, stop: bigint>>"
 
 
@@ -38,22 +45,27 @@ class SpanRule:
     """A span has `sentences` sentences; more if it needs them to reach `min_words`, fewer once it has `enough_words`.
 
     The minimum keeps "Yes. No. Maybe." from counting as a passage. The other bound lets a passage of
-    long sentences be found, even if it was pasted into the middle of another sentence.
+    long sentences be found, even if it was pasted into the middle of another sentence. A repeat of
+    `passage_words` or more goes whole, wherever its sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 25
+    passage_words: int = 50
 
     def __post_init__(self):
         if not (self.sentences >= 1 and 1 <= self.min_words <= self.enough_words):
             raise ValueError("A span needs at least one sentence, and 1 <= min_words <= enough_words.")
+        if self.passage_words < 2:
+            raise ValueError("A passage needs at least two words.")
 
 
 def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row of `docs` with its `text` rid of the sentences that a non-first repeated span covers.
+    """Every row of `docs` with its `text` rid of the words that a non-first repeated span or passage covers.
 
-    Adds `n_sentences` (before), `n_removed`, and the byte ranges `removed` from the original text.
+    Adds `n_sentences` (before), `n_removed` (the sentences that went, wholly or in part), and the byte
+    ranges `removed` from the original text.
     Repeats inside a document count too. A null text is an empty one, and a text shorter than a span
     stays whole. Rows with the same `doc_id` take nothing from each other, and rows without one lose
     only their own repeats. An empty table gives an empty one, and other columns pass through unless
@@ -61,14 +73,9 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     about one in forty million is taken for a repeat by chance.
     """
     spans = materialize(map_texts(keyed_texts(docs), partial(_hash_spans, rule=rule), _SPANS))
-    firsts = spans.where(~F.col("again"))
-    holders = firsts.groupBy("hash").agg(F.count("*").alias("count"), F.min("doc_id").alias("owner"))
-    repeated = materialize_releasing(holders.where(F.col("count") > 1))
-    later = salted_join(firsts, repeated.drop("count"), ["hash"], key_counts=repeated).where("doc_id > owner")
-
-    extent = [*ROW_KEY, F.struct("first", "stop").alias("span")]
-    covered = later.select(*extent).unionByName(spans.where("again").select(*extent))
-    findings = materialize_releasing(covered.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans")))
+    repeats = _repeats(spans)
+    windows = materialize_releasing(_windows(docs, _per_row(repeats.where("doubtful")), rule.passage_words))
+    findings = _per_row(repeats.where(~F.col("doubtful")).unionByName(_repeats(windows)))
 
     def results(found: Column) -> dict[str, Column]:
         cut = per_text(_cut, _RESULT, "text", found.spans["first"], found.spans["stop"])
@@ -77,82 +84,145 @@ def drop_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFra
     return annotate(docs, findings, results)
 
 
+def _repeats(spans: DataFrame) -> DataFrame:
+    """Each `span` that occurred before, and as `doubtful` the stretches whose anchor a different stretch has too."""
+    firsts = spans.where(~F.col("again"))
+    differ = (F.min("content") < F.max("content")).alias("differ")
+    holders = firsts.groupBy("hash").agg(F.count("*").alias("count"), F.min("doc_id").alias("owner"), differ)
+    repeated = materialize_releasing(holders.where(F.col("count") > 1))
+    shared = salted_join(firsts.drop("content"), repeated.drop("count"), ["hash"], key_counts=repeated)
+
+    extent = [*ROW_KEY, F.struct("first", "stop").alias("span")]
+    across = shared.where("differ OR doc_id > owner").select(*extent, F.expr("differ IS TRUE").alias("doubtful"))
+    within = spans.where("again").select(*extent, F.lit(False).alias("doubtful"))
+    return materialize_releasing(across.unionByName(within))
+
+
+def _per_row(repeats: DataFrame) -> DataFrame:
+    return materialize_releasing(repeats.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans")))
+
+
+def _windows(docs: DataFrame, stretches: DataFrame, width: int) -> DataFrame:
+    """Every window of `width` words in the `stretches` of `docs`, as a span."""
+
+    def inputs(found: Column) -> dict[str, Column]:
+        extents = {"firsts": found.spans["first"], "stops": found.spans["stop"]}
+        return {name: found[name] for name in ROW_KEY} | extents | {"text": or_empty()}
+
+    texts = annotate(docs.select("doc_id", "text"), stretches, inputs).where(F.col("variant").isNotNull())
+    return map_texts(texts, partial(_hash_windows, width=width), _SPANS)
+
+
 class _Sentences:
     """Sentence s has the words `word_bounds[s]:word_bounds[s + 1]`; text t the sentences `bounds[t]:bounds[t + 1]`."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words(texts)
-        ends_line = self.words.ends_line()
+        self.ends_line = self.words.ends_line()
         has_stop = np.asarray(pc.match_substring_regex(self.words.vocabulary, SENTENCE_END), bool)
-        ends_sentence = has_stop[self.words.codes] | ends_line
+        ends_sentence = has_stop[self.words.codes] | self.ends_line
         lengths = np.diff(np.flatnonzero(ends_sentence), prepend=-1)
         running_on = np.flatnonzero(np.repeat(lengths >= RUN_ON_WORDS, lengths))
         # The case of an ASCII letter does not show in its three lowest bits.
         starts, ends = self.words.starts[running_on], self.words.ends[running_on]
         ends_sentence[running_on] |= (ends - starts + self.words.data[starts] + self.words.data[ends - 1]) % 8 == 0
-        last_words = np.flatnonzero(ends_sentence)
-        self.ends_line = ends_line[last_words]
-        self.word_bounds = np.append(0, last_words + 1)
+        self.word_bounds = np.append(0, np.flatnonzero(ends_sentence) + 1)
         self.bounds = np.searchsorted(self.word_bounds, self.words.bounds)
         self.owners = ragged.owners(self.bounds)
 
 
 def _hash_spans(rows: pa.RecordBatch, rule: SpanRule) -> dict:
-    """The span from each sentence, as `first:stop` within its text, and whether that text had it before (`again`)."""
+    """The span from each sentence, and the stretch around each anchor."""
     sentences = _Sentences(pc.ascii_lower(rows["text"]))
     edges, firsts = sentences.word_bounds, np.arange(len(sentences.owners))
     shortest, longest = (np.searchsorted(edges, edges[:-1] + words) for words in (rule.min_words, rule.enough_words))
     stops = np.clip(firsts + rule.sentences, shortest, longest)
     fits = stops <= sentences.bounds[sentences.owners + 1]
-    firsts, stops, owners = firsts[fits], stops[fits], sentences.owners[fits]
-    hashes = sentences.words.run_hashes(edges[firsts], edges[stops])
-
+    of_sentences = _spans(rows, sentences.words, edges[firsts[fits]], edges[stops[fits]])
+    of_anchors = _spans(rows, sentences.words, *_stretches(sentences.words, rule.passage_words))
+    return {name: pa.concat_arrays([values, of_anchors[name]]) for name, values in of_sentences.items()}
+
+
+def _stretches(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words `first:stop` of each run of windows of `width` words that share an anchor, and a hash of that."""
+    anchor_words = width // 2
+    places = np.arange(len(words.codes) - anchor_words + 1)
+    hashes = words.run_hashes(places, places + anchor_words)
+    # With its place in its lower half, the least hash tells where it is, and ties go to the first.
+    least, compared, choices = hashes >> 32 << 32 | places, 1, width - anchor_words + 1
+    while compared < choices:
+        step = min(compared, choices - compared)
+        least, compared = np.minimum(least[:-step], least[step:]), compared + step
+
+    windows = ragged.ranges(words.bounds[:-1], np.maximum(words.counts - width + 1, 0))
+    anchors = least[windows] & 2**32 - 1
+    bounds = np.flatnonzero(np.diff(anchors, prepend=-1, append=-1))
+    # Inverted, an anchor's hash differs from that of a span of sentences with the same words.
+    return windows[bounds[:-1]], windows[bounds[1:] - 1] + width, ~hashes[anchors[bounds[:-1]]]
+
+
+def _hash_windows(rows: pa.RecordBatch, width: int) -> dict:
+    words = Words(pc.ascii_lower(rows["text"]))
+    firsts, stops = _places(words, rows["firsts"]), _places(words, rows["stops"])
+    windows = np.sort(ragged.ranges(firsts, np.maximum(stops - firsts - width + 1, 0)))
+    return _spans(rows, words, windows, windows + width)
+
+
+def _spans(
+    rows: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray, anchors: np.ndarray | None = None
+) -> dict:
+    """Ascending runs of words, each as `first:stop` within its text, and whether that text had it before (`again`)."""
+    hashes, owners = words.run_hashes(firsts, stops), np.searchsorted(words.bounds, firsts, "right") - 1
     order = np.argsort(hashes, kind="stable")
     again = np.zeros(len(hashes), bool)
     again[order[1:]] = (np.diff(hashes[order]) == 0) & (np.diff(owners[order]) == 0)
     return {
         "doc_id": rows["doc_id"].take(owners),
         "variant": rows["variant"].take(owners),
-        "hash": hashes,
-        "first": (firsts - sentences.bounds[owners]).astype(np.int32),
-        "stop": (stops - sentences.bounds[owners]).astype(np.int32),
-        "again": again,
+        "hash": pa.array(hashes if anchors is None else anchors),
+        "content": pa.nulls(len(hashes), pa.int64()) if anchors is None else pa.array(hashes),
+        "first": pa.array(firsts - words.bounds[owners], pa.int32()),
+        "stop": pa.array(stops - words.bounds[owners], pa.int32()),
+        "again": pa.array(again),
     }
 
 
-def _covered(sentences: _Sentences, firsts: pa.Array, stops: pa.Array) -> np.ndarray:
-    """Whether each sentence lies in one of the spans that are listed for its text."""
+def _places(words: Words, lists: pa.Array) -> np.ndarray:
+    """The places among all `words` of the word numbers that are listed for each text."""
+    numbers, bounds = ragged.from_lists(lists)
+    return numbers + words.bounds[ragged.owners(bounds)]
 
-    def marks(lists: pa.Array) -> np.ndarray:
-        places, bounds = ragged.from_lists(lists)
-        return np.bincount(places + sentences.bounds[ragged.owners(bounds)], minlength=len(sentences.owners) + 1)
 
-    return np.cumsum(marks(firsts) - marks(stops))[:-1] > 0
+def _covered(words: Words, firsts: pa.Array, stops: pa.Array) -> np.ndarray:
+    """Whether each word lies in one of the spans that are listed for its text."""
+    opened, closed = (np.bincount(_places(words, lists), minlength=len(words.codes) + 1) for lists in (firsts, stops))
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def _byte_ranges(sentences: _Sentences, covered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, start and stop of each run of covered sentences, with the white space on one side of it.
+    """The text, start and stop of each run of covered words, with the white space on one side of it.
 
     That is the side after the run, unless the run ends its text or would take away a line break
     that the words before it need.
     """
-    words, owners = sentences.words, sentences.owners
+    words, owners = sentences.words, ragged.owners(sentences.words.bounds)
     continues = np.concatenate([[False], covered[:-1] & covered[1:] & (np.diff(owners) == 0), [False]])
     firsts = np.flatnonzero(covered & ~continues[: len(covered)])
     lasts = np.flatnonzero(covered & ~continues[1 : len(covered) + 1])
-    texts, first_words, next_words = owners[firsts], sentences.word_bounds[firsts], sentences.word_bounds[lasts + 1]
+    texts = owners[firsts]
 
-    opens_text, ends_text = firsts == sentences.bounds[texts], lasts + 1 == sentences.bounds[texts + 1]
+    opens_text, ends_text = firsts == words.bounds[texts], lasts + 1 == words.bounds[texts + 1]
     takes_after = ~ends_text & (opens_text | sentences.ends_line[firsts - 1] | ~sentences.ends_line[lasts])
-    starts = np.where(takes_after | opens_text, words.starts[first_words], words.ends[first_words - 1])
-    stops = np.where(takes_after, words.starts.take(next_words, mode="clip"), words.ends[next_words - 1])
+    starts = np.where(takes_after | opens_text, words.starts[firsts], words.ends[firsts - 1])
+    stops = np.where(takes_after, words.starts.take(lasts + 1, mode="clip"), words.ends[lasts])
     return texts, starts, stops
 
 
 def _cut(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
     sentences = _Sentences(texts)
-    covered = _covered(sentences, firsts, stops)
+    covered = _covered(sentences.words, firsts, stops)
     owners, starts, ends = _byte_ranges(sentences, covered)
+    is_cut = ragged.reduce_each(np.add, covered, sentences.word_bounds) > 0
 
     data, byte_bounds = sentences.words.data, sentences.words.byte_bounds
     range_bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
@@ -161,7 +231,7 @@ def _cut(texts: pa.Array, firsts: pa.Array, stops: pa.Array) -> pa.Array:
     result = {
         "text": ragged.to_strings(kept, byte_bounds - ragged.bounds_of(ends - starts)[range_bounds]),
         "n_sentences": np.diff(sentences.bounds),
-        "n_removed": np.bincount(sentences.owners[covered], minlength=len(texts)),
+        "n_removed": np.bincount(sentences.owners[is_cut], minlength=len(texts)),
         "removed": ragged.to_lists(removed, range_bounds),
     }
     return pa.record_batch(result).to_struct_array()

@@ -2,6 +2,9 @@
 
 import random
 import re
+from itertools import accumulate, chain, pairwise
+
+import pytest
 
 from tamiz.llm import queries
 from tamiz.llm.span_dedup import RUN_ON_WORDS, SENTENCE_END, SpanRule, drop_repeated_spans
@@ -32,30 +35,35 @@ def sentences_of(text):
     ]
 
 
-def spans_of(sentences, rule=SpanRule()):
+def spans_of(sentences, rule):
+    """Every span of sentences and every window of words, with the places of its words."""
+    every_word, starts = list(chain(*sentences)), [0, *accumulate(map(len, sentences))]
     for first in range(len(sentences)):
         span = []
         for last in range(first, len(sentences)):
             span += sentences[last]
             if len(span) >= rule.enough_words or (len(span) >= rule.min_words and last + 1 - first >= rule.sentences):
-                yield " ".join(span).encode().lower(), range(first, last + 1)
+                yield ("sentences", " ".join(span).encode().lower()), range(starts[first], starts[last + 1])
                 break
+    for first, stop in enumerate(range(rule.passage_words, len(every_word) + 1)):
+        yield ("window", " ".join(every_word[first:stop]).encode().lower()), range(first, stop)
 
 
-def brute_force(rows):
-    """Per row: its id, its sentences before, those removed, and the words that stay."""
+def brute_force(rows, rule=SpanRule()):
+    """Per row: its id, its sentences before, those that lose words, and the words that stay."""
     owners = {}
     for doc_id, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
-        for span, _ in spans_of(sentences_of(text)):
+        for span, _ in spans_of(sentences_of(text), rule):
             owners.setdefault(span, doc_id)
     for doc_id, text in rows:
         sentences, seen, gone = sentences_of(text), set(), set()
-        for span, covered in spans_of(sentences):
+        for span, covered in spans_of(sentences, rule):
             if span in seen or (doc_id is not None and owners[span] < doc_id):
                 gone.update(covered)
             seen.add(span)
-        kept = [word for place, sentence in enumerate(sentences) if place not in gone for word in sentence]
-        yield doc_id, len(sentences), len(gone), kept
+        kept = [word for place, word in enumerate(chain(*sentences)) if place not in gone]
+        extents = pairwise([0, *accumulate(map(len, sentences))])
+        yield doc_id, len(sentences), sum(not gone.isdisjoint(range(*extent)) for extent in extents), kept
 
 
 def summarized(result):
@@ -87,6 +95,26 @@ def test_a_planted_passage_stays_only_in_its_first_document_and_clean_ones_stay_
     assert [number for number in pasted if passage[-60:] in left[number]] == [40]
 
 
+def test_excerpts_cut_at_random_words_go_whole_and_the_words_around_them_stay(spark):
+    rng = random.Random(3)
+    source = " ".join(" ".join(words(rng, rng.randint(4, 49))) + "." for _ in range(200))
+    texts, expected = {0: source}, {0: source}
+    for number in range(1, 301):
+        first, length = rng.randrange(len(source.split()) - 76), (50, 51, 76)[number % 3]
+        texts[number] = " ".join([f"before{number}", *source.split()[first : first + length], f"after{number}"])
+        expected[number] = f"before{number} after{number}"
+    result = drop_repeated_spans(documents(spark, list(texts.items()))).collect()
+    assert {row.doc_id: row.text for row in result} == expected
+    assert all((row.n_removed > 0) == (row.doc_id > 0) for row in result)
+
+
+@pytest.mark.parametrize("passage_words", [2, 13])
+def test_overlapping_repeats_within_and_across_texts_match_brute_force(spark, passage_words):
+    rng, rule = random.Random(4), SpanRule(passage_words=passage_words)
+    rows = [(rng.choice([None, *range(40)]), " ".join(rng.choices("aAb", k=rng.randrange(90)))) for _ in range(80)]
+    assert_same_rows(summarized(drop_repeated_spans(documents(spark, rows), rule).collect()), brute_force(rows, rule))
+
+
 def test_what_stays_keeps_its_lines_and_the_ranges_name_what_went(spark):
     texts = [
         "Año uno. Día dos.",
