@@ -47,9 +47,14 @@ COUNTRY_SUFFIXES = {
     "tr": "tr",
     "zh": "cn tw",
 }
-# Comments, elements that hold code or a site's furniture, the remaining tags, and entities.
+# Comments, elements that hold code or a site's furniture, the remaining tags, and entities. An unclosed comment
+# or piece of code runs to the end of the page, as in a browser. Furniture goes only if the next tag of its name
+# closes it; looking no further keeps the work linear on a page full of unclosed tags.
 MARKUP = (
-    r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?[a-z0-9]{1,8};"
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style)(?=[\s/>])(?![^<>]*/>).*?(?:</\1(?=[\s/>])[^<>]*+>|\z)"
+    r"|<(nav|footer|aside)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2[^<>]*+>"
+    r"|<[^<>]*+>|&#?[a-z0-9]{1,8};"
 )
 # The language of the html element, or else of a Content-Language header in a meta element.
 DECLARATIONS = (

@@ -54,6 +54,23 @@ def test_a_declaration_that_every_template_carries_is_not_believed(spark, model)
     assert identify_languages(pages_of(spark, rows), model).where("page_id = 0").first().language == "de"
 
 
+def test_text_after_custom_and_unclosed_tags_is_read_and_closed_furniture_is_not(spark, model):
+    german = TEXTS["de"] * 3
+    openings = [
+        "<nav-bar></nav-bar>",
+        "<script-loader></script-loader>",
+        "<svg><style/></svg>",
+        "<nav>",
+        "<aside class=a>",
+        "<footer>" * 50_000,
+        f"<NAV id=a><nav-item>{german}</nav-item>{'<br>' * 50_000}</nav >",
+        f"<aside>{german}</aside><style>{german}</style>",
+    ]
+    rows = [(number, None, f"{tags}{TEXTS['fr']}<nav>{german}</nav>") for number, tags in enumerate(openings)]
+    found = as_dict(identify_languages(pages_of(spark, rows), model), "page_id", "text_language")
+    assert found == dict.fromkeys(range(len(openings)), "fr")
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     long_page = (3, "not a url", "<" * 50_000 + f"<p>{TEXTS['fr']}</p>" * 20_000 + "<script>" * 5000)
     rows = [(None, None, None), (1, "", ""), long_page, long_page]
