@@ -177,13 +177,11 @@ def fit_toxicity_model(
     labels: DataFrame,
     seeds: Sequence[str] = SEED_TERMS,
     max_examples: int = 100_000,
-    max_terms: int = 2_000,
-    max_counted_words: int = 50_000,
 ) -> ToxicityModel:
     """Learn from at most `max_examples` of the documents that have a 0/1 `label` under their `doc_id` in `labels`.
 
-    The model's size is bounded too: the trie takes the lower-case `seeds` and the `max_terms` most
-    telling words, and counts are kept for `max_counted_words` suspects and as many near misses.
+    Only that sample bounds the model's size: the trie takes the lower-case `seeds` and every word that
+    is probably abusive, and counts are kept for all suspects and near misses.
     Rows without a label, an id or words teach nothing, nor do copies of an example; with no example
     at all, the seeds decide alone.
     """
@@ -200,12 +198,11 @@ def fit_toxicity_model(
 
     log_odds = _log_likelihood_ratio(F.col("toxic"), F.col("clean"), base_rate) + float(_logit(_ANY_WORD_PRIOR))
     ranked = counts.withColumn("log_odds", log_odds).where(F.col("log_odds") >= float(_logit(_LEAST_HIT)))
-    suspects = ranked.orderBy(F.desc("log_odds"), "word").limit(max_counted_words).toArrow()
-    learnt = suspects.filter(pc.field("log_odds") >= _logit(_LEAST_TERM))["word"][:max_terms].to_pylist()
+    suspects = ranked.toArrow()
+    learnt = suspects.filter(pc.field("log_odds") >= _logit(_LEAST_TERM))["word"].to_pylist()
     terms = sorted({*seeds, *learnt})
-    near_misses = _near(counts, terms).orderBy(F.desc(F.col("toxic") + F.col("clean")), "word").limit(max_counted_words)
-    counted = pa.concat_tables([suspects.drop_columns("log_odds"), near_misses.toArrow()])
-    counted = counted.group_by(counted.column_names).aggregate([])
+    counted = pa.concat_tables([suspects.drop_columns("log_odds"), _near(counts, terms).toArrow()])
+    counted = counted.group_by(counted.column_names).aggregate([]).sort_by("word")
     lexicon = per_worker(docs.sparkSession, partial(Lexicon, terms, list(seeds), counted, base_rate))
 
     def left_out(rows: pa.RecordBatch) -> dict:

@@ -1,7 +1,8 @@
 """The toxicity classifier. The insults and the sentences around them are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import islice, product
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,17 @@ def test_learnt_terms_misspellings_and_context(spark):
     assert found["what a grumbelwort"].terms == ["grumbelwort"]
 
 
+def test_every_learnt_term_is_searched_for_however_many_there_are(spark):
+    rng = random.Random(8)
+    insults = [*map("".join, islice(product(ascii_lowercase, repeat=4), 50_000)), *INVENTED_INSULTS]
+    texts = [" ".join(rng.sample(insults, len(insults))) for _ in range(4)] + [prose(rng, 3) for _ in range(100)]
+    labels = labels_of(spark, [(number, int(number < 4)) for number in range(len(texts))])
+    model = fit_toxicity_model(documents(spark, list(enumerate(texts))), labels)
+    in_clean_texts = " ".join(texts[4:]).lower().replace(".", "").split()
+    assert len(set(insults).difference(model.terms, in_clean_texts)) == 0
+    assert assessed(spark, model, ["such a plonkhaad"])["such a plonkhaad"].terms == ["plonkhaad"]
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (4, 0), (4, 0), (5, None), (None, 1), (2**62, 0), (99, 1)]])
 def test_odd_rows_are_scored_and_seeds_work_without_examples(spark, labels):
     docs = documents(spark, [*odd_rows(), (8, "You stupid idiot, you moron.")])
