@@ -55,7 +55,11 @@ def discover_foreign_keys(schema: SourceSchema, min_containment: float = 0.8) ->
     )
     key_values = key_values.select(F.col("tabla").alias("parent"), "key_name", "value")
     members, fits = find_containments(child_values, key_values, min_containment)
-    return _best(materialize(_proposals(materialize(fits.join(children, [*COLUMN_KEY, "key_name"])), members)))
+    fits = _without_identifiers(fits.join(children, [*COLUMN_KEY, "key_name"]), child_values)
+    found = _best(materialize(_proposals(materialize(fits), members)))
+    # A backup that starts with its original's key holds a copy of that key, not a reference to it.
+    leads_to_original = captured(F.col("tabla"), BACKUP_NAME).eqNullSafe(F.col("tabla_padre"))
+    return found.where(~(leads_to_original & F.expr("column_id = 1 AND columna = columna_padre")))
 
 
 def _referable_keys(schema: SourceSchema) -> DataFrame:
@@ -85,23 +89,35 @@ def _candidates(schema: SourceSchema, keys: DataFrame) -> DataFrame:
     """The columns whose name contains a key's name, the longest such being `key_name`.
 
     Left out are the columns of declared foreign keys and each table's own identifier, which is its
-    one-column primary key or, if it declares no key, its first column.
+    one-column primary key or, at the start of a keyless backup, that of its original. The first column
+    of any other keyless table `may_identify` its rows; only its values can tell.
     """
     declared = of_type(schema, FOREIGN).join(schema.constraint_columns, "constraint_name")
-    is_identifier = F.coalesce(F.col("key_columns") == F.array("columna"), F.col("column_id") == 1)
+    own_keys = materialize(primary_keys(schema))
+    original_keys = own_keys.toDF("original", "original_key")
+    leads_keyless = F.col("key_columns").isNull() & (F.col("column_id") == 1)
+    key = F.when(leads_keyless, F.col("original_key")).otherwise(F.col("key_columns"))
     runs = (
         schema.columns.join(declared, ["tabla", "columna"], "anti")
-        .join(primary_keys(schema), "tabla", "left")
-        .where(~is_identifier)
-        .select(*_CHILD, F.explode(_word_runs(F.col("columna"))).alias("key_name"))
+        .join(own_keys, "tabla", "left")
+        .withColumn("original", F.coalesce(captured(F.col("tabla"), BACKUP_NAME), "tabla"))
+        .join(original_keys, "original", "left")
+        .where(~key.eqNullSafe(F.array("columna")))
+        .select(*_CHILD, leads_keyless.alias("may_identify"), F.explode(_word_runs(F.col("columna"))).alias("key_name"))
     )
     return (
         lookup_join(runs, keys.select("key_name").distinct(), ["key_name"], "semi")
-        .groupBy(*_CHILD)
+        .groupBy(*_CHILD, "may_identify")
         .agg(F.max_by("key_name", F.struct(F.length("key_name"), "key_name")).alias("key_name"))
     )
 
 
+def _without_identifiers(columns: DataFrame, values: DataFrame) -> DataFrame:
+    """`columns` without those that `may_identify` their table's rows and indeed hold none of their `values` twice."""
+    uniqueness = values.groupBy(*COLUMN_KEY).agg((F.max("count") == 1).alias("is_unique"))
+    return columns.join(uniqueness, COLUMN_KEY).where("NOT (may_identify AND is_unique)").drop("is_unique")
+
+
 def _with_hint(candidates: DataFrame, schema: SourceSchema, keys: DataFrame) -> DataFrame:
     """Add the parent that the dictionary suggests: the table itself, or what a backup's original declares."""
     declared = local_foreign_keys(schema).join(schema.constraint_columns, "constraint_name")

@@ -179,6 +179,25 @@ def test_planted_relationships_are_found_and_nothing_else(spark):
     )
 
 
+def test_the_first_column_of_a_keyless_table_is_linked_unless_it_identifies_the_rows(spark):
+    shops = [[str(number)] for number in range(5)]
+    tables = {
+        "SHOP": ("ID_SHOP", shops),
+        "ITEM": ("ID_ITEM", [["a"], ["b"]]),
+        "SALE": ("ID_SHOP ID_ITEM", [[*shop, item] for shop in shops for item in "ab"]),
+        "STALL": ("ID_SHOP", shops),
+        "SHOP_BK2025": ("ID_SHOP", shops + shops[:1]),
+        "BILL": ("ID_BILL LINE", [["7", "1"], ["7", "2"]]),
+        "BILL_BK2025": ("ID_BILL LINE", [["7", "1"], ["7", "2"]]),
+    }
+    keys = {"SHOP": "ID_SHOP", "ITEM": "ID_ITEM", "BILL": "ID_BILL LINE"}
+    found = discover_foreign_keys(source_schema(spark, tables, keys)).where(~F.col("tabla").isin(*keys))
+    assert_same_rows(
+        found.select("tabla", "columna", "tabla_padre", "contencion").collect(),
+        [("SALE", "ID_SHOP", "SHOP", 1.0), ("SALE", "ID_ITEM", "ITEM", 1.0)],
+    )
+
+
 def test_most_hidden_foreign_keys_are_rediscovered(spark, medium):
     schema = legacy_schema(spark, medium)
     parents = as_dict(schema.constraints, "constraint_name", "tabla")
