@@ -1,24 +1,39 @@
 """An exact containment join: which keys hold most of the values of which columns.
 
-Thousands of keys may share a name and the same small numbers, yet no column is paired with them all.
-Keys with equal values are one class. A class that holds 80% of a column's rows must hold one of any of
-its values that together have over 20% of them, so only the holders of its rarest such values are measured.
+Thousands of keys may share a name and the same small numbers, and a short column fits nearly all of them.
+Such pairs are therefore never shuffled. Keys with equal values are one class, and the values that the same
+classes hold are one bundle, so even a huge key is a short list. A block of columns meets a block of
+classes in one task, which measures each column and passes on only what the caller selects.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tamiz.operators.cells import COLUMN_KEY
 from tamiz.operators.joins import Lookup, lookup_join
-from tamiz.operators.ordering import running_total
 from tamiz.runtime.scratch import materialize
+from tamiz.runtime.session import shuffle_partitions
+from tamiz.runtime.threads import map_concurrently
 
 KEY = ["parent", "key_name"]
 # A class goes by the least name of its tables.
 CLASS = ["class", "key_name"]
+# A block has about this many bundles; each column or class in it counts for `_ROW_WEIGHT` more.
+BLOCK_WEIGHT = 2**20
+_ROW_WEIGHT = 64
 _VALUE = ["key_name", "value"]
+_TILE = ["key_name", "column_block", "class_block"]
+
+Pick = Callable[[dict, np.ndarray], Iterator[dict]]
 
 
 class Containments(NamedTuple):
@@ -28,31 +43,126 @@ class Containments(NamedTuple):
     fits: DataFrame
 
 
-def find_containments(child_values: DataFrame, key_values: DataFrame, min_containment: float) -> Containments:
+class Selection(NamedTuple):
+    """What to report of a column's fits, decided in the task that finds them.
+
+    `columns` and `classes` are those to be measured, each with `key_name` and any attributes. `picker` is
+    given a block of the classes. The function that it returns is given a column and its containment in
+    each of them, zero where that is too low, and yields rows of the `fields`, which are added to the column's.
+    """
+
+    columns: DataFrame
+    classes: DataFrame
+    picker: Callable[[pa.Table], Pick]
+    fields: str
+
+
+def find_containments(
+    child_values: DataFrame,
+    key_values: DataFrame,
+    min_containment: float,
+    select: Callable[[DataFrame], Selection] | None = None,
+) -> Containments:
     """Every class of keys that holds at least `min_containment` of the rows of a column with that `key_name`.
 
     `child_values` has each column's distinct `value`s with their `count`; `key_values` has each key's.
+    The fits can be as many as columns times classes, so `select(members)` may say how to sum them up.
     """
     members = materialize(_classes(key_values))
+    selection = select(members) if select else _every_fit(child_values, members)
     representatives = members.where(F.col("parent") == F.col("class")).select(*KEY)
-    class_values = Lookup(lookup_join(key_values, representatives, KEY, "semi").withColumnRenamed("parent", "class"))
-    totals = child_values.groupBy(*COLUMN_KEY).agg(F.sum("count").alias("filas"))
-
-    # Values that no key holds drop out here, and so use up a column's allowance of orphans first.
-    holders = class_values.rows.groupBy(*_VALUE).agg((-F.count("*")).alias("rarity"))
-    held = materialize(lookup_join(lookup_join(child_values, holders, _VALUE), totals, COLUMN_KEY))
-    commonest_first = running_total(held, COLUMN_KEY, ["rarity", "value"], F.col("count"), "up_to")
-    rarest = commonest_first.where(F.col("up_to") / F.col("filas") >= min_containment)
-    nominees = lookup_join(rarest.select(*COLUMN_KEY, *_VALUE), class_values, _VALUE).select(*COLUMN_KEY, "class")
-
-    trials = lookup_join(held, nominees.distinct(), COLUMN_KEY)
-    fits = (
-        lookup_join(trials, class_values, [*CLASS, "value"], "semi")
-        .groupBy(*COLUMN_KEY, *CLASS, "filas")
-        .agg((F.sum("count") / F.col("filas")).alias("contencion"))
-        .where(F.col("contencion") >= min_containment)
+    class_values = materialize(lookup_join(key_values, representatives, KEY, "semi"))
+    class_values = class_values.withColumnRenamed("parent", "class")
+    bundles = Lookup(_bundles(class_values, child_values))
+
+    # Values that no key holds have no bundle, and count only among the column's rows.
+    bundled = F.when(F.col("bundle").isNotNull(), F.struct("bundle", "count"))
+    columns = (
+        lookup_join(child_values, bundles, _VALUE, "left")
+        .groupBy(*COLUMN_KEY, "key_name", "bundle")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*COLUMN_KEY, "key_name")
+        .agg(F.sum("count").alias("filas"), F.collect_list(bundled).alias("bundles"))
+        .where(F.array_size("bundles") > 0)
+        .join(selection.columns.hint("merge"), [*COLUMN_KEY, "key_name"])
     )
-    return Containments(members, materialize(fits))
+    classes = (
+        lookup_join(class_values, bundles, _VALUE)
+        .select(*CLASS, "bundle")
+        .distinct()
+        .groupBy(*CLASS)
+        .agg(F.collect_list("bundle").alias("bundles"))
+        .join(selection.classes.hint("merge"), CLASS)
+    )
+    columns, classes = map_concurrently(members.sparkSession, materialize, [columns, classes])
+    return Containments(members, materialize(_measure(columns, classes, min_containment, selection)))
+
+
+def _every_fit(child_values: DataFrame, members: DataFrame) -> Selection:
+    def picker(classes: pa.Table) -> Pick:
+        names = classes["class"].to_pylist()
+        return lambda _, shares: ({"class": names[at], "contencion": shares[at]} for at in np.flatnonzero(shares))
+
+    columns = child_values.select(*COLUMN_KEY, "key_name").distinct()
+    return Selection(columns, members.select(*CLASS).distinct(), picker, "class string, contencion double")
+
+
+def _bundles(class_values: DataFrame, child_values: DataFrame) -> DataFrame:
+    """The `bundle` of each value that both sides have: a 128-bit combined hash of the classes that hold it."""
+    quarters = [F.sum(F.shiftright(F.xxhash64(F.lit(quarter), "class"), 32)) for quarter in range(4)]
+    bundles = class_values.groupBy(*_VALUE).agg(F.array(*quarters).alias("holders"))
+    wanted = bundles.join(child_values.select(*_VALUE).distinct().hint("merge"), _VALUE)
+    return wanted.select(*_VALUE, F.unhex(F.md5(F.col("holders").cast("string"))).alias("bundle"))
+
+
+def _tiled(columns: DataFrame, classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt to tiles, so that each column meets each class of its `key_name` in exactly one."""
+
+    def blocks_of(rows: DataFrame, side: str) -> DataFrame:
+        weight = F.sum(F.array_size("bundles") + _ROW_WEIGHT)
+        return rows.groupBy("key_name").agg(F.ceil(weight / BLOCK_WEIGHT).alias(f"{side}_blocks"))
+
+    blocks = Lookup(blocks_of(columns, "column").join(blocks_of(classes, "class").hint("merge"), "key_name"))
+
+    def dealt(rows: DataFrame, identity: Column, side: str, other: str) -> DataFrame:
+        own_block = F.pmod(identity, F.col(f"{side}_blocks")).alias(f"{side}_block")
+        other_blocks = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block")
+        tiled = lookup_join(rows, blocks, ["key_name"]).select(*rows.columns, own_block, other_blocks)
+        # Tiles are small for the work that they take, so adaptive execution must not merge their tasks.
+        return tiled.repartition(shuffle_partitions(rows.sparkSession), *_TILE)
+
+    return (
+        dealt(columns, F.xxhash64(*COLUMN_KEY), "column", "class"),
+        dealt(classes, F.xxhash64("class"), "class", "column"),
+    )
+
+
+def _measure(columns: DataFrame, classes: DataFrame, min_containment: float, selection: Selection) -> DataFrame:
+    """What `selection` picks from the exact containment of each column in the classes of each tile."""
+    schema = T.StructType([*columns.drop("bundles").schema, *T.StructType.fromDDL(selection.fields)])
+    arrow_schema, picker = to_arrow_schema(schema), selection.picker
+
+    def measure_tile(some_columns: pa.Table, some_classes: pa.Table) -> pa.Table:
+        held, used = some_classes["bundles"].combine_chunks(), some_columns["bundles"].combine_chunks()
+        known = held.flatten().dictionary_encode()
+        holder_counts = np.bincount(known.indices.to_numpy())
+        by_bundle = held.value_parent_indices().take(pc.sort_indices(known.indices))
+        holders = pa.LargeListArray.from_arrays(np.append(0, holder_counts.cumsum()), by_bundle)
+
+        bundles, counts = used.flatten().flatten()
+        bundles, counts = pc.index_in(bundles, known.dictionary).fill_null(-1).to_numpy(), counts.to_numpy()
+        spans = pairwise(np.append(0, used.value_lengths().to_numpy().cumsum()))
+        pick, picked = picker(some_classes), []
+        for column, (start, stop) in zip(some_columns.drop_columns("bundles").to_pylist(), spans, strict=True):
+            shared = start + np.flatnonzero(bundles[start:stop] >= 0)
+            rows = np.repeat(counts[shared].astype(float), holder_counts[bundles[shared]])
+            contained = np.bincount(holders.take(bundles[shared]).flatten().to_numpy(), rows, len(some_classes))
+            shares = contained / column["filas"]
+            picked.extend(column | row for row in pick(column, shares * (shares >= min_containment)))
+        return pa.Table.from_pylist(picked, arrow_schema)
+
+    columns, classes = _tiled(columns, classes)
+    return columns.groupBy(*_TILE).cogroup(classes.groupBy(*_TILE)).applyInArrow(measure_tile, schema)
 
 
 def _classes(key_values: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,11 +10,13 @@ from tamiz.models.anomalies import unusual_cells
 from tamiz.models.relationships import discover_foreign_keys
 from tamiz.models.sensitivity import score_sensitivity
 from tamiz.models.type_family import predict_type_families
+from tamiz.operators import containment
 from tamiz.operators.containment import CLASS, find_containments
 from tamiz.queries import learning
 from tamiz.queries import sql_terms as sql
 from tamiz.queries.estate import catalog_entries, legacy_schema
-from tests.building import as_dict, catalog_of, frame, source_schema, values_of
+from tamiz.runtime.scratch import shared_folder
+from tests.building import as_dict, catalog_of, files_below, frame, source_schema, values_of
 from tests.comparing import assert_same_rows, connect
 
 # The sentinels and placeholders that the sample data holds.
@@ -154,6 +157,26 @@ def test_small_keys_do_not_hide_the_parent_and_ties_are_marked(spark):
     )
 
 
+@pytest.mark.parametrize("block_weight", [None, 600])
+def test_columns_that_fit_every_key_are_not_stored_once_per_key(spark, monkeypatch, block_weight):
+    if block_weight:
+        monkeypatch.setattr(containment, "BLOCK_WEIGHT", block_weight)
+    zones = {f"ZONE_{serial}": ("ID_ZONE", [["1"], ["2"], [str(serial)]]) for serial in range(100, 900, 20)}
+    sales = {f"SALE_{serial}": ("AMOUNT ID_ZONE", [["9", "1"], ["9", "2"]]) for serial in range(90, 900, 20)}
+    earlier = files_below(shared_folder(spark))
+    found = discover_foreign_keys(source_schema(spark, zones | sales, dict.fromkeys(zones, "ID_ZONE")))
+    by_serial = [
+        (f"SALE_{serial + 10}", f"ZONE_{serial}", "SERIE", 39, False, 1 / min(place, 3))
+        for place, serial in enumerate(range(100, 900, 20), 1)
+    ]
+    assert_same_rows(
+        found.select("tabla", "tabla_padre", "evidencia", "alternativas", "ambigua", "confianza").collect(),
+        [("SALE_90", "ZONE_100", "NOMBRE", 39, True, 1 / 40), *by_serial],
+    )
+    stored = [path for path in files_below(shared_folder(spark)).keys() - earlier if path.suffix == ".parquet"]
+    assert sum(pq.read_metadata(path).num_rows for path in stored) < len(zones) * len(sales)
+
+
 def test_planted_relationships_are_found_and_nothing_else(spark):
     def numbered(*columns):
         return [[str(place), *[None if v is None else str(v) for v in row]] for place, row in enumerate(zip(*columns))]
