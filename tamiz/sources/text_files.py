@@ -8,42 +8,57 @@ from pyspark.sql import functions as F
 
 from tamiz.functions.text import captured
 from tamiz.operators.joins import lookup_join
-from tamiz.runtime.filesystem import absolute_path, files_with_content
+from tamiz.runtime.filesystem import SCHEME_AND_HOST, absolute_path, files_with_content
 from tamiz.runtime.scratch import materialize
+from tamiz.runtime.session import FILE_SETTINGS_LOCK, overriding, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 # The names of files and folders that Spark's readers pass over.
 _HIDDEN = re.compile(r"/(?:\.|_[^/=]*(?:/|$))|\._COPYING_$")
+# Spark would count every file as at least 4 MB, and so give a task no more than 32 short logs.
+_OPEN_COST = "128k"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, **of_file: Column) -> DataFrame:
     """`file_path`, `line_no` (from 1) and `line_text` for a file or for all files below a folder.
 
     Empty lines count, and bytes that are not UTF-8 become U+FFFD. Lines are numbered inside each
     split of a file and then moved up by the lines of the splits before it, so none is sorted. They
     are stored in between: a second scan could cut the files differently if executors came or went.
+    The columns `of_file` are expressions of `file_path`, worked out once per split and not for each line.
     """
-    lines = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("arrival"),
-            F.make_valid_utf8("value").alias("line_text"),
+    with FILE_SETTINGS_LOCK, overriding(spark, _many_files_per_task(spark)):
+        lines = materialize(
+            spark.read.text(path, recursiveFileLookup=True).select(
+                "_metadata.file_path",
+                "_metadata.file_block_start",
+                F.monotonically_increasing_id().alias("arrival"),
+                F.make_valid_utf8("value").alias("line_text"),
+            )
         )
-    )
     split = ["file_path", "file_block_start"]
     lines_up_to_end = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     shifts = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("arrival").alias("last_arrival"))
         .select(*split, (lines_up_to_end - F.col("last_arrival")).alias("shift"))
+        .withColumns(of_file)
     )
     return lookup_join(lines, shifts, split).select(
-        "file_path", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text"
+        "file_path", (F.col("arrival") + F.col("shift")).alias("line_no"), "line_text", *of_file
     )
 
 
+def _many_files_per_task(spark: SparkSession) -> dict[str, str]:
+    """Settings under which a task lists many folders and reads many small files, unless the session has its own."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark)),
+        "spark.sql.files.openCostInBytes": _OPEN_COST,
+    }
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -56,8 +71,12 @@ def _fixed_part(spark: SparkSession, path: str) -> str:
 def hidden_files(spark: SparkSession, path: str) -> list[str]:
     """The files with content below `path` that Spark does not read, as a name starts with a dot or an underscore."""
     root = _fixed_part(spark, path)
-    below_root = (file.removeprefix(root) or file[file.rindex("/") :] for file in files_with_content(spark, path))
-    return sorted(name[1:] for name in below_root if _HIDDEN.search(name))
+
+    def below_root(file: str) -> str:
+        return file.removeprefix(root) or file[file.rindex("/") :]
+
+    hidden = files_with_content(spark, path, lambda file: bool(_HIDDEN.search(below_root(file))))
+    return sorted(below_root(file)[1:] for file in hidden)
 
 
 def read_logs(spark: SparkSession, path: str) -> DataFrame:
@@ -68,11 +87,11 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """
     for name in hidden_files(spark, path):
         log.warning("The log %s is not read, because its name marks it as hidden.", name)
-    names = F.split(_unescape(F.regexp_replace("file_path", r"^[^/]*:(?://[^/]*)?", "")), "/")
+    names = F.split(_unescape(F.regexp_replace("file_path", SCHEME_AND_HOST, "")), "/")
     first_own = F.least(F.lit(_fixed_part(spark, path).count("/") + 2), F.array_size(names))
     relative = F.array_join(F.slice(names, first_own, F.array_size(names)), "/")
     log_file = F.coalesce(_unescape(captured(relative, r"\Alog_file=([^/]+)/[^/]+\z")), relative)
-    return read_lines(spark, path).select(log_file.alias("log_file"), "line_no", "line_text")
+    return read_lines(spark, path, log_file=log_file).select("log_file", "line_no", "line_text")
 
 
 def read_table_list(spark: SparkSession, path: str, list_name: str) -> DataFrame:

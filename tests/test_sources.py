@@ -5,6 +5,7 @@ import uuid
 from contextlib import closing
 
 import pytest
+from py4j.protocol import CALL_COMMAND_NAME
 
 from tamiz.plans.inventory_run import Inventories, run_inventory
 from tamiz.plans.landing import LandingLimits, land_schema
@@ -124,6 +125,35 @@ def test_logs_of_the_same_name_stay_apart_and_hidden_ones_are_reported(spark, tm
     assert hidden_files(spark, str(tmp_path)) == ["_old.log", "b/.trash/run.log"] and "_old.log" in caplog.text
 
 
+def test_many_small_logs_take_neither_a_call_nor_a_task_each(spark, tmp_path, monkeypatch):
+    names = [f"{number}/run.log" for number in range(300)]
+    for name in [*names, "7/_old.log"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name, encoding="utf-8")
+    context, commands = spark.sparkContext, []
+    client = context._gateway._gateway_client
+    send = client.send_command
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", lambda command, **more: commands.append(command) or send(command, **more))
+        assert hidden_files(spark, str(tmp_path)) == ["7/_old.log"]
+    assert sum(command.startswith(CALL_COMMAND_NAME) for command in commands) < len(names) / 3
+
+    context.addJobTag("small-logs")
+    try:
+        assert as_dict(read_logs(spark, str(tmp_path)), "log_file", "line_text") == {name: name for name in names}
+    finally:
+        context.removeJobTag("small-logs")
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag("small-logs"))
+    assert max(tracker.getStageInfo(max(job.stageIds)).numTasks for job in jobs) < len(names)
+
+
+def test_a_hidden_log_with_a_colon_in_its_name_is_reported(spark, tmp_path):
+    for name, text in {"_10:30.log": "line", "_SUCCESS": "", "run.log": "line"}.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    assert hidden_files(spark, str(tmp_path)) == ["_10:30.log"]
+
+
 def test_undecodable_bytes_are_replaced(spark, tmp_path, output):
     log = tmp_path / "run.log"
     log.write_bytes(b"2026-03-01 10:00:00,000 [INFO]  PROCESANDO 1/1: A\xd1O\r\nVAC\xcdA")
