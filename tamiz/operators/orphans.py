@@ -43,7 +43,7 @@ def unloadable_children(children: DataFrame, *links: ParentLink) -> DataFrame:
 def _checkable_foreign_keys(schema: SourceSchema) -> DataFrame:
     """The foreign keys with columns on both ends: their own layout, and `tabla_padre` and `parent_ids`."""
     foreign_keys = local_foreign_keys(schema)
-    referred = foreign_keys.select(F.col("parent_key").alias("constraint_name")).distinct()
+    referred = foreign_keys.select(F.col("parent_key").alias("constraint_name")).distinct().hint("merge")
     parent_keys = schema.constraints.select("constraint_name", "tabla").join(referred, "constraint_name", "semi")
     parents = key_layouts(schema, parent_keys).toDF("parent_key", "tabla_padre", "parent_ids")
     return materialize(lookup_join(key_layouts(schema, foreign_keys), parents, ["parent_key"]))
@@ -83,7 +83,7 @@ def count_orphans(schema: SourceSchema) -> DataFrame:
         .groupBy("constraint_name")
         .agg(*[counter.alias(name) for name, counter in counters.items()])
     )
-    return foreign_keys.join(statistics, "constraint_name", "left").select(
+    return foreign_keys.join(statistics.hint("merge"), "constraint_name", "left").select(
         "constraint_name", "tabla", "tabla_padre", *map(or_zero, counters)
     )
 
