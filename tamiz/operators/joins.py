relational_export: read the cells in one pass

Symptom: The export scanned all cells twice and repeated the stages that filter the tables and find the hot ones.
Evidence: On 1.2 million source rows, hot and ordinary tables each had their own scan and join; the job read 8,211,644 rows in 39 stages.
Fix: Join all rows once and store hot and ordinary tables apart, then count the hot tables' keys from that store. A task hashes its share of the table layouts, so it sorts its rows once instead of twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 995 -> 796 s, shuffle 1.78 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.12 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 437 -> 240 MB; at 6 GB of input CPU 3068 -> 2778 s, shuffle 11.26 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 28.71 -> 18.82 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 437 -> 273 MB; with hot keys, at 1 GB of input CPU 970 -> 868 s, shuffle 2.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 370 -> 240 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tamiz.functions.names import column
 from tamiz.functions.sizes import row_bytes
-from tamiz.runtime.scratch import materialize, materialize_observing
+from tamiz.runtime.scratch import materialize, materialize_by, materialize_observing
 from tamiz.runtime.session import broadcast_limit, shuffle_partitions
 
 SLICES_PER_PARTITION = 4
@@ -62,7 +62,12 @@ def salted_join(
 
 
 def _sliced_join(
-    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+    strategy: str = "merge",
 ) -> DataFrame:
     """`salted_join`, with the column `_SLICE`: 0 for the keys that were not cut, from 1 for the others.
 
@@ -83,7 +88,7 @@ def _sliced_join(
     one_slice = F.when(slices.isNotNull(), F.pmod(_scatter(rows), slices) + 1).otherwise(uncut)
     every_slice = F.explode(F.coalesce(F.sequence(uncut + 1, slices), F.array(uncut)))
     # Without the hint Spark would judge `other` by its compressed files, and might broadcast it after all.
-    return salted(rows, one_slice).join(salted(other, every_slice).hint("merge"), [*on, _SLICE], how)
+    return salted(rows, one_slice).join(salted(other, every_slice).hint(strategy), [*on, _SLICE], how)
 
 
 def _hot_keys(counts: DataFrame) -> DataFrame:
@@ -123,12 +128,16 @@ def lookup_flagging_repeats(
     columns: Sequence[Column | str],
     key: Column,
     key_counts: DataFrame | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """`on` and `columns` of a `lookup_join`, and `repeated`: whether another row has the same `on` and `key`.
 
     `key` may refer to `columns` by name, and a null key repeats nothing. Where the join must shuffle,
     it leaves every group but the hot ones whole in one task, so their repeats are found right there
     and their rows are shuffled only once.
+
+    A caller who reads the result more than once asks for it `stored`. The join then runs a single
+    time, for hot and other groups together, and keys are counted from what it stored.
     """
     lookup = Lookup(lookup)
     selected = [on, *columns, F.when(key.isNotNull(), F.struct(on, key.alias("key"))).alias("_identity")]
@@ -137,9 +146,27 @@ def lookup_flagging_repeats(
         return flag_repeats(joined, F.col("_identity"), "repeated").drop("_identity")
 
     if lookup.can_broadcast:
-        return by_counting(lookup_join(rows, lookup, [on]).select(*selected))
+        joined = lookup_join(rows, lookup, [on]).select(*selected)
+        return materialize(by_counting(materialize(joined))) if stored else by_counting(joined)
     key_counts = materialize(rows.groupBy(on).count()) if key_counts is None else key_counts
-    joined = _sliced_join(rows, lookup.rows, [on], key_counts=key_counts).select(*selected, _SLICE)
-    is_repeated = F.count("_identity").over(Window.partitionBy(on, _SLICE, "_identity")) > 1
-    whole = joined.where(F.col(_SLICE) < 1).withColumn("repeated", is_repeated).drop(_SLICE, "_identity")
+    # In a single join a task gets hot rows besides the others. Hashing its share of the lookup spares it their sort.
+    strategy = "shuffle_hash" if stored else "merge"
+    joined = _sliced_join(rows, lookup.rows, [on], key_counts=key_counts, strategy=strategy).select(*selected, _SLICE)
+    if stored:
+        whole, cut = _store_whole_and_cut(joined, on)
+        return whole.unionByName(materialize(by_counting(cut)))
+    whole = joined.where(F.col(_SLICE) < 1).withColumn("repeated", _repeats_in_slice(on)).drop(_SLICE, "_identity")
     return whole.unionByName(by_counting(materialize(joined.where(F.col(_SLICE) >= 1).drop(_SLICE))))
+
+
+def _repeats_in_slice(*group: str) -> Column:
+    return F.count("_identity").over(Window.partitionBy(*group, _SLICE, "_identity")) > 1
+
+
+def _store_whole_and_cut(joined: DataFrame, on: str) -> tuple[DataFrame, DataFrame]:
+    """From one pass over a sliced join: the whole groups with `repeated`, and the cut ones with their `_identity`."""
+    is_cut = F.col("_cut")
+    # With `_cut` first, the window leaves the rows in the order that storing by it needs, which saves a sort.
+    flagged = joined.withColumn("_cut", F.col(_SLICE) >= 1).withColumn("repeated", _repeats_in_slice("_cut", on))
+    stored = materialize_by(flagged.withColumn("_identity", F.when(is_cut, F.col("_identity"))).drop(_SLICE), "_cut")
+    return stored.where(~is_cut).drop("_cut", "_identity"), stored.where(is_cut).drop("_cut", "repeated")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tamiz.runtime.filesystem import literal_path
-from tamiz.runtime.scratch import materialize
 from tamiz.runtime.threads import run_concurrently
 from tamiz.sinks.shards import latest_export, new_export
 
@@ -17,9 +16,8 @@ _REFUSED = "row_id bigint, tabla string, motivo string, columna string, cells ar
 
 
 def export_load_files(checked: DataFrame, output: str) -> None:
-    """Write the result of `relational_rows` as load files and a quarantine, replacing any earlier export."""
+    """Write the stored result of `relational_rows` as load files and a quarantine, replacing any earlier export."""
     spark, is_refused = checked.sparkSession, F.col("motivo").isNotNull()
-    checked = materialize(checked)
     loadable = checked.where(~is_refused).select("row_id", "tabla", F.col("cells").alias("valores"))
     with new_export(spark, output) as export:
         run_concurrently(

@@ -66,3 +66,10 @@ def without_broadcast(spark):
     """Make every lookup count as too large to broadcast, as it would be on a cluster."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def any_broadcast(spark, request):
+    """Run a test twice: with small lookups broadcast, and with none."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield

@@ -13,6 +13,7 @@ from tamiz.operators.targets import create_table_statements, document_fields, re
 from tamiz.plans.paged_extract import PagedExtract
 from tamiz.queries.estate import catalog_entries, legacy_schema
 from tamiz.queries.extracts import csv_export
+from tamiz.runtime.scratch import materialize
 from tamiz.sinks.commits import CommitFolder
 from tamiz.sinks.csv_chunks import CsvExport, ExportMismatch, export_csv
 from tamiz.sinks.documents import export_documents, read_documents
@@ -20,7 +21,16 @@ from tamiz.sinks.load_files import export_load_files, read_load_files, read_quar
 from tamiz.sinks.reports import export_report, export_script
 from tamiz.sources.checksums import file_checksums
 from tamiz.sources.tables import read_table
-from tests.building import catalog_of, files_below, frame, settings, source_schema, undo_last_commit, values_of
+from tests.building import (
+    catalog_of,
+    counting_reads,
+    files_below,
+    frame,
+    settings,
+    source_schema,
+    undo_last_commit,
+    values_of,
+)
 from tests.comparing import assert_same_rows
 
 
@@ -119,6 +129,39 @@ def test_a_rerun_replaces_the_load_files_and_the_quarantine(spark, output):
     assert_same_rows(read_quarantine(spark, output).collect(), [(3, "A", "TIPO", "N", ["x", "y"])])
 
 
+def bound_for_postgres(spark, *tables):
+    return catalog_of(spark, *tables).withColumn("destino_sugerido", F.lit("POSTGRESQL"))
+
+
+def test_load_files_and_quarantine_come_from_one_read_of_the_cells(spark, output, any_broadcast):
+    hot = [[str(number)] for number in range(200)] + [["7"], ["x"]]
+    tables = {"HOT": ("ID:NUMBER", hot), "FEW": ("ID", [["1"], ["1"], ["2"], [None]])}
+    schema = source_schema(spark, tables, {"HOT": "ID", "FEW": "ID"})
+    schema.rows, reads = counting_reads(materialize(schema.rows), "cells")
+    export_load_files(relational_rows(schema, bound_for_postgres(spark, *tables)), output)
+    assert reads.value == 206
+    assert values_of(read_quarantine(spark, output), "row_id") == [8, 201, 202, 203, 204, 206]
+    assert read_load_files(spark, output).count() == 200
+
+
+def test_odd_rows_get_the_same_verdicts_in_hot_and_ordinary_tables(spark, any_broadcast):
+    # The control character is made up for the test.
+    odd = [None, [], [None, "a"], ["", "a"], ["\x01", "b"], ["k"]]
+    filler = [[str(number), "z"] for number in range(400)]
+    tables = {"HOT": ("ID T", odd + filler), "FEW": ("ID T", odd), "KEYLESS": ("T", [None, [""], [""]])}
+    schema = source_schema(spark, tables | {None: ("T", [["x"]]), "EMPTY": ("T", [])}, {"HOT": "ID", "FEW": "ID"})
+    schema.rows = schema.rows.union(schema.rows.where(F.get("cells", 0) == "k"))
+    verdicts = [
+        *[("NULO", "ID", cells) for cells in ([None, None], [None, None], [None, "a"])],
+        *[("DUPLICADO", None, cells) for cells in (["", "a"], ["", "b"], ["k", None], ["k", None])],
+    ]
+    expected = [(table, *verdict) for table in ("HOT", "FEW") for verdict in verdicts]
+    expected += [("HOT", None, None, cells) for cells in filler]
+    expected += [("KEYLESS", None, None, [text]) for text in (None, "", "")]
+    checked = relational_rows(schema, bound_for_postgres(spark, *tables, None, "EMPTY"))
+    assert_same_rows(checked.drop("row_id").collect(), expected)
+
+
 def test_a_report_is_written_as_csv_and_json(spark, output):
     export_report(frame(spark, "columna string, nulos bigint", [("a,b", None)]), output)
     assert text_of(output, "*.csv") == 'columna,nulos\n"a,b",\n'
