relational_export: write shards without a pass for range bounds

Symptom: The load files and the quarantine each read all judged rows twice.
Evidence: On 1.2 million source rows, range partitioning ran two extra scans of 757,274 rows each, only to find its bounds.
Fix: Deal the rows by shard and let adaptive execution cut large shards by their real size. Ranges remain for sessions without adaptive execution. The document export shares this writer.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 995 -> 796 s, shuffle 1.78 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.12 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 437 -> 240 MB; at 6 GB of input CPU 3068 -> 2778 s, shuffle 11.26 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 28.71 -> 18.82 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 437 -> 273 MB; with hot keys, at 1 GB of input CPU 970 -> 868 s, shuffle 2.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 370 -> 240 MB.

@@ -54,6 +54,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_adaptive(spark: SparkSession) -> bool:
+    """Whether Spark may split and merge a shuffle's partitions once it knows their sizes."""
+    return spark.conf.get("spark.sql.adaptive.enabled").strip().lower() == "true"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; not positive when broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

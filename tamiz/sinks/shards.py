@@ -1,7 +1,7 @@
 """Exports of many tables from which one table can be fetched without reading the rest.
 
 A schema has thousands of tiny tables, so they share folders by the hash of their name instead of
-getting a folder each. Rows are written in ranges of equal size, which spreads a huge table over many files.
+getting a folder each. Rows are written in pieces of similar size, which spreads a huge table over many files.
 """
 
 from collections.abc import Iterator
@@ -11,10 +11,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tamiz.runtime.session import shuffle_partitions
+from tamiz.runtime.session import is_adaptive, shuffle_partitions
 from tamiz.sinks.commits import CommitFolder
 
 _SUFFIX = "-shards-"
+# Adaptive execution cannot cut what one task sends to one partition, and a task may hold nothing but one table.
+_PIECES_PER_SHARD = 4
 
 
 class ShardedCommit(NamedTuple):
@@ -25,7 +27,13 @@ class ShardedCommit(NamedTuple):
 
     def writer(self, rows: DataFrame, table: str, row_id: str) -> DataFrameWriter:
         sharded = rows.withColumn("shard", self._shard_of(F.col(table)))
-        return sharded.repartitionByRange("shard", row_id).write.partitionBy("shard")
+        if is_adaptive(rows.sparkSession):
+            piece = F.pmod(F.xxhash64(row_id), F.lit(_PIECES_PER_SHARD))
+            dealt = sharded.withColumn("_piece", piece).hint("rebalance", "shard", "_piece").drop("_piece")
+        else:
+            # Ranges are even too, but finding their bounds takes another pass over the rows.
+            dealt = sharded.repartitionByRange("shard", row_id)
+        return dealt.write.partitionBy("shard")
 
     def only(self, stored: DataFrame, table: str, name: str | None) -> DataFrame:
         """The `stored` rows whose column `table` has this `name`, or all."""

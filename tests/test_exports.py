@@ -19,6 +19,7 @@ from tamiz.sinks.csv_chunks import CsvExport, ExportMismatch, export_csv
 from tamiz.sinks.documents import export_documents, read_documents
 from tamiz.sinks.load_files import export_load_files, read_load_files, read_quarantine
 from tamiz.sinks.reports import export_report, export_script
+from tamiz.sinks.shards import new_export
 from tamiz.sources.checksums import file_checksums
 from tamiz.sources.tables import read_table
 from tests.building import (
@@ -162,6 +163,18 @@ def test_odd_rows_get_the_same_verdicts_in_hot_and_ordinary_tables(spark, any_br
     assert_same_rows(checked.drop("row_id").collect(), expected)
 
 
+@pytest.mark.parametrize(("adaptive", "passes"), [("true", 1), ("false", 2)])
+def test_a_huge_table_is_spread_over_files_in_few_passes(spark, output, adaptive, passes):
+    rows = spark.range(6000, numPartitions=6).select(F.col("id").alias("row_id"), F.lit("HUGE").alias("tabla"))
+    rows, reads = counting_reads(rows, "row_id")
+    tuning = {"spark.sql.adaptive.enabled": adaptive, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
+    with settings(spark, tuning), new_export(spark, output) as export:
+        export.writer(rows, "tabla", "row_id").json(export.path)
+    lines = [len(path.read_text().splitlines()) for path in Path(output).rglob("*.json")]
+    assert sum(lines) == 6000 and max(lines) < 1200
+    assert reads.value == 6000 * passes
+
+
 def test_a_report_is_written_as_csv_and_json(spark, output):
     export_report(frame(spark, "columna string, nulos bigint", [("a,b", None)]), output)
     assert text_of(output, "*.csv") == 'columna,nulos\n"a,b",\n'
