relational_export: check types on the cells already cleaned

Symptom: Judging the rows took about half of the export's CPU time.
Evidence: The null test and each type test cleaned the cell again, because Spark shares no subexpressions inside a lambda. On 1.2 million source rows that stage took 23 CPU s.
Fix: Run the checks over the array of cleaned cells that the export writes anyway.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 995 -> 796 s, shuffle 1.78 -> 1.83 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.12 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 437 -> 240 MB; at 6 GB of input CPU 3068 -> 2778 s, shuffle 11.26 -> 11.54 GB, spill 0.00 -> 0.00 GB, read 28.71 -> 18.82 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 437 -> 273 MB; with hot keys, at 1 GB of input CPU 970 -> 868 s, shuffle 2.04 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 3.07 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 370 -> 240 MB.

@@ -70,10 +70,11 @@ def relational_rows(schema: SourceSchema, entries: DataFrame) -> DataFrame:
     def cleaned(column_id: Column) -> Column:
         return strip_illegal(cell_at(column_id))
 
-    def verdict(target: Column) -> Column:
-        return F.struct(_refusal(cleaned(target.column_id), target).alias("motivo"), target.columna.alias("columna"))
+    def verdict(value: Column, target: Column) -> Column:
+        return F.struct(_refusal(value, target).alias("motivo"), target.columna.alias("columna"))
 
-    failure = F.get(F.filter(F.transform("layout", verdict), lambda found: found.motivo.isNotNull()), 0)
+    # Inside a lambda Spark would clean a cell again for each test of it, so the verdicts read the cleaned array.
+    failure = F.get(F.filter(F.zip_with("cleaned", "layout", verdict), lambda found: found.motivo.isNotNull()), 0)
     columns = ["row_id", F.transform("layout.column_id", cleaned).alias("cleaned"), failure.alias("failure")]
     key = F.when(F.col("failure").isNull(), F.transform("key_ids", cleaned))
     rows = rows_covering(schema.rows, tables)

@@ -4,16 +4,18 @@ import csv
 import hashlib
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from tamiz.operators import joins
 from tamiz.operators.sanitize import clean_text
 from tamiz.operators.targets import create_table_statements, document_fields, relational_rows
 from tamiz.plans.paged_extract import PagedExtract
 from tamiz.queries.estate import catalog_entries, legacy_schema
 from tamiz.queries.extracts import csv_export
-from tamiz.runtime.scratch import materialize
+from tamiz.runtime.scratch import materialize, materialize_by
 from tamiz.sinks.commits import CommitFolder
 from tamiz.sinks.csv_chunks import CsvExport, ExportMismatch, export_csv
 from tamiz.sinks.documents import export_documents, read_documents
@@ -27,6 +29,7 @@ from tests.building import (
     counting_reads,
     files_below,
     frame,
+    plan_of,
     settings,
     source_schema,
     undo_last_commit,
@@ -145,6 +148,13 @@ def test_load_files_and_quarantine_come_from_one_read_of_the_cells(spark, output
     assert read_load_files(spark, output).count() == 200
 
 
+def test_type_checks_do_not_clean_a_cell_again(spark, without_broadcast, monkeypatch):
+    monkeypatch.setattr(joins, "materialize_by", storing := Mock(wraps=materialize_by))
+    relational_rows(source_schema(spark, {"A": ("ID:NUMBER", [["1"]])}, {"A": "ID"}), bound_for_postgres(spark, "A"))
+    (type_checks,) = [step for step in plan_of(storing.call_args.args[0]).splitlines() if "TIPO" in step]
+    assert "regexp_replace" not in type_checks
+
+
 def test_odd_rows_get_the_same_verdicts_in_hot_and_ordinary_tables(spark, any_broadcast):
     # The control character is made up for the test.
     odd = [None, [], [None, "a"], ["", "a"], ["\x01", "b"], ["k"]]
