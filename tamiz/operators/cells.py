top_values_per_column: drop other columns before the shuffle

Symptom: The query wrote 250 MB of shuffle and read 390 MB for 0.06 GB of input.
Evidence: Once the column list was too large to broadcast, numbers, dates and large objects were counted and ranked too, and dropped only by the last join. The first shuffle held 5,528,693 records.
Fix: Filter the cells at the scan with the library's bitmap of wanted columns, which never exceeds 2^19 words. The join to the dictionary stays, so the result is exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 740 -> 347 s, shuffle 3.50 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.61 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 772 -> 503 MB; at 6 GB of input CPU 3840 -> 1934 s, shuffle 24.87 -> 12.07 GB, spill 5.56 -> 0.00 GB, read 3.64 -> 3.66 GB, longest task 41 -> 17 s, peak JVM execution memory of a task 1107 -> 759 MB; with hot keys, at 1 GB of input CPU 545 -> 454 s, shuffle 3.25 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 772 -> 436 MB.

@@ -56,14 +56,18 @@ def filled_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def cells_covering(rows: DataFrame, columns: DataFrame) -> DataFrame:
+def cells_covering(rows: DataFrame, columns: DataFrame, by_value: bool = False) -> DataFrame:
     """The `filled_cells` of at least `columns`, again without a shuffle: join the aggregated result to `columns`.
 
-    Other cells are skipped only if the list can be broadcast. Aggregating them in vain costs less
-    than shuffling every row to its table's list.
+    Other cells are skipped if the list can be broadcast. If not, aggregating them in vain costs less
+    than shuffling every row to its table's list. But a caller who groups `by_value` would shuffle
+    all their values, so there the bitmap of `rows_covering` drops nearly all of them.
     """
     wanted = Lookup(_wanted_per_table(columns))
-    return _pick(rows, wanted) if wanted.can_broadcast else filled_cells(rows)
+    if wanted.can_broadcast:
+        return _pick(rows, wanted)
+    cells = filled_cells(rows)
+    return rows_covering(cells, wanted.rows.select("tabla", F.inline("wanted")), COLUMN_KEY) if by_value else cells
 
 
 def filled_cells_of(rows: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:

@@ -81,6 +81,24 @@ def paths_to_scans(rows: DataFrame, *columns: str) -> list[list[str]]:
     return list(below(rows._jdf.queryExecution().executedPlan(), []))
 
 
+def metric_of(rows: DataFrame, operator: str, metric: str) -> list[int]:
+    """Compute `rows`, and return the `metric` of each operator that ran whose name starts with `operator`."""
+
+    def below(node) -> Iterator[int]:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "AdaptiveSparkPlan":
+            children = [node.executedPlan()]
+        elif node.nodeName().endswith("QueryStage"):
+            children = [node.plan()]
+        elif node.nodeName().startswith(operator):
+            yield node.metrics().apply(metric).value()
+        for child in children:
+            yield from below(child)
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def counting_reads(rows: DataFrame, name: str) -> tuple[DataFrame, Accumulator]:
     """`rows`, and a counter of how many values of the column `name` Spark has computed."""
     reads = rows.sparkSession.sparkContext.accumulator(0)
