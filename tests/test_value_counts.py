@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tamiz.operators.schema_profile import top_values
-from tests.building import metric_of, source_schema
+from tamiz.runtime.scratch import materialize
+from tests.building import metric_of, paths_to_scans, source_schema
 from tests.comparing import assert_same_rows
 
 ROWS = 500
@@ -20,6 +21,14 @@ def test_top_values_shuffles_no_values_of_other_types(spark, without_broadcast):
     assert_same_rows(top.collect(), [("A", 3, 1, "x", ROWS, 1.0)])
 
 
+def test_top_values_and_their_totals_share_two_shuffles(spark, without_broadcast):
+    schema = source_schema(spark, {"A": ("T", [["x"]])})
+    schema.rows = materialize(schema.rows)
+    (path,) = paths_to_scans(top_values(schema), "cells")
+    steps = [step for step in path if step in ("Exchange", "WindowGroupLimit")]
+    assert steps == ["Exchange", "WindowGroupLimit"] * 2
+
+
 def test_top_values_of_odd_rows(spark, any_broadcast):
     rows = [None, [], [None], ["", "c"], ["b", "c", None, "surplus"], ["B"], ["twice"], ["a"], ["a "], ["é"]]
     schema = source_schema(spark, {"A": ("T CONSTANT DEAD", rows), None: ("T", [["x"]]), "EMPTY": ("T", [])})
