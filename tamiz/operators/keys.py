candidate_keys: shuffle only the values of eligible columns

Symptom: The query wrote and read 170 MB of shuffle for 0.06 GB of input.
Evidence: Once the column list was too large to broadcast, tables with a primary key and large objects were deduplicated too, and dropped only by the last join. The first shuffle held 5,528,693 records.
Fix: Find the keyless tables first, then filter rows, dictionary and cells at the scan with the library's bitmaps, which never exceed 2^19 words. Values are still compared as text, and the final joins keep the result exact.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 523 -> 401 s, shuffle 2.21 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 260 MB; at 6 GB of input CPU 2466 -> 784 s, shuffle 15.41 -> 6.18 GB, spill 5.37 -> 0.00 GB, read 3.76 -> 3.75 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 885 -> 473 MB; with hot keys, at 1 GB of input CPU 507 -> 406 s, shuffle 2.16 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 362 MB.

@@ -9,10 +9,11 @@ from tamiz.functions.figures import or_zero
 from tamiz.functions.names import column
 from tamiz.functions.text import is_email, strip_illegal
 from tamiz.functions.type_maps import LARGE_OBJECT_TYPES
-from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_covering, named, row_counts
+from tamiz.operators.cells import COLUMN_KEY, cell_at, cells_covering, named, row_counts, rows_covering
 from tamiz.operators.constraints import PRIMARY, UNIQUE, key_layouts, of_type, primary_key_constraints
 from tamiz.operators.graphs import connected_groups
 from tamiz.operators.joins import flag_repeats, lookup_join
+from tamiz.runtime.scratch import materialize
 from tamiz.sources.schema import SourceSchema
 
 
@@ -76,14 +77,15 @@ def falsely_repeated_keys(schema: SourceSchema) -> DataFrame:
 
 def key_candidates(schema: SourceSchema) -> DataFrame:
     """The columns, in tables of two or more rows without a primary key, that are always filled and never repeat."""
-    keyless = schema.columns.join(of_type(schema, PRIMARY), "tabla", "anti")
-    eligible = keyless.where(~F.col("data_type").isin(*LARGE_OBJECT_TYPES))
+    tables = row_counts(schema.rows).where(F.col("filas") > 1)
+    keyless = materialize(tables.join(of_type(schema, PRIMARY), "tabla", "anti"))
+    # The few other tables that these filters let through fall away in the join to `keyless`.
+    eligible = rows_covering(schema.columns, keyless).where(~F.col("data_type").isin(*LARGE_OBJECT_TYPES))
     unique = (
-        cells_covering(schema.rows, eligible)
+        cells_covering(rows_covering(schema.rows, keyless), eligible, by_value=True)
         .groupBy(*COLUMN_KEY)
         .agg(F.count_distinct("value").alias("filas"))
-        .where(F.col("filas") > 1)
-        .join(row_counts(schema.rows), ["tabla", "filas"])
+        .join(keyless, ["tabla", "filas"])
     )
     return named(unique, eligible)
 

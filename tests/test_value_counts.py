@@ -1,7 +1,10 @@
 """Analyses that compare a column's values shuffle only what they need, and cope with odd rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tamiz.operators import cells
+from tamiz.operators.keys import key_candidates
 from tamiz.operators.schema_profile import top_values
 from tamiz.runtime.scratch import materialize
 from tests.building import metric_of, paths_to_scans, source_schema
@@ -37,3 +40,35 @@ def test_top_values_of_odd_rows(spark, any_broadcast):
     firsts = [("A", 1, 1, "twice", 2, 2 / 8), ("A", 2, 1, "c", 2, 1.0)]
     assert_same_rows(top_values(schema).collect(), firsts + ties)
     assert_same_rows(top_values(schema, limit=1).collect(), firsts)
+
+
+def test_key_candidates_shuffles_no_values_of_keyed_tables_or_large_objects(spark, without_broadcast):
+    rows = [[str(n), "x"] for n in range(ROWS)]
+    tables = {"KEYED": ("ID T", rows), "NOTES": ("L:CLOB T", rows), "B": ("ID", [["1"], ["2"]])}
+    candidates = key_candidates(source_schema(spark, tables, {"KEYED": "ID"}))
+    assert shuffled(candidates) < ROWS / 10
+    assert_same_rows(candidates.collect(), [("B", 1, "ID", 2)])
+
+
+def test_key_candidates_of_odd_rows(spark, any_broadcast):
+    tables = {
+        "A": ("ID BLANK GAP SHORT", [["1", "", None, "a", "surplus"], ["01", " ", "b"]]),
+        "NO_CELLS": ("ID", [["1"], ["2"], None]),
+        "COPIED": ("ID", [["1"], ["twice"]]),
+        "SINGLE": ("ID", [["1"]]),
+        "EMPTY": ("ID", []),
+        None: ("ID", [["1"], ["2"]]),
+    }
+    schema = source_schema(spark, tables)
+    schema.rows = schema.rows.union(schema.rows.where(F.get("cells", 0) == "twice"))
+    assert_same_rows(key_candidates(schema).collect(), [("A", 1, "ID", 2), ("A", 2, "BLANK", 2)])
+
+
+@pytest.mark.parametrize(("analysis", "kind"), [(top_values, "VARCHAR2"), (key_candidates, "NUMBER")])
+def test_a_full_bitmap_lets_nothing_more_into_the_result(spark, without_broadcast, monkeypatch, analysis, kind):
+    monkeypatch.setattr(cells, "_FILTER_WORDS", 1)
+    rows = [["1", "a"], ["2", "b"]]
+    wanted = {f"T{n}": (f"ID:{kind} L:CLOB", rows) for n in range(ROWS)}
+    schema = source_schema(spark, wanted | {"KEYED": ("ID:NUMBER", rows)}, {"KEYED": "ID"})
+    found = analysis(schema).select(*cells.COLUMN_KEY).distinct()
+    assert_same_rows(found.collect(), [(table, 1) for table in wanted])
