candidate_keys: join the row counts without broadcasting them

Symptom: The stored list of keyless tables was broadcast, although it grows with the schema.
Evidence: Spark judged the list by its compressed files. On 0.06 GB of input, the last stage held it beside an aggregation and two sorts, 69 MB per task.
Fix: Join the list by sort and merge at any size.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 523 -> 401 s, shuffle 2.21 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 705 -> 260 MB; at 6 GB of input CPU 2466 -> 784 s, shuffle 15.41 -> 6.18 GB, spill 5.37 -> 0.00 GB, read 3.76 -> 3.75 GB, longest task 36 -> 8 s, peak JVM execution memory of a task 885 -> 473 MB; with hot keys, at 1 GB of input CPU 507 -> 406 s, shuffle 2.16 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 671 -> 362 MB.

@@ -85,7 +85,8 @@ def key_candidates(schema: SourceSchema) -> DataFrame:
         cells_covering(rows_covering(schema.rows, keyless), eligible, by_value=True)
         .groupBy(*COLUMN_KEY)
         .agg(F.count_distinct("value").alias("filas"))
-        .join(keyless, ["tabla", "filas"])
+        # The list grows with the schema, and its compressed files would make it look small enough to broadcast.
+        .join(keyless.hint("merge"), ["tabla", "filas"])
     )
     return named(unique, eligible)
 

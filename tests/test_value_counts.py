@@ -50,6 +50,11 @@ def test_key_candidates_shuffles_no_values_of_keyed_tables_or_large_objects(spar
     assert_same_rows(candidates.collect(), [("B", 1, "ID", 2)])
 
 
+def test_key_candidates_does_not_broadcast_the_row_counts(spark):
+    (path,) = paths_to_scans(key_candidates(source_schema(spark, {"A": ("ID", [["1"], ["2"]])})), "tabla", "filas")
+    assert next(step for step in path if step.endswith("Join")) == "SortMergeJoin"
+
+
 def test_key_candidates_of_odd_rows(spark, any_broadcast):
     tables = {
         "A": ("ID BLANK GAP SHORT", [["1", "", None, "a", "surplus"], ["01", " ", "b"]]),
