@@ -19,8 +19,9 @@ def shuffled(rows):
 
 def test_top_values_shuffles_no_values_of_other_types(spark, without_broadcast):
     schema = source_schema(spark, {"A": ("N:NUMBER L:CLOB T", [[str(n), str(n), "x"] for n in range(ROWS)])})
+    schema.rows = materialize(schema.rows)
     top = top_values(schema)
-    assert shuffled(top) < ROWS / 10
+    assert 0 < shuffled(top) < ROWS / 10
     assert_same_rows(top.collect(), [("A", 3, 1, "x", ROWS, 1.0)])
 
 
