@@ -46,8 +46,10 @@ def test_top_values_of_odd_rows(spark, any_broadcast):
 def test_key_candidates_shuffles_no_values_of_keyed_tables_or_large_objects(spark, without_broadcast):
     rows = [[str(n), "x"] for n in range(ROWS)]
     tables = {"KEYED": ("ID T", rows), "NOTES": ("L:CLOB T", rows), "B": ("ID", [["1"], ["2"]])}
-    candidates = key_candidates(source_schema(spark, tables, {"KEYED": "ID"}))
-    assert shuffled(candidates) < ROWS / 10
+    schema = source_schema(spark, tables, {"KEYED": "ID"})
+    schema.rows = materialize(schema.rows)
+    candidates = key_candidates(schema)
+    assert 0 < shuffled(candidates) < ROWS / 10
     assert_same_rows(candidates.collect(), [("B", 1, "ID", 2)])
 
 
